@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import lowered_set
-from postpulse.operators.graphs import both_ways, connected_components, page_rank, trace_roots
+from postpulse.operators.graphs import both_ways, connected_components, trace_roots
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.latest import latest_posts
+from postpulse.operators.pagerank import page_rank
 from postpulse.sources.scratch import store
 
 

@@ -37,10 +37,12 @@ def _longest_of(terms: list[str]) -> str:
 
 def _starts_by_pattern(texts: DataFrame, terms: list[str]) -> DataFrame:
     """The longest term at each place in a text, with texts that have the same ones counted as one."""
-    pattern = F.lit(f"(?=({_longest_of(sorted(terms))}))")
+    initials = _literal("".join(sorted({term[0] for term in terms})))
+    pattern = F.lit(f"(?=[{initials}])(?=({_longest_of(sorted(terms))}))")
     found = F.sort_array(F.array_distinct(F.regexp_extract_all("text", pattern, 1)))
     alike = texts.groupBy(found.alias("alike")).count()
-    return alike.withColumn("start", F.explode("alike"))
+    # A plain explode would make Spark filter on the array, and so run the pattern three times.
+    return alike.withColumn("start", F.explode_outer("alike"))
 
 
 def _starts_by_position(texts: DataFrame, longest: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Cleaning a post's text and cutting it into words."""
 
+import string
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -12,8 +13,9 @@ from postpulse.settings import DEFAULTS
 # A link ends at any Unicode white space or ASCII separator; Java's own \S would run on.
 _LINK_CHARACTER = r"[^\p{IsWhite_Space}\x1C-\x1F]"
 
-# Every ASCII punctuation mark but the backslash.
-_PUNCTUATION = r"[!-/:-@\[\]-`{-~]"
+# Spelled out, not as ranges: Java tests a listed character by table lookup, which is faster.
+_PUNCTUATION = "".join(f"\\{mark}" for mark in string.punctuation if mark != "\\")
+_WORD_CHARACTERS = string.ascii_lowercase + string.digits
 
 _REPOST_MARKER = "rt @"
 
@@ -40,7 +42,7 @@ def strip_emoticons(text: Column) -> Column:
 
 def strip_non_ascii(text: Column) -> Column:
     """Delete everything outside ASCII, without transliteration."""
-    return F.regexp_replace(text, r"\P{ASCII}+", "")
+    return F.regexp_replace(text, r"[\x80-\x{10FFFF}]", "")
 
 
 def replace_line_feeds(text: Column, replacement: str = "") -> Column:
@@ -49,8 +51,8 @@ def replace_line_feeds(text: Column, replacement: str = "") -> Column:
 
 
 def punctuation_to_space(text: Column) -> Column:
-    """Turn each run of punctuation into one space."""
-    return F.regexp_replace(text, f"{_PUNCTUATION}+", " ")
+    """Turn each run of ASCII punctuation into one space. Backslashes stay."""
+    return F.regexp_replace(text, f"[{_PUNCTUATION}]+", " ")
 
 
 def squeeze_spaces(text: Column) -> Column:
@@ -58,6 +60,11 @@ def squeeze_spaces(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, "  +", " "))
 
 
+def separators_to_space(text: Column) -> Column:
+    """``punctuation_to_space`` and then ``squeeze_spaces``, in one pass over the text."""
+    return F.trim(F.regexp_replace(text, f"[ {_PUNCTUATION}]+", " "))
+
+
 def clean_text(
     text: Column, edge_chars: str = DEFAULTS.edge_chars, line_feed: str = DEFAULTS.line_feed
 ) -> Column:
@@ -69,8 +76,7 @@ def clean_text(
     ``edge_chars=""`` and ``line_feed=" "`` to avoid both.
     """
     without_links = strip_edge_chars(strip_short_links(strip_urls(text)), edge_chars)
-    one_line = replace_line_feeds(strip_non_ascii(without_links), line_feed)
-    return squeeze_spaces(punctuation_to_space(one_line))
+    return separators_to_space(replace_line_feeds(strip_non_ascii(without_links), line_feed))
 
 
 def looks_like_repost(text: Column) -> Column:
@@ -80,7 +86,7 @@ def looks_like_repost(text: Column) -> Column:
 
 def words(text: Column, min_length: int = 1) -> Column:
     """The longest runs of ASCII letters and digits in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[a-z0-9]{{{min_length},}}"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{_WORD_CHARACTERS}]{{{min_length},}}"), 0)
 
 
 def words_beside(text: Column, keywords: Sequence[str], min_length: int = 1) -> Column:

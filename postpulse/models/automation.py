@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.keywords import keyword_mask
-from postpulse.functions.text import digest, strip_short_links, strip_urls
+from postpulse.functions.text import digest
 from postpulse.functions.times import local_hour, post_time, seconds_between
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.latest import latest_posts
@@ -29,12 +29,15 @@ HALF_TRUST_POSTS = 4
 QUIET_HOURS = 6
 COPIED_BY_ACCOUNTS = 3
 
+# What a robot varies from post to post: links, mentions, tags and numbers.
+_VARYING = r"(?=[hb@#0123456789])(?:https?://\S*|bit\.ly/\S*|[@#]\w*|\d[\d.,]*)"
+
 
 def _posts(results: DataFrame, settings: Settings) -> DataFrame:
     """Each post's author, time, keywords and template: its wording without what robots vary."""
     text = F.col("full_text")
-    wording = F.lower(strip_short_links(strip_urls(text)))
-    template = F.nullif(F.regexp_replace(wording, r"[@#]\w+|\P{L}+", ""), F.lit(""))
+    wording = F.replace(F.regexp_replace(F.lower(text), _VARYING, ""), F.lit(" "))
+    template = F.nullif(wording, F.lit(""))
     original = F.col("retweeted_id").isNull()
     return store(
         latest_posts(
@@ -43,7 +46,7 @@ def _posts(results: DataFrame, settings: Settings) -> DataFrame:
             created_at=post_time(F.col("created_at")),
             mask=F.when(original, keyword_mask(text, settings.keywords)),
             template=F.when(original, digest(template)),
-            has_link=F.coalesce(text.rlike(r"https?://|bit\.ly/"), F.lit(False)),
+            has_link=text.contains("://") | text.contains("bit.ly/"),
         )
     )
 

@@ -7,10 +7,11 @@ how long the factorisation takes to settle.
 """
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.stat import Correlation
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,17 +47,57 @@ def _factorise(affinity: np.ndarray, count: int, steps: int = 300) -> np.ndarray
     return weights
 
 
-def _themes_of(texts: DataFrame, vocabulary: list[str], posts: int, count: int) -> list[Theme]:
-    """Up to ``count`` themes, strongest first, each with its words from heaviest to lightest."""
-    if len(vocabulary) < 2:
-        return []
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present")
-    # Unit length keeps long posts from making all words look related.
-    vectors = Normalizer(inputCol="present", outputCol="unit").transform(counter.transform(texts))
-    correlation = np.nan_to_num(Correlation.corr(vectors, "unit").first()[0].toArray())
-    np.fill_diagonal(correlation, 0)
-    weights = _factorise((correlation - NOISE_LEVEL / np.sqrt(posts)).clip(min=0), count)
+def _word_products(texts: DataFrame, vocabulary: dict[str, list[str]]) -> dict[str, np.ndarray]:
+    """Per keyword, the upper half of X.T @ X, where X has a row per text and a column per word.
 
+    A row marks its words and has unit length, so that long posts don't make all words look
+    related. A last column of ones yields the sums and the count. Each task multiplies its own
+    rows, and Spark adds up the tasks' matrices.
+    """
+    size = VOCABULARY_SIZE + 1
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = {keyword: np.zeros((size, size)) for keyword in vocabulary}
+        for batch in batches:
+            for keyword, known in vocabulary.items():
+                lists = batch.filter(pc.equal(batch["keyword"], keyword))["words"]
+                columns = pc.index_in(lists.flatten(), pa.array(known, pa.string()))
+                rows = pc.list_parent_indices(lists).filter(columns.is_valid())
+                marks = np.zeros((len(lists), size))
+                marks[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
+                marks /= np.sqrt(marks.sum(axis=1, keepdims=True).clip(min=1))
+                marks[:, -1] = 1
+                products[keyword] += marks.T @ marks
+        for keyword, product in products.items():
+            cells = np.flatnonzero(np.triu(product))
+            names = pa.repeat(keyword, len(cells))
+            yield pa.record_batch({"keyword": names, "cell": cells, "part": product.flat[cells]})
+
+    per_core = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    parts = per_core.mapInArrow(multiply, "keyword STRING, cell BIGINT, part DOUBLE")
+    summed = parts.groupBy("keyword", "cell").agg(F.sum("part").alias("total")).toArrow()
+    products = {keyword: np.zeros((size, size)) for keyword in vocabulary}
+    for keyword, product in products.items():
+        own = summed.filter(pc.field("keyword") == keyword)
+        product.flat[own["cell"].to_numpy()] = own["total"].to_numpy()
+    return products
+
+
+def _affinity(product: np.ndarray) -> np.ndarray:
+    """By how much the correlation of each two different words exceeds chance."""
+    posts = max(product[-1, -1], 1)
+    means = product[:-1, -1] / posts
+    covariance = np.triu(product[:-1, :-1] / posts - np.outer(means, means))
+    spread = np.sqrt(covariance.diagonal().clip(min=1e-12))
+    beyond_chance = covariance / np.outer(spread, spread) - NOISE_LEVEL / np.sqrt(posts)
+    upper = np.triu(beyond_chance, k=1).clip(min=0)
+    return upper + upper.T
+
+
+def _themes(product: np.ndarray, vocabulary: list[str], count: int) -> list[Theme]:
+    """Up to ``count`` themes, strongest first, each with its words from heaviest to lightest."""
+    known = len(vocabulary)
+    weights = _factorise(_affinity(product)[:known, :known], count)
     themes = []
     for column in sorted(weights.T, key=lambda column: -np.linalg.norm(column)):
         members = [i for i in np.argsort(-column) if column[i] >= MEMBER_WEIGHT * column.max()]
@@ -81,20 +122,15 @@ def learn_themes(
             .where(F.bit_count("mask") == 1)
             .select(keyword, other_words)
         )
-        posts = dict(texts.groupBy("keyword").count().collect())
         usage = texts.select("keyword", F.explode("words").alias("word")).groupBy("keyword", "word")
         common = usage.count().where(F.col("count") >= MIN_WORD_POSTS)
-        ranked = top_per_group(common, ["keyword"], [F.desc("count"), F.asc("word")], VOCABULARY_SIZE)
-        vocabulary = sorted(ranked.select("keyword", "word").collect())
-        return {
-            name: _themes_of(
-                texts.where(F.col("keyword") == name),
-                [row.word for row in vocabulary if row.keyword == name],
-                posts.get(name, 0),
-                count,
-            )
-            for name in settings.keywords
-        }
+        commonest_first = [F.desc("count"), F.asc("word")]
+        ranked = top_per_group(common, ["keyword"], commonest_first, VOCABULARY_SIZE)
+        vocabulary: dict[str, list[str]] = {name: [] for name in settings.keywords}
+        for name, word in sorted(ranked.select("keyword", "word").collect()):
+            vocabulary[name].append(word)
+        products = _word_products(texts, vocabulary)
+    return {name: _themes(products[name], known, count) for name, known in vocabulary.items()}
 
 
 def _constant(value: object, data_type: str) -> Column:
@@ -110,12 +146,16 @@ def _best_theme(themes: dict[str, list[Theme]]) -> Column:
     weights = _constant(by_word, "MAP<STRING, MAP<STRING, ARRAY<DOUBLE>>>")[F.col("keyword")]
 
     def add(scores: Column, word: Column) -> Column:
-        return F.zip_with(scores, weights[word], lambda sum_, more: F.coalesce(sum_, F.lit(0)) + more)
+        return F.zip_with(scores, weights[word], lambda a, b: F.coalesce(a + b, a, b))
 
     def best(scores: Column) -> Column:
         return F.coalesce(F.array_position(scores, F.array_max(scores)), F.lit(0)).cast("int")
 
-    present = F.array_intersect(words(F.col("tweet"), MIN_WORD_LENGTH), F.map_keys(weights))
+    def of_own_theme(word: Column) -> Column:
+        return word.isin(*theme_words) & weights[word].isNotNull()
+
+    theme_words = sorted({word for own in by_word.values() for word in own})
+    present = F.array_distinct(F.filter(words(F.col("tweet"), MIN_WORD_LENGTH), of_own_theme))
     return F.aggregate(present, F.array().cast("ARRAY<DOUBLE>"), add, best)
 
 

@@ -12,11 +12,14 @@ from postpulse.operators.ordering import SLICE_ROWS, order_slice, with_previous
 TICK_SECONDS = 6
 
 
-def drop_consecutive_repeats(results: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Drop a row whose ``id`` equals that of its feed's previous row: A A B A gives A B A."""
-    compared = with_previous(results, "feed", ["arrival"], "id", slice_rows)
-    repeats = F.coalesce(F.col("id") == F.col("previous"), F.lit(False))
-    return compared.where(~repeats).drop("previous")
+def consecutive_repeats(results: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """``feed`` and ``arrival`` of each row whose ``id`` equals that of its feed's previous row.
+
+    Without these rows A A B A becomes A B A. Only three numbers per row are shuffled.
+    """
+    ids = results.select("feed", "arrival", "id")
+    compared = with_previous(ids, "feed", ["arrival"], "id", slice_rows)
+    return compared.where(F.col("id") == F.col("previous")).select("feed", "arrival")
 
 
 def _join_runs(runs: DataFrame, keys: Sequence[str], continues: Column) -> DataFrame:

@@ -4,7 +4,6 @@ Each round is written to the shared folder. That cuts the lineage, so a lost exe
 of one round, and it tells Spark the size of each side of the next joins.
 """
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,10 +12,6 @@ from pyspark.sql import functions as F
 from postpulse.operators.joins import fits_broadcast, lookup_join
 from postpulse.sources.scratch import Scratch, store
 
-# A node's outgoing links are split into parts of this size, which go to different tasks.
-LINKS_PER_PART = 10_000
-STEPS_PER_ROUND = 10
-
 
 def _stack(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -91,82 +86,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             pairs = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             edges = scratch.store(pairs.where(F.col("a") != F.col("b")).distinct())
 
-        final = rounds.pop()
-        while len(rounds) > 1:
-            final = scratch.store(_relabel(rounds.pop(), "leader", final))
-        return store(_relabel(rounds[0], "leader", final) if rounds else final)
-
-
-def _stopping_change(nodes: int, damping: float, tolerance: float) -> float:
-    """The relative change per step below which every score is within ``tolerance``.
-
-    What a step still changes is passed on along the links. Each of the next k steps can add that
-    share to a score again, and all later steps together add no more once damping^k times the
-    total score is below the least score. Half the tolerance is left for normalising.
-    """
-    steps = math.log(nodes / (1 - damping) ** 2) / -math.log(damping)
-    return tolerance / 2 / (steps + 1)
-
-
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """``node``, ``in_links``, ``out_links`` and ``score`` for stored, distinct ``a`` to ``b``.
-
-    Scores add up to 1, and each is within ``tolerance`` of the exact solution. A node without
-    outgoing links shares its score with everyone, which only scales all scores alike, so that
-    share is left out of the steps and restored by rescaling.
-    """
-    spark = links.sparkSession
-    ends = F.array(
-        F.struct(F.col("a").alias("node"), F.lit(True).alias("outgoing")),
-        F.struct(F.col("b").alias("node"), F.lit(False).alias("outgoing")),
-    )
-    degrees = links.select(F.inline(ends)).groupBy("node")
-    nodes = store(
-        degrees.agg(
-            F.count_if(~F.col("outgoing")).alias("in_links"),
-            F.count_if("outgoing").alias("out_links"),
-        )
-    )
-    count, widest = nodes.agg(F.count("*"), F.max("out_links")).first()
-    if count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    base, score = 1 - damping, F.col("score")
-    parts = F.ceil(F.col("out_links") / LINKS_PER_PART)
-    with Scratch(spark) as scratch:
-        salted = links.select(F.col("a").alias("node"), "b", F.lit(0).cast("long").alias("part"))
-        if widest > LINKS_PER_PART:
-            part = F.pmod(F.xxhash64("b"), parts).alias("part")
-            salted = scratch.store(lookup_join(salted, nodes, "node").select("node", "b", part))
-        if fits_broadcast(salted):
-            salted = F.broadcast(salted)
-        floor = nodes.withColumn("score", F.lit(base))
-
-        def step(scores: DataFrame) -> DataFrame:
-            offers = scores.where(F.col("out_links") > 0).select(
-                "node",
-                F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
-                (damping * score / F.col("out_links")).alias("score"),
-            )
-            received = offers.join(salted, ["node", "part"]).select(F.col("b").alias("node"), score)
-            return (
-                floor.unionByName(received, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*(F.sum(column).alias(column) for column in floor.columns[1:]))
-            )
-
-        scores = nodes.withColumn("score", F.lit(1.0))
-        while True:
-            for _ in range(STEPS_PER_ROUND - 1):
-                scores = step(scores)
-            before = scratch.store(scores)
-            after = step(before).join(before.select("node", score.alias("before")), "node")
-            change, total, passed_on = after.agg(
-                F.max(F.abs(score / F.col("before") - 1)),
-                F.sum("before"),
-                F.sum(F.when(F.col("out_links") > 0, F.col("before"))),
-            ).first()
-            if change <= _stopping_change(count, damping, tolerance):
-                return store(before.withColumn("score", score / total))
-            balance = base * count / (total - damping * passed_on)
-            scores = before.withColumn("score", score * balance)
+        members = rounds[0]
+        for leaders in rounds[1:]:
+            members = _relabel(members, "leader", leaders)
+            if not fits_broadcast(leaders):
+                members = scratch.store(members)
+        return store(members)

@@ -1,5 +1,7 @@
 """Joins that check a side's size before broadcasting it, and survive a hot key otherwise."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,18 +27,21 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     ]
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", hot: Sequence | None = None
+) -> DataFrame:
     """Join rows to a lookup that has one row per key.
 
     A small lookup is broadcast. Otherwise rows with a hot or null key stay where they are and get
     their few lookup rows by broadcast, and only the others are shuffled. Both sides are then read
-    more than once, so they should be stored tables or cheap views of them.
+    more than once, so they should be stored tables or cheap views of them. A caller that knows
+    the ``hot`` keys saves the pass that finds them.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     if fits_broadcast(rows):
         return rows.join(lookup, key, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys(rows, key))
+    is_hot = F.col(key).isNull() | F.col(key).isin(*(hot_keys(rows, key) if hot is None else hot))
     hot_lookup = lookup.where(is_hot & F.col(key).isNotNull())
     in_place = rows.where(is_hot).join(F.broadcast(hot_lookup), key, how)
     return in_place.unionByName(rows.where(~is_hot).join(lookup, key, how))

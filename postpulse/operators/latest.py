@@ -31,8 +31,8 @@ def latest_posts(results: DataFrame, **fields: Column) -> DataFrame:
 
     The fields are computed at the scan, so only they are shuffled and not the whole post.
     """
-    last = (F.max_by(field, "arrival").alias(name) for name, field in fields.items())
-    return results.groupBy("id").agg(*last)
+    narrow = results.select("id", "arrival", *(field.alias(name) for name, field in fields.items()))
+    return latest_per_key(narrow, ["id"]).drop("arrival")
 
 
 def greatest_per_key(

@@ -29,14 +29,17 @@ def order_slice(
         return None
     position = F.struct(*order)
     drawn = rows.sample(min(1 / slice_rows, MAX_SLICES / total), seed=1).select(F.to_json(position))
-    cuts_json = "[" + ",".join(cut for (cut,) in drawn.collect()) + "]"
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(rows.select(*order).schema)))
+    points = [point for (point,) in drawn.collect()]
+    if not points:
+        return None
+    as_json = F.lit(f"[{','.join(points)}]")
+    cuts = F.sort_array(F.from_json(as_json, ArrayType(rows.select(*order).schema)))
 
     def halve(passed: Column, step: Column) -> Column:
         reached = F.try_element_at(cuts, passed + step) <= position
         return F.when(reached, passed + step).otherwise(passed)
 
-    steps = [1 << power for power in reversed(range(MAX_SLICES.bit_length()))]
+    steps = [1 << power for power in reversed(range(len(points).bit_length()))]
     return F.aggregate(F.lit(steps), F.lit(0), halve)
 
 

@@ -20,6 +20,8 @@ from postpulse.sources.table import ConflictError, Folder, Stamps
 
 log = logging.getLogger(__name__)
 
+DAYS_PER_STEP = 31
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -87,7 +89,9 @@ def curate_previous_day(
     return load_days(stores, [yesterday.isoformat()], settings)
 
 
-def backfill(stores: Stores, settings: Settings = DEFAULTS, days_per_step: int = 31) -> None:
+def backfill(
+    stores: Stores, settings: Settings = DEFAULTS, days_per_step: int = DAYS_PER_STEP
+) -> None:
     """Rebuild the fact table from every folder of the lake.
 
     The new table is built as a draft, some days at a time, and takes the old one's place when it

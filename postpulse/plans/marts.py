@@ -1,11 +1,14 @@
 """Rebuilding the five dashboard tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.analytics import marts
+from postpulse.concurrency import together
 from postpulse.settings import DEFAULTS, Settings
-from postpulse.sources.scratch import cached
+from postpulse.sources.scratch import Scratch
 from postpulse.sources.warehouse import Marts
 
 
@@ -17,8 +20,10 @@ def refresh_marts(
     The texts are scanned once, into counts per local hour and keyword that three marts share.
     """
     mentions = marts.timed_mentions(facts, settings)
-    hourly = mentions.groupBy("date", "hour", "keyword").agg(F.sum("total").alias("total"))
-    with cached(hourly):
+    with Scratch(facts.sparkSession) as scratch:
+        hourly = scratch.store(
+            mentions.groupBy("date", "hour", "keyword").agg(F.sum("total").alias("total"))
+        )
         built = {
             "total_tweet": marts.total_tweet(facts),
             "total_tweet_per_keyword": marts.per_keyword(hourly, settings),
@@ -26,4 +31,5 @@ def refresh_marts(
             "total_tweet_hourly_per_keyword": marts.hourly_per_keyword(hourly, settings),
             "most_active_user": marts.most_active_user(facts, settings),
         }
-        return {name: destination.replace(name, rows) for name, rows in built.items()}
+        writes = (partial(destination.replace, name, rows) for name, rows in built.items())
+        return dict(zip(built, together(facts.sparkSession, *writes)))

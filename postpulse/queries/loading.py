@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.times import previous_local_day
 from postpulse.operators import curation
 from postpulse.plans import flows, loading, maintenance
-from postpulse.queries.sandbox import new_path, new_stores, with_history, with_lake
+from postpulse.queries.sandbox import filled_stores, new_path, new_stores
 from postpulse.schemas import FACT_COLUMNS
 from postpulse.settings import DEFAULTS
 from postpulse.sources.datasets import read_table, stream_table
@@ -21,7 +21,7 @@ _DAILY_MART = "total_tweet_daily_per_keyword"
 
 def curate_previous_day(spark: SparkSession, dataset: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Load yesterday's lake folder into an empty fact table and index, and return the table."""
-    stores = with_lake(new_stores(spark, in_catalog=True), dataset)
+    stores = filled_stores(spark, dataset, "lake_records", in_catalog=True)
     loading.curate_previous_day(stores, as_of)
     return stores.facts.posts()
 
@@ -30,7 +30,7 @@ def daily_run_lake_to_marts(
     spark: SparkSession, dataset: str, as_of: datetime = RUN_TIME
 ) -> DataFrame:
     """Add yesterday to the history, rebuild the marts and return the daily one."""
-    stores = with_history(with_lake(new_stores(spark), dataset), dataset)
+    stores = filled_stores(spark, dataset, "lake_records", "post_facts")
     _, marts = flows.daily_run(stores, as_of)
     return marts[_DAILY_MART]
 
@@ -43,7 +43,7 @@ def topic_to_daily_demand(spark: SparkSession, dataset: str) -> DataFrame:
 
 def backfill_all_days(spark: SparkSession, dataset: str) -> DataFrame:
     """Rebuild the fact table from the whole lake and return it with each row's lake record."""
-    stores = with_lake(new_stores(spark), dataset)
+    stores = filled_stores(spark, dataset, "lake_records")
     loading.backfill(stores)
     lake_date = F.col("lake_date").alias("local_date")
     return stores.facts.read().select(lake_date, "id_str", *FACT_COLUMNS)
@@ -51,14 +51,14 @@ def backfill_all_days(spark: SparkSession, dataset: str) -> DataFrame:
 
 def reload_day(spark: SparkSession, dataset: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Replace yesterday in the history from the lake, and return the whole fact table."""
-    stores = with_history(with_lake(new_stores(spark), dataset), dataset)
+    stores = filled_stores(spark, dataset, "lake_records", "post_facts")
     loading.reload_day(stores, previous_local_day(as_of, DEFAULTS.lake_zone))
     return stores.facts.posts()
 
 
 def merge_late_posts(spark: SparkSession, dataset: str) -> DataFrame:
     """Upsert the lake's posts into the history by id, and return the whole fact table."""
-    stores = with_history(with_lake(new_stores(spark), dataset), dataset)
+    stores = filled_stores(spark, dataset, "lake_records", "post_facts")
     loading.merge_late_posts(stores)
     return stores.facts.posts()
 
@@ -70,22 +70,21 @@ def curate_search_results(spark: SparkSession, dataset: str) -> DataFrame:
 
 def compact_lake(spark: SparkSession, dataset: str) -> DataFrame:
     """Compact the lake and return what its files then hold."""
-    lake = with_lake(new_stores(spark), dataset).lake
+    lake = filled_stores(spark, dataset, "lake_records").lake
     maintenance.compact_lake(lake)
     return lake.read().select("local_date", "id_str", "arrival", "landed_at", "payload", "writes")
 
 
 def dedupe_fact_table(spark: SparkSession, dataset: str) -> DataFrame:
     """Rewrite the history with one row per post, and return it."""
-    facts = with_history(new_stores(spark), dataset).facts
+    facts = filled_stores(spark, dataset, "post_facts").facts
     maintenance.dedupe_facts(facts)
     return facts.read().select(*FACT_COLUMNS, "copies")
 
 
 def upsert_search_index(spark: SparkSession, dataset: str) -> DataFrame:
     """Bring the index in line with the history; return its documents and what befell each."""
-    stores = new_stores(spark)
-    stores.index.update(read_table(spark, dataset, "search_docs"))
+    stores = filled_stores(spark, dataset, "search_docs")
     facts = read_table(spark, dataset, "post_facts")
     actions = maintenance.upsert_search_index(facts, stores.index, stores.quarantine)
     return stores.index.documents().join(actions, "id", "left").select(*FACT_COLUMNS, "action")

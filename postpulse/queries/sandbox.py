@@ -1,9 +1,11 @@
 """New stores for one run, which last as long as the Spark application."""
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from postpulse.concurrency import together
 from postpulse.sources.datasets import read_table
 from postpulse.sources.scratch import Scratch
 from postpulse.sources.stores import Stores
@@ -19,13 +21,15 @@ def new_stores(spark: SparkSession, in_catalog: bool = False) -> Stores:
     return Stores.under(spark, new_path(spark), f"postpulse_{uuid4().hex}" if in_catalog else None)
 
 
-def with_lake(stores: Stores, dataset: str) -> Stores:
-    """Fill the lake with the dataset's lake writes."""
-    stores.lake.land(read_table(stores.lake.spark, dataset, "lake_records"))
-    return stores
-
-
-def with_history(stores: Stores, dataset: str) -> Stores:
-    """Fill the fact table with the dataset's earlier loads."""
-    stores.facts.write(read_table(stores.facts.spark, dataset, "post_facts"))
+def filled_stores(
+    spark: SparkSession, dataset: str, *tables: str, in_catalog: bool = False
+) -> Stores:
+    """New stores holding the named tables of the dataset, each in the store it belongs to."""
+    stores = new_stores(spark, in_catalog)
+    fill = {
+        "lake_records": stores.lake.land,
+        "post_facts": stores.facts.write,
+        "search_docs": stores.index.update,
+    }
+    together(spark, *(partial(fill[name], read_table(spark, dataset, name)) for name in tables))
     return stores

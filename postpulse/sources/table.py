@@ -15,7 +15,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +31,10 @@ Stamps = Mapping[str, int]
 WRITE_COLUMN = "write_id"
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-_FORMAT_OPTIONS = {
-    "parquet": ({}, {}),
-    "json": (
-        {"mode": "FAILFAST"},
-        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
-    ),
+_READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
+_WRITE_OPTIONS = {
+    "parquet": {},
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
 }
 
 
@@ -57,6 +55,7 @@ class Commit:
     number: int = 0
     folders: Sequence[Folder] = ()
     stamps: Stamps = field(default_factory=dict)
+    layout: Mapping[str, Any] = field(default_factory=dict)
 
     def covers(self, stamps: Stamps | None) -> bool:
         return bool(stamps) and all(self.stamps.get(name, -1) >= n for name, n in stamps.items())
@@ -99,7 +98,8 @@ class Table:
         if number == 0:
             return Commit()
         stored = json.loads(self._root.read_text(self._commit_file(number)))
-        return Commit(number, [Folder(*folder) for folder in stored["folders"]], stored["stamps"])
+        folders = [Folder(*folder) for folder in stored["folders"]]
+        return Commit(number, folders, stored["stamps"], stored["layout"])
 
     def has(self, stamps: Stamps) -> bool:
         """Whether a write with these stamps has been committed."""
@@ -120,8 +120,7 @@ class Table:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.format(self.file_format).schema(schema)
-        options = _FORMAT_OPTIONS[self.file_format][0]
-        return reader.options(basePath=self.path, **options).load(paths)
+        return reader.options(basePath=self.path, **_READ_OPTIONS[self.file_format]).load(paths)
 
     def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
         """The rows of the given folders, or of the whole table as it is now."""
@@ -157,7 +156,7 @@ class Table:
         if days:
             # Gathers small days into few files, and spreads a large day over many tasks.
             typed = typed.hint("rebalance", *days).sortWithinPartitions(*days, *self._sorted_by)
-        writer = typed.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format][1])
+        writer = typed.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
         writer.save(f"{self.path}/{WRITE_COLUMN}={write_id}", partitionBy=days)
         if not days:
             return [Folder(write_id, None)]
@@ -169,6 +168,12 @@ class Table:
         self, added: Sequence[Folder], retired: Sequence[Folder], stamps: Stamps | None
     ) -> None:
         """Publish written folders, on top of whatever other jobs have added meanwhile."""
+        layout = {
+            "schema": self.schema.jsonValue(),
+            "day_column": self.day_column,
+            "file_format": self.file_format,
+            "sorted_by": list(self._sorted_by),
+        }
         while True:
             last = self.last_commit()
             gone = set(retired)
@@ -179,6 +184,7 @@ class Table:
             content = {
                 "folders": kept + [folder._replace(since=number) for folder in added],
                 "stamps": {**last.stamps, **(stamps or {})},
+                "layout": layout,
             }
             if self._root.create_text(self._commit_file(number), json.dumps(content)):
                 return
@@ -213,3 +219,11 @@ class Table:
             writes = [f"{w}/{day}" for w in writes for day in self._root.names_in(w) if "=" in day]
         live = {self.folder_path(folder) for folder in self.folders()}
         return sorted({f"{self.path}/{name}" for name in writes} - live)
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table at a path, with the columns and layout that its last commit records."""
+    layout = Table(spark, path, StructType()).last_commit().layout
+    if not layout:
+        raise FileNotFoundError(f"no table has been written to {path}")
+    return Table(spark, path, **{**layout, "schema": StructType.fromJson(layout["schema"])})

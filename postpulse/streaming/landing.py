@@ -17,10 +17,9 @@ _ROUTED = ("arrival", "feed", "local_date", "id_str", "status", "payload")
 
 
 def _land(routed: DataFrame, lake: Lake, quarantine: Quarantine, stamps: Stamps) -> None:
-    with cached(routed):
-        quarantine.set_aside("land", rejected_messages(routed), stamps)
-        valid = routed.where(F.col("status") == "ok")
-        lake.land(valid.withColumn("landed_at", F.current_timestamp()), stamps)
+    quarantine.set_aside("land", rejected_messages(routed), stamps)
+    valid = routed.where(F.col("status") == "ok")
+    lake.land(valid.withColumn("landed_at", F.current_timestamp()), stamps)
 
 
 def land_topic(
@@ -32,10 +31,13 @@ def land_topic(
     every: str | None = None,
 ) -> StreamingQuery:
     """File every valid message unchanged under its local posting date; quarantine the others."""
+
+    def handle(batch: DataFrame, stamps: Stamps) -> None:
+        with cached(batch):
+            _land(batch, lake, quarantine, stamps)
+
     routed = route_messages(messages, settings.lake_zone).select(*_ROUTED)
-    return for_each_batch(
-        routed, checkpoint, lambda batch, stamps: _land(batch, lake, quarantine, stamps), every
-    )
+    return for_each_batch(routed, checkpoint, handle, every)
 
 
 def ingest_feed(

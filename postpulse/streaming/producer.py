@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.operators.feeds import drop_consecutive_repeats
+from postpulse.operators.feeds import consecutive_repeats
 from postpulse.operators.latest import latest_per_key
 from postpulse.operators.mentions import keep_mentions
 from postpulse.operators.payloads import encode_json
 from postpulse.schemas import FETCH_COLUMNS
 from postpulse.settings import DEFAULTS, Settings
-from postpulse.sources.scratch import cached
+from postpulse.sources.scratch import Scratch, cached
 from postpulse.sources.table import Stamps, Table
 from postpulse.sources.topic import Topic
 from postpulse.streaming.batches import for_each_batch
@@ -36,20 +36,20 @@ def deliver_without_repeats(
     """Hand each batch to ``deliver`` without the rows that repeat their feed's previous id.
 
     A feed must arrive in order from batch to batch; inside a batch any order will do. Its last id
-    is kept in a small table and joins the next batch as a row that is not sent. Unlike a state
-    function keyed by feed, this lets a busy feed spread over many tasks.
+    is kept in a small table and compared along with the next batch. Unlike a state function keyed
+    by feed, this lets a busy feed spread over many tasks. The repeats are found from the ids alone
+    and then joined away, so the posts are not shuffled as long as the repeats fit a broadcast.
     """
     last_sent = Table(matches.sparkSession, f"{checkpoint}/last_sent", _LAST_SENT)
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
         if last_sent.has(stamps):
             return
-        with cached(batch):
-            rows = batch.withColumn("is_new", F.lit(True)).unionByName(
-                last_sent.read(), allowMissingColumns=True
-            )
-            deliver(drop_consecutive_repeats(rows).where("is_new").drop("is_new"), stamps)
-            last_sent.replace(latest_per_key(rows.select("feed", "arrival", "id"), ["feed"]), stamps)
+        with cached(batch), Scratch(batch.sparkSession) as scratch:
+            ids = batch.select("feed", "arrival", "id").unionByName(last_sent.read())
+            repeats = scratch.store(consecutive_repeats(ids))
+            deliver(batch.join(repeats, ["feed", "arrival"], "left_anti"), stamps)
+            last_sent.replace(latest_per_key(ids, ["feed"]), stamps)
 
     return for_each_batch(matches, checkpoint, handle, every)
 
