@@ -91,4 +91,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
             members = _relabel(members, "leader", leaders)
             if not fits_broadcast(leaders):
                 members = scratch.store(members)
-        return store(members)
+        return store(members.select("node", "leader"))

@@ -1,6 +1,7 @@
 """Encoding rows as JSON messages and decoding them again."""
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "flaw",
 }
 
+# A name that no payload can know, and so cannot use to fake the end of its frame.
+_SEAL = f"seal_{uuid4().hex[:12]}"
+
 
 def encode_json(columns: Iterable[str]) -> Column:
     """The columns as one JSON object, with nesting, null fields and every digit kept."""
@@ -25,28 +29,31 @@ def payload_text(payload: Column) -> Column:
 
 
 def _parse_framed(text: Column, fields: str) -> Column:
-    """Parse the text as the first of two array items.
+    """Parse the text as the first of two array items, the second being a seal.
 
     Alone, ``from_json`` stops at the first closing brace and accepts whatever follows it. Inside
-    the frame it has to read on to the final null, so trailing content is a syntax error.
+    the frame it has to read on to the seal, so trailing content is a syntax error.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    return F.from_json(framed, f"items ARRAY<STRUCT<{fields}>>, flaw STRING", _STANDARD_JSON)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    item = ", ".join(filter(None, [fields, f"{_SEAL} BOOLEAN"]))
+    return F.from_json(framed, f"{_SEAL} ARRAY<STRUCT<{item}>>, flaw STRING", _STANDARD_JSON)
 
 
 def decode_json(rows: DataFrame, fields: str = POST_CORE, strict: bool = False) -> DataFrame:
     """Add ``post``: the ``payload`` column decoded to a struct of ``fields``.
 
     ``post`` is null unless the payload is one complete UTF-8 JSON object; with ``strict`` such a
-    row fails the job. Fields that are missing or of an unusable type are null.
+    row fails the job. Fields that are missing or of an unusable type are null. With no ``fields``
+    only the syntax is checked.
     """
     text = payload_text(F.col("payload"))
     # Filters are not pushed below a generator, so each payload is parsed exactly once.
     parsed = rows.withColumn("_parsed", F.explode(F.array(_parse_framed(text, fields))))
-    items, flaw = F.col("_parsed.items"), F.col("_parsed.flaw")
+    items, flaw = F.col(f"_parsed.{_SEAL}"), F.col("_parsed.flaw")
     # A flaw may be a mistyped field only. A parse that reads no field tells the two apart.
     well_formed = flaw.isNull() | _parse_framed(text, "")["flaw"].isNull()
-    post = F.when((F.array_size(items) == 2) & well_formed, F.get(items, 0))
+    first = F.get(items, 0).dropFields(_SEAL) if fields else F.get(items, 0)
+    post = F.when(F.get(items, 1)[_SEAL] & well_formed, first)
     if strict:
         post = F.coalesce(post, F.raise_error("payload is not a JSON object"))
     return parsed.withColumn("post", post).drop("_parsed")

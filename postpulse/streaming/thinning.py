@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.functions.times import local_date
 from postpulse.operators.feeds import TICK_SECONDS, newest_per_tick, with_tick
 from postpulse.settings import DEFAULTS, Settings
-from postpulse.sources.scratch import cached
+from postpulse.sources.scratch import Scratch, cached
 from postpulse.sources.table import Stamps, Table
 from postpulse.sources.topic import Topic
 from postpulse.streaming.batches import for_each_batch, merge_into_days
@@ -71,9 +71,8 @@ def thin_to_topic(
     )
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
-        with cached(batch):
-            # Spark saves a batch's state only if it is read, even when it was published before.
-            batch.count()
-            topic.publish(batch, stamps)
+        # Spark saves a batch's state only if it is read, which a repeated publish would skip.
+        with Scratch(batch.sparkSession) as scratch:
+            topic.publish(scratch.store(batch), stamps)
 
     return for_each_batch(newest, checkpoint, handle, every)

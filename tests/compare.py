@@ -25,6 +25,10 @@ def _plain(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
 
+def _close_to(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
+
+
 def _sorted(rows) -> list[tuple]:
     """Rows in an order that rounding cannot change."""
     return sorted(rows, key=lambda row: [repr(v) for v in row if not isinstance(v, float)])
@@ -40,8 +44,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as multisets, with doubles equal to nine digits."""
     assert len(actual) == len(expected)
     for got, wanted in zip(_sorted(actual), _sorted(expected)):
-        close = [pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in wanted]
-        assert list(got) == close
+        assert list(got) == [_close_to(value) for value in wanted]
 
 
 def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
@@ -58,8 +61,8 @@ def open_dataset(dataset: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, dataset: str) -> None:
-    """Same columns, types and rows. A ``message`` column is compared as JSON, not as text."""
+def assert_matches_sql(frame: DataFrame, sql: str, dataset: str) -> int:
+    """Same columns, types and rows, whose number is returned. A ``message`` is compared as JSON."""
     expected = open_dataset(dataset).sql(sql)
     types = [(name, DUCKDB_TYPES[kind]) for name, kind in frame.dtypes]
     assert types == list(zip(expected.columns, map(str, expected.types)))
@@ -69,4 +72,6 @@ def assert_matches_sql(frame: DataFrame, sql: str, dataset: str) -> None:
             return rows
         return [(*row[:-1], json.dumps(json.loads(row[-1]), sort_keys=True)) for row in rows]
 
-    assert_same_rows(canonical(rows_of(frame)), canonical(expected.fetchall()))
+    actual = rows_of(frame)
+    assert_same_rows(canonical(actual), canonical(expected.fetchall()))
+    return len(actual)
