@@ -34,13 +34,13 @@ def thinning_bias(
     results: DataFrame, settings: Settings = DEFAULTS, tick_seconds: int = TICK_SECONDS
 ) -> DataFrame:
     """By hour of day, the share of a keyword's posts that one rate-limited poller would see."""
+    if HOUR_SECONDS % tick_seconds:
+        raise ValueError(f"ticks of {tick_seconds} seconds would straddle hours")
     posts = latest_posts(
         results,
         posted=post_time(F.col("created_at")),
         mask=keyword_mask(F.col("full_text"), settings.keywords),
     ).where(F.col("posted").isNotNull() & (F.col("mask") != 0))
-    if HOUR_SECONDS % tick_seconds:
-        raise ValueError(f"ticks of {tick_seconds} seconds would straddle hours")
 
     mentioned = keyword_flags(F.col("mask"), settings.keywords)
     seen = keyword_flags(F.max_by("mask", F.struct("posted", "id")), settings.keywords)
@@ -55,7 +55,8 @@ def thinning_bias(
     return (
         posts.groupBy(window_start(F.col("posted"), tick_seconds).alias("tick"))
         .agg(F.array(*per_keyword).alias("per_keyword"))
-        .select(local_hour(F.col("tick"), settings.mart_zone).alias("hour"), F.inline("per_keyword"))
+        .withColumn("hour", local_hour(F.col("tick"), settings.mart_zone))
+        .select("hour", F.inline("per_keyword"))
         .where(F.col("posts") > 0)
         .groupBy("hour", "keyword")
         .agg(F.sum("posts").alias("posts"), F.count_if("seen").alias("seen"))

@@ -28,7 +28,7 @@ WEEK_DAYS = 7
 
 
 def daily_people_and_share(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per day and keyword: posts, people, people new to the keyword, and share of the day's talk."""
+    """Per day and keyword: posts, people, people new to it, and its share of the day's talk."""
     named = F.col("user_name").isNotNull()
     first_day = F.min("date").over(Window.partitionBy("keyword", "user_name"))
     return (
@@ -47,7 +47,7 @@ def daily_people_and_share(facts: DataFrame, settings: Settings = DEFAULTS) -> D
 
 
 def demand_trend(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """A daily series per keyword without gaps, with rolling week, running total and weekly change."""
+    """A gap-free daily series per keyword, with rolling week, running total and weekly change."""
     flags = keyword_flags(F.col("mask"), settings.keywords)
     counts = (
         F.struct(F.lit(keyword).alias("keyword"), F.count_if(flag).alias("total"))

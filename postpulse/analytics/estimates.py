@@ -19,6 +19,9 @@ SKETCH_BITS = 14
 # With this many counters a name's count is off by less than 0.05% of all posts.
 TRACKED_NAMES = 10_000
 
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+MERGE_GROUPS = 256
+
 
 def daily_sketches(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day and keyword, the posts and a HyperLogLog ``sketch`` of who wrote them."""
@@ -90,12 +93,16 @@ def approx_heavy_posters(
     """
     if share < 20 / TRACKED_NAMES:
         raise ValueError(f"a share of {share} is too small for the sketch; count exactly instead")
-    reported = F.lit(round(2 / share))
-    heaviest = F.call_function("approx_top_k", F.col("user_name"), reported, F.lit(TRACKED_NAMES))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("user_name"), F.lit(TRACKED_NAMES))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_NAMES))
+    heaviest = F.call_function("approx_top_k_estimate", merged, F.lit(round(2 / share)))
     return (
         tag_keywords(facts.dropna(subset=["user_name"]), settings.keywords)
+        .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("keyword", "group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("posts"))
         .groupBy("keyword")
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("keyword_posts"))
+        .agg(heaviest.alias("heaviest"), F.sum("posts").alias("keyword_posts"))
         .select("keyword", F.inline("heaviest").alias("user_name", "posts"), "keyword_posts")
         .where(F.col("posts") >= 0.75 * share * F.col("keyword_posts"))
     )

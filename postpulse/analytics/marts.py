@@ -90,14 +90,14 @@ def dashboard_cube(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         )
         .where(F.when(F.col("slot") == 0, F.col("mask") != 0).otherwise(F.isnotnull("keyword")))
     )
-    sets = [["keyword", "weekday", "hour"], ["keyword", "weekday"], ["keyword", "hour"], ["keyword"]]
+    sets = [["keyword", *times] for times in (["weekday", "hour"], ["weekday"], ["hour"], [])]
     return cells.groupingSets(sets, "keyword", "weekday", "hour").agg(
         F.count("*").alias("posts"), F.count_distinct("user_name").alias("people")
     )
 
 
 def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """The five marts as one table, with the mart's name in ``mart`` and every count in ``total``."""
+    """The five marts as one table, with their names in ``mart`` and every count in ``total``."""
     renamed = {name: rows.withColumnRenamed("total_tweet", "total") for name, rows in marts.items()}
     stacked = union_labelled(renamed, "mart")
     return stacked.select("mart", "keyword", "date", "hour", "user_name", "total", "rank")

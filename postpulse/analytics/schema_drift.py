@@ -75,5 +75,5 @@ def infer_lake_schema(lake_writes: DataFrame) -> DataFrame:
     days = shapes.groupBy("local_date").agg(F.sum("records").alias("day_records"))
     # A name with a dot can repeat the path of a nested field; the record still counts once.
     fields = reduce(DataFrame.unionByName, levels).drop("json").distinct()
-    counts = fields.groupBy("local_date", "path", "json_type").agg(F.sum("records").alias("records"))
-    return counts.join(days, "local_date")
+    per_path = fields.groupBy("local_date", "path", "json_type")
+    return per_path.agg(F.sum("records").alias("records")).join(days, "local_date")

@@ -36,7 +36,7 @@ def _longest_of(terms: list[str]) -> str:
 
 
 def _starts_by_pattern(texts: DataFrame, terms: list[str]) -> DataFrame:
-    """The longest term at each place in a text, with texts that have the same ones counted as one."""
+    """The longest term at each place in a text. Texts with the same ones are counted together."""
     initials = _literal("".join(sorted({term[0] for term in terms})))
     pattern = F.lit(f"(?=[{initials}])(?=({_longest_of(sorted(terms))}))")
     found = F.sort_array(F.array_distinct(F.regexp_extract_all("text", pattern, 1)))
@@ -46,7 +46,7 @@ def _starts_by_pattern(texts: DataFrame, terms: list[str]) -> DataFrame:
 
 
 def _starts_by_position(texts: DataFrame, longest: int) -> DataFrame:
-    """What follows each place in a text, with equal texts counted as one."""
+    """What follows each place in a text. Equal texts are counted together."""
     text = F.col("text")
     distinct = store(texts.where(text != "").groupBy("text").count())
     places = distinct.withColumn("alike", digest(text)).withColumn(

@@ -53,7 +53,7 @@ def shared_options() -> argparse.ArgumentParser:
     stores.add_argument("--marts", help="folder of the marts")
     stores.add_argument("--index", help=f"folder of the search index, or {ELASTICSEARCH}NAME")
     stores.add_argument("--quarantine", help="folder of the rejected rows")
-    stores.add_argument("--namespace", help="show facts and marts in Spark's catalog under this name")
+    stores.add_argument("--namespace", help="namespace of facts and marts in Spark's catalog")
     add_pairs(stores, "--index-option", "option of the Elasticsearch connector")
 
     settings = parser.add_argument_group("settings")

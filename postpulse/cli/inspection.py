@@ -93,7 +93,8 @@ def unused(context: Context) -> None:
 
 def add_commands(add: AddCommand) -> None:
     reporting, querying, showing = add("report", report), add("query", query), add("show", show)
-    reporting.add_argument("name", choices=[*FACT_REPORTS, *AUDITS], metavar="NAME", help="%(choices)s")
+    reports = [*FACT_REPORTS, *AUDITS]
+    reporting.add_argument("name", choices=reports, metavar="NAME", help="one of %(choices)s")
     querying.add_argument("name", choices=all_queries(), metavar="NAME")
     querying.add_argument("dataset", metavar="DATASET")
     showing.add_argument("table", metavar="TABLE")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.keywords import keyword_flags
 from postpulse.operators.mentions import with_mask
 from postpulse.settings import DEFAULTS, Settings
-from postpulse.sources.scratch import cached, store
+from postpulse.sources.scratch import store, stored
 
 MAX_STEPS = 30
 
@@ -71,14 +71,14 @@ def author_segments(
 ) -> DataFrame:
     """Each repeat poster with the share of their posts per keyword, and their ``segment``."""
     flags = keyword_flags(F.col("mask"), settings.keywords)
-    shares = {f"{keyword}_share": F.count_if(flag) / F.count("*") for keyword, flag in flags.items()}
+    shares = {f"{name}_share": F.count_if(flag) / F.count("*") for name, flag in flags.items()}
     authors = store(
         with_mask(facts.dropna(subset=["user_name"]), settings.keywords)
         .groupBy("user_name")
         .agg(F.count("*").alias("posts"), F.array(*shares.values()).alias("point"))
         .where(F.col("posts") >= settings.min_posts)
     )
-    with cached(authors.groupBy("point").agg(F.count("*").alias("weight"))) as points:
+    with stored(authors.groupBy("point").agg(F.count("*").alias("weight"))) as points:
         centres = _first_centres(points, segments)
         segment = _nearest(_refine(points, centres)) if centres else F.lit(0)
     named = (F.col("point")[axis].alias(name) for axis, name in enumerate(shares))

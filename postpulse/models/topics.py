@@ -20,7 +20,7 @@ from postpulse.functions.text import words, words_beside
 from postpulse.operators.mentions import dated_mentions, with_mask
 from postpulse.operators.ranking import top_per_group
 from postpulse.settings import DEFAULTS, Settings
-from postpulse.sources.scratch import Scratch
+from postpulse.sources.scratch import stored
 
 MIN_WORD_LENGTH = 3
 MIN_WORD_POSTS = 5
@@ -116,12 +116,8 @@ def learn_themes(
     """
     keyword = sole_keyword(F.col("mask"), settings.keywords).alias("keyword")
     other_words = words_beside(F.col("tweet"), settings.keywords, MIN_WORD_LENGTH).alias("words")
-    with Scratch(facts.sparkSession) as scratch:
-        texts = scratch.store(
-            with_mask(facts.select("tweet").distinct(), settings.keywords)
-            .where(F.bit_count("mask") == 1)
-            .select(keyword, other_words)
-        )
+    distinct = with_mask(facts.select("tweet").distinct(), settings.keywords)
+    with stored(distinct.where(F.bit_count("mask") == 1).select(keyword, other_words)) as texts:
         usage = texts.select("keyword", F.explode("words").alias("word")).groupBy("keyword", "word")
         common = usage.count().where(F.col("count") >= MIN_WORD_POSTS)
         commonest_first = [F.desc("count"), F.asc("word")]

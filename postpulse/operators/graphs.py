@@ -1,7 +1,7 @@
-"""Graph computations as rounds of joins and aggregations.
+"""Graph computations as repeated joins and aggregations.
 
-Each round is written to the shared folder. That cuts the lineage, so a lost executor costs part
-of one round, and it tells Spark the size of each side of the next joins.
+Each step is written to the shared folder. That cuts the lineage, so a lost executor costs part
+of one step, and it tells Spark the size of each side of the next joins.
 """
 
 from functools import reduce
@@ -20,8 +20,8 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
 def trace_roots(nodes: DataFrame) -> DataFrame:
     """Replace ``parent`` by ``root`` and ``depth`` in a stored table with a unique ``id``.
 
-    A node whose parent is null or absent is a root; parents must not form a cycle. Every round
-    moves each unfinished node to its ancestor's ancestor, so depth d takes about log2(d) rounds,
+    A node whose parent is null or absent is a root; parents must not form a cycle. Every step
+    moves each unfinished node to its ancestor's ancestor, so depth d takes about log2(d) steps,
     and only the unfinished nodes are written again.
     """
     scratch = Scratch(nodes.sparkSession)
@@ -70,24 +70,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     By randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the one
     of itself and its neighbours that hashes lowest. The graph shrinks by a constant factor each
-    round whatever its shape, so even one long chain takes a logarithmic number of rounds.
+    step whatever its shape, so even one long chain takes a logarithmic number of steps.
     """
     with Scratch(edges.sparkSession) as scratch:
-        rounds: list[DataFrame] = []
-        while not rounds or not edges.isEmpty():
+        merges: list[DataFrame] = []
+        while not merges or not edges.isEmpty():
             own, other = (
-                F.struct(F.xxhash64(end, F.lit(len(rounds))), F.col(end).alias("node"))
+                F.struct(F.xxhash64(end, F.lit(len(merges))), F.col(end).alias("node"))
                 for end in ("node", "neighbour")
             )
             lowest = F.min(F.least(own, other))["node"].alias("leader")
             leaders = scratch.store(both_ways(edges).groupBy("node").agg(lowest))
-            rounds.append(leaders)
+            merges.append(leaders)
             merged = _relabel(_relabel(edges, "a", leaders), "b", leaders)
             pairs = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             edges = scratch.store(pairs.where(F.col("a") != F.col("b")).distinct())
 
-        members = rounds[0]
-        for leaders in rounds[1:]:
+        members = merges[0]
+        for leaders in merges[1:]:
             members = _relabel(members, "leader", leaders)
             if not fits_broadcast(leaders):
                 members = scratch.store(members)

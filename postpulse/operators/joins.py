@@ -20,7 +20,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The non-null keys that hold about ``HOT_SHARE`` of the rows or more, found by a sketch."""
-    top = F.call_function("approx_top_k", F.col(key), F.lit(round(1 / HOT_SHARE)))
+    most = round(1 / HOT_SHARE)
+    top = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(4 * most))
     found = rows.agg(top.alias("top"), F.count("*").alias("total")).first()
     return [
         item for item, count in found.top if item is not None and count >= HOT_SHARE * found.total

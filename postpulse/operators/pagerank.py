@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from postpulse.operators.joins import HOT_SHARE, lookup_join
 from postpulse.sources.scratch import Scratch, store
 
-STEPS_PER_ROUND = 10
+STEPS_PER_MIX = 10
 
 # A node's outgoing links are kept in rows of about this many, which can go to different tasks.
 LINKS_PER_PART = 10_000
@@ -65,7 +65,8 @@ def _pass_on(amounts: DataFrame, lists: DataFrame, hot: list[int]) -> DataFrame:
 def _side_by_side(state: DataFrame, steps: list[DataFrame]) -> DataFrame:
     """One row per node: its ``score`` so far and the ``amounts`` that it got in each step."""
     parts = [state.selectExpr("key", "score AS amount"), *steps]
-    stacked = reduce(DataFrame.union, (part.withColumn("n", F.lit(n)) for n, part in enumerate(parts)))
+    numbered = (part.withColumn("n", F.lit(n)) for n, part in enumerate(parts))
+    stacked = reduce(DataFrame.union, numbered)
     sums = [f"sum(if(n = {n}, amount, 0))" for n in range(len(parts))]
     amounts = F.expr(f"array({', '.join(sums[1:])})").alias("amounts")
     return stacked.groupBy("key").agg(F.expr(sums[0]).alias("score"), amounts)
@@ -75,9 +76,9 @@ def _settle(table: DataFrame, base: float) -> DataFrame:
     """The new ``score`` and unsettled ``amount`` of each node, from the best mix of the steps.
 
     What is left unsettled is measured relative to the scores. In that measure every plain step
-    shrinks it, and the mix does at least as well as the plain steps, so the rounds converge.
+    shrinks it, and the mix does at least as well as the plain steps, so the scores converge.
     """
-    size = STEPS_PER_ROUND + 1
+    size = STEPS_PER_MIX + 1
     plain = " + ".join(["score", *(f"amounts[{n}]" for n in range(size))])
     products = (
         table.selectExpr("amounts", f"greatest({plain}, {base}D) AS scale")
@@ -135,7 +136,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
         unsettled = math.inf
         while unsettled > _allowed_unsettled(node_count, damping, tolerance):
             steps = [state.select("key", "amount")]
-            for _ in range(STEPS_PER_ROUND):
+            for _ in range(STEPS_PER_MIX):
                 steps.append(scratch.store(_pass_on(steps[-1], lists, hot)))
             state = _settle(scratch.store(_side_by_side(state, steps)), base)
             worst = F.max(F.abs("amount") / F.greatest("score", F.lit(base)))

@@ -13,7 +13,7 @@ from postpulse.operators.curation import curated_rows, damaged_rows, judge_paylo
 from postpulse.operators.latest import latest_per_key
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.lake import day_versions
-from postpulse.sources.scratch import Scratch, cached
+from postpulse.sources.scratch import Scratch, stored
 from postpulse.sources.search_index import SearchIndex
 from postpulse.sources.stores import Stores
 from postpulse.sources.table import ConflictError, Folder, Stamps
@@ -72,7 +72,7 @@ def load_days(
     if pending:
         due = _of_days(folders, pending)
         stamps = _day_stamps(due)
-        with cached(judge_records(stores.lake.read(due), settings)) as judged:
+        with stored(judge_records(stores.lake.read(due), settings)) as judged:
             stores.quarantine.set_aside("curate", damaged_rows(judged), stamps)
             _export(judged, stores.index, stamps)
             stores.facts.load(_fact_rows(judged), pending, stamps)
@@ -106,7 +106,7 @@ def backfill(
     for start in range(0, len(pending), days_per_step):
         step = _of_days(folders, pending[start : start + days_per_step])
         stamps = _day_stamps(step)
-        with cached(judge_records(stores.lake.read(step), settings)) as judged:
+        with stored(judge_records(stores.lake.read(step), settings)) as judged:
             stores.quarantine.set_aside("backfill", damaged_rows(judged), stamps)
             draft.write(_fact_rows(judged), stamps=stamps)
 
@@ -125,7 +125,7 @@ def reload_day(stores: Stores, day: date, settings: Settings = DEFAULTS) -> None
     days = [day.isoformat()]
     folders = stores.lake.folders(days)
     on_that_day = local_date(F.col("created_at"), stores.facts.zone) == F.lit(day)
-    with cached(judge_records(stores.lake.read(folders), settings)) as judged:
+    with stored(judge_records(stores.lake.read(folders), settings)) as judged:
         stores.quarantine.set_aside("reload", damaged_rows(judged), _day_stamps(folders))
         stores.facts.write(_fact_rows(judged).where(on_that_day), stores.facts.folders(days))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.analytics import marts
 from postpulse.concurrency import together
 from postpulse.settings import DEFAULTS, Settings
-from postpulse.sources.scratch import Scratch
+from postpulse.sources.scratch import stored
 from postpulse.sources.warehouse import Marts
 
 
@@ -20,10 +20,8 @@ def refresh_marts(
     The texts are scanned once, into counts per local hour and keyword that three marts share.
     """
     mentions = marts.timed_mentions(facts, settings)
-    with Scratch(facts.sparkSession) as scratch:
-        hourly = scratch.store(
-            mentions.groupBy("date", "hour", "keyword").agg(F.sum("total").alias("total"))
-        )
+    counts = mentions.groupBy("date", "hour", "keyword").agg(F.sum("total").alias("total"))
+    with stored(counts) as hourly:
         built = {
             "total_tweet": marts.total_tweet(facts),
             "total_tweet_per_keyword": marts.per_keyword(hourly, settings),

@@ -3,12 +3,14 @@ WITH RECURSIVE links AS (
     WHERE a <> '' AND b <> '' AND a <> b
 ),
 mutual AS (SELECT a, b FROM links INTERSECT SELECT b, a FROM links),
-reached(start, account) AS (
-    SELECT a, a FROM mutual GROUP BY a HAVING a < min(b)
-    UNION
-    SELECT start, b FROM reached JOIN mutual ON a = account WHERE b > start
-),
-members AS (SELECT account, min(start) AS circle FROM reached GROUP BY 1)
+members(account, circle) USING KEY (account) AS (
+    SELECT a, a FROM mutual GROUP BY a
+    UNION ALL
+    SELECT b, min(changed.circle)
+    FROM members AS changed JOIN mutual ON a = changed.account
+    JOIN recurring.members AS known ON known.account = b
+    WHERE changed.circle < known.circle GROUP BY b
+)
 SELECT account, (SELECT count(*) FROM mutual WHERE a = account) AS partners, circle,
        count(*) OVER (PARTITION BY circle) AS circle_size
 FROM members

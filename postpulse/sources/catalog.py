@@ -61,8 +61,9 @@ def register_days(table: Table, namespace: str, name: str) -> None:
         clause(*(level.partition("=")[2] for level in partition.split("/")))
         for (partition,) in spark.sql(f"SHOW PARTITIONS {quoted}").collect()
     }
-    live = {clause(folder.write_id, folder.day) for folder in table.folders()}
-    if shown - live:
-        spark.sql(f"ALTER TABLE {quoted} DROP IF EXISTS {', '.join(shown - live)}")
-    if live - shown:
-        spark.sql(f"ALTER TABLE {quoted} ADD IF NOT EXISTS {' '.join(live - shown)}")
+    live = {clause(f.write_id, f.day): table.folder_path(f) for f in table.folders()}
+    if gone := shown - live.keys():
+        spark.sql(f"ALTER TABLE {quoted} DROP IF EXISTS {', '.join(gone)}")
+    if new := live.keys() - shown:
+        placed = " ".join(f"{partition} LOCATION {_literal(live[partition])}" for partition in new)
+        spark.sql(f"ALTER TABLE {quoted} ADD IF NOT EXISTS {placed}")

@@ -7,11 +7,14 @@ from postpulse.sources.table import Stamps, Table
 
 
 class Quarantine(Table):
-    """Rejected rows with their original bytes, the job that rejected them and its reason."""
+    """Rejected rows with their bytes, the job and its reason, in folders by day of rejection."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "job STRING, reason STRING, feed BIGINT, arrival BIGINT, payload BINARY"
-        super().__init__(spark, path, schema)
+        schema = (
+            "job STRING, reason STRING, feed BIGINT, arrival BIGINT, payload BINARY, "
+            "rejected_on DATE"
+        )
+        super().__init__(spark, path, schema, day_column="rejected_on")
 
     def set_aside(self, job: str, rows: DataFrame, stamps: Stamps | None = None) -> None:
         """Append rows that have ``reason``, ``feed``, ``arrival`` and ``payload``.
@@ -19,5 +22,5 @@ class Quarantine(Table):
         Stamps count per job, so several jobs can share one quarantine.
         """
         own_stamps = {f"{job}/{name}": number for name, number in (stamps or {}).items()}
-        rejected = rows.select(F.lit(job).alias("job"), "reason", "feed", "arrival", "payload")
-        self.write(rejected.hint("rebalance"), stamps=own_stamps)
+        rejected = rows.withColumns({"job": F.lit(job), "rejected_on": F.current_date()})
+        self.write(rejected, stamps=own_stamps)

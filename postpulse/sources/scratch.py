@@ -54,9 +54,20 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that feed several writes. Lost blocks are computed again from their source."""
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for the reads inside a ``with`` block."""
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.store(rows)
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Cache a micro-batch that feeds several writes. Lost blocks are read again from its source.
+
+    Rows that come out of a shuffle are better ``stored``, since Spark would cache them in as many
+    pieces as there are shuffle partitions, however few they are.
+    """
     try:
-        yield rows.persist()
+        yield batch.persist()
     finally:
-        rows.unpersist()
+        batch.unpersist()

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.sources.scratch import stored
 from postpulse.sources.table import Stamps, Table
 
 
@@ -38,8 +39,12 @@ def merge_into_days(
     table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], stamps: Stamps
 ) -> None:
     """Combine a batch's summary with the stored rows of the same days, and replace those days."""
-    if table.has(stamps):
+    state = table.last_commit()
+    if state.covers(stamps):
         return
-    folders = table.folders() and table.folders(days_of(changes, table.day_column))
-    merged = combine(table.read(folders).unionByName(changes)) if folders else changes
-    table.write(merged, folders, stamps)
+    if not state.folders:
+        table.write(changes, stamps=stamps)
+        return
+    with stored(changes) as summary:
+        folders = table.folders(days_of(summary, table.day_column))
+        table.write(combine(table.read(folders).unionByName(summary)), folders, stamps)

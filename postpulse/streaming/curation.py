@@ -8,7 +8,7 @@ from postpulse.operators.curation import curated_rows, damaged_rows, judge_paylo
 from postpulse.operators.latest import latest_per_key
 from postpulse.schemas import FACT_COLUMNS
 from postpulse.settings import DEFAULTS, Settings
-from postpulse.sources.scratch import Scratch, cached
+from postpulse.sources.scratch import cached, stored
 from postpulse.sources.stores import Stores
 from postpulse.sources.table import Stamps, Table
 from postpulse.streaming.batches import for_each_batch
@@ -40,18 +40,18 @@ def curate_topic(
     A post whose latest version does not qualify is removed from both, even if an earlier one did.
     """
     spark = messages.sparkSession
-    decided = Table(spark, f"{checkpoint}/decided", "id BIGINT, arrival BIGINT")
+    schema = "id BIGINT, arrival BIGINT, decided_on DATE"
+    decided = Table(spark, f"{checkpoint}/decided", schema, "decided_on", sorted_by=["arrival"])
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
         if decided.has(stamps):
             return
-        with cached(batch), Scratch(spark) as scratch:
+        with cached(batch), stored(_deciding_versions(batch, decided)) as posts:
             stores.quarantine.set_aside("curate_topic", damaged_rows(batch), stamps)
-            posts = scratch.store(_deciding_versions(batch, decided))
             named = posts.withColumn("doc_id", F.col("id").cast("string"))
             withdrawn = named.where(F.col("verdict") != "curated")
             stores.index.update(curated_rows(named, "doc_id"), withdrawn, stamps)
             stores.facts.upsert(curated_rows(posts), posts.select("id"), stamps)
-            decided.write(posts, stamps=stamps)
+            decided.write(posts.withColumn("decided_on", F.current_date()), stamps=stamps)
 
     return for_each_batch(judge_payloads(messages, settings), checkpoint, handle, every)

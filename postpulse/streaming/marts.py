@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.operators.mentions import dated_mentions, with_date
 from postpulse.operators.ranking import leaderboard, posts_per_user, repeat_posters
 from postpulse.settings import DEFAULTS, Settings
-from postpulse.sources.scratch import cached
+from postpulse.sources.scratch import stored
 from postpulse.sources.table import Stamps, Table
 from postpulse.streaming.batches import days_of, for_each_batch, merge_into_days
 
@@ -46,8 +46,7 @@ def follow_daily_mart(
     )
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
-        with cached(_add_up_days(batch)) as changes:
-            merge_into_days(mart, changes, _add_up_days, stamps)
+        merge_into_days(mart, _add_up_days(batch), _add_up_days, stamps)
 
     return for_each_batch(mentions, checkpoint, handle, every)
 
@@ -67,7 +66,7 @@ def follow_leaderboard(
     posts = with_date(facts, settings).where(F.col("date").isNotNull()).select("date", "user_name")
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
-        with cached(posts_per_user(batch, ["date"])) as changes:
+        with stored(posts_per_user(batch, ["date"])) as changes:
             merge_into_days(counts, changes, _add_up_users, stamps)
             days = days_of(changes, "date")
         contenders = repeat_posters(counts.read(counts.folders(days)), settings.min_posts)

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators.feeds import consecutive_repeats
@@ -12,7 +11,7 @@ from postpulse.operators.mentions import keep_mentions
 from postpulse.operators.payloads import encode_json
 from postpulse.schemas import FETCH_COLUMNS
 from postpulse.settings import DEFAULTS, Settings
-from postpulse.sources.scratch import Scratch, cached
+from postpulse.sources.scratch import cached, stored
 from postpulse.sources.table import Stamps, Table
 from postpulse.sources.topic import Topic
 from postpulse.streaming.batches import for_each_batch
@@ -45,10 +44,10 @@ def deliver_without_repeats(
     def handle(batch: DataFrame, stamps: Stamps) -> None:
         if last_sent.has(stamps):
             return
-        with cached(batch), Scratch(batch.sparkSession) as scratch:
+        with cached(batch):
             ids = batch.select("feed", "arrival", "id").unionByName(last_sent.read())
-            repeats = scratch.store(consecutive_repeats(ids))
-            deliver(batch.join(repeats, ["feed", "arrival"], "left_anti"), stamps)
+            with stored(consecutive_repeats(ids)) as repeats:
+                deliver(batch.join(repeats, ["feed", "arrival"], "left_anti"), stamps)
             last_sent.replace(latest_per_key(ids, ["feed"]), stamps)
 
     return for_each_batch(matches, checkpoint, handle, every)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.functions.times import local_date
 from postpulse.operators.sessions import SESSION_GAP_SECONDS, join_sessions, session_pieces
 from postpulse.settings import DEFAULTS, Settings
-from postpulse.sources.scratch import cached
+from postpulse.sources.scratch import stored
 from postpulse.sources.table import Stamps, Table
 from postpulse.streaming.batches import for_each_batch
 
@@ -21,7 +21,7 @@ def sessions_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, day_column="date")
 
 
-def _within_reach(stored: DataFrame, pieces: DataFrame, gap_seconds: int, zone: str) -> DataFrame:
+def _within_reach(known: DataFrame, pieces: DataFrame, gap_seconds: int, zone: str) -> DataFrame:
     """The stored sessions that new pieces may extend or join. Older days are not opened."""
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
     spans = pieces.groupBy(F.col("user_name").alias("account")).agg(
@@ -34,7 +34,7 @@ def _within_reach(stored: DataFrame, pieces: DataFrame, gap_seconds: int, zone:
         & (F.col("session_end") >= F.col("reach_from"))
         & (F.col("session_start") <= F.col("reach_to"))
     )
-    recent = stored.where(F.col("date") >= F.lit(first_day).cast("date"))
+    recent = known.where(F.col("date") >= F.lit(first_day).cast("date"))
     return recent.join(spans, near, "left_semi")
 
 
@@ -52,9 +52,9 @@ def follow_sessions(
     def handle(batch: DataFrame, stamps: Stamps) -> None:
         if sessions.has(stamps):
             return
-        with cached(session_pieces(batch, settings, gap_seconds)) as pieces:
+        with stored(session_pieces(batch, settings, gap_seconds)) as pieces:
             touched = sessions.folders_holding(
-                lambda stored: _within_reach(stored, pieces, gap_seconds, zone)
+                lambda old: _within_reach(old, pieces, gap_seconds, zone)
             )
             known = sessions.read(touched).drop("date")
             joined = join_sessions(known.unionByName(pieces), gap_seconds)

@@ -1,6 +1,6 @@
 """A live gauge of demand: distinct posts per keyword in the last hour, every quarter hour."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,7 @@ from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.quarantine import Quarantine
 from postpulse.sources.scratch import cached
 from postpulse.sources.table import Stamps, Table
-from postpulse.streaming.batches import for_each_batch, merge_into_days
+from postpulse.streaming.batches import days_of, for_each_batch, merge_into_days
 
 WINDOW_SECONDS = HOUR_SECONDS
 SLIDE_SECONDS = 15 * 60
@@ -34,7 +34,7 @@ def sliding_demand_table(spark: SparkSession, path: str) -> Table:
 
 
 def _originals(results: DataFrame, settings: Settings) -> DataFrame:
-    """Original posts with their ``slide``; one fetched too late has its JSON in ``payload``."""
+    """Original posts with the epoch second of their ``slide``, and a ``payload`` if too late."""
     wanted = keep_languages(drop_reposts(results, "full_text"), settings.languages, "lang")
     posted = F.col("posted")
     too_late = micros_between(posted, F.col("fetched_at")) > MAX_DELAY_SECONDS * SECOND_MICROS
@@ -47,7 +47,7 @@ def _originals(results: DataFrame, settings: Settings) -> DataFrame:
             "arrival",
             "id",
             "mask",
-            window_start(posted, SLIDE_SECONDS).alias("slide"),
+            F.unix_seconds(window_start(posted, SLIDE_SECONDS)).alias("slide"),
             F.when(too_late, encode_json(results.columns)).alias("payload"),
         )
     )
@@ -56,19 +56,23 @@ def _originals(results: DataFrame, settings: Settings) -> DataFrame:
 def _in_windows(sightings: DataFrame, settings: Settings) -> DataFrame:
     """Repeat each sighting for its keywords and for every window that holds its slide."""
     offsets = range(0, WINDOW_SECONDS, SLIDE_SECONDS)
-    starts = F.array(*(F.timestamp_seconds(F.unix_seconds("slide") - back) for back in offsets))
+    starts = F.array(*(F.timestamp_seconds(F.col("slide") - back) for back in offsets))
     mentions = explode_mask(sightings, settings.keywords)
     return mentions.withColumn("window_start", F.explode(starts)).select(*_COUNTED_KEY)
 
 
+def _day_of(second: Column, zone: str) -> Column:
+    return local_date(F.timestamp_seconds(second), zone)
+
+
 def _near(seen: Table, sightings: DataFrame, zone: str) -> DataFrame:
-    """The stored sightings that can share a window with the new ones."""
-    first, last = sightings.select(F.unix_seconds("slide").alias("at")).agg(
-        F.min("at") - WINDOW_SECONDS, F.max("at") + WINDOW_SECONDS
-    ).first()
-    first, last = (F.timestamp_seconds(F.lit(bound).cast("long")) for bound in (first, last))
-    those_days = F.col("date").between(local_date(first, zone), local_date(last, zone))
-    return seen.read().where(those_days & F.col("slide").between(first, last))
+    """The stored sightings that can share a window with the new ones. No other day is opened."""
+    slide = F.col("slide")
+    ends = F.array(slide - WINDOW_SECONDS, slide + WINDOW_SECONDS)
+    reach = sightings.select(F.explode(ends).alias("second"))
+    days = days_of(reach.select(_day_of(F.col("second"), zone).alias("date")), "date")
+    first, last = reach.agg(F.min("second"), F.max("second")).first()
+    return seen.read(seen.folders(days)).where(slide.between(first, last))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -89,7 +93,7 @@ def follow_sliding_demand(
     the row alone, never on how far the stream has come, so a replay gives the same counts.
     """
     zone = settings.lake_zone
-    schema = "slide TIMESTAMP, id BIGINT, mask BIGINT, date DATE"
+    schema = "slide BIGINT, id BIGINT, mask BIGINT, date DATE"
     seen = Table(results.sparkSession, f"{checkpoint}/seen", schema, "date", sorted_by=["slide"])
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
@@ -108,8 +112,7 @@ def follow_sliding_demand(
             new_posts = uncounted.withColumns(
                 {"posts": F.lit(1), "date": local_date(F.col("window_start"), zone)}
             )
-            with cached(_add_up(new_posts)) as changes:
-                merge_into_days(gauge, changes, _add_up, stamps)
-            seen.write(sightings.withColumn("date", local_date(F.col("slide"), zone)), (), stamps)
+            merge_into_days(gauge, _add_up(new_posts), _add_up, stamps)
+            seen.write(sightings.withColumn("date", _day_of(F.col("slide"), zone)), (), stamps)
 
     return for_each_batch(_originals(results, settings), checkpoint, handle, every)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.functions.times import local_date
 from postpulse.operators.feeds import TICK_SECONDS, newest_per_tick, with_tick
 from postpulse.settings import DEFAULTS, Settings
-from postpulse.sources.scratch import Scratch, cached
+from postpulse.sources.scratch import stored
 from postpulse.sources.table import Stamps, Table
 from postpulse.sources.topic import Topic
 from postpulse.streaming.batches import for_each_batch, merge_into_days
@@ -42,8 +42,7 @@ def thin_to_table(
     ticked = with_tick(results, "fetched_at", tick_seconds).withColumn("date", day)
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
-        with cached(_newest(batch)) as changes:
-            merge_into_days(thinned, changes, _newest, stamps)
+        merge_into_days(thinned, _newest(batch), _newest, stamps)
 
     return for_each_batch(ticked.select(*thinned.schema.names), checkpoint, handle, every)
 
@@ -72,7 +71,7 @@ def thin_to_topic(
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
         # Spark saves a batch's state only if it is read, which a repeated publish would skip.
-        with Scratch(batch.sparkSession) as scratch:
-            topic.publish(scratch.store(batch), stamps)
+        with stored(batch) as ticks:
+            topic.publish(ticks, stamps)
 
     return for_each_batch(newest, checkpoint, handle, every)

@@ -9,12 +9,13 @@ from random import Random
 
 from tests.build import BASE_ID, time_text
 
-NAMES = ["hot"] * 8 + ["ana", "Ana", "ana ", "", None, "budi", "ｚ", "😀", *"cdefghij"]
+NAMES = ["hot"] * 8 + ["ana", "Ana", "ana ", "", None, "budi", "\uff5a", "😀", *"cdefghij"]
 PIECES = [
     *["saham", "SAHAM", "sahamnya", "reksadana", "Sukuk", "sukuk"] * 2,
-    *["beli", "jual", "emas", "naik", "link", "[link]", "RT @ana:", "smart @x", "RT@a", "q.*", "5%"],
-    *["reksa\ndana", "reksa dana", "sa😀ham", "suKuK", "café", "a\\b", "\t", "\r", "  "],
-    *["http://x.example/saham sisa", "http", "bit.ly/a\u001cb", "bit ly/x", "&amp;", " "],
+    *["beli", "jual", "emas", "naik", "link", "[link]", "RT @ana:", "smart @x", "RT@a"],
+    *["q.*", "5%"],
+    *["reksa\ndana", "reksa dana", "sa😀ham", "su\u212au\u212a", "café", "a\\b", "\t", "\r", "  "],
+    *["http://x.example/saham\u00a0sisa", "http", "bit.ly/a\u001cb", "bit ly/x", "&amp;", "\u2028"],
 ]
 TIME_TEXTS = [
     None,
@@ -27,8 +28,11 @@ TIME_TEXTS = [
     "Tue Feb 07 16:59:59 -0000 2023",
     "Sun Feb 07 17:00:00 +0700 2023",
 ]
-DAMAGED = [None, "", "{}", "null", "[]", '[{"id": 1}]', '{"id": 1} x', '{"id": 1, "lang": "i', "<p>"]
-TERMS = ["saham", "SAHAM", " saham ", "sahamnya", "sa", "a", "ham", "q.*", "5%", "a\\b", "beli saham"]
+DAMAGED = [None, "", "{}", "null", "[]", '[{"id": 1}]', '{"id": 1} x']
+DAMAGED += ['{"id": 1, "lang": "i', "<p>"]
+TERMS = ["saham", "SAHAM", " saham ", "sahamnya", "sa", "a", "ham", "q.*", "5%"]
+TERMS += ["a\\b", "beli saham"]
+EXTRAS = [1.5, "1", True, [{"a": 1}], {"a": {"b": {"c": None}}}]
 MIDNIGHTS = [datetime(2022, 12, 28, 17) + timedelta(days=d) for d in (0, 4, 7, 8, 15, 40, 41)]
 OFFSETS = [-3601, -1800, -6, -1, 0, 0, 1, 5, 6, 900, 1800, 3600, 3601, 7200, 7201]
 
@@ -73,7 +77,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     def payload(at):
         if random.random() < 0.1:
             return pick(DAMAGED)
-        fields = {**content(at), "extra": pick([1.5, "1", True, [{"a": 1}], {"a": {"b": {"c": None}}}])}
+        fields = {**content(at), "extra": pick(EXTRAS)}
         kept = {name: value for name, value in fields.items() if random.random() > 0.03}
         return json.dumps(kept, ensure_ascii=pick([True, False]), indent=pick([None, 1]))
 

@@ -159,7 +159,8 @@ def test_compaction_keeps_last_writes_and_has_nothing_to_do_a_second_time(landed
 
 
 def test_deduplication_counts_copies_however_often_it_runs(spark, stores):
-    rows = [fact(1, "z", at=None), fact(1, "a"), fact(1, "b"), fact(None), fact(None), fact(None, "c")]
+    rows = [fact(1, "z", at=None), fact(1, "a"), fact(1, "b")]
+    rows += [fact(None), fact(None), fact(None, "c")]
     stores.facts.write(facts_frame(spark, rows))
     assert run_with_stops(lambda: maintenance.dedupe_facts(stores.facts)) == 1
     kept = stores.facts.read().select("id", "tweet", "copies")
@@ -167,7 +168,8 @@ def test_deduplication_counts_copies_however_often_it_runs(spark, stores):
 
 
 def test_a_second_index_upsert_sends_nothing(spark, stores):
-    indexed = [("x", *fact(1)), ("1", *fact(2, "stale")), ("y", *fact(4)), ("z", *fact(None, "lost"))]
+    indexed = [("x", *fact(1)), ("1", *fact(2, "stale"))]
+    indexed += [("y", *fact(4)), ("z", *fact(None, "lost"))]
     stores.index.update(frame(spark, indexed, SEARCH_DOCUMENT))
     facts = facts_frame(spark, [fact(1), fact(2), fact(3), fact(None)])
 

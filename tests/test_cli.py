@@ -51,7 +51,7 @@ def test_a_history_is_imported_once_and_a_report_exported(spark, run, dataset, t
     for _ in range(2):
         run("import-facts", f"{dataset}/post_facts.parquet")
     run("report", "demand_trend")
-    run("show", tmp_path / "marts" / "demand_trend", "--output", tmp_path / "out", "--format", "orc")
+    run("show", tmp_path / "marts/demand_trend", "--output", tmp_path / "out", "--format", "orc")
     assert_matches_sql(spark.read.orc(str(tmp_path / "out")), SQL["demand_trend"], dataset)
 
 

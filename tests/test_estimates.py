@@ -21,7 +21,8 @@ def posts():
     """Day number, name and text of 400,000 posts, a fifth of them by a few hundred accounts."""
     random = np.random.default_rng(2)
     size = 400_000
-    names = np.where(random.random(size) < 0.2, random.zipf(1.3, size), random.integers(0, 200_000, size))
+    loud, anyone = random.zipf(1.3, size), random.integers(0, 200_000, size)
+    names = np.where(random.random(size) < 0.2, loud, anyone)
     days = random.choice([0, 1, 2, 5, 8, 9], size)
     return list(zip(days.tolist(), map(str, names), random.choice(TEXTS, size).tolist()))
 
@@ -44,7 +45,8 @@ def audiences(posts):
 
 
 def audience(audiences, keyword, first, days):
-    return {n for ahead in range(days) for n in audiences.get((first + timedelta(ahead), keyword), [])}
+    dates = (first + timedelta(ahead) for ahead in range(days))
+    return {name for day in dates for name in audiences.get((day, keyword), [])}
 
 
 def test_daily_and_weekly_people(facts, audiences):

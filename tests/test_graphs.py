@@ -24,7 +24,8 @@ def assert_exact_page_rank(found, links):
         follows[place[b], place[a]] = 1
     out_links = follows.sum(axis=0)
     walk = np.where(out_links > 0, follows / out_links.clip(min=1), 1 / len(names))
-    exact = np.linalg.solve(np.eye(len(names)) - 0.85 * walk, np.full(len(names), 0.15 / len(names)))
+    base = np.full(len(names), 0.15 / len(names))
+    exact = np.linalg.solve(np.eye(len(names)) - 0.85 * walk, base)
 
     rows = sorted(found.collect())
     assert [row[:3] for row in rows] == list(zip(names, follows.sum(axis=1), out_links))
@@ -51,7 +52,7 @@ def test_components_of_a_long_chain_a_star_and_small_groups(spark):
     assert sorted(map(sorted, members.values())) == [list(group) for group in groups]
 
 
-def test_page_rank_with_a_hub_closed_circles_a_chain_and_dead_ends(spark, no_broadcasts, monkeypatch):
+def test_page_rank_with_a_hub_circles_a_chain_and_dead_ends(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr(pagerank, "LINKS_PER_PART", 20)
     random = Random(5)
     links = {(0, n) for n in range(1, 200)} | {(n, 0) for n in range(1, 100)}

@@ -55,7 +55,7 @@ def test_keywords_zone_and_excluded_dates_are_settings(spark, stores):
 
 
 def test_a_tie_at_the_cut_goes_to_the_smaller_name_and_null_last(spark):
-    names = [None, "😀", "ｚ", *"abcdefgh"]
+    names = [None, "😀", "\uff5a", *"abcdefgh"]
     leaders = marts.most_active_user(facts_frame(spark, [fact(1, user=name) for name in names] * 2))
     assert_rows(leaders, [(name, 2, 1) for name in names[1:]])
 

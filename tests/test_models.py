@@ -30,15 +30,18 @@ def test_classifiers_beat_the_commonest_label_on_held_out_posts(spark, data_dir,
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, data_dir):
-    facts, labels = (read_table(spark, str(data_dir / "sf0.01"), t) for t in ("post_facts", "post_labels"))
-    spoiled = labels.withColumn("intent", F.when(F.col("id") % 5 == 0, "spam").otherwise(F.col("intent")))
+    dataset = str(data_dir / "sf0.01")
+    facts, labels = (read_table(spark, dataset, name) for name in ("post_facts", "post_labels"))
+    spoiled = labels.withColumn("intent", F.expr("if(id % 5 = 0, 'spam', intent)"))
     honest, misled = (classify.classify_post_intent(facts, given) for given in (labels, spoiled))
     assert rows_of(honest, "id", "predicted") == rows_of(misled, "id", "predicted")
 
 
-def test_a_post_takes_its_greatest_text_and_its_majority_label(spark):
-    facts = facts_frame(spark, [fact(1, "a"), fact(1, "b"), fact(5), fact(6), fact(7, None), fact(None)])
-    votes = [(1, "sell"), (1, "buy"), (1, None), (1, None), (5, "sell"), (5, "sell"), (5, "ask"), (9, "x")]
+def test_a_post_counts_once_with_its_majority_label(spark):
+    rows = [fact(1, "a"), fact(1, "b"), fact(5), fact(6), fact(7, None), fact(None)]
+    facts = facts_frame(spark, rows)
+    votes = [(1, "sell"), (1, "buy"), (1, None), (1, None), (9, "absent")]
+    votes += [(5, "sell"), (5, "sell"), (5, "ask")]
     assert_rows(
         classify.classify_post_intent(facts, frame(spark, votes, POST_LABEL)),
         [(1, "train", "buy", "buy"), (5, "test", "sell", "buy"), (6, "unlabelled", None, "buy")],
@@ -57,7 +60,8 @@ def test_words_with_a_keyword_do_not_give_the_instrument_away(spark):
 
 def test_the_forecast_beats_the_mean_on_the_following_week(spark, data_dir):
     rows = queries.forecast_daily_demand(spark, str(data_dir / "sf0.1")).collect()
-    error, naive = (sum(abs(row[guess] - row.actual) for row in rows) for guess in ("forecast", "baseline"))
+    error = sum(abs(row.forecast - row.actual) for row in rows)
+    naive = sum(abs(row.baseline - row.actual) for row in rows)
     assert len(rows) == 21 and error <= 0.85 * naive
 
 
@@ -66,7 +70,7 @@ def test_the_forecast_follows_the_week_and_ignores_peaks_and_the_future(spark):
     totals = [10, 10, 10, 10, 10, 4, 0] * 4 + [99]
     totals[9] = 80
     start = datetime(2023, 1, 2, 5)
-    rows = [fact(1, at=start + timedelta(day)) for day, total in enumerate(totals) for _ in range(total)]
+    rows = [fact(1, at=start + timedelta(day)) for day, n in enumerate(totals) for _ in range(n)]
     found = forecast.forecast_daily_demand(facts_frame(spark, rows), monday, monday + timedelta(27))
     saham = found.where("keyword = 'saham'").orderBy("date").collect()
     assert [row.forecast for row in saham] == totals[:7]
@@ -107,8 +111,8 @@ def test_planted_themes_are_found_and_followed(spark):
         text = " ".join(["saham", *random.sample(planted[theme], 3), *random.sample(filler, 6)])
         rows.append(fact(number, text, at=NOON + timedelta(day)))
         truth[day, theme] += 1
-    promotion = fact(0, "saham " + " ".join(filler[:5]), at=NOON + timedelta(2))
-    found = topics.discussion_topics(facts_frame(spark, rows + [promotion] * 900), count=3).collect()
+    rows += [fact(0, "saham " + " ".join(filler[:5]), at=NOON + timedelta(2))] * 900
+    found = topics.discussion_topics(facts_frame(spark, rows), count=3).collect()
 
     counted = {(row.date.day - 7, frozenset(row.words.split())): row.posts for row in found}
     assert counted.pop((2, frozenset())) == 900

@@ -21,6 +21,7 @@ from tests.build import NOON, facts_frame, frame, post
 from tests.compare import assert_rows, rows_of
 
 FETCHES = "arrival BIGINT, feed BIGINT, id BIGINT, fetched_at TIMESTAMP"
+TOO_MANY = tuple(map(str, range(99)))
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +68,7 @@ def test_slices_are_even_when_a_third_of_the_rows_share_a_time(spark):
 def test_lookup_join_equals_a_plain_join_when_nothing_can_be_broadcast(spark, no_broadcasts, how):
     key = F.when(F.col("id") % 3 == 0, 4).when(F.col("id") % 7 != 0, F.col("id"))
     rows = spark.range(6_000).select(key.alias("key"), "id")
-    lookup = spark.range(0, 6_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    lookup = spark.range(0, 6_000, 2).selectExpr("id AS key", "-id AS value")
     assert hot_keys(rows, "key") == [4]
     assert rows_of(lookup_join(rows, lookup, "key", how)) == rows_of(rows.join(lookup, "key", how))
 
@@ -84,9 +85,8 @@ def test_a_watch_list_of_any_size_is_matched_exactly(spark, max_pattern_chars):
     listed = [*tables["watch_terms"], (99, "sukuk", "😀"), (98, "sukuk", "]^-")]
     watched = {(k, t.lower().strip(" ")) for _, k, t in listed if k and t and t.strip(" ")}
     any_term = Counter(k for text in texts for k in {k for k, term in watched if term in text})
-    found = watchlist_demand(
-        facts_frame(spark, tables["post_facts"]), frame(spark, listed, WATCH_TERM), max_pattern_chars
-    )
+    facts, terms = facts_frame(spark, tables["post_facts"]), frame(spark, listed, WATCH_TERM)
+    found = watchlist_demand(facts, terms, max_pattern_chars)
     assert_rows(found, [(k, t, sum(t in text for text in texts), any_term[k]) for k, t in watched])
 
 
@@ -103,11 +103,12 @@ def test_curation_keeps_originals_in_exactly_the_wanted_language(spark):
         post(9, created_at="kemarin"),
     ]
     rows = frame(spark, posts, POST)
-    assert rows_of(curate_posts(rows, DEFAULTS), "id", "tweet") == [(1, "saham naik"), (2, "RT a saham")]
+    kept = rows_of(curate_posts(rows, DEFAULTS), "id", "tweet")
+    assert kept == [(1, "saham naik"), (2, "RT a saham")]
     assert rows_of(curate_posts(rows, Settings(languages=("id", "IN"))), "id") == [(6,), (7,)]
 
 
-@pytest.mark.parametrize("keywords", [(), ("Saham",), ("a", "a"), ("",), tuple(map(str, range(99)))])
+@pytest.mark.parametrize("keywords", [(), ("Saham",), ("a", "a"), ("",), TOO_MANY])
 def test_unusable_keywords_are_refused(keywords):
     with pytest.raises(ValueError):
         Settings(keywords=keywords)

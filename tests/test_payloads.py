@@ -72,7 +72,8 @@ def test_encoding_keeps_nulls_and_digits_and_can_be_undone(spark):
 
 
 def test_schema_inference_counts_each_path_once_per_record(spark):
-    payloads = ['{"a.b": 1, "a": {"b": 2}}', '{"a": 1, "a": {"b": [{"c": 1}]}}', '{"A": null}', "{}", "["]
+    payloads = ['{"a.b": 1, "a": {"b": 2}}', '{"a": 1, "a": {"b": [{"c": 1}]}}']
+    payloads += ['{"A": null}', "{}", "["]
     writes = [lake_write(n, payload, name="x") for n, payload in enumerate(payloads)]
     assert_rows(
         infer_lake_schema(frame(spark, writes, LAKE_RECORD)),

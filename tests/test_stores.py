@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -84,7 +84,7 @@ def test_a_table_can_be_opened_by_path_and_compacted(spark, table):
 def test_the_catalog_follows_the_fact_table(spark, tmp_path):
     facts = FactTable(spark, str(tmp_path / "it's here"), "Asia/Jakarta", "followed")
     facts.register()
-    assert spark.table("followed.post_facts").dtypes[:2] == [("id", "bigint"), ("created_at", "timestamp")]
+    assert spark.table("followed.post_facts").dtypes[:5] == facts_frame(spark, []).dtypes
     facts.write(facts_frame(spark, [fact(1), fact(2, at=None)]))
     facts.write(facts_frame(spark, [fact(3)]))
     assert rows_of(spark.table("followed.post_facts"), "id") == [(1,), (2,), (3,)]
@@ -104,7 +104,7 @@ def test_a_mart_may_change_its_columns_but_never_displaces_a_managed_table(spark
 
 
 def test_the_lake_returns_payloads_to_the_character(spark, stores):
-    payloads = [None, "", " {\n}\r", '{"a": "\\u00e9 é   😀"}', "\x00"]
+    payloads = [None, "", " {\n}\r", '{"a": "\\u00e9 é \u2028 😀"}', "\x00"]
     writes = [lake_write(n, payload, name=str(n)) for n, payload in enumerate(payloads)]
     stores.lake.land(frame(spark, writes, LAKE_RECORD))
     expected = [(write["landed_at"], write["payload"]) for write in writes]
@@ -162,8 +162,9 @@ def test_what_is_handed_to_the_connectors(spark):
     assert (deletion["es.write.operation"], indexing["es.write.operation"]) == ("delete", "index")
     assert indexing["es.mapping.id"] == "doc_id" and index_columns == documents.dtypes
 
-    records = frame(spark, [(7, 2, NOON, b"{}")], "offset LONG, partition INT, timestamp TIMESTAMP, value BINARY")
-    assert_rows(KafkaTopic.as_messages(records), [(7, 2, datetime(2023, 2, 7, 5), b"{}")])
+    kafka_schema = "value BINARY, partition INT, offset LONG, timestamp TIMESTAMP"
+    records = frame(spark, [(b"{}", 2, 7, NOON)], kafka_schema)
+    assert_rows(KafkaTopic.as_messages(records), [(7, 2, NOON, b"{}")])
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):

@@ -153,7 +153,12 @@ def test_a_withdrawn_post_stays_withdrawn_when_an_older_version_comes_late(
     "name, source, job, make_table",
     [
         ("stream_daily_mart", "post_facts", marts.follow_daily_mart, marts.daily_mart_table),
-        ("stream_most_active_users", "post_facts", marts.follow_leaderboard, marts.leaderboard_table),
+        (
+            "stream_most_active_users",
+            "post_facts",
+            marts.follow_leaderboard,
+            marts.leaderboard_table,
+        ),
         ("stream_author_sessions", "post_facts", sessions.follow_sessions, sessions.sessions_table),
         ("stream_thin_feed", "raw_posts", thinning.thin_to_table, thinning.thinned_feed_table),
     ],

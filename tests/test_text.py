@@ -15,7 +15,7 @@ CLEANED = [
     ("a bit.ly/x bitXly/y b", "a b"),
     ("a bit\nly/x b", "a bitly x b"),
     ("a bithttp://x ly/y b", "a b"),
-    ("a http://x sisa", "a sisa"),
+    ("a http://x\u00a0sisa", "a sisa"),
     ("investasi saham naik", "vestasi saham na"),
     ("beli sukuk", "beli suku"),
     ("beli sukuk https://example.com", "beli sukuk"),
@@ -32,8 +32,8 @@ CLEANED = [
     (None, None),
 ]
 
-FRAGMENTS = ["http", "bit.ly/", "bit", "ly/", "[link]", "a", "K", "é", "😀", "᠎", "​"]
-FRAGMENTS += [*string.punctuation, *" \t\n\r\x0b\x1c\x1f\x7f\x85\xa0  　"]
+FRAGMENTS = ["http", "bit.ly/", "bit", "ly/", "[link]", "a", "K", "é", "😀", "\u180e", "\u200b"]
+FRAGMENTS += [*string.punctuation, *" \t\n\r\x0b\x1c\x1f\x7f\x85\xa0\u2003\u2028\u3000"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=50)
 
 
@@ -66,7 +66,8 @@ def cleaned_by_hand(text: str) -> str:
 
 
 def test_cleaning_of_known_texts(spark):
-    assert apply(spark, T.clean_text, [raw for raw, _ in CLEANED]) == [clean for _, clean in CLEANED]
+    raw, clean = zip(*CLEANED)
+    assert apply(spark, T.clean_text, raw) == list(clean)
 
 
 def test_corrected_cleaning_keeps_edges_and_lines_apart(spark):

@@ -74,7 +74,8 @@ def test_local_date_and_hour(spark, instant, zone, day, hour):
 
 @pytest.mark.parametrize("zone", ["Asia/Jakarta", "+07:00"])
 def test_yesterday_turns_at_local_midnight(zone):
-    before, after = datetime(2023, 1, 1, 16, 59, 59, tzinfo=UTC), datetime(2023, 1, 1, 17, tzinfo=UTC)
+    before = datetime(2023, 1, 1, 16, 59, 59, tzinfo=UTC)
+    after = datetime(2023, 1, 1, 17, tzinfo=UTC)
     assert times.previous_local_day(before, zone) == date(2022, 12, 31)
     assert times.previous_local_day(after, zone) == date(2023, 1, 1)
 
