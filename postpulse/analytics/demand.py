@@ -189,6 +189,28 @@ def demand_by_language(results: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
 
 
+def demand_by_location(results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each keyword's original posts and people by the place that their profile names, if any.
+
+    Curation takes the language for the country, for want of a dependable location. This shows how
+    far the two agree: ``kept`` counts the posts in a language that curation keeps.
+    """
+    text = F.col("full_text")
+    posts = latest_posts(
+        results,
+        mask=F.when(~looks_like_repost(text), keyword_mask(text, settings.keywords)),
+        location=F.nullif(F.lower(F.trim("user.location")), F.lit("")),
+        author=F.col("user.id"),
+        kept=F.col("lang").isin(*settings.languages),
+    )
+    places = explode_mask(posts, settings.keywords).groupBy("keyword", "location")
+    return places.agg(
+        F.count("*").alias("posts"),
+        F.count_distinct("author").alias("people"),
+        F.count_if("kept").alias("kept"),
+    )
+
+
 def engagement_per_keyword(results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day and keyword: original posts, their likes and reposts, and their authors' followers.
 

@@ -1,24 +1,33 @@
 """Conversations and the network of who mentions whom."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.functions.keywords import keyword_mask
 from postpulse.functions.text import lowered_set
+from postpulse.functions.times import post_time
 from postpulse.operators.graphs import both_ways, connected_components, trace_roots
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.latest import latest_posts
+from postpulse.operators.mentions import dated_facts, explode_mask
 from postpulse.operators.pagerank import page_rank
+from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.scratch import store
 
 
+def _with_roots(results: DataFrame, **fields: Column) -> DataFrame:
+    """Each post's ``id`` and ``fields`` with its conversation's ``root`` and its ``depth``."""
+    answered = F.col("in_reply_to_status_id")
+    parent = F.when(answered < F.col("id"), answered)
+    return trace_roots(store(latest_posts(results, parent=parent, **fields)))
+
+
 def reply_threads(results: DataFrame) -> DataFrame:
     """Each post with the start of its conversation, its depth there and the conversation's size.
 
     A reply to an absent post, to itself or to a later post starts a conversation of its own.
     """
-    answered = F.col("in_reply_to_status_id")
-    parent = F.when(answered < F.col("id"), answered)
-    posts = trace_roots(store(latest_posts(results, parent=parent, author=F.col("user.id"))))
+    posts = _with_roots(results, author=F.col("user.id"))
     # Most posts stand alone. Leaving them out keeps the lookup small.
     threads = store(
         posts.groupBy("root")
@@ -34,6 +43,33 @@ def reply_threads(results: DataFrame) -> DataFrame:
     )
 
 
+def demand_in_discussions(results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per day and keyword, the original posts and the conversations that they belong to.
+
+    One long argument is many posts but a single discussion. ``new_discussions`` are those in which
+    the keyword comes up for the first time.
+    """
+    mask = keyword_mask(F.col("full_text"), settings.keywords)
+    posts = _with_roots(
+        results,
+        created_at=post_time(F.col("created_at")),
+        mask=F.when(F.col("retweeted_id").isNull(), mask),
+    )
+    first_day = F.min("date").over(Window.partitionBy("keyword", "root"))
+    return (
+        explode_mask(dated_facts(posts, settings), settings.keywords)
+        .groupBy("date", "keyword", "root")
+        .count()
+        .withColumn("is_new", F.col("date") == first_day)
+        .groupBy("date", "keyword")
+        .agg(
+            F.sum("count").alias("posts"),
+            F.count("*").alias("discussions"),
+            F.count_if("is_new").alias("new_discussions"),
+        )
+    )
+
+
 def _mentions(results: DataFrame) -> DataFrame:
     """Account ``a`` mentions another account ``b``, once per post. Names are lower-cased."""
     posts = latest_posts(

@@ -37,6 +37,25 @@ def parse_post_times(results: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
+def _mention_changes(
+    posts: DataFrame, settings: Settings, total_before: str, total_after: str
+) -> DataFrame:
+    """Per keyword, the posts that have it in mask ``before``, in ``after``, and in only one."""
+    before = keyword_flags(F.col("before"), settings.keywords)
+    after = keyword_flags(F.col("after"), settings.keywords)
+    per_keyword = (
+        F.struct(
+            F.lit(keyword).alias("keyword"),
+            F.count_if(before[keyword]).alias(total_before),
+            F.count_if(after[keyword]).alias(total_after),
+            F.count_if(before[keyword] & ~after[keyword]).alias("lost"),
+            F.count_if(after[keyword] & ~before[keyword]).alias("gained"),
+        )
+        for keyword in settings.keywords
+    )
+    return posts.agg(F.array(*per_keyword).alias("per_keyword")).select(F.inline("per_keyword"))
+
+
 def cleaning_keyword_loss(results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per keyword, the mentions in wanted posts that cleaning destroys and those it creates."""
     text = F.col("full_text")
@@ -49,19 +68,7 @@ def cleaning_keyword_loss(results: DataFrame, settings: Settings = DEFAULTS) ->
         before=keyword_mask(F.col("raw"), settings.keywords),
         after=keyword_mask(F.col("clean"), settings.keywords),
     )
-    before = keyword_flags(F.col("before"), settings.keywords)
-    after = keyword_flags(F.col("after"), settings.keywords)
-    per_keyword = (
-        F.struct(
-            F.lit(keyword).alias("keyword"),
-            F.count_if(before[keyword]).alias("raw_total"),
-            F.count_if(after[keyword]).alias("clean_total"),
-            F.count_if(before[keyword] & ~after[keyword]).alias("lost"),
-            F.count_if(after[keyword] & ~before[keyword]).alias("gained"),
-        )
-        for keyword in settings.keywords
-    )
-    return posts.agg(F.array(*per_keyword).alias("per_keyword")).select(F.inline("per_keyword"))
+    return _mention_changes(posts, settings, "raw_total", "clean_total")
 
 
 def repost_filter_audit(results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,6 +90,21 @@ def repost_filter_audit(results: DataFrame, settings: Settings = DEFAULTS) -> Da
     return sum_per_keyword(explode_mask(counted, settings.keywords), settings.keywords, *outcomes)
 
 
+def redelivery_audit(results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per keyword, how letting a post's last fetch overwrite its first changes the count.
+
+    A fetch counts if it is an original in a wanted language whose raw text has the keyword.
+    """
+    text = F.col("full_text")
+    wanted = F.col("lang").isin(*settings.languages) & ~looks_like_repost(text)
+    mask = F.when(wanted, keyword_mask(text, settings.keywords)).otherwise(0)
+    fetches = results.select("id", "arrival", mask.alias("mask"))
+    posts = fetches.groupBy("id").agg(
+        F.min_by("mask", "arrival").alias("before"), F.max_by("mask", "arrival").alias("after")
+    )
+    return _mention_changes(posts, settings, "first_total", "last_total")
+
+
 def curation_funnel(lake_writes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per lake day, how many records curation keeps and why it drops each of the others."""
     verdicts = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS)

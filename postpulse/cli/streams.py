@@ -22,9 +22,8 @@ def _topic(context: Context) -> Topic:
 
 def _source(context: Context, schema: str = schemas.SEARCH_RESULT) -> DataFrame:
     given = context.options
-    return stream_files(
-        context.spark, given.source, schema, given.source_format, **dict(given.source_option)
-    )
+    schema, options = given.source_schema or schema, dict(given.source_option)
+    return stream_files(context.spark, given.source, schema, given.source_format, **options)
 
 
 def _run(context: Context, job, *arguments, **extra) -> None:
@@ -116,6 +115,7 @@ def add_commands(add: AddCommand) -> None:
         if "source" in needed:
             command.add_argument("--source", required=True, help="folder in which files arrive")
             command.add_argument("--source-format", choices=["parquet", "json"], default="parquet")
+            command.add_argument("--source-schema", help="its columns as DDL, if it has more")
             add_pairs(command, "--source-option", "option of Spark's file source")
         if "topic" in needed:
             command.add_argument("--topic", required=True, help=f"folder, or {KAFKA}SERVERS/NAME")

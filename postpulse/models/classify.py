@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.keywords import sole_keyword
 from postpulse.functions.text import words, words_beside
-from postpulse.operators.mentions import with_mask
+from postpulse.operators.joins import lookup_join
+from postpulse.operators.mentions import dated_mentions, with_mask
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.scratch import store
 
@@ -72,6 +73,20 @@ def classify_post_intent(facts: DataFrame, labels: DataFrame) -> DataFrame:
     return predict_labels(labelled, F.array_distinct(words(F.col("tweet"))))
 
 
+def demand_by_intent(
+    facts: DataFrame, labels: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The daily mart split by intent: a post's hand label if it has one, else the predicted one.
+
+    The intent of a row without an id is null, so the totals still add up to the mart's.
+    """
+    intent = F.coalesce("label", "predicted").alias("intent")
+    intents = store(classify_post_intent(facts, labels).select("id", intent))
+    mentions = dated_mentions(facts, settings).select("id", "date", "keyword")
+    days = lookup_join(mentions, intents, "id").groupBy("date", "keyword", "intent")
+    return days.agg(F.count("*").alias("total"))
+
+
 def infer_missing_instrument(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict which keyword a post is about from its other words, also where it names none.
 

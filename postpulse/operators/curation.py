@@ -54,13 +54,13 @@ def curate_posts(posts: DataFrame, settings: Settings, strict: bool = False) ->
     return wanted.withColumns(finished).where(F.col("created_at").isNotNull())
 
 
-def _verdict(post: Column, settings: Settings) -> Column:
+def _verdict(post: Column, created_at: Column, settings: Settings) -> Column:
     return (
         F.when(post.isNull(), "unreadable")
         .when(post["full_text"].isNull(), "no_text")
         .when(looks_like_repost(post["full_text"]), "reposts")
         .when(post["lang"].isNull() | ~post["lang"].isin(*settings.languages), "other_language")
-        .when(post_time(post["created_at"]).isNull(), "bad_time")
+        .when(created_at.isNull(), "bad_time")
         .otherwise("curated")
     )
 
@@ -73,11 +73,11 @@ def judge_payloads(rows: DataFrame, settings: Settings) -> DataFrame:
     """
     post, verdict = F.col("post"), F.col("verdict")
     tweet = clean_text(post["full_text"], settings.edge_chars, settings.line_feed)
-    judged = decode_json(rows).withColumn("verdict", _verdict(post, settings))
+    timed = decode_json(rows).withColumn("created_at", post_time(post["created_at"]))
+    judged = timed.withColumn("verdict", _verdict(post, F.col("created_at"), settings))
     return judged.withColumns(
         {
             "id": post["id"],
-            "created_at": post_time(post["created_at"]),
             "user_name": post["user"]["screen_name"],
             "tweet": F.when(verdict == "curated", tweet),
             "language": post["lang"],

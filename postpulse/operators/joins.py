@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with at least this share of the rows is hot, which makes at most 1,000 of them.
@@ -18,14 +18,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null keys that hold about ``HOT_SHARE`` of the rows or more, found by a sketch."""
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's key holds about ``HOT_SHARE`` of ``rows`` or more, as found by a sketch."""
     most = round(1 / HOT_SHARE)
-    top = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(4 * most))
-    found = rows.agg(top.alias("top"), F.count("*").alias("total")).first()
-    return [
-        item for item, count in found.top if item is not None and count >= HOT_SHARE * found.total
-    ]
+    hashed = F.xxhash64(key)
+    top = F.call_function("approx_top_k", hashed, F.lit(most), F.lit(4 * most))
+    commonest, total = rows.agg(top, F.count("*")).first()
+    return hashed.isin(*(item for item, count in commonest if count >= HOT_SHARE * total))
 
 
 def lookup_join(
@@ -42,7 +41,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), key, how)
     if fits_broadcast(rows):
         return rows.join(lookup, key, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin(*(hot_keys(rows, key) if hot is None else hot))
-    hot_lookup = lookup.where(is_hot & F.col(key).isNotNull())
-    in_place = rows.where(is_hot).join(F.broadcast(hot_lookup), key, how)
-    return in_place.unionByName(rows.where(~is_hot).join(lookup, key, how))
+    is_hot = has_hot_key(rows, key) if hot is None else F.col(key).isin(*hot)
+    stays = F.col(key).isNull() | is_hot
+    in_place = rows.where(stays).join(F.broadcast(lookup.where(is_hot)), key, how)
+    return in_place.unionByName(rows.where(~stays).join(lookup, key, how))

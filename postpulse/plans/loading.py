@@ -12,11 +12,10 @@ from postpulse.functions.times import local_date, previous_local_day
 from postpulse.operators.curation import curated_rows, damaged_rows, judge_payloads, judge_records
 from postpulse.operators.latest import latest_per_key
 from postpulse.settings import DEFAULTS, Settings
-from postpulse.sources.lake import day_versions
 from postpulse.sources.scratch import Scratch, stored
 from postpulse.sources.search_index import SearchIndex
 from postpulse.sources.stores import Stores
-from postpulse.sources.table import ConflictError, Folder, Stamps
+from postpulse.sources.table import Folder, Stamps, day_versions
 
 log = logging.getLogger(__name__)
 
@@ -98,7 +97,7 @@ def backfill(
     is complete. After a stop the next run finds the draft and goes on with the unfinished days.
     """
     before = stores.facts.last_commit()
-    draft = stores.facts.draft(f"backfill-{before.number}")
+    draft = stores.facts.draft(before)
     finished = draft.last_commit().stamps
     folders = stores.lake.folders()
     pending = sorted(day for day in day_versions(folders) if f"lake/{day}" not in finished)
@@ -109,12 +108,7 @@ def backfill(
         with stored(judge_records(stores.lake.read(step), settings)) as judged:
             stores.quarantine.set_aside("backfill", damaged_rows(judged), stamps)
             draft.write(_fact_rows(judged), stamps=stamps)
-
-    if stores.facts.last_commit().number != before.number:
-        raise ConflictError("the fact table was written to during the backfill")
-    rebuilt = draft.last_commit()
-    stores.facts.commit(rebuilt.folders, before.folders, rebuilt.stamps)
-    stores.facts.register()
+    stores.facts.adopt_draft(before)
 
 
 def reload_day(stores: Stores, day: date, settings: Settings = DEFAULTS) -> None:

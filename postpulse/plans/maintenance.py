@@ -7,10 +7,11 @@ from postpulse.operators.curation import last_writes
 from postpulse.operators.latest import FACT_PRECEDENCE, greatest_per_key
 from postpulse.operators.payloads import encode_json
 from postpulse.schemas import FACT_COLUMNS
-from postpulse.sources.lake import Lake, day_versions
+from postpulse.sources.lake import Lake
 from postpulse.sources.quarantine import Quarantine
 from postpulse.sources.scratch import store
 from postpulse.sources.search_index import SearchIndex
+from postpulse.sources.table import day_versions
 from postpulse.sources.warehouse import FactTable
 
 
@@ -20,16 +21,16 @@ def compact_lake(lake: Lake) -> list[str]:
     Landing may go on meanwhile: only the folders that were read are retired. Returns the days.
     """
     state = lake.last_commit()
-    days = sorted(
-        day
+    changed = {
+        day: version
         for day, version in day_versions(state.folders).items()
         if not state.covers({f"compacted/{day}": version})
-    )
-    if days:
-        folders = [folder for folder in state.folders if folder.day in days]
-        stamps = {f"compacted/{day}": state.number + 1 for day in days}
-        lake.write(last_writes(lake.read(folders)), folders, stamps)
-    return days
+    }
+    if changed:
+        folders = [folder for folder in state.folders if folder.day in changed]
+        stamps = {f"compacted/{day}": version for day, version in changed.items()}
+        lake.repack(last_writes(lake.read(folders)), folders, stamps)
+    return sorted(changed)
 
 
 def dedupe_facts(facts: FactTable) -> None:

@@ -26,6 +26,11 @@ def repost_filter_audit(spark: SparkSession, dataset: str) -> DataFrame:
     return quality.repost_filter_audit(read_table(spark, dataset, "raw_posts"))
 
 
+def redelivery_audit(spark: SparkSession, dataset: str) -> DataFrame:
+    """Mentions that are lost or gained when a post's last fetch overwrites its first."""
+    return quality.redelivery_audit(read_table(spark, dataset, "raw_posts"))
+
+
 def curation_funnel(spark: SparkSession, dataset: str) -> DataFrame:
     """Per lake day, the records kept and the reasons for dropping the others."""
     return quality.curation_funnel(read_table(spark, dataset, "lake_records"))

@@ -20,7 +20,7 @@ _USER_NAME = "post.user.screen_name AS user_name"
 def publish_search_feed(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the search results to a topic and return its messages, decoded."""
     topic = FolderTopic(spark, new_path(spark))
-    results = stream_table(spark, dataset, "raw_posts")
+    results = stream_table(spark, dataset, "raw_posts", whole=True)
     producer.publish_search_feed(results, topic, new_path(spark)).awaitTermination()
     return decode_json(topic.read(), strict=True).selectExpr(
         "arrival",
@@ -46,7 +46,7 @@ def land_topic_to_lake(spark: SparkSession, dataset: str) -> DataFrame:
 def ingest_feed_to_lake(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the search results straight into a lake and return its records, decoded."""
     stores = new_stores(spark)
-    results = stream_table(spark, dataset, "raw_posts")
+    results = stream_table(spark, dataset, "raw_posts", whole=True)
     landing.ingest_feed(results, stores.lake, stores.quarantine, new_path(spark)).awaitTermination()
     return decode_json(stores.lake.records(), f"{POST_CORE}, favorite_count BIGINT").selectExpr(
         "local_date",

@@ -27,6 +27,13 @@ def classify_post_intent(spark: SparkSession, dataset: str) -> DataFrame:
     )
 
 
+def demand_by_intent(spark: SparkSession, dataset: str) -> DataFrame:
+    """Posts per day and keyword, split into buying, selling, asking, promotion and news."""
+    return classify.demand_by_intent(
+        read_table(spark, dataset, "post_facts"), read_table(spark, dataset, "post_labels")
+    )
+
+
 def infer_missing_instrument(spark: SparkSession, dataset: str) -> DataFrame:
     """The keyword that each post is about, judged by its other words."""
     return classify.infer_missing_instrument(read_table(spark, dataset, "post_facts"))

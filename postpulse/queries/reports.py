@@ -44,6 +44,11 @@ def demand_by_language(spark: SparkSession, dataset: str) -> DataFrame:
     return demand.demand_by_language(read_table(spark, dataset, "raw_posts"))
 
 
+def demand_by_location(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each keyword's original posts and people by the place that their profile names."""
+    return demand.demand_by_location(read_table(spark, dataset, "raw_posts"))
+
+
 def engagement_per_keyword(spark: SparkSession, dataset: str) -> DataFrame:
     """Likes, reposts and followers behind each keyword's daily posts."""
     return demand.engagement_per_keyword(read_table(spark, dataset, "raw_posts"))
@@ -119,6 +124,11 @@ def reply_threads(spark: SparkSession, dataset: str) -> DataFrame:
     return network.reply_threads(read_table(spark, dataset, "raw_posts"))
 
 
+def demand_in_discussions(spark: SparkSession, dataset: str) -> DataFrame:
+    """Daily demand counted in conversations as well as in posts."""
+    return network.demand_in_discussions(read_table(spark, dataset, "raw_posts"))
+
+
 def mention_influence(spark: SparkSession, dataset: str) -> DataFrame:
     """Accounts scored by the attention they get through mentions."""
     return network.mention_influence(read_table(spark, dataset, "raw_posts"))

@@ -1,4 +1,4 @@
-WITH
+WITH RECURSIVE
 keywords(keyword) AS (VALUES ('saham'), ('reksadana'), ('sukuk')),
 
 facts AS (
@@ -59,7 +59,8 @@ sightings AS NOT MATERIALIZED (
 
 fetches AS (
     SELECT s.*, r.feed, make_timestamp(epoch_us(r.fetched_at)) AS fetched_at,
-           r."user".id AS author, r."user".followers_count, r.entities.hashtags, r.entities.user_mentions,
+           r."user".id AS author, r."user".followers_count, r."user".location,
+           r.entities.hashtags, r.entities.user_mentions,
            r.in_reply_to_status_id, r.retweeted_id, r.retweet_count, r.favorite_count
     FROM sightings s JOIN raw_posts r USING (arrival) WHERE source = 'search'
 ),
@@ -67,6 +68,15 @@ posts AS (
     SELECT * FROM fetches QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival DESC) = 1
 ),
 post_mentions AS (SELECT * FROM posts JOIN keywords ON contains(lower(full_text), keyword)),
+replies AS (
+    SELECT p.id, q.id AS parent
+    FROM posts p LEFT JOIN posts q ON q.id = p.in_reply_to_status_id AND q.id < p.id
+),
+threads(id, root_id, depth) AS (
+    SELECT id, id, 0::BIGINT FROM replies WHERE parent IS NULL
+    UNION ALL
+    SELECT r.id, root_id, depth + 1 FROM replies r JOIN threads t ON r.parent = t.id
+),
 published AS (
     SELECT * FROM fetches WHERE regexp_matches(lower(full_text), 'saham|reksadana|sukuk')
     QUALIFY id IS DISTINCT FROM lag(id) OVER (PARTITION BY feed ORDER BY arrival)

@@ -1,12 +1,3 @@
-WITH RECURSIVE linked AS (
-    SELECT p.id, p.author, q.id AS parent
-    FROM posts p LEFT JOIN posts q ON q.id = p.in_reply_to_status_id AND q.id < p.id
-),
-traced(id, author, root_id, depth) AS (
-    SELECT id, author, id, 0::BIGINT FROM linked WHERE parent IS NULL
-    UNION ALL
-    SELECT l.id, l.author, root_id, depth + 1 FROM linked l JOIN traced t ON l.parent = t.id
-)
 SELECT id, root_id, depth, count(*) OVER (PARTITION BY root_id) AS thread_posts,
        count(DISTINCT author) OVER (PARTITION BY root_id) AS thread_people
-FROM traced
+FROM threads JOIN posts USING (id)

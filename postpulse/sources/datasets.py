@@ -14,6 +14,8 @@ TABLE_SCHEMAS = {
     "watch_terms": schemas.WATCH_TERM,
 }
 
+BATCH_BYTES = 256 * 1024**3
+
 
 def read_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
     """One table of a dataset. The declared schema saves Spark a job to find it out."""
@@ -30,7 +32,12 @@ def stream_files(
     return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
 
 
-def stream_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
-    """One table of a dataset as a stream. Its present rows all come in the first batch."""
+def stream_table(spark: SparkSession, dataset: str, name: str, whole: bool = False) -> DataFrame:
+    """One table of a dataset as a stream, in batches of bounded size and in no particular order.
+
+    With ``whole`` its present rows come as one batch. That is for jobs that need each feed in
+    order from batch to batch, which a table's files don't promise.
+    """
+    limit = {} if whole else {"maxBytesPerTrigger": BATCH_BYTES}
     # The file source refuses a single file by name, but takes a glob that matches one.
-    return stream_files(spark, f"{dataset}/{{{name}.parquet}}", TABLE_SCHEMAS[name])
+    return stream_files(spark, f"{dataset}/{{{name}.parquet}}", TABLE_SCHEMAS[name], **limit)

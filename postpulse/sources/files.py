@@ -34,7 +34,11 @@ class Directory:
 
     def rename_new(self, source: str, target: str) -> bool:
         """Rename ``source`` unless ``target`` exists, and tell whether that happened."""
-        return not self.exists(target) and self._fs.rename(self._child(source), self._child(target))
+        if not self.exists(target) and self._fs.rename(self._child(source), self._child(target)):
+            return True
+        if self.exists(target):
+            return False
+        raise OSError(f"could not rename {source} to {target} in {self.path}")
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear whole unless it exists, and tell whether that happened."""

@@ -1,6 +1,6 @@
 """The raw lake: every post whole, as JSON, in folders by local posting date."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,7 @@ from postpulse.operators.curation import last_writes
 from postpulse.operators.payloads import decode_json
 from postpulse.schemas import LAKE_RECORD
 from postpulse.sources.scratch import Scratch
-from postpulse.sources.table import Folder, Stamps, Table
-
-
-def day_versions(folders: Iterable[Folder]) -> dict[str, int]:
-    """For each day, the commit that last changed it."""
-    return {folder.day: folder.since for folder in sorted(folders, key=lambda f: f.since)}
+from postpulse.sources.table import Stamps, Table
 
 
 class Lake(Table):

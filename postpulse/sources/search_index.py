@@ -58,7 +58,7 @@ class FolderIndex(Table):
         """Rewrite the log as its present documents."""
         folders = self.folders()
         if len(folders) > 1:
-            self.write(self._present(self.read(folders)), replacing=folders)
+            self.repack(self._present(self.read(folders)), folders)
 
 
 class ElasticsearchIndex:

@@ -13,6 +13,7 @@ leaves the table as it was and running readers are not disturbed.
 import copy
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple, Self
@@ -43,7 +44,7 @@ class ConflictError(RuntimeError):
 
 
 class Folder(NamedTuple):
-    """The files that one write made for one day, live since commit number ``since``."""
+    """The files that one write made for one day, whose content dates from commit ``since``."""
 
     write_id: str
     day: str | None
@@ -61,6 +62,11 @@ class Commit:
         return bool(stamps) and all(self.stamps.get(name, -1) >= n for name, n in stamps.items())
 
 
+def day_versions(folders: Iterable[Folder]) -> dict[str | None, int]:
+    """For each day, the commit that last changed its content."""
+    return {folder.day: folder.since for folder in sorted(folders, key=lambda f: f.since)}
+
+
 class Table:
     """A stored table, optionally split into folders by a date column and sorted inside them."""
 
@@ -113,6 +119,11 @@ class Table:
         day = f"/{self.day_column}={folder.day or NULL_DAY}" if self.day_column else ""
         return f"{self.path}/{WRITE_COLUMN}={folder.write_id}{day}"
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """Exactly this table's columns, in its order and of its types."""
+        casts = (f"CAST(`{c.name}` AS {c.dataType.simpleString()}) `{c.name}`" for c in self.schema)
+        return rows.selectExpr(*casts)
+
     def _scan(self, folders: Iterable[Folder]) -> DataFrame:
         schema = StructType([*self.schema, StructField(WRITE_COLUMN, StringType())])
         paths = [self.folder_path(folder) for folder in folders]
@@ -124,7 +135,7 @@ class Table:
 
     def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
         """The rows of the given folders, or of the whole table as it is now."""
-        return self._scan(self.folders() if folders is None else folders).select(*self.schema.names)
+        return self._typed(self._scan(self.folders() if folders is None else folders))
 
     def folders_holding(
         self, keep: Callable[[DataFrame], DataFrame], among: Sequence[Folder] | None = None
@@ -143,7 +154,7 @@ class Table:
     ) -> None:
         """Add rows and retire the folders ``replacing``, in one step or not at all."""
         if not self.has(stamps):
-            self.commit(self._write_folders(rows), replacing, stamps)
+            self._swap(self._write_folders(rows), replacing, stamps)
 
     def replace(self, rows: DataFrame, stamps: Stamps | None = None) -> None:
         """Make the rows the table's whole content."""
@@ -152,7 +163,7 @@ class Table:
     def _write_folders(self, rows: DataFrame) -> list[Folder]:
         write_id = f"w{uuid4().hex}"
         days = [self.day_column] if self.day_column else []
-        typed = rows.select(*(F.col(c.name).cast(c.dataType) for c in self.schema))
+        typed = self._typed(rows)
         if days:
             # Gathers small days into few files, and spreads a large day over many tasks.
             typed = typed.hint("rebalance", *days).sortWithinPartitions(*days, *self._sorted_by)
@@ -164,48 +175,59 @@ class Table:
         written = (name.partition("=")[2] for name in sorted(names) if "=" in name)
         return [Folder(write_id, None if day == NULL_DAY else day) for day in written]
 
-    def commit(
-        self, added: Sequence[Folder], retired: Sequence[Folder], stamps: Stamps | None
-    ) -> None:
-        """Publish written folders, on top of whatever other jobs have added meanwhile."""
-        layout = {
-            "schema": self.schema.jsonValue(),
-            "day_column": self.day_column,
-            "file_format": self.file_format,
-            "sorted_by": list(self._sorted_by),
+    def _commit(self, last: Commit, folders: Iterable[Folder], stamps: Stamps | None) -> bool:
+        """Make ``folders`` the live ones, unless another job has committed since ``last``."""
+        number = last.number + 1
+        content = {
+            "folders": [folder._replace(since=folder.since or number) for folder in folders],
+            "stamps": {**last.stamps, **(stamps or {})},
+            "layout": {
+                "schema": self.schema.jsonValue(),
+                "day_column": self.day_column,
+                "file_format": self.file_format,
+                "sorted_by": list(self._sorted_by),
+            },
         }
-        while True:
-            last = self.last_commit()
-            gone = set(retired)
+        return self._root.create_text(self._commit_file(number), json.dumps(content))
+
+    def _swap(self, added: list[Folder], retired: Sequence[Folder], stamps: Stamps | None) -> None:
+        """Commit written folders on top of whatever other jobs have added meanwhile."""
+        gone = set(retired)
+        while not (last := self.last_commit()).covers(stamps):
             if not gone.issubset(last.folders):
                 raise ConflictError(f"{self.path} was rewritten by another job")
-            number = last.number + 1
-            kept = [folder for folder in last.folders if folder not in gone]
-            content = {
-                "folders": kept + [folder._replace(since=number) for folder in added],
-                "stamps": {**last.stamps, **(stamps or {})},
-                "layout": layout,
-            }
-            if self._root.create_text(self._commit_file(number), json.dumps(content)):
+            if self._commit(last, [f for f in last.folders if f not in gone] + added, stamps):
                 return
 
-    def draft(self, name: str) -> Self:
-        """An empty table in the same place, which this table's readers don't see.
+    def draft(self, base: Commit) -> Self:
+        """A replacement for the table as it is at ``base``, which its readers don't see.
 
-        It is filled step by step, and its folders are then committed to this table at once.
+        It starts empty and can be filled over several runs, until it is adopted.
         """
         draft = copy.copy(self)
-        draft._log = f"_drafts/{name}"
+        draft._log = f"_drafts/{base.number}"
         return draft
 
+    def adopt_draft(self, base: Commit) -> None:
+        """Put the draft in the table's place, provided that the table is still at ``base``."""
+        built = self.draft(base).last_commit()
+        if not self._commit(base, (f._replace(since=0) for f in built.folders), built.stamps):
+            raise ConflictError(f"{self.path} was written to while its replacement was built")
+
+    def repack(
+        self, rows: DataFrame, folders: Sequence[Folder], stamps: Stamps | None = None
+    ) -> None:
+        """Replace folders by rows that mean the same, so that no day counts as changed."""
+        versions = day_versions(folders)
+        packed = [f._replace(since=versions[f.day]) for f in self._write_folders(rows)]
+        self._swap(packed, folders, stamps)
+
     def compact(self) -> None:
         """Rewrite each day that is spread over several writes as one."""
-        by_day: dict[str | None, list[Folder]] = {}
-        for folder in self.folders():
-            by_day.setdefault(folder.day, []).append(folder)
-        scattered = [folder for day in by_day.values() if len(day) > 1 for folder in day]
-        if scattered:
-            self.write(self.read(scattered), replacing=scattered)
+        folders = self.folders()
+        writes = Counter(folder.day for folder in folders)
+        if scattered := [folder for folder in folders if writes[folder.day] > 1]:
+            self.repack(self.read(scattered), scattered)
 
     def unused_paths(self) -> list[str]:
         """Folders that no longer count or were never committed, for a retention policy to expire.

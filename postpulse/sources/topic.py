@@ -51,8 +51,7 @@ class FolderTopic:
         payload = F.col("payload").cast("binary")
         sent = messages.select("arrival", "feed", received_at, payload)
         sent.write.parquet(f"{self._root.path}/{pending}")
-        if not self._root.rename_new(pending, name) and not self._root.exists(name):
-            raise OSError(f"could not publish {self._root.path}/{name}")
+        self._root.rename_new(pending, name)
 
 
 class KafkaTopic:

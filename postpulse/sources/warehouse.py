@@ -1,6 +1,7 @@
 """The fact table and the marts built from it."""
 
 from collections.abc import Collection, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from postpulse.functions.times import local_date
 from postpulse.operators.joins import lookup_join
 from postpulse.schemas import FACT, FACT_COLUMNS
 from postpulse.sources.catalog import register_days, register_whole
-from postpulse.sources.table import Folder, Stamps, Table
+from postpulse.sources.table import Commit, Folder, Stamps, Table
 
 FACT_TABLE_NAME = "post_facts"
 
@@ -37,11 +38,19 @@ class FactTable(Table):
         if self.namespace:
             register_days(self, self.namespace, FACT_TABLE_NAME)
 
-    def draft(self, name: str) -> "FactTable":
-        draft = super().draft(name)
+    def draft(self, base: Commit) -> Self:
+        draft = super().draft(base)
         draft.namespace = None
         return draft
 
+    def adopt_draft(self, base: Commit) -> None:
+        super().adopt_draft(base)
+        self.register()
+
+    def compact(self) -> None:
+        super().compact()
+        self.register()
+
     def _complete(self, rows: DataFrame) -> DataFrame:
         defaults = {
             "lake_date": F.lit(None).cast("date"),

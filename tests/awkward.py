@@ -55,7 +55,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
 
     def content(at):
         post_id = number()
-        user = {"id": maybe(random.randrange(9)), "screen_name": pick(NAMES), "location": None}
+        user = {"id": maybe(random.randrange(9)), "screen_name": pick(NAMES)}
+        user["location"] = pick([None, "", " ", "Kota A", " kota a", "Kota B"])
         entities = {
             "hashtags": maybe(random.choices(["A", "a", "", None, *"bcdefghijklm"], k=3)),
             "user_mentions": maybe(random.choices([*NAMES, "HOT"], k=pick([0, 0, 1, 2]))),

@@ -79,9 +79,10 @@ def drop_batches(folder: Path, batches, schema: str) -> None:
     """Add one Parquet file per batch, each newer than the files before it."""
     folder.mkdir(exist_ok=True)
     for number, rows in enumerate(batches, start=len(list(folder.iterdir()))):
-        path = folder / f"{number:04d}.parquet"
-        pq.write_table(arrow_table(rows, schema), path)
-        os.utime(path, (1_700_000_000 + number,) * 2)
+        hidden = folder / "_arriving"
+        pq.write_table(arrow_table(rows, schema), hidden)
+        os.utime(hidden, (1_700_000_000 + number,) * 2)
+        hidden.rename(folder / f"{number:04d}.parquet")
 
 
 def batch_stream(spark: SparkSession, folder: Path, batches, schema: str) -> DataFrame:

@@ -145,7 +145,7 @@ def test_merging_moves_a_post_between_days_and_rewrites_only_those(spark, with_h
 def test_compaction_keeps_last_writes_and_has_nothing_to_do_a_second_time(landed):
     land(landed, lake_write(8, None, name="1"))
     before = rows_of(landed.lake.records())
-    with patch.object(Table, "commit", side_effect=Stop), pytest.raises(Stop):
+    with patch.object(Table, "_commit", side_effect=Stop), pytest.raises(Stop):
         maintenance.compact_lake(landed.lake)
     assert rows_of(landed.lake.records()) == before
 
@@ -158,6 +158,12 @@ def test_compaction_keeps_last_writes_and_has_nothing_to_do_a_second_time(landed
     assert rows_of(landed.lake.read().where("id_str = '1'"), "arrival", "writes") == [(9, 4)]
 
 
+def test_compaction_does_not_make_loaded_days_due_again(landed):
+    loading.load_days(landed)
+    maintenance.compact_lake(landed.lake)
+    assert loading.load_days(landed).loaded == []
+
+
 def test_deduplication_counts_copies_however_often_it_runs(spark, stores):
     rows = [fact(1, "z", at=None), fact(1, "a"), fact(1, "b")]
     rows += [fact(None), fact(None), fact(None, "c")]

@@ -50,6 +50,17 @@ def test_a_post_counts_once_with_its_majority_label(spark):
     assert rows_of(untrained, "predicted") == [(None,)] * 3
 
 
+def test_demand_by_intent_prefers_hand_labels_and_keeps_every_row(spark):
+    texts = {"buy": "beli saham", "sell": "jual saham"}
+    labels = [(n, "buy" if n % 2 else "sell") for n in range(1, 13)]
+    rows = [fact(n, texts[label]) for n, label in labels]
+    rows += [fact(20, texts["buy"]), fact(21, texts["buy"]), fact(21, texts["buy"]), fact(None)]
+    found = classify.demand_by_intent(
+        facts_frame(spark, rows), frame(spark, [*labels, (20, "ask")], POST_LABEL)
+    )
+    assert_rows(found.select("intent", "total"), [("buy", 8), ("sell", 6), ("ask", 1), (None, 1)])
+
+
 def test_words_with_a_keyword_do_not_give_the_instrument_away(spark):
     texts = ["perSAHAMan bursa"] * 6 + ["sukuknya kupon"] * 6
     rows = [fact(5 * n + 1, text) for n, text in enumerate(texts)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postpulse.analytics.watchlist import watchlist_demand
 from postpulse.operators.curation import curate_posts
 from postpulse.operators.feeds import consecutive_repeats, repeat_runs
-from postpulse.operators.joins import fits_broadcast, hot_keys, lookup_join
+from postpulse.operators.joins import fits_broadcast, has_hot_key, lookup_join
 from postpulse.operators.ordering import order_slice, with_previous
 from postpulse.schemas import POST, WATCH_TERM
 from postpulse.settings import DEFAULTS, Settings
@@ -69,7 +69,8 @@ def test_lookup_join_equals_a_plain_join_when_nothing_can_be_broadcast(spark, no
     key = F.when(F.col("id") % 3 == 0, 4).when(F.col("id") % 7 != 0, F.col("id"))
     rows = spark.range(6_000).select(key.alias("key"), "id")
     lookup = spark.range(0, 6_000, 2).selectExpr("id AS key", "-id AS value")
-    assert hot_keys(rows, "key") == [4]
+    hot = rows.where(has_hot_key(rows, "key")).dropna()
+    assert rows_of(hot.select("key").distinct()) == [(4,)]
     assert rows_of(lookup_join(rows, lookup, "key", how)) == rows_of(rows.join(lookup, "key", how))
 
 

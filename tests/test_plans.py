@@ -23,6 +23,7 @@ SINGLE_SCAN = [
     "curation_funnel",
     "daily_people_and_share",
     "demand_by_language",
+    "demand_by_location",
     "demand_spikes",
     "demand_trend",
     "demand_without_promotions",
@@ -30,6 +31,7 @@ SINGLE_SCAN = [
     "forecast_daily_demand",
     "keyword_co_mentions",
     "late_arrival_audit",
+    "redelivery_audit",
     "repost_filter_audit",
     "thin_feed",
     "thinning_bias",

@@ -40,6 +40,6 @@ def test_empty_tables(spark, empty, name):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
-def test_estimates_and_models_take_awkward_and_empty_tables(spark, awkward, empty, name):
+def test_estimates_and_models_take_odd_tables(spark, awkward, empty, no_broadcasts, name):
     assert QUERIES[name](spark, awkward).toArrow().num_rows > 0
     assert QUERIES[name](spark, empty).count() == (21 if name == "forecast_daily_demand" else 0)

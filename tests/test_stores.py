@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from postpulse.schemas import LAKE_RECORD, SEARCH_DOCUMENT
+from postpulse.sources.files import Directory
 from postpulse.sources.scratch import Scratch, shared_folder
 from postpulse.sources.search_index import ElasticsearchIndex
 from postpulse.sources.table import ConflictError, Table, open_table
@@ -57,7 +58,7 @@ def test_a_write_that_fails_or_is_stopped_changes_nothing(spark, table):
     failing = spark.range(1).select(F.raise_error("lost").alias("n"), F.lit(DAY).alias("day"))
     with pytest.raises(PySparkException):
         table.replace(failing)
-    with patch.object(Table, "commit", side_effect=Stop), pytest.raises(Stop):
+    with patch.object(Table, "_commit", side_effect=Stop), pytest.raises(Stop):
         table.replace(frame(spark, [(2, DAY)], SCHEMA))
     assert_rows(table.read(), [(1, DAY)])
 
@@ -72,6 +73,28 @@ def test_a_rewrite_keeps_rows_appended_meanwhile_and_yields_to_another_rewrite(t
     assert_rows(table.read(), [(2, DAY), (10, DAY)])
 
 
+def test_of_two_overlapping_runs_with_one_stamp_only_the_first_counts(spark, table):
+    write_folders = Table._write_folders
+
+    def overtaken(slow, rows):
+        with patch.object(Table, "_write_folders", write_folders):
+            add(table, (1, DAY), stamps={"job": 0})
+        return write_folders(slow, rows)
+
+    with patch.object(Table, "_write_folders", overtaken):
+        add(table, (2, DAY), stamps={"job": 0})
+    assert_rows(table.read(), [(1, DAY)])
+
+
+def test_a_rename_that_the_file_system_refuses_is_an_error(spark, tmp_path):
+    directory = Directory(spark, str(tmp_path))
+    assert directory.create_text("a", "first") and not directory.create_text("a", "second")
+    assert directory.read_text("a") == "first"
+    directory._fs = SimpleNamespace(exists=lambda _: False, rename=lambda *_: False)
+    with pytest.raises(OSError, match="could not rename"):
+        directory.rename_new("a", "b")
+
+
 def test_a_table_can_be_opened_by_path_and_compacted(spark, table):
     add(table, (1, DAY), (2, OTHER_DAY))
     add(table, (3, DAY))
@@ -88,6 +111,8 @@ def test_the_catalog_follows_the_fact_table(spark, tmp_path):
     facts.write(facts_frame(spark, [fact(1), fact(2, at=None)]))
     facts.write(facts_frame(spark, [fact(3)]))
     assert rows_of(spark.table("followed.post_facts"), "id") == [(1,), (2,), (3,)]
+    facts.compact()
+    assert spark.sql("SHOW PARTITIONS followed.post_facts").count() == 2
     facts.replace(facts_frame(spark, [fact(4)]))
     assert rows_of(spark.table("followed.post_facts"), "id") == [(4,)]
 
@@ -95,8 +120,8 @@ def test_the_catalog_follows_the_fact_table(spark, tmp_path):
 def test_a_mart_may_change_its_columns_but_never_displaces_a_managed_table(spark, tmp_path):
     marts = Marts(spark, str(tmp_path), "changing")
     marts.replace("numbers", spark.range(3))
-    marts.replace("numbers", spark.range(2).selectExpr("id + 1 AS n"))
-    assert rows_of(spark.table("changing.numbers"), "n") == [(1,), (2,)]
+    marts.replace("numbers", spark.range(2).selectExpr("id + 1 AS `a.b c`"))
+    assert rows_of(spark.table("changing.numbers"), "`a.b c`") == [(1,), (2,)]
     spark.range(5).write.saveAsTable("changing.theirs")
     with pytest.raises(ValueError, match="data of its own"):
         Marts(spark, str(tmp_path / "elsewhere"), "changing").replace("theirs", spark.range(1))

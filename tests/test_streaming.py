@@ -195,6 +195,19 @@ def test_a_batch_rewrites_only_its_own_days(spark, checkpoint, tmp_path):
     assert {folder.day: folder.since for folder in mart.folders()} == {str(DAY): 2, "2023-02-08": 1}
 
 
+def test_a_job_with_an_interval_keeps_taking_new_files(spark, checkpoint, tmp_path):
+    facts = batch_stream(spark, tmp_path / "source", [[fact(1)]], schemas.FACT)
+    mart = marts.daily_mart_table(spark, str(tmp_path / "mart"))
+    query = marts.follow_daily_mart(facts, mart, checkpoint, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        drop_batches(tmp_path / "source", [[fact(2)]], schemas.FACT)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(mart.read(), [(DAY, "saham", 2, NOON)])
+
+
 def test_a_late_post_joins_two_sessions_across_midnight(spark, checkpoint, tmp_path):
     start, middle, end = (NOON + timedelta(hours=11, minutes=m) for m in (15, 45, 75))
     batches = [[fact(1, at=start), fact(2, "halo", at=end)], [fact(3, at=middle)]]
