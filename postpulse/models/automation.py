@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.keywords import keyword_mask
 from postpulse.functions.text import digest
-from postpulse.functions.times import local_hour, post_time, seconds_between
+from postpulse.functions.times import DAY_SECONDS, local_hour, post_time, seconds_between
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.latest import latest_posts
 from postpulse.operators.mentions import dated_facts, explode_mask
@@ -26,9 +26,14 @@ AUTOMATED_FROM = 0.5
 # A sign seen in this many posts counts half; with more posts it approaches its full weight.
 HALF_TRUST_POSTS = 4
 
+# More posts a day than this, kept up over an account's whole active time, are beyond a person.
+TIRELESS_POSTS_PER_DAY = 144
+
 QUIET_HOURS = 6
 COPIED_BY_ACCOUNTS = 3
 
+_TIMING_SIGNS = ["regularity", "sleepless", "pace"]
+
 # What a robot varies from post to post: links, mentions, tags and numbers.
 _VARYING = r"(?=[hb@#0123456789])(?:https?://\S*|bit\.ly/\S*|[@#]\w*|\d[\d.,]*)"
 
@@ -52,7 +57,7 @@ def _posts(results: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _timing(posts: DataFrame, settings: Settings) -> DataFrame:
-    """``regularity``: how even the pauses are. ``sleepless``: how busy the quietest hours are."""
+    """How even an account's pauses are, how busy its quietest hours, and how high its pace."""
     timed = posts.dropna(subset=["created_at"]).select("user_name", "created_at", "id")
     paced = with_previous(timed, "user_name", ["created_at", "id"], "created_at").withColumns(
         {
@@ -63,6 +68,7 @@ def _timing(posts: DataFrame, settings: Settings) -> DataFrame:
     accounts = paced.groupBy("user_name").agg(
         F.try_divide(F.stddev("pause"), F.avg("pause")).alias("unevenness"),
         F.count("*").alias("timed"),
+        F.greatest(F.sum("pause") / DAY_SECONDS, F.lit(1)).alias("days"),
         F.array(*(F.count_if(F.col("hour") == hour) for hour in range(24))).alias("by_hour"),
     )
     two_days = F.concat("by_hour", "by_hour")
@@ -76,6 +82,7 @@ def _timing(posts: DataFrame, settings: Settings) -> DataFrame:
         "user_name",
         F.greatest(1 - F.col("unevenness"), F.lit(0.0)).alias("regularity"),
         (F.array_min(stretches) / F.col("timed") * (24 / QUIET_HOURS)).alias("sleepless"),
+        F.least(F.col("timed") / F.col("days") / TIRELESS_POSTS_PER_DAY, F.lit(1)).alias("pace"),
     )
 
 
@@ -111,13 +118,13 @@ def _scores(posts: DataFrame, settings: Settings) -> DataFrame:
     named = posts.dropna(subset=["user_name"])
     signs = _content(named).join(_timing(named, settings), "user_name", "left")
     weighted = (
-        TIMING_WEIGHT * F.greatest("regularity", "sleepless")
+        TIMING_WEIGHT * F.greatest(*_TIMING_SIGNS)
         + CONTENT_WEIGHT * F.greatest("repetition", "copying")
         + LINK_WEIGHT * F.col("linking")
     )
     trust = F.col("posts") / (F.col("posts") + HALF_TRUST_POSTS)
     return (
-        signs.fillna(0.0, ["regularity", "sleepless"])
+        signs.fillna(0.0, _TIMING_SIGNS)
         .withColumn("score", trust * weighted)
         .withColumn("automated", F.col("score") >= AUTOMATED_FROM)
     )

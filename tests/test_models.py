@@ -151,6 +151,9 @@ def people_and_machines(spark):
         add("busy_person", waking_time(), own_words())
         add("link_sharer", waking_time(), f"{own_words()} https://t.example/{n}")
         add(f"ring{n % 3}", waking_time(), f"@u{n} ayo beli saham https://t.example/{n}")
+    for n in range(200):
+        at = NOON + timedelta(seconds=random.randrange(3600))
+        add("flooder", at, f"{own_words()} https://t.example/{n}")
     add("newcomer", NOON, "ayo beli saham https://t.example/x")
     posts += [{**posts[2], "arrival": 1000 + n} for n in range(200)]
     return frame(spark, posts, SEARCH_RESULT)
@@ -158,11 +161,11 @@ def people_and_machines(spark):
 
 def test_machines_score_above_people(people_and_machines):
     scored = automation.detect_automated_accounts(people_and_machines).collect()
-    machines = {"ticker", "feed_reader", "ring0", "ring1", "ring2"}
+    machines = {"ticker", "feed_reader", "flooder", "ring0", "ring1", "ring2"}
     assert {row.user_name for row in scored if row.automated} == machines
-    assert len(scored) == 8 and all(0 <= row.score <= 1 for row in scored)
+    assert len(scored) == 9 and all(0 <= row.score <= 1 for row in scored)
 
 
 def test_machine_posts_are_taken_out_of_demand(people_and_machines):
     daily = automation.demand_without_automation(people_and_machines)
-    assert_rows(daily.groupBy("keyword").sum(), [("saham", 301, 180, 121)])
+    assert_rows(daily.groupBy("keyword").sum(), [("saham", 501, 380, 121)])

@@ -1,5 +1,7 @@
 """Every query against its plain SQL, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from postpulse.queries.listing import all_queries
@@ -11,35 +13,49 @@ from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
 SQL = plain_sql()
+WITHOUT_SQL = [name for name in QUERIES if name not in SQL]
 
 
 @pytest.fixture(scope="module")
-def awkward(spark, tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables(), TABLE_SCHEMAS)
-
-
-@pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"), {}, TABLE_SCHEMAS)
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_ordinary_tables(spark, data_dir, name):
-    dataset = str(data_dir / "sf0.01")
-    assert assert_matches_sql(QUERIES[name](spark, dataset), SQL[name], dataset) > 0
-
-
+def outcomes(spark, data_dir, tmp_path_factory, request):
+    """The row count, or the failure, of each selected case of this module.
+
+    Small queries spend most of their time being planned, so several are run at once. The awkward
+    tables are read with broadcasts off, which sends joins down the path of large inputs.
+    """
+    no_broadcasts = spark.newSession()
+    no_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    awkward = write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables(), TABLE_SCHEMAS)
+    inputs = {
+        "ordinary": (spark, str(data_dir / "sf0.01")),
+        "awkward": (no_broadcasts, awkward),
+        "empty": (spark, write_dataset(tmp_path_factory.mktemp("empty"), {}, TABLE_SCHEMAS)),
+    }
+
+    def run(name, tables):
+        session, dataset = inputs[tables]
+        result = QUERIES[name](session, dataset)
+        if name in SQL:
+            return assert_matches_sql(result, SQL[name], dataset)
+        return result.toArrow().num_rows
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(5) as pool:
+        return {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+
+
+@pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
 @pytest.mark.parametrize("name", SQL)
-def test_awkward_tables_without_broadcasts(spark, awkward, no_broadcasts, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward), SQL[name], awkward) > 0
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_empty_tables(spark, empty, name):
-    assert_matches_sql(QUERIES[name](spark, empty), SQL[name], empty)
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
-def test_estimates_and_models_take_odd_tables(spark, awkward, empty, no_broadcasts, name):
-    assert QUERIES[name](spark, awkward).toArrow().num_rows > 0
-    assert QUERIES[name](spark, empty).count() == (21 if name == "forecast_daily_demand" else 0)
+def test_a_query_returns_what_its_sql_does(outcomes, name, tables):
+    rows = outcomes[name, tables].result()
+    assert rows > 0 or tables == "empty"
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_estimates_and_models_take_odd_tables(outcomes, name, tables):
+    rows = outcomes[name, tables].result()
+    if tables == "empty":
+        assert rows == (21 if name == "forecast_daily_demand" else 0)
+    else:
+        assert rows > 0
