@@ -17,6 +17,7 @@ _LINK_CHARACTER = r"[^\p{IsWhite_Space}\x1C-\x1F]"
 _PUNCTUATION = "".join(f"\\{mark}" for mark in string.punctuation if mark != "\\")
 _WORD_CHARACTERS = string.ascii_lowercase + string.digits
 
+# How the source begins a repost's text, in lower case.
 _REPOST_MARKER = "rt @"
 
 

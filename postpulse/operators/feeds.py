@@ -52,7 +52,7 @@ def repeat_runs(results: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     def same_post(window: WindowSpec) -> Column:
         return F.coalesce(F.col("id") == F.lag("id").over(window), F.lit(False))
 
-    slice_number = order_slice(results, ["arrival"], slice_rows)
+    slice_number = order_slice(results, ["feed", "arrival"], slice_rows)
     if slice_number is None:
         return _join_runs(fetches, ["feed"], same_post(per_feed)).select(columns)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.times import clock_time, local_date
 from postpulse.operators.payloads import decode_json
 
+# What the names of exported records begin with.
 RECORD_PREFIX = "investasi"
 
 

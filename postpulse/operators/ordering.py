@@ -1,8 +1,8 @@
 """Looking at a row's neighbour when one key may hold a large part of the table.
 
-``lag`` over a window per key sends all rows of a key to one task. Here the order is first cut
-into slices of similar size. Windows run per key and slice, and only the first and last row of
-each slice meet in a second, small window per key.
+``lag`` over a window per key sends all rows of a key to one task. Here the rows, in order of key
+and position, are first cut into slices of similar size, so a large key spans many. Windows run per
+key and slice, and only their first and last rows meet in a second, small window per key.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-SLICE_ROWS = 200_000
-MAX_SLICES = 50_000
+from postpulse.functions.times import EXACT_JSON_TIMES
+
+SLICE_ROWS = 50_000
+MAX_SLICES = 20_000
+
+# Every cut point is picked from this many drawn rows, which evens out the slices.
+DRAWN_PER_SLICE = 10
 
 
 def order_slice(
@@ -25,21 +30,21 @@ def order_slice(
     how the work is divided, never the result.
     """
     total = rows.count()
-    if total <= slice_rows:
+    slices = min(total // slice_rows, MAX_SLICES)
+    if slices < 2:
         return None
     position = F.struct(*order)
-    drawn = rows.sample(min(1 / slice_rows, MAX_SLICES / total), seed=1).select(F.to_json(position))
-    points = [point for (point,) in drawn.collect()]
-    if not points:
-        return None
-    as_json = F.lit(f"[{','.join(points)}]")
-    cuts = F.sort_array(F.from_json(as_json, ArrayType(rows.select(*order).schema)))
+    drawn = rows.sample(min(slices * DRAWN_PER_SLICE / total, 1.0), seed=1)
+    spaced = F.filter(F.sort_array(F.collect_list(position)), lambda _, n: n % DRAWN_PER_SLICE == 0)
+    count, as_json = drawn.agg(F.array_size(spaced), F.to_json(spaced, EXACT_JSON_TIMES)).first()
+    cuts = F.from_json(F.lit(as_json), ArrayType(rows.select(*order).schema))
 
     def halve(passed: Column, step: Column) -> Column:
+        """One step of a binary search for the number of cut points at or before the row."""
         reached = F.try_element_at(cuts, passed + step) <= position
         return F.when(reached, passed + step).otherwise(passed)
 
-    steps = [1 << power for power in reversed(range(len(points).bit_length()))]
+    steps = [1 << power for power in reversed(range(max(count, 1).bit_length()))]
     return F.aggregate(F.lit(steps), F.lit(0), halve)
 
 
@@ -55,7 +60,7 @@ def with_previous(
     It is null for a key's first row. ``order`` must be unique within a key.
     """
     per_key = Window.partitionBy(key).orderBy(*order)
-    slice_number = order_slice(rows, order, slice_rows)
+    slice_number = order_slice(rows, [key, *order], slice_rows)
     if slice_number is None:
         return rows.withColumn("previous", F.lag(column).over(per_key))
 

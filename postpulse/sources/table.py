@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from postpulse.functions.times import EXACT_JSON_TIMES
 from postpulse.sources.files import Directory
 
 # How far each writer has come, such as a stream's batch number. Stamps are committed together
@@ -33,10 +34,7 @@ WRITE_COLUMN = "write_id"
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 _READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
-_WRITE_OPTIONS = {
-    "parquet": {},
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
-}
+_WRITE_OPTIONS = {"parquet": {}, "json": EXACT_JSON_TIMES}
 
 
 class ConflictError(RuntimeError):

@@ -59,9 +59,10 @@ def test_previous_row_by_a_compound_order_with_a_hot_value(spark):
 
 
 def test_slices_are_even_when_a_third_of_the_rows_share_a_time(spark):
-    rows = spark.range(90_000).select(F.greatest("id", F.lit(30_000)).alias("at"), "id")
+    at = F.timestamp_micros(F.greatest("id", F.lit(30_001)))
+    rows = spark.range(90_000).select(at.alias("at"), "id")
     sizes = rows.groupBy(order_slice(rows, ["at", "id"], slice_rows=1_000)).count()
-    assert sizes.agg(F.max("count")).first()[0] < 10_000
+    assert sizes.agg(F.max("count")).first()[0] < 3_000
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
