@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 
 from postpulse.cli import batch, inspection, streams
-from postpulse.cli.context import Context, UsageError, shared_options
+from postpulse.cli.context import Command, Context, UsageError, shared_options
 from postpulse.session import open_session
 
 
@@ -16,7 +16,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="commands", required=True, metavar="COMMAND")
     shared = shared_options()
 
-    def add(name: str, run) -> argparse.ArgumentParser:
+    def add(run: Command) -> argparse.ArgumentParser:
+        name = run.__name__.replace("_", "-")
         command = commands.add_parser(
             name, parents=[shared], help=run.__doc__, description=run.__doc__
         )

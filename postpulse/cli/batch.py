@@ -96,18 +96,16 @@ def compact(context: Context) -> None:
 
 
 def add_commands(add: AddCommand) -> None:
-    for name, run in (("curate", curate), ("daily", daily)):
-        add(name, run).add_argument(
+    for run in (curate, daily):
+        add(run).add_argument(
             "--as-of", type=_run_time, default=datetime.now(UTC), help="run time; UTC if no offset"
         )
-    add("load", load).add_argument("days", nargs="*", type=date.fromisoformat, metavar="DAY")
-    add("backfill", backfill).add_argument(
-        "--days-per-step", type=int, default=loading.DAYS_PER_STEP, metavar="N"
-    )
-    add("reload-day", reload_day).add_argument("day", type=date.fromisoformat, metavar="DAY")
-    add("merge-late", merge_late)
-    add("import-facts", import_facts).add_argument("path", metavar="PATH")
-    add("refresh-marts", refresh_marts)
-    add("dedupe-facts", dedupe_facts)
-    add("sync-index", sync_index)
-    add("compact", compact).add_argument("tables", nargs="*", metavar="TABLE")
+    add(load).add_argument("days", nargs="*", type=date.fromisoformat, metavar="DAY")
+    add(backfill).add_argument("--days-per-step", type=int, default=loading.DAYS_PER_STEP)
+    add(reload_day).add_argument("day", type=date.fromisoformat, metavar="DAY")
+    add(merge_late)
+    add(import_facts).add_argument("path", metavar="PATH")
+    add(refresh_marts)
+    add(dedupe_facts)
+    add(sync_index)
+    add(compact).add_argument("tables", nargs="*", metavar="TABLE")

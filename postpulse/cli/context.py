@@ -17,7 +17,9 @@ from postpulse.sources.warehouse import FactTable, Marts
 
 ELASTICSEARCH = "elasticsearch:"
 
-AddCommand = Callable[[str, Callable[["Context"], int | None]], argparse.ArgumentParser]
+# A command's name and help are its function's name and docstring. It may return an exit status.
+Command = Callable[["Context"], int | None]
+AddCommand = Callable[[Command], argparse.ArgumentParser]
 
 
 class UsageError(ValueError):

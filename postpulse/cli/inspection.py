@@ -92,7 +92,7 @@ def unused(context: Context) -> None:
 
 
 def add_commands(add: AddCommand) -> None:
-    reporting, querying, showing = add("report", report), add("query", query), add("show", show)
+    reporting, querying, showing = add(report), add(query), add(show)
     reports = [*FACT_REPORTS, *AUDITS]
     reporting.add_argument("name", choices=reports, metavar="NAME", help="one of %(choices)s")
     querying.add_argument("name", choices=all_queries(), metavar="NAME")
@@ -104,5 +104,5 @@ def add_commands(add: AddCommand) -> None:
         command.add_argument("--format", default="parquet", help="any Spark format or connector")
         command.add_argument("--mode", choices=["error", "append"], default="error")
         add_pairs(command, "--option", "option of the format")
-    add("queries", queries)
-    add("unused", unused).add_argument("table", metavar="TABLE")
+    add(queries)
+    add(unused).add_argument("table", metavar="TABLE")

@@ -1,9 +1,13 @@
 """Commands that read a stream. They stop when they have caught up, unless given ``--every``."""
 
+from argparse import ArgumentParser
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from postpulse import schemas
-from postpulse.cli.context import AddCommand, Context, add_pairs
+from postpulse.cli.context import AddCommand, Command, Context, add_pairs
 from postpulse.plans import flows
 from postpulse.sources.datasets import stream_files
 from postpulse.sources.topic import FolderTopic, KafkaTopic, Topic
@@ -26,7 +30,7 @@ def _source(context: Context, schema: str = schemas.SEARCH_RESULT) -> DataFrame:
     return stream_files(context.spark, given.source, schema, given.source_format, **options)
 
 
-def _run(context: Context, job, *arguments, **extra) -> None:
+def _run(context: Context, job: Callable[..., StreamingQuery], *arguments, **extra) -> None:
     """Start a job on its input and destinations, and wait for it."""
     given = context.options
     query = job(*arguments, given.checkpoint, settings=context.settings, every=given.every, **extra)
@@ -95,34 +99,39 @@ def live_sessions(context: Context) -> None:
     _run(context, sessions.follow_sessions, _source(context, schemas.FACT), table)
 
 
+def _source_options(command: ArgumentParser) -> None:
+    command.add_argument("--source", required=True, help="folder in which files arrive")
+    command.add_argument("--source-format", choices=["parquet", "json"], default="parquet")
+    command.add_argument("--source-schema", help="its columns as DDL, if it has more")
+    add_pairs(command, "--source-option", "option of Spark's file source")
+
+
+def _topic_options(command: ArgumentParser) -> None:
+    command.add_argument("--topic", required=True, help=f"folder, or {KAFKA}SERVERS/NAME")
+    add_pairs(command, "--topic-option", "option of Spark's Kafka connector or file source")
+
+
+def _table_option(command: ArgumentParser) -> None:
+    command.add_argument("--table", required=True, help="folder of the table to keep")
+
+
+def _wait_option(command: ArgumentParser) -> None:
+    command.add_argument("--wait", default="1 minute", help="how long a tick stays open")
+
+
 def add_commands(add: AddCommand) -> None:
-    needs = {
-        publish: "source topic every",
-        publish_thinned: "source topic every wait",
-        land: "topic every",
-        ingest: "source every",
-        topic_to_marts: "topic",
-        live_facts: "topic every",
-        live_thinned: "source table every",
-        live_demand: "source table every",
-        live_daily_mart: "source table every",
-        live_leaderboard: "source table every",
-        live_sessions: "source table every",
-    }
-    for run, needed in needs.items():
-        command = add(run.__name__.replace("_", "-"), run)
+    def stream(run: Command, *option_groups: Callable[[ArgumentParser], None]) -> None:
+        command = add(run)
         command.add_argument("--checkpoint", required=True, help="folder for this job's progress")
-        if "source" in needed:
-            command.add_argument("--source", required=True, help="folder in which files arrive")
-            command.add_argument("--source-format", choices=["parquet", "json"], default="parquet")
-            command.add_argument("--source-schema", help="its columns as DDL, if it has more")
-            add_pairs(command, "--source-option", "option of Spark's file source")
-        if "topic" in needed:
-            command.add_argument("--topic", required=True, help=f"folder, or {KAFKA}SERVERS/NAME")
-            add_pairs(command, "--topic-option", "option of Spark's Kafka connector or file source")
-        if "table" in needed:
-            command.add_argument("--table", required=True, help="folder of the table to keep")
-        if "every" in needed:
+        if run is not topic_to_marts:
             command.add_argument("--every", metavar="INTERVAL", help='keep running, as "1 minute"')
-        if "wait" in needed:
-            command.add_argument("--wait", default="1 minute", help="how long a tick stays open")
+        for add_options in option_groups:
+            add_options(command)
+
+    stream(publish, _source_options, _topic_options)
+    stream(publish_thinned, _source_options, _topic_options, _wait_option)
+    stream(ingest, _source_options)
+    for run in (land, topic_to_marts, live_facts):
+        stream(run, _topic_options)
+    for run in (live_thinned, live_demand, live_daily_mart, live_leaderboard, live_sessions):
+        stream(run, _source_options, _table_option)

@@ -136,9 +136,10 @@ def _constant(value: object, data_type: str) -> Column:
 def _best_theme(themes: dict[str, list[Theme]]) -> Column:
     """The number, from 1, of the theme of the row's keyword that its words weigh most in, or 0."""
     by_word = {
-        keyword: {word: [theme.get(word, 0) for theme in own] for each in own for word in each}
+        keyword: {word: [theme.get(word, 0) for theme in own] for word in sorted(set().union(*own))}
         for keyword, own in themes.items()
     }
+    theme_words = sorted(set().union(*by_word.values()))
     weights = _constant(by_word, "MAP<STRING, MAP<STRING, ARRAY<DOUBLE>>>")[F.col("keyword")]
 
     def add(scores: Column, word: Column) -> Column:
@@ -150,7 +151,6 @@ def _best_theme(themes: dict[str, list[Theme]]) -> Column:
     def of_own_theme(word: Column) -> Column:
         return word.isin(*theme_words) & weights[word].isNotNull()
 
-    theme_words = sorted({word for own in by_word.values() for word in own})
     present = F.array_distinct(F.filter(words(F.col("tweet"), MIN_WORD_LENGTH), of_own_theme))
     return F.aggregate(present, F.array().cast("ARRAY<DOUBLE>"), add, best)
 

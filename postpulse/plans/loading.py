@@ -12,10 +12,10 @@ from postpulse.functions.times import local_date, previous_local_day
 from postpulse.operators.curation import curated_rows, damaged_rows, judge_payloads, judge_records
 from postpulse.operators.latest import latest_per_key
 from postpulse.settings import DEFAULTS, Settings
+from postpulse.sources.commits import Folder, Stamps, day_versions
 from postpulse.sources.scratch import Scratch, stored
 from postpulse.sources.search_index import SearchIndex
 from postpulse.sources.stores import Stores
-from postpulse.sources.table import Folder, Stamps, day_versions
 
 log = logging.getLogger(__name__)
 

@@ -7,11 +7,11 @@ from postpulse.operators.curation import last_writes
 from postpulse.operators.latest import FACT_PRECEDENCE, greatest_per_key
 from postpulse.operators.payloads import encode_json
 from postpulse.schemas import FACT_COLUMNS
+from postpulse.sources.commits import day_versions
 from postpulse.sources.lake import Lake
 from postpulse.sources.quarantine import Quarantine
 from postpulse.sources.scratch import store
 from postpulse.sources.search_index import SearchIndex
-from postpulse.sources.table import day_versions
 from postpulse.sources.warehouse import FactTable
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from postpulse.operators.curation import last_writes
 from postpulse.operators.payloads import decode_json
 from postpulse.schemas import LAKE_RECORD
+from postpulse.sources.commits import Stamps
 from postpulse.sources.scratch import Scratch
-from postpulse.sources.table import Stamps, Table
+from postpulse.sources.table import Table
 
 
 class Lake(Table):

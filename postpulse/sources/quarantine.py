@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.sources.table import Stamps, Table
+from postpulse.sources.commits import Stamps
+from postpulse.sources.table import Table
 
 
 class Quarantine(Table):

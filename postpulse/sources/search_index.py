@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.latest import FACT_PRECEDENCE, greatest_per_key
 from postpulse.schemas import FACT_COLUMNS, SEARCH_DOCUMENT
-from postpulse.sources.table import Stamps, Table
+from postpulse.sources.commits import Stamps
+from postpulse.sources.table import Table
 
 DOCUMENT_COLUMNS = ("doc_id", *FACT_COLUMNS)
 

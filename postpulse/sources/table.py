@@ -11,12 +11,10 @@ leaves the table as it was and running readers are not disturbed.
 """
 
 import copy
-import json
-from bisect import bisect_left
+import dataclasses
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Any, NamedTuple, Self
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from postpulse.functions.times import EXACT_JSON_TIMES
+from postpulse.sources.commits import Commit, CommitLog, ConflictError, Folder, Stamps, day_versions
 from postpulse.sources.files import Directory
 
-# How far each writer has come, such as a stream's batch number. Stamps are committed together
-# with the data, so a write that is repeated after a stop is recognised and skipped.
-Stamps = Mapping[str, int]
-
 WRITE_COLUMN = "write_id"
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -37,34 +32,6 @@ _READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
 _WRITE_OPTIONS = {"parquet": {}, "json": EXACT_JSON_TIMES}
 
 
-class ConflictError(RuntimeError):
-    """Another job changed what this one was about to replace. Nothing was lost; run it again."""
-
-
-class Folder(NamedTuple):
-    """The files that one write made for one day, whose content dates from commit ``since``."""
-
-    write_id: str
-    day: str | None
-    since: int = 0
-
-
-@dataclass(frozen=True)
-class Commit:
-    number: int = 0
-    folders: Sequence[Folder] = ()
-    stamps: Stamps = field(default_factory=dict)
-    layout: Mapping[str, Any] = field(default_factory=dict)
-
-    def covers(self, stamps: Stamps | None) -> bool:
-        return bool(stamps) and all(self.stamps.get(name, -1) >= n for name, n in stamps.items())
-
-
-def day_versions(folders: Iterable[Folder]) -> dict[str | None, int]:
-    """For each day, the commit that last changed its content."""
-    return {folder.day: folder.since for folder in sorted(folders, key=lambda f: f.since)}
-
-
 class Table:
     """A stored table, optionally split into folders by a date column and sorted inside them."""
 
@@ -83,27 +50,18 @@ class Table:
         self.file_format = file_format
         self._sorted_by = sorted_by
         self._root = Directory(spark, path)
-        self._log = "_commits"
         self.path = self._root.path
-
-    def _commit_file(self, number: int) -> str:
-        return f"{self._log}/{number:08d}.json"
+        layout = {
+            "schema": self.schema.jsonValue(),
+            "day_column": day_column,
+            "file_format": file_format,
+            "sorted_by": list(sorted_by),
+        }
+        self._log = CommitLog(self._root, layout=layout)
 
     def last_commit(self) -> Commit:
-        """The table's present state. Commits are numbered without gaps, so none are listed."""
-
-        def missing(number: int) -> bool:
-            return not self._root.exists(self._commit_file(number))
-
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        number = bisect_left(range(1, beyond), True, key=missing)
-        if number == 0:
-            return Commit()
-        stored = json.loads(self._root.read_text(self._commit_file(number)))
-        folders = [Folder(*folder) for folder in stored["folders"]]
-        return Commit(number, folders, stored["stamps"], stored["layout"])
+        """The table's present state."""
+        return self._log.last()
 
     def has(self, stamps: Stamps) -> bool:
         """Whether a write with these stamps has been committed."""
@@ -152,7 +110,7 @@ class Table:
     ) -> None:
         """Add rows and retire the folders ``replacing``, in one step or not at all."""
         if not self.has(stamps):
-            self._swap(self._write_folders(rows), replacing, stamps)
+            self._log.swap(self._write_folders(rows), replacing, stamps)
 
     def replace(self, rows: DataFrame, stamps: Stamps | None = None) -> None:
         """Make the rows the table's whole content."""
@@ -173,43 +131,20 @@ class Table:
         written = (name.partition("=")[2] for name in sorted(names) if "=" in name)
         return [Folder(write_id, None if day == NULL_DAY else day) for day in written]
 
-    def _commit(self, last: Commit, folders: Iterable[Folder], stamps: Stamps | None) -> bool:
-        """Make ``folders`` the live ones, unless another job has committed since ``last``."""
-        number = last.number + 1
-        content = {
-            "folders": [folder._replace(since=folder.since or number) for folder in folders],
-            "stamps": {**last.stamps, **(stamps or {})},
-            "layout": {
-                "schema": self.schema.jsonValue(),
-                "day_column": self.day_column,
-                "file_format": self.file_format,
-                "sorted_by": list(self._sorted_by),
-            },
-        }
-        return self._root.create_text(self._commit_file(number), json.dumps(content))
-
-    def _swap(self, added: list[Folder], retired: Sequence[Folder], stamps: Stamps | None) -> None:
-        """Commit written folders on top of whatever other jobs have added meanwhile."""
-        gone = set(retired)
-        while not (last := self.last_commit()).covers(stamps):
-            if not gone.issubset(last.folders):
-                raise ConflictError(f"{self.path} was rewritten by another job")
-            if self._commit(last, [f for f in last.folders if f not in gone] + added, stamps):
-                return
-
     def draft(self, base: Commit) -> Self:
         """A replacement for the table as it is at ``base``, which its readers don't see.
 
         It starts empty and can be filled over several runs, until it is adopted.
         """
         draft = copy.copy(self)
-        draft._log = f"_drafts/{base.number}"
+        draft._log = dataclasses.replace(self._log, name=f"_drafts/{base.number}")
         return draft
 
     def adopt_draft(self, base: Commit) -> None:
         """Put the draft in the table's place, provided that the table is still at ``base``."""
         built = self.draft(base).last_commit()
-        if not self._commit(base, (f._replace(since=0) for f in built.folders), built.stamps):
+        folders = [folder._replace(since=None) for folder in built.folders]
+        if not self._log.follow(base, folders, built.stamps):
             raise ConflictError(f"{self.path} was written to while its replacement was built")
 
     def repack(
@@ -218,7 +153,7 @@ class Table:
         """Replace folders by rows that mean the same, so that no day counts as changed."""
         versions = day_versions(folders)
         packed = [f._replace(since=versions[f.day]) for f in self._write_folders(rows)]
-        self._swap(packed, folders, stamps)
+        self._log.swap(packed, folders, stamps)
 
     def compact(self) -> None:
         """Rewrite each day that is spread over several writes as one."""
@@ -243,7 +178,7 @@ class Table:
 
 def open_table(spark: SparkSession, path: str) -> Table:
     """The table at a path, with the columns and layout that its last commit records."""
-    layout = Table(spark, path, StructType()).last_commit().layout
+    layout = CommitLog(Directory(spark, path)).last().layout
     if not layout:
         raise FileNotFoundError(f"no table has been written to {path}")
     return Table(spark, path, **{**layout, "schema": StructType.fromJson(layout["schema"])})

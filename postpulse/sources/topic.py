@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.schemas import MESSAGE
+from postpulse.sources.commits import Stamps
 from postpulse.sources.datasets import stream_files
 from postpulse.sources.files import Directory
-from postpulse.sources.table import Stamps
 
 
 class Topic(Protocol):

@@ -10,7 +10,8 @@ from postpulse.functions.times import local_date
 from postpulse.operators.joins import lookup_join
 from postpulse.schemas import FACT, FACT_COLUMNS
 from postpulse.sources.catalog import register_days, register_whole
-from postpulse.sources.table import Commit, Folder, Stamps, Table
+from postpulse.sources.commits import Commit, Folder, Stamps
+from postpulse.sources.table import Table
 
 FACT_TABLE_NAME = "post_facts"
 

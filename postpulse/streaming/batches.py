@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.sources.commits import Stamps
 from postpulse.sources.scratch import stored
-from postpulse.sources.table import Stamps, Table
+from postpulse.sources.table import Table
 
 
 def for_each_batch(

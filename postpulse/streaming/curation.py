@@ -8,9 +8,10 @@ from postpulse.operators.curation import curated_rows, damaged_rows, judge_paylo
 from postpulse.operators.latest import latest_per_key
 from postpulse.schemas import FACT_COLUMNS
 from postpulse.settings import DEFAULTS, Settings
+from postpulse.sources.commits import Stamps
 from postpulse.sources.scratch import cached, stored
 from postpulse.sources.stores import Stores
-from postpulse.sources.table import Stamps, Table
+from postpulse.sources.table import Table
 from postpulse.streaming.batches import for_each_batch
 
 

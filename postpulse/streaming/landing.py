@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators.landing import rejected_messages, route_messages, route_posts
 from postpulse.settings import DEFAULTS, Settings
+from postpulse.sources.commits import Stamps
 from postpulse.sources.lake import Lake
 from postpulse.sources.quarantine import Quarantine
 from postpulse.sources.scratch import cached
-from postpulse.sources.table import Stamps
 from postpulse.streaming.batches import for_each_batch
 from postpulse.streaming.producer import deliver_without_repeats, encoded_matches
 

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.operators.mentions import dated_mentions, with_date
 from postpulse.operators.ranking import leaderboard, posts_per_user, repeat_posters
 from postpulse.settings import DEFAULTS, Settings
+from postpulse.sources.commits import Stamps
 from postpulse.sources.scratch import stored
-from postpulse.sources.table import Stamps, Table
+from postpulse.sources.table import Table
 from postpulse.streaming.batches import days_of, for_each_batch, merge_into_days
 
 _USER_COUNTS = "date DATE, user_name STRING, total_tweet BIGINT"

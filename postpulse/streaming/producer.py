@@ -11,8 +11,9 @@ from postpulse.operators.mentions import keep_mentions
 from postpulse.operators.payloads import encode_json
 from postpulse.schemas import FETCH_COLUMNS
 from postpulse.settings import DEFAULTS, Settings
+from postpulse.sources.commits import Stamps
 from postpulse.sources.scratch import cached, stored
-from postpulse.sources.table import Stamps, Table
+from postpulse.sources.table import Table
 from postpulse.sources.topic import Topic
 from postpulse.streaming.batches import for_each_batch
 

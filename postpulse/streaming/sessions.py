@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.functions.times import local_date
 from postpulse.operators.sessions import SESSION_GAP_SECONDS, join_sessions, session_pieces
 from postpulse.settings import DEFAULTS, Settings
+from postpulse.sources.commits import Stamps
 from postpulse.sources.scratch import stored
-from postpulse.sources.table import Stamps, Table
+from postpulse.sources.table import Table
 from postpulse.streaming.batches import for_each_batch
 
 

@@ -16,9 +16,10 @@ from postpulse.operators.curation import drop_reposts, keep_languages
 from postpulse.operators.mentions import explode_mask, with_mask
 from postpulse.operators.payloads import encode_json
 from postpulse.settings import DEFAULTS, Settings
+from postpulse.sources.commits import Stamps
 from postpulse.sources.quarantine import Quarantine
 from postpulse.sources.scratch import cached
-from postpulse.sources.table import Stamps, Table
+from postpulse.sources.table import Table
 from postpulse.streaming.batches import days_of, for_each_batch, merge_into_days
 
 WINDOW_SECONDS = HOUR_SECONDS

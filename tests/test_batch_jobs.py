@@ -8,7 +8,8 @@ import pytest
 
 from postpulse.plans import flows, loading, maintenance
 from postpulse.schemas import LAKE_RECORD, SEARCH_DOCUMENT
-from postpulse.sources.table import ConflictError, Table, open_table
+from postpulse.sources.commits import CommitLog, ConflictError
+from postpulse.sources.table import Table, open_table
 from postpulse.sources.warehouse import FactTable
 from tests.build import DAY, NOON, fact, facts_frame, frame, lake_write, post
 from tests.compare import assert_rows, rows_of
@@ -145,7 +146,7 @@ def test_merging_moves_a_post_between_days_and_rewrites_only_those(spark, with_h
 def test_compaction_keeps_last_writes_and_has_nothing_to_do_a_second_time(landed):
     land(landed, lake_write(8, None, name="1"))
     before = rows_of(landed.lake.records())
-    with patch.object(Table, "_commit", side_effect=Stop), pytest.raises(Stop):
+    with patch.object(CommitLog, "follow", side_effect=Stop), pytest.raises(Stop):
         maintenance.compact_lake(landed.lake)
     assert rows_of(landed.lake.records()) == before
 

@@ -1,12 +1,16 @@
 """The commands, run in this process on the smallest dataset."""
 
+import json
+
 import pytest
 
 from postpulse import cli
 from postpulse.cli.batch import MISSING_DAY
 from postpulse.cli.inspection import AUDITS
 from postpulse.queries.plain_sql import plain_sql
+from postpulse.schemas import SEARCH_RESULT
 from postpulse.sources.table import open_table
+from tests.build import post
 from tests.compare import assert_matches_sql
 
 SQL = plain_sql()
@@ -71,6 +75,25 @@ def test_live_tables(spark, run, dataset, tmp_path, command, table):
     assert open_table(spark, str(tmp_path / "table")).read().count() > 0
 
 
+def test_a_thinned_topic_feeds_the_live_fact_table(spark, run, dataset, tmp_path):
+    source, topic = ["--source", f"{dataset}/raw_posts.parque[t]"], ["--topic", tmp_path / "topic"]
+    assert run("publish-thinned", *source, *topic, "--checkpoint", tmp_path / "producer") == 0
+    assert run("live-facts", *topic, "--checkpoint", tmp_path / "curator") == 0
+    ids = open_table(spark, str(tmp_path / "facts")).read().select("id")
+    assert ids.count() == ids.distinct().count() > 0
+
+
+def test_a_json_feed_with_more_columns_is_stored_whole(spark, run, tmp_path):
+    (tmp_path / "feed").mkdir()
+    result = {"arrival": 1, "feed": 0, "fetched_at": "2023-02-07T05:00:00Z", **post(1, geo=[1.5])}
+    (tmp_path / "feed" / "0.json").write_text(json.dumps(result))
+    source = ["--source", tmp_path / "feed", "--source-format", "json"]
+    schema = ["--source-schema", f"{SEARCH_RESULT}, geo ARRAY<DOUBLE>"]
+    run("ingest", *source, *schema, "--checkpoint", tmp_path / "progress")
+    stored = open_table(spark, str(tmp_path / "lake")).read().first()
+    assert json.loads(stored.payload)["geo"] == [1.5]
+
+
 def test_settings_reach_the_jobs(spark, run, dataset, tmp_path):
     source = ["--source", f"{dataset}/raw_posts.parque[t]", "--checkpoint", tmp_path / "progress"]
     settings = ["--keywords", "sukuk", "--corrected-cleaning", "--languages", "in,en"]

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from postpulse.schemas import LAKE_RECORD, SEARCH_DOCUMENT
+from postpulse.sources.commits import CommitLog, ConflictError
 from postpulse.sources.files import Directory
 from postpulse.sources.scratch import Scratch, shared_folder
 from postpulse.sources.search_index import ElasticsearchIndex
-from postpulse.sources.table import ConflictError, Table, open_table
+from postpulse.sources.table import Table, open_table
 from postpulse.sources.topic import FolderTopic, KafkaTopic
 from postpulse.sources.warehouse import FactTable, Marts
 from tests.build import DAY, NOON, fact, facts_frame, frame, lake_write, post
@@ -58,7 +59,7 @@ def test_a_write_that_fails_or_is_stopped_changes_nothing(spark, table):
     failing = spark.range(1).select(F.raise_error("lost").alias("n"), F.lit(DAY).alias("day"))
     with pytest.raises(PySparkException):
         table.replace(failing)
-    with patch.object(Table, "_commit", side_effect=Stop), pytest.raises(Stop):
+    with patch.object(CommitLog, "follow", side_effect=Stop), pytest.raises(Stop):
         table.replace(frame(spark, [(2, DAY)], SCHEMA))
     assert_rows(table.read(), [(1, DAY)])
 
