@@ -118,9 +118,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     left out of the steps and restored by the final scaling.
     """
     nodes = store(_degrees(links))
+    # Should two names ever share a key, other keys are tried.
     for seed in count():
-        sizes = nodes.agg(F.count("*"), F.count_distinct(_key("node", seed)), F.sum("out_links"))
-        node_count, key_count, link_count = sizes.first()
+        keys = F.count_distinct(_key("node", seed))
+        sizes = nodes.agg(F.count("*"), keys, F.sum("out_links"), F.max("out_links"))
+        node_count, key_count, link_count, most_links = sizes.first()
         if key_count == node_count:
             break
     if node_count == 0:
@@ -128,8 +130,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
 
     base = 1 - damping
     keyed = nodes.withColumn("key", _key("node", seed))
-    is_hot = F.col("out_links") > max(HOT_SHARE * link_count, LINKS_PER_PART)
-    hot = [key for (key,) in keyed.where(is_hot).select("key").collect()]
+    hot_from = max(HOT_SHARE * link_count, LINKS_PER_PART)
+    hot_nodes = keyed.where(F.col("out_links") > hot_from).select("key")
+    hot = [key for (key,) in hot_nodes.collect()] if most_links > hot_from else []
     with Scratch(links.sparkSession) as scratch:
         lists = scratch.store(_link_lists(links, nodes, seed, damping))
         state = keyed.select("key", F.lit(0.0).alias("score"), F.lit(base).alias("amount"))

@@ -118,3 +118,17 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     for rows in tables.values():
         random.shuffle(rows)
     return tables
+
+
+def null_tables() -> dict[str, list]:
+    """A few rows per table in which everything that may be null is."""
+    at, numbers = MIDNIGHTS[-1], range(3)
+    return {
+        "raw_posts": [(n, 0, at, BASE_ID + n) for n in numbers],
+        "topic_messages": [(n, 0, at) for n in numbers],
+        "lake_records": [(n, 0, at, date(2023, 2, 7), "x") for n in numbers],
+        "post_facts": [() for _ in numbers],
+        "search_docs": [(f"doc{n}",) for n in numbers],
+        "post_labels": [(BASE_ID,)],
+        "watch_terms": [(1,), (2, "saham", "saham")],
+    }

@@ -1,4 +1,4 @@
-"""Every query against its plain SQL, on ordinary, awkward and empty tables."""
+"""Every query against its plain SQL, on ordinary, awkward, all-null and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,7 +7,7 @@ import pytest
 from postpulse.queries.listing import all_queries
 from postpulse.queries.plain_sql import plain_sql
 from postpulse.sources.datasets import TABLE_SCHEMAS
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, null_tables
 from tests.build import write_dataset
 from tests.compare import assert_matches_sql
 
@@ -25,11 +25,15 @@ def outcomes(spark, data_dir, tmp_path_factory, request):
     """
     no_broadcasts = spark.newSession()
     no_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    awkward = write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables(), TABLE_SCHEMAS)
+
+    def written(tables):
+        return write_dataset(tmp_path_factory.mktemp("dataset"), tables, TABLE_SCHEMAS)
+
     inputs = {
         "ordinary": (spark, str(data_dir / "sf0.01")),
-        "awkward": (no_broadcasts, awkward),
-        "empty": (spark, write_dataset(tmp_path_factory.mktemp("empty"), {}, TABLE_SCHEMAS)),
+        "awkward": (no_broadcasts, written(awkward_tables())),
+        "null": (spark, written(null_tables())),
+        "empty": (spark, written({})),
     }
 
     def run(name, tables):
@@ -44,18 +48,18 @@ def outcomes(spark, data_dir, tmp_path_factory, request):
         return {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
 
 
-@pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["ordinary", "awkward", "null", "empty"])
 @pytest.mark.parametrize("name", SQL)
 def test_a_query_returns_what_its_sql_does(outcomes, name, tables):
     rows = outcomes[name, tables].result()
-    assert rows > 0 or tables == "empty"
+    assert rows > 0 or tables in ("null", "empty")
 
 
-@pytest.mark.parametrize("tables", ["awkward", "empty"])
+@pytest.mark.parametrize("tables", ["awkward", "null", "empty"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_estimates_and_models_take_odd_tables(outcomes, name, tables):
     rows = outcomes[name, tables].result()
-    if tables == "empty":
-        assert rows == (21 if name == "forecast_daily_demand" else 0)
-    else:
+    if tables == "awkward":
         assert rows > 0
+    else:
+        assert rows == (21 if name == "forecast_daily_demand" else 0)
