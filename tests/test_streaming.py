@@ -176,6 +176,27 @@ def test_sliding_demand(spark, stream, stores, dataset, checkpoint, tmp_path):
     assert_matches_sql(gauge.read().drop("date"), SQL["stream_sliding_demand"], dataset)
 
 
+def test_streams_remember_what_they_saw_after_their_state_is_compacted(spark, stores, tmp_path):
+    gauge = sliding.sliding_demand_table(spark, str(tmp_path / "gauge"))
+
+    def feed(*versions):
+        fetches = [[fetch(*version)] for version in versions]
+        messages = [[message(*version)] for version in versions]
+        results = batch_stream(spark, tmp_path / "results", fetches, schemas.SEARCH_RESULT)
+        topic = batch_stream(spark, tmp_path / "topic", messages, schemas.MESSAGE)
+        counting = sliding.follow_sliding_demand(results, gauge, stores.quarantine, f"{tmp_path}/a")
+        counting.awaitTermination()
+        curation.curate_topic(topic, stores, f"{tmp_path}/b").awaitTermination()
+
+    feed((5, post(1, "saham baru")), (6, post(2)))
+    for state in (open_table(spark, f"{tmp_path}/{name}") for name in ("a/seen", "b/decided")):
+        state.compact()
+        assert len({folder.day for folder in state.folders()}) == len(state.folders())
+    feed((4, post(1, "saham lama")))
+    assert rows_of(gauge.read(), "posts") == [(2,)] * 4
+    assert_rows(stores.facts.posts(), [fact(1, "saham baru"), fact(2)])
+
+
 def test_a_row_is_too_late_just_after_two_hours(spark, stores, checkpoint, tmp_path):
     limit = NOON + timedelta(hours=2)
     rows = [fetch(1, post(1), at=limit), fetch(2, post(2), at=limit + timedelta(microseconds=1))]
