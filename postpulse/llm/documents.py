@@ -34,13 +34,11 @@ def identity() -> list[Column]:
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
-    """Add to each document the other columns of its one row in ``findings``, by ``IDENTITY``.
+    """Each row as the struct ``document``, beside its one row of ``findings`` by ``IDENTITY``.
 
-    This is the only step in which the texts of an operator that decides on narrow rows move.
+    For an operator that decides on narrow rows, this is the only step in which texts move.
     """
-    added = [name for name in findings.columns if name not in IDENTITY]
-    left = docs.select(*identity(), F.struct("*").dropFields(*added).alias("_document"))
-    return left.join(findings, IDENTITY, how).select("_document.*", *added)
+    return docs.select(*identity(), F.struct("*").alias("document")).join(findings, IDENTITY, how)
 
 
 def with_fields(docs: DataFrame, result: Column, names: list[str]) -> DataFrame:

@@ -4,12 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.decision_lists import apply_decision_list, learn_decision_list
+from postpulse.llm.documents import IDENTITY
 from postpulse.llm.exact_dedup import mark_exact_copies
 from postpulse.llm.kernel_quality import fit_quality_model, score_quality
 from postpulse.llm.language_id import fit_language_model, identify_language
+from postpulse.llm.line_dedup import delete_repeated_lines
+from postpulse.llm.mixing import cyclic_weights, plan_mix
+from postpulse.llm.packing import pack_pieces
+from postpulse.llm.simhash import simhash_components
 from postpulse.llm.text_statistics import with_text_statistics
+from postpulse.llm.tokenizing import cut_into_pieces, tokenizer_file
 from postpulse.sources.scratch import store
 
+SOURCE_WEIGHTS = [5, 2, 1]
+SHINGLE_WORDS = 4
+MAX_DIFFERING_BITS = 4
+TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1_024
+END_OF_DOCUMENT = 2
+
 
 def read_documents(spark: SparkSession, dataset: str) -> DataFrame:
     return spark.read.parquet(f"{dataset}/documents.parquet")
@@ -49,3 +62,30 @@ def language_id(spark: SparkSession, dataset: str) -> DataFrame:
     docs, held_out = read_documents(spark, dataset), _in_fold(2, 4)
     identified = identify_language(docs, fit_language_model(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, dataset: str) -> DataFrame:
+    """The words that each document gives to a mix as large as the corpus."""
+    docs = read_documents(spark, dataset)
+    return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).drop(*IDENTITY)
+
+
+def simhash_dedup(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each document's fingerprint and the first document of its group of near copies."""
+    found = simhash_components(read_documents(spark, dataset), SHINGLE_WORDS, MAX_DIFFERING_BITS)
+    in_hex = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", in_hex.alias("fingerprint"), "component_id")
+
+
+def line_dedup(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each document's text without the runs of lines that came before, and where those were."""
+    cleaned = delete_repeated_lines(read_documents(spark, dataset).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_removed", "runs", "text")
+
+
+def best_fit_packing(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each piece of each document, with a checksum of its ids and its place in a sequence."""
+    docs, tokenizer = read_documents(spark, dataset), tokenizer_file(TOKENIZER)
+    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack_pieces(digests, SEQUENCE_TOKENS)
