@@ -12,6 +12,8 @@ from postpulse.llm.line_dedup import delete_repeated_lines
 from postpulse.llm.mixing import cyclic_weights, plan_mix
 from postpulse.llm.packing import pack_pieces
 from postpulse.llm.simhash import simhash_components
+from postpulse.llm.substring_dedup import remove_repeated_windows
+from postpulse.llm.suffix_dedup import remove_repeated_bytes
 from postpulse.llm.text_statistics import with_text_statistics
 from postpulse.llm.tokenizing import cut_into_pieces, tokenizer_file
 from postpulse.sources.scratch import store
@@ -89,3 +91,20 @@ def best_fit_packing(spark: SparkSession, dataset: str) -> DataFrame:
     pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return pack_pieces(digests, SEQUENCE_TOKENS)
+
+
+def substring_dedup(spark: SparkSession, dataset: str) -> DataFrame:
+    """What is left of each document without the 13-word windows of earlier documents."""
+    cleaned = remove_repeated_windows(read_documents(spark, dataset), window=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def suffix_array_dedup(spark: SparkSession, dataset: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier documents."""
+    return remove_repeated_bytes(read_documents(spark, dataset), length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
