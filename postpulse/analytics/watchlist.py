@@ -1,18 +1,18 @@
 """Running a hand-kept list of aliases, tickers and product names over the posts."""
 
-from itertools import groupby
+from itertools import accumulate, groupby
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import digest, words
+from postpulse.functions.text import words
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.ranking import top_per_group
 from postpulse.sources.scratch import Scratch, store
 
-# A watch list of up to this many characters is compiled into one pattern.
-MAX_PATTERN_CHARS = 50_000
+# A watch list is compiled into patterns of about this many characters of terms each.
+PATTERN_CHARS = 50_000
 
 # BM25's saturation of repeated words, and how strongly it corrects for document length.
 BM25_K1 = 1.2
@@ -35,48 +35,39 @@ def _longest_of(terms: list[str]) -> str:
     return f"(?:{'|'.join(branches)}){'?' if '' in terms else ''}"
 
 
-def _starts_by_pattern(texts: DataFrame, terms: list[str]) -> DataFrame:
-    """The longest term at each place in a text. Texts with the same ones are counted together."""
+def _longest_at_each_place(text: Column, terms: list[str]) -> Column:
     initials = _literal("".join(sorted({term[0] for term in terms})))
-    pattern = F.lit(f"(?=[{initials}])(?=({_longest_of(sorted(terms))}))")
-    found = F.sort_array(F.array_distinct(F.regexp_extract_all("text", pattern, 1)))
-    alike = texts.groupBy(found.alias("alike")).count()
-    # A plain explode would make Spark filter on the array, and so run the pattern three times.
-    return alike.withColumn("start", F.explode_outer("alike"))
+    return F.regexp_extract_all(text, F.lit(f"(?=[{initials}])(?=({_longest_of(terms)}))"), 1)
 
 
-def _starts_by_position(texts: DataFrame, longest: int) -> DataFrame:
-    """What follows each place in a text. Equal texts are counted together."""
-    text = F.col("text")
-    distinct = store(texts.where(text != "").groupBy("text").count())
-    places = distinct.withColumn("alike", digest(text)).withColumn(
-        "at", F.explode(F.sequence(F.lit(1), F.length(text)))
-    )
-    return places.select("alike", "count", F.substring(text, F.col("at"), longest).alias("start"))
+def _starts(texts: DataFrame, terms: list[str], pattern_chars: int) -> DataFrame:
+    """Each pattern's longest term at each place. Texts with the same ones are counted together."""
+    numbered = zip(accumulate(map(len, terms)), terms)
+    parts = groupby(numbered, lambda entry: entry[0] // pattern_chars)
+    matches = (_longest_at_each_place(F.col("text"), [t for _, t in part]) for _, part in parts)
+    alike = texts.groupBy(F.sort_array(F.array_distinct(F.concat(*matches))).alias("alike")).count()
+    # A plain explode would make Spark filter on the array, and so run the patterns three times.
+    return alike.withColumn("start", F.explode_outer("alike"))
 
 
 def watchlist_demand(
-    facts: DataFrame, watch_terms: DataFrame, max_pattern_chars: int = MAX_PATTERN_CHARS
+    facts: DataFrame, watch_terms: DataFrame, pattern_chars: int = PATTERN_CHARS
 ) -> DataFrame:
     """Posts per keyword and term, and per keyword over all its terms. Terms are literal text.
 
-    A list of ordinary size is matched in one pass without shuffling any text. A larger one stays
-    on the cluster and is joined to the texts' substrings, which is slower and just as exact.
+    The list becomes part of the plan, and is matched in one scan without shuffling any text.
     """
     watched = watch_terms.select("keyword", F.trim(F.lower("term")).alias("term"))
     watched = watched.where(F.col("keyword").isNotNull() & (F.col("term") != ""))
     terms = store(watched.groupBy("term").agg(F.collect_set("keyword").alias("keywords")))
-    chars, lengths = terms.agg(F.sum(F.length("term")), F.collect_set(F.length("term"))).first()
+    listed = sorted(term for (term,) in terms.select("term").collect())
+    lengths = sorted(set(map(len, listed)))
     zeros = terms.select(F.explode("keywords").alias("keyword"), "term", F.lit(0).alias("count"))
     if not lengths:
         none = F.lit(0).cast("long")
         return zeros.select("keyword", "term", none.alias("total"), none.alias("keyword_total"))
 
-    texts = facts.select(F.lower("tweet").alias("text"))
-    if chars <= max_pattern_chars:
-        starts = _starts_by_pattern(texts, [term for (term,) in terms.select("term").collect()])
-    else:
-        starts = _starts_by_position(texts, max(lengths))
+    starts = _starts(facts.select(F.lower("tweet").alias("text")), listed, pattern_chars)
     candidates = (
         starts.withColumn("length", F.explode(F.lit(lengths)))
         .where(F.col("length") <= F.length("start"))

@@ -1,9 +1,13 @@
 """Scoring accounts for automated posting, and taking their posts out of the demand figures.
 
-There are no labels to learn from, so the score is a stated rule over signs that can each be
-checked by eye. Every sign runs from 0, like a person, to 1, like a machine.
+The score is a stated rule over signs that can each be checked by eye. A sign counts for nothing
+in the range that people show and in full where only machines go. The signs are joined by a
+noisy-or, so one that is overwhelming decides alone, given enough posts to trust it.
 """
 
+from functools import reduce
+from operator import mul
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +21,16 @@ from postpulse.operators.ordering import with_previous
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.scratch import store
 
-# How much each kind of sign adds to the score. No kind alone reaches the threshold.
-TIMING_WEIGHT = 0.4
-CONTENT_WEIGHT = 0.4
-LINK_WEIGHT = 0.2
+# Per sign, the value up to which people go and the value from which it is overwhelming.
+SIGN_RANGES = {
+    "regularity": (0.5, 0.85),
+    "on_beat": (0.2, 0.5),
+    "pace": (0.5, 1.0),
+    "bursts": (0.2, 0.5),
+    "relaying": (0.15, 0.4),
+    "repetition": (0.35, 0.7),
+    "copying": (0.35, 0.7),
+}
 AUTOMATED_FROM = 0.5
 
 # A sign seen in this many posts counts half; with more posts it approaches its full weight.
@@ -32,7 +42,13 @@ TIRELESS_POSTS_PER_DAY = 144
 QUIET_HOURS = 6
 COPIED_BY_ACCOUNTS = 3
 
-_TIMING_SIGNS = ["regularity", "sleepless", "pace"]
+# An answer within this time of the account's last post is part of a burst.
+BURST_SECONDS = 120
+
+# Pauses are equal if they differ by less than about this share.
+BEAT_TOLERANCE = 0.08
+
+_TIMING_SIGNS = ["regularity", "on_beat", "bursts", "sleepless", "pace"]
 
 # What a robot varies from post to post: links, mentions, tags and numbers.
 _VARYING = r"(?=[hb@#0123456789])(?:https?://\S*|bit\.ly/\S*|[@#]\w*|\d[\d.,]*)"
@@ -52,20 +68,26 @@ def _posts(results: DataFrame, settings: Settings) -> DataFrame:
             mask=F.when(original, keyword_mask(text, settings.keywords)),
             template=F.when(original, digest(template)),
             has_link=text.contains("://") | text.contains("bit.ly/"),
+            answers=F.col("in_reply_to_status_id").isNotNull(),
         )
     )
 
 
 def _timing(posts: DataFrame, settings: Settings) -> DataFrame:
     """How even an account's pauses are, how busy its quietest hours, and how high its pace."""
-    timed = posts.dropna(subset=["created_at"]).select("user_name", "created_at", "id")
+    timed = posts.dropna(subset=["created_at"]).select("user_name", "created_at", "id", "answers")
     paced = with_previous(timed, "user_name", ["created_at", "id"], "created_at").withColumns(
         {
             "pause": seconds_between(F.col("previous"), F.col("created_at")),
             "hour": local_hour(F.col("created_at"), settings.mart_zone),
         }
     )
+    paced = store(paced)
+    beat = F.round(F.log("pause") / BEAT_TOLERANCE)
+    beats = paced.where(F.col("pause") > BURST_SECONDS / 4).groupBy("user_name", beat).count()
+    commonest = beats.groupBy("user_name").agg((F.max("count") - 1).alias("beats"))
     accounts = paced.groupBy("user_name").agg(
+        F.count_if(F.col("answers") & (F.col("pause") <= BURST_SECONDS)).alias("quick_answers"),
         F.try_divide(F.stddev("pause"), F.avg("pause")).alias("unevenness"),
         F.count("*").alias("timed"),
         F.greatest(F.sum("pause") / DAY_SECONDS, F.lit(1)).alias("days"),
@@ -78,8 +100,10 @@ def _timing(posts: DataFrame, settings: Settings) -> DataFrame:
             F.slice(two_days, hour, QUIET_HOURS), F.lit(0).cast("long"), lambda a, b: a + b
         ),
     )
-    return accounts.select(
+    return accounts.join(commonest, "user_name", "left").select(
         "user_name",
+        (F.col("beats") / F.col("timed")).alias("on_beat"),
+        (F.col("quick_answers") / F.col("timed")).alias("bursts"),
         F.greatest(1 - F.col("unevenness"), F.lit(0.0)).alias("regularity"),
         (F.array_min(stretches) / F.col("timed") * (24 / QUIET_HOURS)).alias("sleepless"),
         F.least(F.col("timed") / F.col("days") / TIRELESS_POSTS_PER_DAY, F.lit(1)).alias("pace"),
@@ -117,15 +141,15 @@ def _content(posts: DataFrame) -> DataFrame:
 def _scores(posts: DataFrame, settings: Settings) -> DataFrame:
     named = posts.dropna(subset=["user_name"])
     signs = _content(named).join(_timing(named, settings), "user_name", "left")
-    weighted = (
-        TIMING_WEIGHT * F.greatest(*_TIMING_SIGNS)
-        + CONTENT_WEIGHT * F.greatest("repetition", "copying")
-        + LINK_WEIGHT * F.col("linking")
-    )
     trust = F.col("posts") / (F.col("posts") + HALF_TRUST_POSTS)
+    strengths = (
+        F.greatest(F.least((F.col(sign) - usual) / (overwhelming - usual), F.lit(1)), F.lit(0))
+        for sign, (usual, overwhelming) in SIGN_RANGES.items()
+    )
     return (
         signs.fillna(0.0, _TIMING_SIGNS)
-        .withColumn("score", trust * weighted)
+        .withColumn("relaying", F.col("linking") * F.col("sleepless"))
+        .withColumn("score", trust * (1 - reduce(mul, (1 - strength for strength in strengths))))
         .withColumn("automated", F.col("score") >= AUTOMATED_FROM)
     )
 

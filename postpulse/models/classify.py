@@ -1,12 +1,10 @@
-"""Predicting a label from a post's words, with naive Bayes from MLlib.
+"""Predicting a label from a post's words, with naive Bayes as a table of words and labels.
 
-Training is one aggregation and the model is a bounded table of word weights, so predicting needs
-no shuffle. Labelled posts whose id is divisible by five are held out, to measure accuracy.
+Training is one aggregation and predicting one join, so neither words nor labels are limited in
+number. Labelled posts whose id is divisible by five are held out, to measure accuracy.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.keywords import sole_keyword
@@ -14,14 +12,14 @@ from postpulse.functions.text import words, words_beside
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.mentions import dated_mentions, with_mask
 from postpulse.settings import DEFAULTS, Settings
-from postpulse.sources.scratch import store
+from postpulse.sources.scratch import Scratch, store
 
 HOLD_OUT_EVERY = 5
-MAX_LABELS = 100
 
-# The model knows the commonest words, and none that fewer training posts than this contain.
-MAX_VOCABULARY = 100_000
-MIN_WORD_POSTS = 3
+
+def _log(value: Column) -> Column:
+    """A logarithm in millionths. Sums of integers don't depend on their order."""
+    return F.round(F.log(value) * 1e6).cast("long")
 
 
 def _posts(facts: DataFrame) -> DataFrame:
@@ -29,40 +27,55 @@ def _posts(facts: DataFrame) -> DataFrame:
     return facts.dropna(subset=["id", "tweet"]).groupBy("id").agg(F.max("tweet").alias("tweet"))
 
 
-def predict_labels(posts: DataFrame, features: Column) -> DataFrame:
+def predict_labels(posts: DataFrame, features: Column, min_word_posts: int = 3) -> DataFrame:
     """``id``, ``split``, ``label`` and ``predicted`` for posts with an optional ``label``.
 
-    ``features`` gives a post's words. With nothing to tell posts apart by, all get the commonest
-    training label.
+    ``features`` gives a post's distinct words; one in fewer than ``min_word_posts`` training posts
+    is taken for noise. The best of the labels that were seen with any of a post's words wins. A
+    post with no known word gets the commonest training label.
     """
+    scratch = Scratch(posts.sparkSession)
     split = (
         F.when(F.col("label").isNull(), "unlabelled")
         .when(F.col("id") % HOLD_OUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    examples = store(posts.select("id", split.alias("split"), "label", features.alias("words")))
+    examples = posts.select("id", split.alias("split"), "label", features.alias("words"))
+    examples = scratch.store(examples)
     training = examples.where(F.col("split") == "train")
-    by_frequency = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in by_frequency.take(MAX_LABELS + 1)]
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} distinct labels; is this the right column?")
-
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        binary=True,
-        minDF=MIN_WORD_POSTS,
-        vocabSize=MAX_VOCABULARY,
+    word = F.explode("words").alias("word")
+    counts = scratch.store(
+        training.select("label", word)
+        .groupBy("word", "label")
+        .count()
+        .withColumn("posts", F.sum("count").over(Window.partitionBy("word")))
+        .where(F.col("posts") >= min_word_posts)
+    )
+    # With add-one smoothing a word gains a label log(count + 1), and every known word costs it
+    # the same. An entry without a label counts the known words.
+    gain = F.struct("label", _log(F.col("count") + 1).alias("gain"))
+    tally = F.struct(F.lit(None).cast("string").alias("label"), F.lit(1).cast("long").alias("gain"))
+    gains = F.array_append(F.collect_list(gain), tally).alias("gains")
+    model = scratch.store(counts.groupBy("word").agg(gains))
+    cost = _log(F.sum("count") + model.count()).alias("cost")
+    priors = training.groupBy("label").agg(_log(F.count("*")).alias("prior"))
+    labels = scratch.store(priors.join(counts.groupBy("label").agg(cost), "label", "left"))
+    commonest = labels.agg(F.min(F.struct(-F.col("prior"), "label"))["label"]).first()[0]
+
+    known = F.max(F.when(F.col("label").isNull(), F.col("gain"))).over(Window.partitionBy("id"))
+    score = F.col("prior") + F.col("gain") - F.col("known") * F.col("cost")
+    best = (
+        lookup_join(examples.select("id", word), model, "word", "inner")
+        .select("id", F.inline("gains"))
+        .groupBy("id", "label")
+        .agg(F.sum("gain").alias("gain"))
+        .withColumn("known", known)
+        .join(labels, "label")
+        .groupBy("id")
+        .agg(F.min(F.struct(-score, "label"))["label"].alias("best"))
     )
-    vocabulary = counter.fit(training) if len(labels) > 1 else None
-    if vocabulary is None or not vocabulary.vocabulary:
-        predicted = F.lit(labels[0] if labels else None).cast("string")
-    else:
-        numbered = training.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
-        model = NaiveBayes(labelCol="class").fit(vocabulary.transform(numbered))
-        examples = model.transform(vocabulary.transform(examples))
-        predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return examples.select("id", "split", "label", predicted.alias("predicted"))
+    predicted = F.coalesce("best", F.lit(commonest).cast("string")).alias("predicted")
+    return examples.join(best, "id", "left").select("id", "split", "label", predicted)
 
 
 def classify_post_intent(facts: DataFrame, labels: DataFrame) -> DataFrame:

@@ -15,8 +15,6 @@ from postpulse.operators.mentions import with_mask
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.scratch import store, stored
 
-MAX_STEPS = 30
-
 # The search ends when no centre moves further than this along any share.
 SETTLED = 0.005
 
@@ -55,7 +53,7 @@ def _refine(points: DataFrame, centres: list[Point]) -> list[Point]:
     axes = range(len(centres[0]))
     mean = F.array(*(F.sum(F.col("point")[axis] * weight) / F.sum(weight) for axis in axes))
     trial = centres
-    for _ in range(MAX_STEPS):
+    while True:
         means = dict(points.groupBy(_nearest(trial)).agg(mean).collect())
         if len(means) < len(centres):
             break

@@ -1,173 +1,145 @@
 """Themes within each keyword's discussion: groups of words that turn up in the same posts.
 
-Posts are too short to fit a topic mixture each, so the themes are learned from how words correlate
-across all posts. Spark computes that matrix and later labels the posts; only the matrix, whose
-size is fixed by the vocabulary, is factorised locally. The passes over the posts do not depend on
-how long the factorisation takes to settle.
+Posts are too short to fit a topic mixture each, so the themes are found in the graph of words that
+stand together more often than chance would have it. Every word follows its closest link to a
+better connected word, and the words that end at the same peak are a theme (quick shift; Vedaldi
+and Soatto, 2008). All of it is joins and aggregations, whatever the size of the vocabulary.
 """
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.keywords import sole_keyword
-from postpulse.functions.text import words, words_beside
+from postpulse.functions.text import digest, words, words_beside
+from postpulse.operators.graphs import trace_roots
+from postpulse.operators.joins import lookup_join
 from postpulse.operators.mentions import dated_mentions, with_mask
 from postpulse.operators.ranking import top_per_group
 from postpulse.settings import DEFAULTS, Settings
-from postpulse.sources.scratch import stored
+from postpulse.sources.scratch import Scratch, store
 
 MIN_WORD_LENGTH = 3
-MIN_WORD_POSTS = 5
-VOCABULARY_SIZE = 300
-
-# Correlations within this many standard errors of zero are taken for chance.
-NOISE_LEVEL = 3
-
-# A word belongs to a theme if it weighs at least this much of the theme's leading word.
-MEMBER_WEIGHT = 0.3
-
-Theme = dict[str, float]
 
+# Words stand together if at most this many places apart, so a long text costs its length.
+SPAN = 16
 
-def _factorise(affinity: np.ndarray, count: int, steps: int = 300) -> np.ndarray:
-    """Non-negative word weights H with H @ H.T close to ``affinity`` (Ding, He and Simon, 2005)."""
-    strengths, directions = np.linalg.eigh(affinity)
-    leading = [index for index in np.argsort(-strengths)[:count] if strengths[index] > 1e-9]
-    directions = directions[:, leading]
-    directions *= np.where((directions.clip(min=0) ** 2).sum(axis=0) >= 0.5, 1, -1)
-    weights = directions.clip(min=0) * np.sqrt(strengths[leading]) + 1e-4
-    for _ in range(steps):
-        weights *= 0.5 + 0.5 * (affinity @ weights) / (weights @ (weights.T @ weights) + 1e-12)
-    return weights
+# Counts within this many standard errors of chance are taken for chance.
+NOISE_LEVEL = 4
 
+# A word follows only a link of at least this share of its strongest link.
+FOLLOWED_SHARE = 0.5
 
-def _word_products(texts: DataFrame, vocabulary: dict[str, list[str]]) -> dict[str, np.ndarray]:
-    """Per keyword, the upper half of X.T @ X, where X has a row per text and a column per word.
+# A word belongs to a theme if it weighs at least this much of the theme's leading word.
+MEMBER_WEIGHT = 0.1
 
-    A row marks its words and has unit length, so that long posts don't make all words look
-    related. A last column of ones yields the sums and the count. Each task multiplies its own
-    rows, and Spark adds up the tasks' matrices.
-    """
-    size = VOCABULARY_SIZE + 1
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = {keyword: np.zeros((size, size)) for keyword in vocabulary}
-        for batch in batches:
-            for keyword, known in vocabulary.items():
-                lists = batch.filter(pc.equal(batch["keyword"], keyword))["words"]
-                columns = pc.index_in(lists.flatten(), pa.array(known, pa.string()))
-                rows = pc.list_parent_indices(lists).filter(columns.is_valid())
-                marks = np.zeros((len(lists), size))
-                marks[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
-                marks /= np.sqrt(marks.sum(axis=1, keepdims=True).clip(min=1))
-                marks[:, -1] = 1
-                products[keyword] += marks.T @ marks
-        for keyword, product in products.items():
-            cells = np.flatnonzero(np.triu(product))
-            names = pa.repeat(keyword, len(cells))
-            yield pa.record_batch({"keyword": names, "cell": cells, "part": product.flat[cells]})
-
-    per_core = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
-    parts = per_core.mapInArrow(multiply, "keyword STRING, cell BIGINT, part DOUBLE")
-    summed = parts.groupBy("keyword", "cell").agg(F.sum("part").alias("total")).toArrow()
-    products = {keyword: np.zeros((size, size)) for keyword in vocabulary}
-    for keyword, product in products.items():
-        own = summed.filter(pc.field("keyword") == keyword)
-        product.flat[own["cell"].to_numpy()] = own["total"].to_numpy()
-    return products
-
-
-def _affinity(product: np.ndarray) -> np.ndarray:
-    """By how much the correlation of each two different words exceeds chance."""
-    posts = max(product[-1, -1], 1)
-    means = product[:-1, -1] / posts
-    covariance = np.triu(product[:-1, :-1] / posts - np.outer(means, means))
-    spread = np.sqrt(covariance.diagonal().clip(min=1e-12))
-    beyond_chance = covariance / np.outer(spread, spread) - NOISE_LEVEL / np.sqrt(posts)
-    upper = np.triu(beyond_chance, k=1).clip(min=0)
-    return upper + upper.T
-
-
-def _themes(product: np.ndarray, vocabulary: list[str], count: int) -> list[Theme]:
-    """Up to ``count`` themes, strongest first, each with its words from heaviest to lightest."""
-    known = len(vocabulary)
-    weights = _factorise(_affinity(product)[:known, :known], count)
-    themes = []
-    for column in sorted(weights.T, key=lambda column: -np.linalg.norm(column)):
-        members = [i for i in np.argsort(-column) if column[i] >= MEMBER_WEIGHT * column.max()]
-        length = np.linalg.norm(column[members])
-        themes.append({vocabulary[i]: round(float(column[i] / length), 6) for i in members})
-    return themes
+SHOWN_WORDS = 10
 
 
-def learn_themes(
-    facts: DataFrame, settings: Settings = DEFAULTS, count: int = 8
-) -> dict[str, list[Theme]]:
-    """Each keyword's themes.
+def _word_pairs(facts: DataFrame, settings: Settings) -> DataFrame:
+    """Per keyword and ordered pair of words, the texts in which they stand ``together``.
 
-    They are learned from distinct texts that name only that keyword, so that neither a copied
-    promotion nor another keyword's vocabulary passes for a theme.
+    Only distinct texts that name one keyword count, so that neither a copied promotion nor
+    another keyword's vocabulary passes for a theme.
     """
-    keyword = sole_keyword(F.col("mask"), settings.keywords).alias("keyword")
-    other_words = words_beside(F.col("tweet"), settings.keywords, MIN_WORD_LENGTH).alias("words")
     distinct = with_mask(facts.select("tweet").distinct(), settings.keywords)
-    with stored(distinct.where(F.bit_count("mask") == 1).select(keyword, other_words)) as texts:
-        usage = texts.select("keyword", F.explode("words").alias("word")).groupBy("keyword", "word")
-        common = usage.count().where(F.col("count") >= MIN_WORD_POSTS)
-        commonest_first = [F.desc("count"), F.asc("word")]
-        ranked = top_per_group(common, ["keyword"], commonest_first, VOCABULARY_SIZE)
-        vocabulary: dict[str, list[str]] = {name: [] for name in settings.keywords}
-        for name, word in sorted(ranked.select("keyword", "word").collect()):
-            vocabulary[name].append(word)
-        products = _word_products(texts, vocabulary)
-    return {name: _themes(products[name], known, count) for name, known in vocabulary.items()}
-
-
-def _constant(value: object, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
+    texts = distinct.where(F.bit_count("mask") == 1).select(
+        sole_keyword(F.col("mask"), settings.keywords).alias("keyword"),
+        words_beside(F.col("tweet"), settings.keywords, MIN_WORD_LENGTH).alias("words"),
+    )
+    places = texts.select("*", F.posexplode("words").alias("place", "a"))
+    pairs = places.select("keyword", "a", F.explode(F.slice("words", F.col("place") + 2, SPAN)).alias("b"))
+    ordered = pairs.groupBy("keyword", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ends = (F.struct(F.col(x).alias("word"), F.col(y).alias("other")) for x, y in ("ab", "ba"))
+    return ordered.agg(F.count("*").alias("together")).select(
+        "keyword", "together", F.inline(F.array(*ends))
+    )
 
-def _best_theme(themes: dict[str, list[Theme]]) -> Column:
-    """The number, from 1, of the theme of the row's keyword that its words weigh most in, or 0."""
-    by_word = {
-        keyword: {word: [theme.get(word, 0) for theme in own] for word in sorted(set().union(*own))}
-        for keyword, own in themes.items()
-    }
-    theme_words = sorted(set().union(*by_word.values()))
-    weights = _constant(by_word, "MAP<STRING, MAP<STRING, ARRAY<DOUBLE>>>")[F.col("keyword")]
 
-    def add(scores: Column, word: Column) -> Column:
-        return F.zip_with(scores, weights[word], lambda a, b: F.coalesce(a + b, a, b))
+def _links(pairs: DataFrame, min_posts: int, scratch: Scratch) -> DataFrame:
+    """The pairs beyond chance, by ``id`` and ``other_id``, with the ``weight`` of the excess."""
+    pairs = pairs.withColumns(
+        {"id": F.xxhash64("keyword", "word"), "other_id": F.xxhash64("keyword", "other")}
+    )
+    pairs = scratch.store(pairs.drop("other"))
+    uses = scratch.store(pairs.groupBy("id").agg(F.sum("together").alias("uses")))
+    totals = pairs.groupBy("keyword").agg(F.sum("together").alias("total"))
+    frequent = pairs.where(F.col("together") >= min_posts).join(F.broadcast(totals), "keyword")
+    both = frequent.join(uses, "id").join(uses.toDF("other_id", "other_uses"), "other_id")
+    product = F.col("uses").cast("double") * F.col("other_uses")
+    excess = F.col("together") - product / F.col("total")
+    weight = F.round(excess / F.sqrt(product), 9).cast("decimal(18, 9)").alias("weight")
+    linked = both.where(excess >= NOISE_LEVEL * F.sqrt(product / F.col("total")))
+    return scratch.store(linked.select("keyword", "word", "id", "other_id", weight))
 
-    def best(scores: Column) -> Column:
-        return F.coalesce(F.array_position(scores, F.array_max(scores)), F.lit(0)).cast("int")
 
-    def of_own_theme(word: Column) -> Column:
-        return word.isin(*theme_words) & weights[word].isNotNull()
+def learn_themes(
+    facts: DataFrame, settings: Settings = DEFAULTS, count: int = 8, min_posts: int = 3
+) -> DataFrame:
+    """``keyword``, ``topic`` (from 1, strongest first), ``word`` and its ``weight`` in the theme.
 
-    present = F.array_distinct(F.filter(words(F.col("tweet"), MIN_WORD_LENGTH), of_own_theme))
-    return F.aggregate(present, F.array().cast("ARRAY<DOUBLE>"), add, best)
+    A link needs at least ``min_posts`` texts. No word is left out for being rarer than others.
+    """
+    with Scratch(facts.sparkSession) as scratch:
+        links = _links(_word_pairs(facts, settings), min_posts, scratch)
+        nodes = scratch.store(
+            links.groupBy("keyword", "word", "id").agg(
+                F.sum("weight").alias("strength"), F.max("weight").alias("strongest")
+            )
+        )
+        others = nodes.selectExpr("id AS other_id", "strength AS other_strength")
+        higher = F.struct("other_strength", "other_id") > F.struct("strength", "id")
+        parents = (
+            links.select("id", "other_id", "weight")
+            .join(nodes, "id")
+            .join(others, "other_id")
+            .where(higher & (F.col("weight") >= FOLLOWED_SHARE * F.col("strongest")))
+            .groupBy("id")
+            .agg(F.max(F.struct("weight", "other_id"))["other_id"].alias("parent"))
+        )
+        members = trace_roots(scratch.store(nodes.join(parents, "id", "left")))
+        peaks = members.groupBy("keyword", "root").agg(
+            F.sum("strength").alias("mass"), F.max("strength").alias("peak"), F.count("*").alias("size")
+        )
+        strongest = top_per_group(peaks.where("size > 1"), ["keyword"], [F.desc("mass"), "root"], count)
+        weight = F.col("strength") / F.col("peak")
+        return store(
+            members.join(F.broadcast(strongest), ["keyword", "root"])
+            .where(weight >= MEMBER_WEIGHT)
+            .select("keyword", F.col("position").alias("topic"), "word", weight.alias("weight"))
+        )
 
 
 def discussion_topics(facts: DataFrame, settings: Settings = DEFAULTS, count: int = 8) -> DataFrame:
     """Per day, keyword and ``topic``: the theme's words, its posts and their share of the day's.
 
-    Each post counts for one theme per keyword. Topic 0 holds the posts that fit none.
+    Each post counts for the theme of its keyword that its words weigh most in. Topic 0 holds the
+    posts that fit none.
     """
     themes = learn_themes(facts, settings, count)
-    names = {keyword: ["", *map(" ".join, own)] for keyword, own in themes.items()}
-    top_words = _constant(names, "MAP<STRING, ARRAY<STRING>>")[F.col("keyword")][F.col("topic")]
+    leading = top_per_group(themes, ["keyword", "topic"], [F.desc("weight"), "word"], SHOWN_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    names = leading.groupBy("keyword", "topic").agg(F.array_join(in_order, " ").alias("words"))
+
+    text = ["date", "keyword", "text"]
+    texts = store(
+        dated_mentions(facts, settings)
+        .groupBy("date", "keyword", digest(F.col("tweet")).alias("text"))
+        .agg(F.count("*").alias("posts"), F.any_value("tweet").alias("tweet"))
+    )
+    word = F.explode_outer(F.array_distinct(words(F.col("tweet"), MIN_WORD_LENGTH))).alias("word")
+    key = F.xxhash64("keyword", "word").alias("key")
+    used = texts.select(*text, "posts", word).select(*text, "posts", key)
+    weighed = lookup_join(used, themes.select(key, "topic", "weight"), "key")
+    best = F.max(F.struct("weight", -F.col("topic"), "topic"))["topic"]
     share = F.col("posts") / F.sum("posts").over(Window.partitionBy("date", "keyword"))
     return (
-        dated_mentions(facts, settings)
-        .withColumn("topic", _best_theme(themes))
+        weighed.groupBy(*text, "posts", "topic")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(*text, "posts")
+        .agg(F.coalesce(best, F.lit(0)).alias("topic"))
         .groupBy("date", "keyword", "topic")
-        .agg(F.count("*").alias("posts"))
-        .select("date", "keyword", "topic", top_words.alias("words"), "posts", share.alias("share"))
+        .agg(F.sum("posts").alias("posts"))
+        .join(F.broadcast(names), ["keyword", "topic"], "left")
+        .fillna("", "words")
+        .select("date", "keyword", "topic", "words", "posts", share.alias("share"))
     )

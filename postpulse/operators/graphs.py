@@ -17,39 +17,48 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _jump(rows: DataFrame, ancestors: DataFrame) -> DataFrame:
+    """Move each row's ``root`` on to where that ancestor has got to."""
+    onward = F.struct("root", "depth", "arrived").alias("onward")
+    joined = lookup_join(rows, ancestors.select(F.col("id").alias("root"), onward), "root", "inner")
+    jump = {
+        "root": F.col("onward.root"),
+        "depth": F.col("depth") + F.col("onward.depth"),
+        "arrived": F.col("onward.arrived"),
+    }
+    return joined.withColumns(jump).drop("onward")
+
+
 def trace_roots(nodes: DataFrame) -> DataFrame:
     """Replace ``parent`` by ``root`` and ``depth`` in a stored table with a unique ``id``.
 
-    A node whose parent is null or absent is a root; parents must not form a cycle. Every step
-    moves each unfinished node to its ancestor's ancestor, so depth d takes about log2(d) steps,
-    and only the unfinished nodes are written again.
+    A node whose parent is null or absent is a root; parents must not form a cycle. Only nodes
+    that have children take part in the loop, where every step moves each unfinished one to its
+    ancestor's ancestor, so depth d takes about log2(d) steps. The others follow in one join.
     """
     scratch = Scratch(nodes.sparkSession)
-    others = [column for column in nodes.columns if column != "parent"]
-    present = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("has_parent"))
-    is_root = F.col("has_parent").isNull()
-    state = scratch.store(
-        lookup_join(nodes, present, "parent").select(
-            *others,
+    named = scratch.store(nodes.select(F.col("parent").alias("id")).dropna().distinct())
+    parents = scratch.store(lookup_join(nodes.select("id", "parent"), named, "id", "left_semi"))
+    present = parents.select(F.col("id").alias("parent"), F.lit(True).alias("has_parent"))
+
+    def first_step(rows: DataFrame) -> DataFrame:
+        is_root = F.col("has_parent").isNull()
+        return lookup_join(rows, present, "parent").select(
+            *(column for column in rows.columns if column != "parent"),
             F.when(is_root, F.col("id")).otherwise(F.col("parent")).alias("root"),
             F.when(is_root, 0).otherwise(1).cast("long").alias("depth"),
             is_root.alias("arrived"),
         )
-    )
+
+    state = scratch.store(first_step(parents))
     finished: list[DataFrame] = []
     while not (moving := state.where(~F.col("arrived"))).isEmpty():
-        ancestors = _stack([*finished, state]).select(
-            F.col("id").alias("root"), F.struct("root", "depth", "arrived").alias("onward")
-        )
+        ancestors = _stack([*finished, state])
         finished.append(state.where("arrived"))
-        jump = {
-            "root": F.col("onward.root"),
-            "depth": F.col("depth") + F.col("onward.depth"),
-            "arrived": F.col("onward.arrived"),
-        }
-        jumped = lookup_join(moving, ancestors, "root", "inner").withColumns(jump)
-        state = scratch.store(jumped.drop("onward"))
-    return _stack([*finished, state]).drop("arrived")
+        state = scratch.store(_jump(moving, ancestors))
+    stepped = scratch.store(first_step(nodes))
+    children = _jump(stepped.where(~F.col("arrived")), _stack([*finished, state]))
+    return stepped.where("arrived").unionByName(children).drop("arrived")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:

@@ -131,6 +131,53 @@ def test_planted_themes_are_found_and_followed(spark):
     assert sum(row.share for row in found) == pytest.approx(3)
 
 
+def test_a_theme_in_rare_words_is_found(spark):
+    random = Random(5)
+    common, rare = [word(n) for n in range(400)], [word(1000 + n) for n in range(6)]
+    texts = [random.sample(common, 10) for _ in range(3000)]
+    texts += [random.sample(rare, 3) + random.sample(common, 2) for _ in range(50)]
+    rows = [fact(n, " ".join(["saham", *text])) for n, text in enumerate(texts)]
+    found = topics.learn_themes(facts_frame(spark, rows), count=1)
+    assert {row.word for row in found.collect()} == set(rare)
+
+
+def test_any_number_of_labels_can_be_learned(spark):
+    examples = [(5 * (3 * n + k) + 1, n) for n in range(150) for k in range(3)]
+    facts = facts_frame(spark, [fact(number, f"soal {word(n)}") for number, n in examples])
+    labels = frame(spark, [(number, f"label {n}") for number, n in examples], POST_LABEL)
+    found = classify.classify_post_intent(facts, labels)
+    assert found.where("predicted = label").count() == len(examples)
+
+
+def test_one_overwhelming_sign_is_enough(spark):
+    random = Random(3)
+    posts = []
+    for n in range(300):
+        own_words = "saham " + " ".join(word(random.randrange(5000)) for _ in range(6))
+        waking = NOON + timedelta(days=random.randrange(40), hours=random.uniform(-4, 10))
+        posts.append(post(3 * n, own_words, "clockwork", NOON + timedelta(minutes=n)))
+        posts.append(post(3 * n + 1, "ayo beli saham", "one_text", waking))
+        posts.append(post(3 * n + 2, f"{own_words} ya", "person", waking))
+    results = frame(spark, [fetch(n, content) for n, content in enumerate(posts)], SEARCH_RESULT)
+    scored = automation.detect_automated_accounts(results)
+    assert_rows(scored.where("automated").select("user_name"), [("clockwork",), ("one_text",)])
+    daily = automation.demand_without_automation(results)
+    assert_rows(daily.groupBy("keyword").sum(), [("saham", 900, 600, 300)])
+
+
+def test_verdicts_agree_with_hand_checks(spark, data_dir):
+    posts, checks = (
+        spark.read.parquet(str(data_dir / "sf0.1" / f"{name}.parquet"))
+        for name in ("timeline_posts", "account_checks")
+    )
+    names = posts.selectExpr("user.id AS user_id", "user.screen_name AS user_name").distinct()
+    checked = checks.dropna().withColumnRenamed("automated", "checked").join(names, "user_id")
+    both = automation.detect_automated_accounts(posts).join(checked, "user_name")
+    counts = Counter(rows_of(both, "automated", "checked"))
+    assert counts[True, True] >= 0.9 * (counts[True, True] + counts[True, False])
+    assert counts[True, True] >= 0.8 * (counts[True, True] + counts[False, True])
+
+
 @pytest.fixture(scope="module")
 def people_and_machines(spark):
     random = Random(8)

@@ -80,15 +80,15 @@ def test_only_small_tables_fit_a_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
-@pytest.mark.parametrize("max_pattern_chars", [0, 10_000])
-def test_a_watch_list_of_any_size_is_matched_exactly(spark, max_pattern_chars):
+@pytest.mark.parametrize("pattern_chars", [1, 7, 10_000])
+def test_a_watch_list_of_any_size_is_matched_exactly(spark, pattern_chars):
     tables = awkward_tables()
     texts = [tweet.lower() for *_, tweet, _ in tables["post_facts"] if tweet]
     listed = [*tables["watch_terms"], (99, "sukuk", "😀"), (98, "sukuk", "]^-")]
     watched = {(k, t.lower().strip(" ")) for _, k, t in listed if k and t and t.strip(" ")}
     any_term = Counter(k for text in texts for k in {k for k, term in watched if term in text})
     facts, terms = facts_frame(spark, tables["post_facts"]), frame(spark, listed, WATCH_TERM)
-    found = watchlist_demand(facts, terms, max_pattern_chars)
+    found = watchlist_demand(facts, terms, pattern_chars)
     assert_rows(found, [(k, t, sum(t in text for text in texts), any_term[k]) for k, t in watched])
 
 
