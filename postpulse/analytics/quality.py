@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.keywords import keyword_flags, keyword_mask
-from postpulse.functions.text import clean_text, looks_like_repost
+from postpulse.functions.text import clean_text, cleaning_steps, looks_like_repost
 from postpulse.functions.times import clock_time, local_date, local_hour, post_time
 from postpulse.operators.curation import VERDICTS, judge_records
 from postpulse.operators.latest import latest_posts
@@ -110,3 +110,27 @@ def curation_funnel(lake_writes: DataFrame, settings: Settings = DEFAULTS) -> Da
     verdicts = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS)
     days = judge_records(lake_writes, settings).groupBy("local_date")
     return days.agg(F.sum("writes").alias("writes"), F.count("*").alias("records"), *verdicts)
+
+
+def cleaning_step_audit(results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per cleaning step: the texts that it changes and empties, and all texts' length around it.
+
+    The texts are scanned once, and only one row of sums per task is shuffled.
+    """
+    steps = cleaning_steps(settings.edge_chars, settings.line_feed)
+    texts = results.select(F.col("full_text").alias("text_0")).dropna()
+    totals = []
+    for position, (name, step) in enumerate(steps.items(), start=1):
+        before, after = F.col(f"text_{position - 1}"), F.col(f"text_{position}")
+        texts = texts.withColumn(f"text_{position}", step(before))
+        totals.append(
+            F.struct(
+                F.lit(position).alias("position"),
+                F.lit(name).alias("step"),
+                F.count_if(before != after).alias("changed"),
+                F.count_if((before != "") & (after == "")).alias("emptied"),
+                F.coalesce(F.sum(F.length(before)), F.lit(0)).alias("chars_in"),
+                F.coalesce(F.sum(F.length(after)), F.lit(0)).alias("chars_out"),
+            )
+        )
+    return texts.agg(F.array(*totals).alias("steps")).select(F.inline("steps"))

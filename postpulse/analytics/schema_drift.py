@@ -1,14 +1,13 @@
 """Finding out which fields the lake's JSON holds, without declaring any."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import digest
 from postpulse.operators.payloads import decode_json
+from postpulse.session import rebound
 from postpulse.sources.scratch import Scratch
 
 # Spark's names for variant types, and JSON's. Every other variant type is a number.
@@ -21,18 +20,6 @@ _JSON_TYPES = {
 }
 
 
-@contextmanager
-def _repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
-    """Let the last of two equal keys count, as in curation, where variants would refuse both."""
-    option = "spark.sql.variant.allowDuplicateKeys"
-    before = spark.conf.get(option)
-    spark.conf.set(option, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(option, before)
-
-
 def _json_type(value: Column) -> Column:
     kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
     named = (F.when(kind == variant, name) for variant, name in _JSON_TYPES.items())
@@ -41,7 +28,7 @@ def _json_type(value: Column) -> Column:
 
 def _members(objects: DataFrame) -> DataFrame:
     """One row per field of each object. A field that is itself an object keeps its ``json``."""
-    fields = F.parse_json("json").cast("MAP<STRING, VARIANT>")
+    fields = F.col("json").cast("MAP<STRING, VARIANT>")
     json_type = _json_type(F.col("value"))
     return objects.select("*", F.explode(fields).alias("name", "value")).select(
         "local_date",
@@ -49,7 +36,7 @@ def _members(objects: DataFrame) -> DataFrame:
         "records",
         F.concat_ws(".", "path", "name").alias("path"),
         json_type.alias("json_type"),
-        F.when(json_type == "object", F.to_json("value")).alias("json"),
+        F.when(json_type == "object", F.col("value")).alias("json"),
     )
 
 
@@ -59,18 +46,20 @@ def infer_lake_schema(lake_writes: DataFrame) -> DataFrame:
     One scan sorts the payloads into shapes, of which there are few. Then one example per day and
     shape is taken apart level by level, to any depth. Arrays are not entered.
     """
-    scratch = Scratch(lake_writes.sparkSession)
-    readable = decode_json(lake_writes, fields="").where(F.col("post").isNotNull())
-    with _repeated_keys_allowed(lake_writes.sparkSession):
-        shape = digest(F.schema_of_variant(F.parse_json("payload"))).alias("shape")
-        shapes = scratch.store(
-            readable.groupBy(shape, "local_date").agg(
-                F.count("*").alias("records"), F.first("payload").alias("json")
-            )
+    # Let the last of two equal keys count, as in curation, where variants would refuse both.
+    writes = rebound(lake_writes, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    scratch = Scratch(writes.sparkSession)
+    readable = decode_json(writes, fields="").where(F.col("post").isNotNull())
+    shape = digest(F.schema_of_variant(F.parse_json("payload"))).alias("shape")
+    shapes = scratch.store(
+        readable.groupBy(shape, "local_date").agg(
+            F.count("*").alias("records"), F.first("payload").alias("json")
         )
-        levels = [scratch.store(_members(shapes.withColumn("path", F.lit(None).cast("string"))))]
-        while not (nested := levels[-1].dropna(subset=["json"])).isEmpty():
-            levels.append(scratch.store(_members(nested)))
+    )
+    roots = shapes.withColumns({"path": F.lit(None).cast("string"), "json": F.parse_json("json")})
+    levels = [scratch.store(_members(roots))]
+    while not (nested := levels[-1].where(F.col("json_type") == "object")).isEmpty():
+        levels.append(scratch.store(_members(nested)))
 
     days = shapes.groupBy("local_date").agg(F.sum("records").alias("day_records"))
     # A name with a dot can repeat the path of a nested field; the record still counts once.

@@ -4,8 +4,10 @@ from datetime import UTC, date, datetime
 
 from postpulse import schemas
 from postpulse.cli.context import AddCommand, Context
-from postpulse.plans import flows, loading, maintenance
+from postpulse.operators.landing import RECORD_PREFIX
+from postpulse.plans import appending, erasure, flows, loading, maintenance
 from postpulse.plans.marts import refresh_marts as rebuild_marts
+from postpulse.sources.json_lake import JsonLake
 from postpulse.sources.search_index import FolderIndex
 from postpulse.sources.table import open_table
 
@@ -24,6 +26,10 @@ def _run_time(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _days(context: Context) -> list[str] | None:
+    return [day.isoformat() for day in context.options.days] or None
+
+
 def curate(context: Context) -> int:
     """Load yesterday's lake folder into the fact table and the search index."""
     as_of = context.options.as_of
@@ -38,8 +44,29 @@ def daily(context: Context) -> int:
 
 def load(context: Context) -> int:
     """Load the given lake days, or every day that has changed since it was loaded."""
-    days = [day.isoformat() for day in context.options.days] or None
-    return _status(loading.load_days(context.stores, days, context.settings))
+    return _status(loading.load_days(context.stores, _days(context), context.settings))
+
+
+def load_json(context: Context) -> int:
+    """Load the given days, or all, from plain folders of post JSON that another program wrote."""
+    lake = JsonLake(context.spark, context.options.path, context.options.prefix)
+    return _status(loading.load_json_lake(lake, context.stores, _days(context), context.settings))
+
+
+def append(context: Context) -> None:
+    """Append the given lake days, or all, once to an existing catalog table; rebuild the marts."""
+    table, ledger = context.options.table, context.options.ledger
+    days, settings = _days(context), context.settings
+    appended = appending.append_days(context.lake, table, ledger, context.quarantine, days, settings)
+    print(f"appended: {', '.join(appended) or 'nothing'}")
+    rebuild_marts(context.spark.table(table), context.marts, settings)
+
+
+def erase(context: Context) -> None:
+    """Remove accounts from lake, fact table, index and marts; list the folders left to delete."""
+    given = context.options
+    for path in erasure.erase_accounts(context.stores, given.names, given.ledger, context.settings):
+        print(path)
 
 
 def backfill(context: Context) -> None:
@@ -100,7 +127,15 @@ def add_commands(add: AddCommand) -> None:
         add(run).add_argument(
             "--as-of", type=_run_time, default=datetime.now(UTC), help="run time; UTC if no offset"
         )
-    add(load).add_argument("days", nargs="*", type=date.fromisoformat, metavar="DAY")
+    from_json, appending_to, erasing = add(load_json), add(append), add(erase)
+    from_json.add_argument("path", metavar="PATH")
+    from_json.add_argument("--prefix", default=RECORD_PREFIX, help="of the day folders' names")
+    appending_to.add_argument("table", metavar="TABLE")
+    erasing.add_argument("names", nargs="+", metavar="ACCOUNT")
+    for command in (add(load), from_json, appending_to):
+        command.add_argument("days", nargs="*", type=date.fromisoformat, metavar="DAY")
+    for command in (appending_to, erasing):
+        command.add_argument("--ledger", required=True, help="folder for this job's progress")
     add(backfill).add_argument("--days-per-step", type=int, default=loading.DAYS_PER_STEP)
     add(reload_day).add_argument("day", type=date.fromisoformat, metavar="DAY")
     add(merge_late)

@@ -95,7 +95,7 @@ def live_leaderboard(context: Context) -> None:
 
 def live_sessions(context: Context) -> None:
     """Keep a table of each account's bursts of activity, from arriving fact rows."""
-    table = sessions.sessions_table(context.spark, context.options.table)
+    table = sessions.sessions_table(context.spark, context.options.table, context.settings)
     _run(context, sessions.follow_sessions, _source(context, schemas.FACT), table)
 
 

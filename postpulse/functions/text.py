@@ -1,7 +1,7 @@
 """Cleaning a post's text and cutting it into words."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -56,9 +56,14 @@ def punctuation_to_space(text: Column) -> Column:
     return F.regexp_replace(text, f"[{_PUNCTUATION}]+", " ")
 
 
+def collapse_spaces(text: Column) -> Column:
+    """Turn each run of spaces into one."""
+    return F.regexp_replace(text, "  +", " ")
+
+
 def squeeze_spaces(text: Column) -> Column:
     """Leave single spaces between words and none at the ends."""
-    return F.trim(F.regexp_replace(text, "  +", " "))
+    return F.trim(collapse_spaces(text))
 
 
 def separators_to_space(text: Column) -> Column:
@@ -80,6 +85,21 @@ def clean_text(
     return separators_to_space(replace_line_feeds(strip_non_ascii(without_links), line_feed))
 
 
+def cleaning_steps(edge_chars: str, line_feed: str) -> dict[str, Callable[[Column], Column]]:
+    """The steps by name and in order that, one at a time, give what ``clean_text`` does."""
+    return {
+        "urls": strip_urls,
+        "short_links": strip_short_links,
+        "edges": lambda text: strip_edge_chars(text, edge_chars),
+        "emoticons": strip_emoticons,
+        "non_ascii": strip_non_ascii,
+        "line_feeds": lambda text: replace_line_feeds(text, line_feed),
+        "punctuation": punctuation_to_space,
+        "spaces": collapse_spaces,
+        "trim": F.trim,
+    }
+
+
 def looks_like_repost(text: Column) -> Column:
     """Whether ``rt @`` occurs anywhere in any case, which ``smart @name`` does too."""
     return F.lower(text).contains(_REPOST_MARKER)

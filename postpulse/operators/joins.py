@@ -1,6 +1,8 @@
 """Joins that check a side's size before broadcasting it, and survive a hot key otherwise."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,19 @@ def has_hot_key(rows: DataFrame, key: str) -> Column:
     return hashed.isin(*(item for item, count in commonest if count >= HOT_SHARE * total))
 
 
+def within_ranges_of(rows: DataFrame, key: str, ranges: int = 32) -> Column:
+    """A filter that Parquet statistics can use and that lets all integer keys of ``rows`` through.
+
+    It is a few ranges and not one, so that a single stray key doesn't open everything up to it.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.shiftright(key, ((high - low) // ranges).bit_length())
+    bounds = rows.dropna(subset=[key]).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(first, last) for _, first, last in bounds))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", hot: Sequence | None = None
 ) -> DataFrame:

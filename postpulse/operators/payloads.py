@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from postpulse.schemas import POST_CORE
 
@@ -57,3 +58,15 @@ def decode_json(rows: DataFrame, fields: str = POST_CORE, strict: bool = False)
     if strict:
         post = F.coalesce(post, F.raise_error("payload is not a JSON object"))
     return parsed.withColumn("post", post).drop("_parsed")
+
+
+def field_or_null(posts: DataFrame, path: str, data_type: str) -> Column:
+    """A nested field of posts with an inferred schema, which lacks what no post happened to have."""
+    column, found = F.struct("*"), posts.schema
+    for name in path.split("."):
+        if not isinstance(found, StructType) or name not in found.names:
+            return F.lit(None).cast(data_type)
+        column, found = column[name], found[name].dataType
+    if isinstance(found, ArrayType) != data_type.lower().startswith("array"):
+        return F.lit(None).cast(data_type)
+    return column.try_cast(data_type)

@@ -1,7 +1,7 @@
 """Moving posts from the raw lake to the fact table and the search index."""
 
 import logging
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from postpulse.functions.times import local_date, previous_local_day
 from postpulse.operators.curation import curated_rows, damaged_rows, judge_payloads, judge_records
 from postpulse.operators.latest import latest_per_key
+from postpulse.operators.payloads import encode_json
+from postpulse.schemas import FACT_COLUMNS
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.commits import Folder, Stamps, day_versions
+from postpulse.sources.json_lake import JsonLake
 from postpulse.sources.scratch import Scratch, stored
-from postpulse.sources.search_index import SearchIndex
 from postpulse.sources.stores import Stores
 
 log = logging.getLogger(__name__)
@@ -44,11 +46,52 @@ def _fact_rows(judged: DataFrame) -> DataFrame:
     return curated_rows(judged, F.col("local_date").alias("lake_date"), "id_str")
 
 
-def _export(judged: DataFrame, index: SearchIndex, stamps: Stamps) -> None:
-    """Index the curated records. One that was overwritten may have been indexed before."""
-    named = judged.withColumn("doc_id", F.col("id_str"))
-    withdrawn = named.where((F.col("verdict") != "curated") & (F.col("writes") > 1))
-    index.update(curated_rows(named, "doc_id"), withdrawn, stamps)
+def _export(judged: DataFrame, stores: Stores, again: Sequence[str], stamps: Stamps) -> None:
+    """Index the curated records, some of whose days were loaded, or begun, before (``again``).
+
+    What such a day no longer holds is withdrawn, unless the post has a fact row from another day.
+    """
+    documents = curated_rows(judged, F.col("id_str").alias("doc_id"))
+    if not again:
+        stores.index.update(documents, stamps=stamps)
+        return
+    earlier = stores.facts.read(stores.facts.loaded_from(again)).where(F.col("lake_date").isin(*again))
+    overwritten = judged.where(F.col("local_date").isin(*again) & (F.col("writes") > 1))
+    names = earlier.select("id_str").union(overwritten.select("id_str")).toDF("doc_id")
+    with stored(names.join(documents, "doc_id", "left_anti").distinct()) as withdrawn:
+        if not withdrawn.isEmpty():
+            days = judged.select(F.col("local_date").alias("lake_date")).distinct()
+            others = stores.facts.read().join(days, "lake_date", "left_anti")
+            named = others.select(*FACT_COLUMNS, F.coalesce("id_str", F.col("id").cast("string")).alias("doc_id"))
+            documents = documents.unionByName(named.join(withdrawn, "doc_id", "left_semi"))
+        stores.index.update(documents, withdrawn, stamps)
+
+
+def _load(
+    stores: Stores,
+    source: str,
+    versions: Mapping[str, int],
+    days: Collection[str] | None,
+    judge: Callable[[Sequence[str]], DataFrame],
+) -> LoadReport:
+    """Load the days of a lake whose ``versions`` the fact table has not seen."""
+    missing = sorted(set(days or ()) - set(versions))
+    if missing:
+        log.warning("the lake has no folder for %s", ", ".join(missing))
+
+    done = stores.facts.last_commit()
+    pending = sorted(day for day, n in versions.items() if not done.covers({f"{source}/{day}": n}))
+    if pending:
+        stamps = {f"{source}/{day}": versions[day] for day in pending}
+        begun = {*done.stamps, *stores.quarantine.last_commit().stamps}
+        again = [day for day in pending if any(stamp.endswith(f"/{day}") for stamp in begun)]
+        with stored(judge(pending)) as judged:
+            stores.quarantine.set_aside("curate", damaged_rows(judged), stamps)
+            _export(judged, stores, again, stamps)
+            stores.facts.load(_fact_rows(judged), pending, stamps)
+    elif versions:
+        stores.facts.register()
+    return LoadReport(pending, sorted(set(versions) - set(pending)), missing)
 
 
 def load_days(
@@ -61,23 +104,31 @@ def load_days(
     day as done, so a run that stops anywhere is completed by the next without doubling anything.
     """
     folders = stores.lake.folders(days)
-    landed = day_versions(folders)
-    missing = sorted(set(days or ()) - set(landed))
-    if missing:
-        log.warning("the lake has no folder for %s", ", ".join(missing))
 
-    done = stores.facts.last_commit()
-    pending = sorted(d for d in landed if not done.covers(_day_stamps(_of_days(folders, [d]))))
-    if pending:
-        due = _of_days(folders, pending)
-        stamps = _day_stamps(due)
-        with stored(judge_records(stores.lake.read(due), settings)) as judged:
-            stores.quarantine.set_aside("curate", damaged_rows(judged), stamps)
-            _export(judged, stores.index, stamps)
-            stores.facts.load(_fact_rows(judged), pending, stamps)
-    elif landed:
-        stores.facts.register()
-    return LoadReport(pending, sorted(set(landed) - set(pending)), missing)
+    def judge(due: Sequence[str]) -> DataFrame:
+        return judge_records(stores.lake.read(_of_days(folders, due)), settings)
+
+    return _load(stores, "lake", day_versions(folders), days, judge)
+
+
+def load_json_lake(
+    lake: JsonLake,
+    stores: Stores,
+    days: Collection[str] | None = None,
+    settings: Settings = DEFAULTS,
+) -> LoadReport:
+    """Like ``load_days``, from a lake that another program wrote. Every line is a record.
+
+    A document is named by its post's id, or by its content if it has none.
+    """
+
+    def judge(due: Sequence[str]) -> DataFrame:
+        name = F.coalesce(F.col("id").cast("string"), F.sha2(encode_json(FACT_COLUMNS), 256))
+        unknown = dict.fromkeys(["feed", "arrival"], F.lit(None).cast("long"))
+        judged = judge_payloads(lake.lines(due), settings)
+        return judged.withColumns({"id_str": name, "writes": F.lit(1), **unknown})
+
+    return _load(stores, "json", lake.day_versions(days), days, judge)
 
 
 def curate_previous_day(
@@ -94,20 +145,22 @@ def backfill(
     """Rebuild the fact table from every folder of the lake.
 
     The new table is built as a draft, some days at a time, and takes the old one's place when it
-    is complete. After a stop the next run finds the draft and goes on with the unfinished days.
+    is complete. After a stop the next run finds the draft and goes on with the unfinished days,
+    and with those on which records have landed since.
     """
     before = stores.facts.last_commit()
     draft = stores.facts.draft(before)
-    finished = draft.last_commit().stamps
+    built = draft.last_commit()
     folders = stores.lake.folders()
-    pending = sorted(day for day in day_versions(folders) if f"lake/{day}" not in finished)
+    pending = sorted(d for d, n in day_versions(folders).items() if not built.covers({f"lake/{d}": n}))
 
     for start in range(0, len(pending), days_per_step):
-        step = _of_days(folders, pending[start : start + days_per_step])
+        days = pending[start : start + days_per_step]
+        step = _of_days(folders, days)
         stamps = _day_stamps(step)
         with stored(judge_records(stores.lake.read(step), settings)) as judged:
             stores.quarantine.set_aside("backfill", damaged_rows(judged), stamps)
-            draft.write(_fact_rows(judged), stamps=stamps)
+            draft.load(_fact_rows(judged), days, stamps)
     stores.facts.adopt_draft(before)
 
 
@@ -121,7 +174,8 @@ def reload_day(stores: Stores, day: date, settings: Settings = DEFAULTS) -> None
     on_that_day = local_date(F.col("created_at"), stores.facts.zone) == F.lit(day)
     with stored(judge_records(stores.lake.read(folders), settings)) as judged:
         stores.quarantine.set_aside("reload", damaged_rows(judged), _day_stamps(folders))
-        stores.facts.write(_fact_rows(judged).where(on_that_day), stores.facts.folders(days))
+        rows, stamp = _fact_rows(judged).where(on_that_day), stores.facts.next_stamp(f"reload/{day}")
+        stores.facts.write(rows, stores.facts.folders(days), stamp)
 
 
 def merge_late_posts(stores: Stores, settings: Settings = DEFAULTS) -> None:
@@ -136,4 +190,4 @@ def merge_late_posts(stores: Stores, settings: Settings = DEFAULTS) -> None:
         stores.quarantine.set_aside("merge", damaged_rows(judged), {"lake": lake.number})
         latest = latest_per_key(judged.where(F.col("id").isNotNull()), ["id"])
         posts = scratch.store(_fact_rows(latest))
-        stores.facts.upsert(posts, posts.select("id"))
+        stores.facts.upsert(posts, posts.select("id"), stores.facts.next_stamp("merge/*"))

@@ -30,6 +30,7 @@ def compact_lake(lake: Lake) -> list[str]:
         folders = [folder for folder in state.folders if folder.day in changed]
         stamps = {f"compacted/{day}": version for day, version in changed.items()}
         lake.repack(last_writes(lake.read(folders)), folders, stamps)
+    lake.hide_superseded()
     return sorted(changed)
 
 

@@ -67,3 +67,8 @@ def store_volumes_by_day(spark: SparkSession, dataset: str) -> DataFrame:
         read_table(spark, dataset, "post_facts"),
         read_table(spark, dataset, "search_docs"),
     )
+
+
+def cleaning_step_audit(spark: SparkSession, dataset: str) -> DataFrame:
+    """What each of the nine cleaning steps takes out of the raw texts."""
+    return quality.cleaning_step_audit(read_table(spark, dataset, "raw_posts"))

@@ -1,13 +1,16 @@
 """From the raw lake to the fact table, the search index and the marts."""
 
-from datetime import UTC, datetime
+from collections.abc import Collection
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import previous_local_day
 from postpulse.operators import curation
-from postpulse.plans import flows, loading, maintenance
+from postpulse.operators.payloads import field_or_null
+from postpulse.plans import appending, erasure, flows, loading, maintenance
+from postpulse.plans.marts import refresh_marts
 from postpulse.queries.sandbox import filled_stores, new_path, new_stores
 from postpulse.schemas import FACT_COLUMNS
 from postpulse.settings import DEFAULTS
@@ -16,12 +19,19 @@ from postpulse.sources.datasets import read_table, stream_table
 # The run time that the daily jobs assume unless they are given one: 01:00 on 8 February in Jakarta.
 RUN_TIME = datetime(2023, 2, 7, 18, tzinfo=UTC)
 
+# The accounts that the erasure job removes unless it is given others.
+ERASED_ACCOUNTS = ("rawebo_h0", "zoseje_h1")
+
 _DAILY_MART = "total_tweet_daily_per_keyword"
 
 
+def _yesterday(as_of: datetime) -> date:
+    return previous_local_day(as_of, DEFAULTS.lake_zone)
+
+
 def curate_previous_day(spark: SparkSession, dataset: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Load yesterday's lake folder into an empty fact table and index, and return the table."""
-    stores = filled_stores(spark, dataset, "lake_records", in_catalog=True)
+    stores = filled_stores(spark, dataset, "lake_records", lake_day=_yesterday(as_of))
     loading.curate_previous_day(stores, as_of)
     return stores.facts.posts()
 
@@ -30,7 +40,7 @@ def daily_run_lake_to_marts(
     spark: SparkSession, dataset: str, as_of: datetime = RUN_TIME
 ) -> DataFrame:
     """Add yesterday to the history, rebuild the marts and return the daily one."""
-    stores = filled_stores(spark, dataset, "lake_records", "post_facts")
+    stores = filled_stores(spark, dataset, "lake_records", "post_facts", lake_day=_yesterday(as_of))
     _, marts = flows.daily_run(stores, as_of)
     return marts[_DAILY_MART]
 
@@ -51,8 +61,8 @@ def backfill_all_days(spark: SparkSession, dataset: str) -> DataFrame:
 
 def reload_day(spark: SparkSession, dataset: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Replace yesterday in the history from the lake, and return the whole fact table."""
-    stores = filled_stores(spark, dataset, "lake_records", "post_facts")
-    loading.reload_day(stores, previous_local_day(as_of, DEFAULTS.lake_zone))
+    stores = filled_stores(spark, dataset, "lake_records", "post_facts", lake_day=_yesterday(as_of))
+    loading.reload_day(stores, _yesterday(as_of))
     return stores.facts.posts()
 
 
@@ -88,3 +98,47 @@ def upsert_search_index(spark: SparkSession, dataset: str) -> DataFrame:
     facts = read_table(spark, dataset, "post_facts")
     actions = maintenance.upsert_search_index(facts, stores.index, stores.quarantine)
     return stores.index.documents().join(actions, "id", "left").select(*FACT_COLUMNS, "action")
+
+
+def scan_lake_day(spark: SparkSession, dataset: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """Open yesterday's lake folder without a schema and read fields that no job declares."""
+    day = _yesterday(as_of)
+    posts = filled_stores(spark, dataset, "lake_records", lake_day=day).lake.posts(day)
+    coordinates = field_or_null(posts, "geo.coordinates", "array<double>")
+    return posts.select(
+        field_or_null(posts, "id", "long").alias("id"),
+        field_or_null(posts, "user.screen_name", "string").alias("user_name"),
+        field_or_null(posts, "source", "string").alias("source"),
+        field_or_null(posts, "metadata.result_type", "string").alias("result_type"),
+        field_or_null(posts, "possibly_sensitive", "boolean").alias("possibly_sensitive"),
+        F.get(coordinates, 0).alias("latitude"),
+        F.get(coordinates, 1).alias("longitude"),
+        F.array_size(field_or_null(posts, "edit_history_ids", "array<string>")).alias("versions"),
+    )
+
+
+def load_existing_warehouse(spark: SparkSession, dataset: str) -> DataFrame:
+    """Append every lake day to a plain catalog table of the history, and return that table."""
+    stores = filled_stores(spark, dataset, "lake_records", in_catalog=True)
+    namespace, home = stores.marts.namespace, new_path(spark)
+    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :home", {"name": namespace, "home": home})
+    read_table(spark, dataset, "post_facts").write.saveAsTable(table := f"{namespace}.history")
+    appending.append_days(stores.lake, table, new_path(spark), stores.quarantine)
+    refresh_marts(spark.table(table), stores.marts)
+    return spark.table(table)
+
+
+def erase_accounts(
+    spark: SparkSession, dataset: str, names: Collection[str] = ERASED_ACCOUNTS
+) -> DataFrame:
+    """Erase accounts from lake, fact table and index, and return what the three then hold."""
+    stores = filled_stores(spark, dataset, "lake_records", "post_facts", "search_docs")
+    erasure.erase_accounts(stores, names, new_path(spark))
+    lake = erasure.with_lake_authors(stores.lake.records())
+    facts, index = map(erasure.with_fact_authors, (stores.facts.posts(), stores.index.documents()))
+    no_arrival, no_name = "CAST(NULL AS BIGINT)", "CAST(NULL AS STRING) AS doc_id"
+    return (
+        lake.selectExpr("'lake' AS store", "post", "author", "payload AS content", "arrival", no_name)
+        .union(facts.selectExpr("'facts'", "post", "author", "tweet", no_arrival, no_name))
+        .union(index.selectExpr("'index'", "post", "author", "tweet", no_arrival, "doc_id"))
+    )

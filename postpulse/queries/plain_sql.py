@@ -7,12 +7,15 @@ definitions in ``sql/_shared.sql`` are put before each. Timestamps come out in U
 from importlib.resources import files
 
 
+def with_shared_definitions(statement: str) -> str:
+    shared = (files(__package__) / "sql" / "_shared.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{statement})"
+
+
 def plain_sql() -> dict[str, str]:
     """One complete statement per query whose result can be stated exactly."""
-    folder = files(__package__) / "sql"
-    shared = (folder / "_shared.sql").read_text(encoding="utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text('utf-8')})"
-        for file in sorted(folder.iterdir(), key=lambda file: file.name)
+        file.name.removesuffix(".sql"): with_shared_definitions(file.read_text("utf-8"))
+        for file in sorted((files(__package__) / "sql").iterdir(), key=lambda file: file.name)
         if file.name.endswith(".sql") and not file.name.startswith("_")
     }

@@ -1,9 +1,11 @@
 """New stores for one run, which last as long as the Spark application."""
 
+from datetime import date
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.concurrency import together
 from postpulse.sources.datasets import read_table
@@ -22,14 +24,27 @@ def new_stores(spark: SparkSession, in_catalog: bool = False) -> Stores:
 
 
 def filled_stores(
-    spark: SparkSession, dataset: str, *tables: str, in_catalog: bool = False
+    spark: SparkSession,
+    dataset: str,
+    *tables: str,
+    lake_day: date | None = None,
+    in_catalog: bool = False,
 ) -> Stores:
-    """New stores holding the named tables of the dataset, each in the store it belongs to."""
+    """New stores holding the named tables of the dataset, each in the store it belongs to.
+
+    A job that reads one ``lake_day`` gets only that day, by a filter at the dataset's scan.
+    """
+
+    def rows(name: str) -> DataFrame:
+        table = read_table(spark, dataset, name)
+        one_day = lake_day and name == "lake_records"
+        return table.where(F.col("local_date") == lake_day) if one_day else table
+
     stores = new_stores(spark, in_catalog)
     fill = {
         "lake_records": stores.lake.land,
         "post_facts": stores.facts.write,
         "search_docs": stores.index.update,
     }
-    together(spark, *(partial(fill[name], read_table(spark, dataset, name)) for name in tables))
+    together(spark, *(partial(fill[name], rows(name)) for name in tables))
     return stores

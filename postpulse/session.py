@@ -1,6 +1,8 @@
-"""A Spark session for the command line. Library callers bring their own."""
+"""Spark sessions: one for the command line, and siblings of the one that a caller brings."""
 
-from pyspark.sql import SparkSession
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these. They make stored timestamps prunable and printed ones UTC.
 SESSION_OPTIONS = {
@@ -12,3 +14,23 @@ SESSION_OPTIONS = {
 def open_session(name: str = "postpulse") -> SparkSession:
     """Master, memory, catalog and connectors are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SESSION_OPTIONS).getOrCreate()
+
+
+def session_with(spark: SparkSession, options: dict[str, str]) -> SparkSession:
+    """A sibling session with the same settings but for ``options``. The caller's is not changed."""
+    sibling = spark.newSession()
+    inherited = {k: v for k, v in spark.conf.getAll.items() if spark.conf.isModifiable(k)}
+    for name, value in (inherited | options).items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
+def rebound(rows: DataFrame, options: dict[str, str]) -> DataFrame:
+    """The same rows in a sibling session, where they are computed under ``options``."""
+    name = f"rebound_{uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        views = rows.sparkSession.conf.get("spark.sql.globalTempDatabase")
+        return session_with(rows.sparkSession, options).table(f"{views}.{name}")
+    finally:
+        rows.sparkSession.catalog.dropGlobalTempView(name)

@@ -62,8 +62,9 @@ def register_days(table: Table, namespace: str, name: str) -> None:
         for (partition,) in spark.sql(f"SHOW PARTITIONS {quoted}").collect()
     }
     live = {clause(f.write_id, f.day): table.folder_path(f) for f in table.folders()}
-    if gone := shown - live.keys():
-        spark.sql(f"ALTER TABLE {quoted} DROP IF EXISTS {', '.join(gone)}")
     if new := live.keys() - shown:
         placed = " ".join(f"{partition} LOCATION {_literal(live[partition])}" for partition in new)
         spark.sql(f"ALTER TABLE {quoted} ADD IF NOT EXISTS {placed}")
+    # Last, so that no reader finds a day missing while it is being replaced.
+    if gone := shown - live.keys():
+        spark.sql(f"ALTER TABLE {quoted} DROP IF EXISTS {', '.join(gone)}")

@@ -1,0 +1,26 @@
+"""The ways in which a table of partial results is put together when it is read.
+
+Each takes its own output as input, so parts may be combined in any order and any number of times.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postpulse.functions.times import local_date
+from postpulse.operators.latest import greatest_per_key
+from postpulse.operators.sessions import join_sessions
+
+
+def _sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
+
+
+def _sessions(rows: DataFrame, gap_seconds: int, zone: str) -> DataFrame:
+    joined = join_sessions(rows, gap_seconds)
+    return joined.withColumn("date", local_date(F.col("session_end"), zone))
+
+
+def combine_parts(rows: DataFrame, by: str, **arguments) -> DataFrame:
+    return {"greatest": greatest_per_key, "sums": _sums, "sessions": _sessions}[by](rows, **arguments)

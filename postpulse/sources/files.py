@@ -40,6 +40,11 @@ class Directory:
             return False
         raise OSError(f"could not rename {source} to {target} in {self.path}")
 
+    def move(self, source: str, target: str) -> None:
+        """Rename ``source`` to a new name, whose folder is made if it is missing."""
+        self._fs.mkdirs(self._child(target).getParent())
+        self.rename_new(source, target)
+
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear whole unless it exists, and tell whether that happened."""
         pending = f"{name}.{uuid4().hex}.pending"

@@ -1,6 +1,6 @@
 """The raw lake: every post whole, as JSON, in folders by local posting date."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from postpulse.operators.curation import last_writes
 from postpulse.operators.payloads import decode_json
 from postpulse.schemas import LAKE_RECORD
-from postpulse.sources.commits import Stamps
+from postpulse.session import session_with
+from postpulse.sources.commits import Folder, Stamps
 from postpulse.sources.scratch import Scratch
-from postpulse.sources.table import Table
+from postpulse.sources.table import RETIRED, Table
 
 
 class Lake(Table):
@@ -29,6 +30,23 @@ class Lake(Table):
         """Append writes. A day's folder appears with its first record."""
         self.write(writes.withColumn("writes", F.lit(1)), stamps=stamps)
 
+    def write(
+        self, rows: DataFrame, replacing: Sequence[Folder] = (), stamps: Stamps | None = None
+    ) -> None:
+        super().write(rows, replacing, stamps)
+        if replacing:
+            self.hide_superseded()
+
+    def hide_superseded(self) -> None:
+        """Move folders that were live once and no longer are out of their day's folder.
+
+        Any JSON reader then finds each write once. A job that is reading one of them fails, and
+        finds the new folders when it is run again. No file is deleted.
+        """
+        for folder in self._log.retired():
+            if self._root.exists(name := self._folder_name(folder)):
+                self._root.move(name, f"{RETIRED}/{name}")
+
     def records(self, days: Collection[str] | None = None) -> DataFrame:
         """The last write of each record. Only the folders of ``days`` are opened."""
         return last_writes(self.read(self.folders(days)))
@@ -37,6 +55,7 @@ class Lake(Table):
         """One day's readable posts as nested rows, for ad hoc analysis.
 
         Without ``fields`` the schema is inferred, which costs a copy of the day and a second pass.
+        Field names are then case-sensitive, as they are in JSON.
         """
         readable = decode_json(self.records([day.isoformat()]), fields or "")
         readable = readable.where(F.col("post").isNotNull())
@@ -44,4 +63,4 @@ class Lake(Table):
             return readable.select("post.*")
         path = Scratch(self.spark).new_path()
         readable.select(F.translate("payload", "\r\n", "  ")).write.text(path)
-        return self.spark.read.json(path)
+        return session_with(self.spark, {"spark.sql.caseSensitive": "true"}).read.json(path)

@@ -3,7 +3,7 @@
 Spark's own overwrite deletes before it writes, and its append doubles on a retry. So every write
 here goes to a new folder and takes effect only when a small commit file lists it::
 
-    write_id=1f0c/local_date=2023-02-07/part-00000.parquet
+    local_date=2023-02-07/write_id=1f0c/part-00000.parquet
     _commits/00000012.json
 
 The newest commit names the live folders. Files are never changed or deleted, so a stopped write
@@ -13,27 +13,40 @@ leaves the table as it was and running readers are not disturbed.
 import copy
 import dataclasses
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Sequence
-from typing import Self
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import closing
+from typing import Any, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from postpulse.functions.times import EXACT_JSON_TIMES
+from postpulse.sources.combining import combine_parts
 from postpulse.sources.commits import Commit, CommitLog, ConflictError, Folder, Stamps, day_versions
-from postpulse.sources.files import Directory
+from postpulse.sources.files import Directory, TemporaryDirectory
 
 WRITE_COLUMN = "write_id"
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# Plain Spark readers skip folders whose names begin with an underscore.
+STAGING = "_staging"
+RETIRED = "_retired"
+
+# When a day has this many folders from ``add_parts``, they are rewritten as one.
+PARTS_PER_FOLD = 32
+
 _READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
 _WRITE_OPTIONS = {"parquet": {}, "json": EXACT_JSON_TIMES}
 
 
 class Table:
-    """A stored table, optionally split into folders by a date column and sorted inside them."""
+    """A stored table, optionally split into folders by a date column and sorted inside them.
+
+    With ``combined``, arguments of ``combine_parts``, its rows are partial results that are put
+    together whenever they are read.
+    """
 
     def __init__(
         self,
@@ -43,11 +56,13 @@ class Table:
         day_column: str | None = None,
         file_format: str = "parquet",
         sorted_by: Sequence[str] = (),
+        combined: Mapping[str, Any] | None = None,
     ):
         self.spark = spark
         self.schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
         self.day_column = day_column
         self.file_format = file_format
+        self.combined = combined
         self._sorted_by = sorted_by
         self._root = Directory(spark, path)
         self.path = self._root.path
@@ -56,6 +71,7 @@ class Table:
             "day_column": day_column,
             "file_format": file_format,
             "sorted_by": list(sorted_by),
+            "combined": combined,
         }
         self._log = CommitLog(self._root, layout=layout)
 
@@ -71,9 +87,12 @@ class Table:
         """The live folders, of all days or of the given ISO dates."""
         return [f for f in self.last_commit().folders if days is None or f.day in days]
 
+    def _folder_name(self, folder: Folder) -> str:
+        day = f"{self.day_column}={folder.day or NULL_DAY}/" if self.day_column else ""
+        return f"{day}{WRITE_COLUMN}={folder.write_id}"
+
     def folder_path(self, folder: Folder) -> str:
-        day = f"/{self.day_column}={folder.day or NULL_DAY}" if self.day_column else ""
-        return f"{self.path}/{WRITE_COLUMN}={folder.write_id}{day}"
+        return f"{self.path}/{self._folder_name(folder)}"
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         """Exactly this table's columns, in its order and of its types."""
@@ -91,7 +110,12 @@ class Table:
 
     def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
         """The rows of the given folders, or of the whole table as it is now."""
-        return self._typed(self._scan(self.folders() if folders is None else folders))
+        rows = self._typed(self._scan(self.folders() if folders is None else folders))
+        return self._typed(combine_parts(rows, **self.combined)) if self.combined else rows
+
+    def read_apart(self, folders: Iterable[Folder]) -> DataFrame:
+        """The rows with their ``write_id``. Written again, each folder's rows stay on their own."""
+        return self._scan(folders)
 
     def folders_holding(
         self, keep: Callable[[DataFrame], DataFrame], among: Sequence[Folder] | None = None
@@ -116,20 +140,49 @@ class Table:
         """Make the rows the table's whole content."""
         self.write(rows, self.folders(), stamps)
 
-    def _write_folders(self, rows: DataFrame) -> list[Folder]:
-        write_id = f"w{uuid4().hex}"
-        days = [self.day_column] if self.day_column else []
-        typed = self._typed(rows)
-        if days:
-            # Gathers small days into few files, and spreads a large day over many tasks.
-            typed = typed.hint("rebalance", *days).sortWithinPartitions(*days, *self._sorted_by)
-        writer = typed.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
-        writer.save(f"{self.path}/{WRITE_COLUMN}={write_id}", partitionBy=days)
-        if not days:
-            return [Folder(write_id, None)]
-        names = self._root.names_in(f"{WRITE_COLUMN}={write_id}")
-        written = (name.partition("=")[2] for name in sorted(names) if "=" in name)
-        return [Folder(write_id, None if day == NULL_DAY else day) for day in written]
+    def retire(self, folders: Sequence[Folder]) -> None:
+        """Take folders out of the table."""
+        self._log.swap([], folders, None)
+
+    def add_parts(self, rows: DataFrame, stamps: Stamps) -> None:
+        """Append one batch's partial results. Now and then a day's newest are folded into one.
+
+        So a batch costs what it holds, and no row is written more than twice.
+        """
+        self.write(rows, stamps=stamps)
+        parts = [folder for folder in self.folders() if folder.write_id.startswith("w")]
+        per_day = Counter(folder.day for folder in parts)
+        if due := [folder for folder in parts if per_day[folder.day] >= PARTS_PER_FOLD]:
+            self.repack(self.read(due), due)
+
+    def _write_folders(self, rows: DataFrame, kind: str = "w") -> list[Folder]:
+        """Write out of sight, then move each finished folder under its day."""
+        write_id = f"{kind}{uuid4().hex}"
+        if not self.day_column:
+            folder = Folder(write_id, None)
+            self._writer(self._typed(rows)).save(self.folder_path(folder))
+            return [folder]
+
+        day = self.day_column
+        origin = F.col(WRITE_COLUMN) if WRITE_COLUMN in rows.columns else F.lit(None).cast("string")
+        casts = (F.col(f"`{column.name}`").cast(column.dataType) for column in self.schema)
+        day_name = F.coalesce(F.col(day).cast("date").cast("string"), F.lit(NULL_DAY))
+        place = F.concat_ws("_", F.hex(F.xxhash64(origin)), day_name)
+        # Gathers small days into few files, and spreads a large day over many tasks.
+        placed = rows.select(*casts, place.alias("_place")).drop(day).hint("rebalance", "_place")
+        ordered = placed.sortWithinPartitions("_place", *self._sorted_by)
+        folders = []
+        with closing(TemporaryDirectory(self.spark, f"{self.path}/{STAGING}")) as own:
+            staged = f"{own.path.removeprefix(self.path).lstrip('/')}/rows"
+            self._writer(ordered).save(f"{self.path}/{staged}", partitionBy="_place")
+            for name in sorted(name for name in self._root.names_in(staged) if "=" in name):
+                suffix, date = name.partition("=")[2].split("_", 1)
+                folders.append(Folder(write_id + suffix, None if date == NULL_DAY else date))
+                self._root.move(f"{staged}/{name}", self._folder_name(folders[-1]))
+        return folders
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
 
     def draft(self, base: Commit) -> Self:
         """A replacement for the table as it is at ``base``, which its readers don't see.
@@ -152,7 +205,7 @@ class Table:
     ) -> None:
         """Replace folders by rows that mean the same, so that no day counts as changed."""
         versions = day_versions(folders)
-        packed = [f._replace(since=versions[f.day]) for f in self._write_folders(rows)]
+        packed = [f._replace(since=versions[f.day]) for f in self._write_folders(rows, "p")]
         self._log.swap(packed, folders, stamps)
 
     def compact(self) -> None:
@@ -169,11 +222,14 @@ class Table:
         """
         if not self._root.exists(""):
             return []
-        writes = [name for name in self._root.names_in("") if name.startswith(f"{WRITE_COLUMN}=")]
+        names = [name for name in self._root.names_in("") if "=" in name]
         if self.day_column:
-            writes = [f"{w}/{day}" for w in writes for day in self._root.names_in(w) if "=" in day]
+            names = [f"{day}/{write}" for day in names for write in self._root.names_in(day)]
+        names += [RETIRED] * self._root.exists(RETIRED)
+        if self._root.exists(STAGING):
+            names += [f"{STAGING}/{write}" for write in self._root.names_in(STAGING)]
         live = {self.folder_path(folder) for folder in self.folders()}
-        return sorted({f"{self.path}/{name}" for name in writes} - live)
+        return sorted({f"{self.path}/{name}" for name in names} - live)
 
 
 def open_table(spark: SparkSession, path: str) -> Table:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from typing import Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.schemas import MESSAGE
@@ -12,6 +12,8 @@ from postpulse.sources.commits import Stamps
 from postpulse.sources.datasets import stream_files
 from postpulse.sources.files import Directory
 
+OFFSETS_PER_MILLI = 1 << 20
+
 
 class Topic(Protocol):
     def subscribe(self) -> DataFrame:
@@ -57,9 +59,11 @@ class FolderTopic:
 class KafkaTopic:
     """A topic behind Spark's Kafka connector, which must be on the class path.
 
-    A partition is a feed and an offset is an arrival. A new subscriber starts at the latest
-    offset unless ``options`` say otherwise. Kafka may get a batch twice after a stop; the lake and
-    the fact table absorb that, since a redelivery overwrites.
+    Offsets don't order messages of different partitions, so a message carries its ``arrival`` and
+    ``feed`` in headers. Those of other producers are ordered by their timestamp and then their
+    offset, and their partition is their feed. A new subscriber starts at the latest offset unless
+    ``options`` say otherwise. Kafka may get a batch twice after a stop; the lake and the fact
+    table absorb that, since a redelivery overwrites.
     """
 
     def __init__(
@@ -72,18 +76,34 @@ class KafkaTopic:
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
         """The connector's columns under this library's names."""
+
+        def header(name: str) -> Column:
+            own = F.filter("headers", lambda entry: entry["key"] == name)
+            return F.get(own, 0)["value"].cast("string").try_cast("long")
+
+        by_time = F.unix_millis("timestamp") * OFFSETS_PER_MILLI + F.col("offset") % OFFSETS_PER_MILLI
         return records.select(
-            F.col("offset").alias("arrival"),
-            F.col("partition").cast("long").alias("feed"),
+            F.coalesce(header("arrival"), by_time).alias("arrival"),
+            F.coalesce(header("feed"), F.col("partition").cast("long")).alias("feed"),
             F.col("timestamp").alias("received_at"),
             F.col("value").alias("payload"),
         )
 
     def subscribe(self) -> DataFrame:
-        options = {"startingOffsets": "latest", **self.options, "subscribe": self.name}
+        fixed = {"subscribe": self.name, "includeHeaders": "true"}
+        options = {"startingOffsets": "latest", **self.options, **fixed}
         return self.as_messages(self.spark.readStream.format("kafka").options(**options).load())
 
+    @staticmethod
+    def as_records(messages: DataFrame) -> DataFrame:
+        """The ``value`` and ``headers`` that the connector sends."""
+        headers = (
+            F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+            for name in ("arrival", "feed")
+        )
+        value = F.col("payload").cast("binary").alias("value")
+        return messages.select(value, F.array(*headers).alias("headers"))
+
     def publish(self, messages: DataFrame, stamps: Stamps) -> None:
-        in_order = messages.sortWithinPartitions("feed", "arrival")
-        values = in_order.select(F.col("payload").cast("binary").alias("value"))
-        values.write.format("kafka").options(**self.options, topic=self.name).save()
+        records = self.as_records(messages.sortWithinPartitions("feed", "arrival"))
+        records.write.format("kafka").options(**self.options, topic=self.name).save()

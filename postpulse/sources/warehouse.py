@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import local_date
-from postpulse.operators.joins import lookup_join
+from postpulse.operators.joins import lookup_join, within_ranges_of
 from postpulse.schemas import FACT, FACT_COLUMNS
 from postpulse.sources.catalog import register_days, register_whole
 from postpulse.sources.commits import Commit, Folder, Stamps
-from postpulse.sources.table import Table
+from postpulse.sources.table import WRITE_COLUMN, Table
 
 FACT_TABLE_NAME = "post_facts"
 
@@ -60,7 +60,8 @@ class FactTable(Table):
         }
         added = {name: value for name, value in defaults.items() if name not in rows.columns}
         day = local_date(F.col("created_at"), self.zone)
-        return rows.withColumns({**added, "local_date": day}).select(*self.schema.names)
+        origin = [WRITE_COLUMN] * (WRITE_COLUMN in rows.columns)
+        return rows.withColumns({**added, "local_date": day}).select(*self.schema.names, *origin)
 
     def write(
         self, rows: DataFrame, replacing: Sequence[Folder] = (), stamps: Stamps | None = None
@@ -69,10 +70,24 @@ class FactTable(Table):
         super().write(self._complete(rows), replacing, stamps)
         self.register()
 
+    def loaded_from(self, lake_days: Collection[str]) -> list[Folder]:
+        """The folders with rows from these lake days. For days never loaded, none is opened.
+
+        A job that writes rows of a lake day has a stamp that ends in that day, or in ``*``.
+        """
+        named = {stamp.rpartition("/")[2] for stamp in self.last_commit().stamps}
+        if named.isdisjoint([*lake_days, "*"]):
+            return []
+        return self.folders_holding(lambda old: old.where(F.col("lake_date").isin(*lake_days)))
+
+    def next_stamp(self, name: str) -> Stamps:
+        """A stamp that no commit has yet, for a write that must never be skipped."""
+        return {name: self.last_commit().number}
+
     def load(self, rows: DataFrame, lake_days: Collection[str], stamps: Stamps) -> None:
         """Append rows curated from ``lake_days``, in place of any that came from there before."""
         reloaded = F.coalesce(F.col("lake_date").isin(*lake_days), F.lit(False))
-        touched = self.folders_holding(lambda old: old.where(F.col("lake_date").isin(*lake_days)))
+        touched = self.loaded_from(lake_days)
         kept = self.read(touched).where(~reloaded)
         self.write(kept.unionByName(self._complete(rows)), touched, stamps)
 
@@ -80,16 +95,17 @@ class FactTable(Table):
         """Remove every row whose id is in ``ids`` and add ``rows``.
 
         ``ids`` must be stored and without repeats. Only folders that hold one of them are
-        rewritten, and the search for those skips row groups outside their range.
+        rewritten, each on its own so that none grows, and the search for those skips row groups
+        outside the ids' ranges.
         """
 
         def with_these_ids(old: DataFrame) -> DataFrame:
-            low, high = ids.agg(F.min("id"), F.max("id")).first()
-            return lookup_join(old.where(F.col("id").between(low, high)), ids, "id", "left_semi")
+            return lookup_join(old.where(within_ranges_of(ids, "id")), ids, "id", "left_semi")
 
         touched = self.folders_holding(with_these_ids)
-        kept = lookup_join(self.read(touched), ids, "id", "left_anti")
-        self.write(kept.unionByName(self._complete(rows)), touched, stamps)
+        kept = lookup_join(self.read_apart(touched), ids, "id", "left_anti")
+        added = self._complete(rows)
+        self.write(kept.unionByName(added, allowMissingColumns=True), touched, stamps)
 
 
 class Marts:

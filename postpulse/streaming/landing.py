@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators.landing import rejected_messages, route_messages, route_posts
+from postpulse.operators.mentions import keep_mentions
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.commits import Stamps
 from postpulse.sources.lake import Lake
 from postpulse.sources.quarantine import Quarantine
 from postpulse.sources.scratch import cached
 from postpulse.streaming.batches import for_each_batch
-from postpulse.streaming.producer import deliver_without_repeats, encoded_matches
+from postpulse.streaming.producer import deliver_without_repeats
 
 _ROUTED = ("arrival", "feed", "local_date", "id_str", "status", "payload")
 
@@ -49,11 +50,10 @@ def ingest_feed(
     every: str | None = None,
 ) -> StreamingQuery:
     """Producer and consumer in one job, without a topic between them."""
-    post = F.struct("id_str", "created_at")
-    routed = route_posts(encoded_matches(results, settings), post, settings.lake_zone)
-    return deliver_without_repeats(
-        routed.select("id", *_ROUTED),
-        lambda batch, stamps: _land(batch, lake, quarantine, stamps),
-        checkpoint,
-        every,
-    )
+
+    def deliver(batch: DataFrame, stamps: Stamps) -> None:
+        routed = route_posts(batch, F.struct("id_str", "created_at"), settings.lake_zone)
+        _land(routed.select(*_ROUTED), lake, quarantine, stamps)
+
+    matches = keep_mentions(results, settings.keywords)
+    return deliver_without_repeats(matches, deliver, checkpoint, every)

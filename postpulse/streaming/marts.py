@@ -30,10 +30,6 @@ def _add_up_days(rows: DataFrame) -> DataFrame:
     )
 
 
-def _add_up_users(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("date", "user_name").agg(F.sum("total_tweet").alias("total_tweet"))
-
-
 def follow_daily_mart(
     facts: DataFrame,
     mart: Table,
@@ -61,14 +57,16 @@ def follow_leaderboard(
 ) -> StreamingQuery:
     """Keep each local day's most active accounts.
 
-    A late row can lift any account onto the board, so every account's daily count is kept.
+    A late row can lift any account onto the board, so every account's daily count is kept, as
+    a sum of what each batch added.
     """
-    counts = Table(facts.sparkSession, f"{checkpoint}/counts", _USER_COUNTS, day_column="date")
+    summed = {"by": "sums", "keys": ["date", "user_name"]}
+    counts = Table(facts.sparkSession, f"{checkpoint}/counts", _USER_COUNTS, "date", combined=summed)
     posts = with_date(facts, settings).where(F.col("date").isNotNull()).select("date", "user_name")
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
         with stored(posts_per_user(batch, ["date"])) as changes:
-            merge_into_days(counts, changes, _add_up_users, stamps)
+            counts.add_parts(changes, stamps)
             days = days_of(changes, "date")
         contenders = repeat_posters(counts.read(counts.folders(days)), settings.min_posts)
         leaders = leaderboard(contenders, settings.top_users, ["date"])

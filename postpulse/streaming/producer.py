@@ -12,7 +12,7 @@ from postpulse.operators.payloads import encode_json
 from postpulse.schemas import FETCH_COLUMNS
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.commits import Stamps
-from postpulse.sources.scratch import cached, stored
+from postpulse.sources.scratch import stored
 from postpulse.sources.table import Table
 from postpulse.sources.topic import Topic
 from postpulse.streaming.batches import for_each_batch
@@ -20,11 +20,10 @@ from postpulse.streaming.batches import for_each_batch
 _LAST_SENT = "feed BIGINT, arrival BIGINT, id BIGINT"
 
 
-def encoded_matches(results: DataFrame, settings: Settings) -> DataFrame:
-    """The results that mention a keyword, with all their post's columns as JSON in ``payload``."""
+def encoded(results: DataFrame) -> DataFrame:
+    """Add ``payload``: all columns of the post, but none of its fetch, as JSON."""
     post_columns = [column for column in results.columns if column not in FETCH_COLUMNS]
-    matches = keep_mentions(results, settings.keywords)
-    return matches.withColumn("payload", encode_json(post_columns))
+    return results.withColumn("payload", encode_json(post_columns))
 
 
 def deliver_without_repeats(
@@ -33,22 +32,22 @@ def deliver_without_repeats(
     checkpoint: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Hand each batch to ``deliver`` without the rows that repeat their feed's previous id.
+    """Hand each batch to ``deliver`` encoded, without rows that repeat their feed's last id.
 
     A feed must arrive in order from batch to batch; inside a batch any order will do. Its last id
     is kept in a small table and compared along with the next batch. Unlike a state function keyed
     by feed, this lets a busy feed spread over many tasks. The repeats are found from the ids alone
     and then joined away, so the posts are not shuffled as long as the repeats fit a broadcast.
+    Only the posts that remain are encoded, and no batch is cached, however large.
     """
     last_sent = Table(matches.sparkSession, f"{checkpoint}/last_sent", _LAST_SENT)
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
         if last_sent.has(stamps):
             return
-        with cached(batch):
-            ids = batch.select("feed", "arrival", "id").unionByName(last_sent.read())
+        with stored(batch.select("feed", "arrival", "id").unionByName(last_sent.read())) as ids:
             with stored(consecutive_repeats(ids)) as repeats:
-                deliver(batch.join(repeats, ["feed", "arrival"], "left_anti"), stamps)
+                deliver(encoded(batch.join(repeats, ["feed", "arrival"], "left_anti")), stamps)
             last_sent.replace(latest_per_key(ids, ["feed"]), stamps)
 
     return for_each_batch(matches, checkpoint, handle, every)
@@ -62,5 +61,5 @@ def publish_search_feed(
     every: str | None = None,
 ) -> StreamingQuery:
     """Publish each matching search result as one JSON message, skipping a post just sent."""
-    matches = encoded_matches(results, settings).select("arrival", "feed", "id", "payload")
+    matches = keep_mentions(results, settings.keywords)
     return deliver_without_repeats(matches, topic.publish, checkpoint, every)

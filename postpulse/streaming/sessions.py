@@ -5,38 +5,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.times import local_date
-from postpulse.operators.sessions import SESSION_GAP_SECONDS, join_sessions, session_pieces
+from postpulse.operators.sessions import SESSION_GAP_SECONDS, session_pieces
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.commits import Stamps
-from postpulse.sources.scratch import stored
 from postpulse.sources.table import Table
 from postpulse.streaming.batches import for_each_batch
 
 
-def sessions_table(spark: SparkSession, path: str) -> Table:
-    """Sessions, in folders by the local date on which they end."""
+def sessions_table(
+    spark: SparkSession,
+    path: str,
+    settings: Settings = DEFAULTS,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+) -> Table:
+    """Sessions with the local date on which they end, stored as pieces that are joined on read."""
     schema = (
         "user_name STRING, session_start TIMESTAMP, session_end TIMESTAMP, posts BIGINT, "
         "keyword_posts BIGINT, date DATE"
     )
-    return Table(spark, path, schema, day_column="date")
-
-
-def _within_reach(known: DataFrame, pieces: DataFrame, gap_seconds: int, zone: str) -> DataFrame:
-    """The stored sessions that new pieces may extend or join. Older days are not opened."""
-    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    spans = pieces.groupBy(F.col("user_name").alias("account")).agg(
-        (F.min("session_start") - gap).alias("reach_from"),
-        (F.max("session_end") + gap).alias("reach_to"),
-    )
-    first_day = spans.agg(local_date(F.min("reach_from"), zone).cast("string")).first()[0]
-    near = (
-        (F.col("user_name") == F.col("account"))
-        & (F.col("session_end") >= F.col("reach_from"))
-        & (F.col("session_start") <= F.col("reach_to"))
-    )
-    recent = known.where(F.col("date") >= F.lit(first_day).cast("date"))
-    return recent.join(spans, near, "left_semi")
+    combined = {"by": "sessions", "gap_seconds": gap_seconds, "zone": settings.mart_zone}
+    return Table(spark, path, schema, day_column="date", combined=combined)
 
 
 def follow_sessions(
@@ -45,22 +33,16 @@ def follow_sessions(
     checkpoint: str,
     settings: Settings = DEFAULTS,
     every: str | None = None,
-    gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
-    """Keep one row per account and session, open ones included. A late post may join two."""
-    zone = settings.mart_zone
+    """Keep one row per account and session, open ones included. A late post may join two.
+
+    A batch reads nothing that is stored, and writes only to the days of its own posts.
+    """
+    day = local_date(F.col("session_end"), sessions.combined["zone"])
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
-        if sessions.has(stamps):
-            return
-        with stored(session_pieces(batch, settings, gap_seconds)) as pieces:
-            touched = sessions.folders_holding(
-                lambda old: _within_reach(old, pieces, gap_seconds, zone)
-            )
-            known = sessions.read(touched).drop("date")
-            joined = join_sessions(known.unionByName(pieces), gap_seconds)
-            dated = joined.withColumn("date", local_date(F.col("session_end"), zone))
-            sessions.write(dated, touched, stamps)
+        pieces = session_pieces(batch, settings, sessions.combined["gap_seconds"])
+        sessions.add_parts(pieces.withColumn("date", day), stamps)
 
     posts = facts.select("user_name", "created_at", "tweet")
     return for_each_batch(posts, checkpoint, handle, every)

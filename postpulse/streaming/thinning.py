@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.times import local_date
 from postpulse.operators.feeds import TICK_SECONDS, newest_per_tick, with_tick
+from postpulse.operators.mentions import keep_mentions
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.commits import Stamps
 from postpulse.sources.scratch import stored
 from postpulse.sources.table import Table
 from postpulse.sources.topic import Topic
-from postpulse.streaming.batches import for_each_batch, merge_into_days
-from postpulse.streaming.producer import encoded_matches
+from postpulse.streaming.batches import for_each_batch
+from postpulse.streaming.producer import encoded
 
 
 def thinned_feed_table(spark: SparkSession, path: str) -> Table:
@@ -20,11 +21,9 @@ def thinned_feed_table(spark: SparkSession, path: str) -> Table:
         "feed BIGINT, window_start TIMESTAMP, id BIGINT, arrival BIGINT, full_text STRING, "
         "candidates BIGINT, date DATE"
     )
-    return Table(spark, path, schema, day_column="date")
-
-
-def _newest(ticked: DataFrame) -> DataFrame:
-    return newest_per_tick(ticked, ["id", "arrival"])
+    newest = {"keys": ["date", "feed", "window_start"], "order": ["id", "arrival"]}
+    combined = {"by": "greatest", **newest, "summed": ["candidates"]}
+    return Table(spark, path, schema, day_column="date", combined=combined)
 
 
 def thin_to_table(
@@ -37,13 +36,14 @@ def thin_to_table(
 ) -> StreamingQuery:
     """Keep the post with the greatest id per feed and tick of fetch time.
 
-    A tick is visible at once and is revised if more of its rows arrive, however late.
+    A tick is visible at once and is revised if more of its rows arrive, however late. A batch
+    only appends its own ticks; the table picks the newest when it is read.
     """
     day = local_date(F.col("window_start"), settings.lake_zone)
     ticked = with_tick(results, "fetched_at", tick_seconds).withColumn("date", day)
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
-        merge_into_days(thinned, _newest(batch), _newest, stamps)
+        thinned.add_parts(newest_per_tick(batch, ["id", "arrival"]), stamps)
 
     return for_each_batch(ticked.select(*thinned.schema.names), checkpoint, handle, every)
 
@@ -63,7 +63,7 @@ def thin_to_topic(
     rows that arrive after that play no part. Use ``thin_to_table`` where every row must count.
     """
     newest = (
-        encoded_matches(results, settings)
+        encoded(keep_mentions(results, settings.keywords))
         .withWatermark("fetched_at", wait)
         .groupBy("feed", F.window("fetched_at", f"{tick_seconds} seconds"))
         .agg(F.max(F.struct("id", "arrival", "payload")).alias("newest"))

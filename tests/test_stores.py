@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from postpulse.plans.maintenance import compact_lake
 from postpulse.schemas import LAKE_RECORD, SEARCH_DOCUMENT
 from postpulse.sources.commits import CommitLog, ConflictError
 from postpulse.sources.files import Directory
@@ -16,7 +17,7 @@ from postpulse.sources.search_index import ElasticsearchIndex
 from postpulse.sources.table import Table, open_table
 from postpulse.sources.topic import FolderTopic, KafkaTopic
 from postpulse.sources.warehouse import FactTable, Marts
-from tests.build import DAY, NOON, fact, facts_frame, frame, lake_write, post
+from tests.build import DAY, fact, facts_frame, frame, lake_write, post
 from tests.compare import assert_rows, rows_of
 from tests.stops import Stop
 
@@ -51,7 +52,7 @@ def test_replacing_a_day_leaves_other_days_and_running_readers_alone(table):
     add(table, (4, DAY), replacing=table.folders([DAY.isoformat()]))
     assert_rows(table.read(), [(4, DAY), (2, OTHER_DAY), (3, None)])
     assert_rows(before, [(1, DAY), (2, OTHER_DAY), (3, None)])
-    assert [path.endswith(f"day={DAY}") for path in table.unused_paths()] == [True]
+    assert [f"/day={DAY}/" in path for path in table.unused_paths()] == [True]
 
 
 def test_a_write_that_fails_or_is_stopped_changes_nothing(spark, table):
@@ -184,13 +185,34 @@ def test_what_is_handed_to_the_connectors(spark):
         KafkaTopic(spark, "broker.example:9092", "posts").publish(messages, {})
         ElasticsearchIndex(spark, "posts", {}).update(documents, removed=documents)
     (kafka_columns, kafka), (_, deletion), (index_columns, indexing) = sent
-    assert kafka_columns == [("value", "binary")] and kafka["topic"] == "posts"
+    assert [name for name, _ in kafka_columns] == ["value", "headers"] and kafka["topic"] == "posts"
     assert (deletion["es.write.operation"], indexing["es.write.operation"]) == ("delete", "index")
     assert indexing["es.mapping.id"] == "doc_id" and index_columns == documents.dtypes
 
-    kafka_schema = "value BINARY, partition INT, offset LONG, timestamp TIMESTAMP"
-    records = frame(spark, [(b"{}", 2, 7, NOON)], kafka_schema)
-    assert_rows(KafkaTopic.as_messages(records), [(7, 2, NOON, b"{}")])
+
+def test_the_later_version_wins_whichever_kafka_partition_it_lands_in(spark):
+    sent = frame(spark, [(7, 3, "old"), (8, 3, "new")], "arrival BIGINT, feed BIGINT, payload STRING")
+    is_old = F.col("value") == b"old"
+    placed = {"partition": is_old.cast("int"), "offset": F.when(is_old, 900).otherwise(2).cast("long")}
+    records = KafkaTopic.as_records(sent).withColumns({**placed, "timestamp": F.timestamp_millis(F.lit(5))})
+    received = KafkaTopic.as_messages(records).select("arrival", "feed", "payload")
+    assert_rows(received, [(7, 3, b"old"), (8, 3, b"new")])
+
+    stamped = F.timestamp_millis(F.when(is_old, 5).otherwise(6))
+    foreign = records.withColumns({"headers": F.slice("headers", 1, 0), "timestamp": stamped})
+    assert KafkaTopic.as_messages(foreign).orderBy("arrival").tail(1)[0].payload == b"new"
+
+
+def test_a_plain_reader_finds_one_folder_per_date_and_each_record_once(spark, stores):
+    for batch in range(3):
+        writes = [lake_write(2 * batch, post(1)), lake_write(2 * batch + 1, post(batch), OTHER_DAY)]
+        stores.lake.land(frame(spark, writes, LAKE_RECORD))
+    root = Path(stores.lake.path.removeprefix("file:"))
+    shown = sorted(path.name for path in root.iterdir() if not path.name.startswith("_"))
+    assert shown == [f"local_date={DAY}", f"local_date={OTHER_DAY}"]
+    assert spark.read.json(stores.lake.path).count() == 6
+    compact_lake(stores.lake)
+    assert spark.read.json(stores.lake.path).count() == stores.lake.records().count() == 4
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
