@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from postpulse.llm.arrays import changes, find, from_binary, to_binary
 from postpulse.llm.documents import identity, rank, text_bytes
 
 CHUNKS_PER_TASK = 4
-CHUNKS_PER_BUCKET = 8
+CHUNKS_PER_BUCKET = 4
 HALF = np.uint64(32)
 
 
@@ -43,6 +44,21 @@ def entries(table: pa.Table, **dtypes) -> tuple[np.ndarray, ...]:
     return *addresses, *(values for values, _ in fields)
 
 
+def compress(values: pa.Array) -> pa.Array:
+    """Each value under Zstandard, which leaves a third less of a text than a shuffle's codec."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    return pa.array([compressor.compress(value.as_py()) for value in values], pa.binary())
+
+
+def decompress(values: pa.ChunkedArray) -> pa.Array:
+    decompressor = zstandard.ZstdDecompressor()
+    return pa.array([decompressor.decompress(value.as_py()) for value in values], pa.binary())
+
+
+def _opened(chunk: pa.Table) -> pa.Table:
+    return chunk.drop_columns("text").append_column("text", decompress(chunk["text"]))
+
+
 def chunk_number(chunk: pa.Table) -> int:
     return chunk["chunk"][0].as_py()
 
@@ -85,7 +101,7 @@ class ChunkedCorpus:
             F.pmod(F.xxhash64(*identity()), F.lit(chunks)).alias("chunk"),
             F.col("doc_id").cast("long"),
             rank().alias("rank"),
-            text_bytes().alias("text"),
+            F.arrow_udf(compress, "binary")(text_bytes()).alias("text"),
         ).repartition(-(-chunks // CHUNKS_PER_TASK), "chunk")
 
     def with_answers(
@@ -93,14 +109,15 @@ class ChunkedCorpus:
     ) -> DataFrame:
         """Call ``step`` with each chunk and the messages addressed to it."""
         chunks = self._chunks.toDF(*self._chunks.columns).groupBy("chunk")
-        return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(step, schema)
+        both = chunks.cogroup(answers.groupBy("chunk"))
+        return both.applyInArrow(lambda chunk, heard: step(_opened(chunk), heard), schema)
 
     def shared_keys(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Messages that tell each chunk which of its 64-bit hashes other chunks have too."""
         buckets = self.buckets
 
         def ask(chunk: pa.Table) -> pa.Table:
-            short = np.sort(buckets.shorten(keys_of(chunk)))
+            short = np.sort(buckets.shorten(keys_of(_opened(chunk))))
             short = short[changes(short)]
             return messages(short >> HALF, chunk_number(chunk), keys=short.astype(np.uint32))
 

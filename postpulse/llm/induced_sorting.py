@@ -6,8 +6,9 @@ than the next one and S otherwise, and a seed if it is S after an L. From sorted
 induces all L suffixes and one pass down all S suffixes. The seeds are sorted by naming the
 stretches between them and sorting the suffixes of the names, recursively.
 
-Only a block of tuples and a few counters per symbol are held in memory. Common prefixes are
-counted up to a limit, since deduplication only asks whether they reach it.
+Only a block of tuples and a few counters per symbol are held in memory, and the recursion ends
+where the names fit there. Common prefixes are counted up to a limit, since deduplication only asks
+whether they reach it.
 """
 
 import os
@@ -19,6 +20,7 @@ import numpy as np
 from postpulse.llm.arrays import changes, offsets_of
 
 BLOCK = 1 << 16
+NAMES_IN_MEMORY = 1 << 20
 EMPTY = 0
 UNKNOWN = 255
 
@@ -212,6 +214,21 @@ class _Level:
         return names, count
 
 
+def _sort_in_memory(text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``sort_suffixes`` returns, by doubling the compared length of suffixes that still tie."""
+    order, ranks = np.arange(len(text)), np.zeros(len(text), np.int64)
+    tied, keys, compared = np.arange(len(text)), text, 1
+    while len(tied):
+        by_key = np.argsort(keys)
+        order[tied] = order[tied][by_key]
+        opens = changes(keys[by_key])
+        ranks[order[tied]] = np.maximum.accumulate(tied * opens)
+        tied = tied[~(opens & np.append(opens[1:], True))]
+        keys = ranks[order[tied]] * len(text) + ranks[order[tied] + compared]
+        compared *= 2
+    return order, np.append(_common_prefix(text, order[:-1], order[1:], limit), 0)
+
+
 def sort_suffixes(text: np.ndarray, alphabet: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array, and what each suffix in it shares with the next, up to ``limit``.
 
@@ -224,7 +241,9 @@ def sort_suffixes(text: np.ndarray, alphabet: int, limit: int) -> tuple[np.ndarr
 
     level = _Level(text, alphabet, limit)
     names, distinct = level.name_seeds()
-    if distinct < len(names):
+    if len(names) <= NAMES_IN_MEMORY:
+        order, common_names = _sort_in_memory(names, limit)
+    elif distinct < len(names):
         order, common_names = sort_suffixes(names, distinct, limit)
     else:
         order, common_names = disk_array(len(names), level.index), disk_array(len(names), np.uint8)

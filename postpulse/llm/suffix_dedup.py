@@ -17,6 +17,8 @@ from postpulse.llm.arrays import changes, covered, find, from_binary, mix, offse
 from postpulse.llm.chunks import (
     ChunkedCorpus,
     chunk_number,
+    compress,
+    decompress,
     entries,
     first_holders,
     message_schema,
@@ -85,13 +87,12 @@ class Passages:
 def earlier_strings(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray, length: int):
     """For each passage, a mask of the strings that a passage of lower rank holds too."""
     sizes, places = np.diff(offsets), offsets + np.arange(len(offsets))
-    text, owners = disk_array(places[-1] + 1, np.uint8), disk_array(places[-1] + 1, np.int32)
+    text = disk_array(places[-1] + 1, np.uint8)
     for first in range(0, len(sizes), BLOCK // 64):
         some = slice(first, min(first + BLOCK // 64, len(sizes)))
         own = offsets[some.start : some.stop + 1]
         stretch = slice(places[some.start], places[some.stop])
         text[stretch] = np.insert(data[own[0] : own[-1]] + BYTE_SHIFT, own[1:] - own[0], SEPARATOR)
-        owners[stretch] = np.repeat(np.arange(some.start, some.stop), sizes[some] + 1)
     suffixes, prefixes = sort_suffixes(text, 256, length)
 
     masks, start = np.zeros(len(sizes), np.uint32), 0
@@ -104,7 +105,7 @@ def earlier_strings(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray, le
         copies = np.flatnonzero(joins_next | joins_last)
         if len(copies):
             opens, found = ~joins_last[copies], suffixes[start:end][copies]
-            passage = owners[found]
+            passage = np.searchsorted(places, found, "right") - 1
             lowest = np.minimum.reduceat(ranks[passage], np.flatnonzero(opens))[opens.cumsum() - 1]
             string = found - places[passage]
             later = (lowest < ranks[passage]) & (string + length <= sizes[passage])
@@ -144,14 +145,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, chunk_bytes: int =
         )
         edges = offsets_of(sizes)[np.append(np.flatnonzero(changes(shards)), len(shards))]
         data = passages.data[ranges(passages.starts[chosen], sizes)]
-        return sent.append_column("data", to_binary(data, edges))
+        return sent.append_column("data", compress(to_binary(data, edges)))
 
     def judge(shard: pa.Table) -> pa.Table:
         """Tell each chunk a passage's first document, and which of its strings came before that."""
         bucket, chunk, minimizers, sizes, ranks, again = entries(
             shard, minimizers=np.uint32, sizes=np.uint8, ranks=np.int64, again=bool
         )
-        merged = to_binary(from_binary(shard["data"], np.uint8)[0], offsets_of(sizes)).dictionary_encode()
+        data, _ = from_binary(decompress(shard["data"]), np.uint8)
+        merged = to_binary(data, offsets_of(sizes)).dictionary_encode()
         index, lowest = merged.indices.to_numpy(), np.full(len(merged.dictionary), ranks.max())
         np.minimum.at(lowest, index, ranks)
         routes, masks = np.zeros((2, len(lowest)), np.uint32)

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postpulse.llm import induced_sorting
+from postpulse.llm import induced_sorting, queries
 from postpulse.llm.line_dedup import delete_repeated_lines
 from postpulse.llm.substring_dedup import difference_cover, remove_repeated_windows
 from postpulse.llm.suffix_dedup import remove_repeated_bytes
@@ -75,11 +75,13 @@ def test_byte_strings_match_brute_force(spark, length):
     st.integers(1, 6),
     st.sampled_from([2, 50]),
     st.sampled_from([3, 1_000]),
+    st.sampled_from([0, 8, 1_000]),
 )
-def test_induced_sorting_matches_plain_sorting_whatever_fits_in_memory(symbols, times, limit, block):
+def test_induced_sorting_matches_plain_sorting(symbols, times, limit, block, names):
     text = bytes([*symbols * times, 0])
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(induced_sorting, "BLOCK", block)
+        patch.setattr(induced_sorting, "NAMES_IN_MEMORY", names)
         suffixes, prefixes = induced_sorting.sort_suffixes(np.frombuffer(text, np.uint8), 4, limit)
     order = sorted(range(len(text)), key=lambda start: text[start:])
     common = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(order, order[1:])]
@@ -148,3 +150,10 @@ def test_lines_of_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_text(spark, operator, rows):
     assert len(operator(documents(spark, rows)).collect()) == len(rows)
+
+
+def test_all_passes_read_one_shuffle_of_the_texts(spark, data_dir):
+    found = queries.suffix_array_dedup(spark, str(data_dir / "sf0.001"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 2
