@@ -57,7 +57,9 @@ def append(context: Context) -> None:
     """Append the given lake days, or all, once to an existing catalog table; rebuild the marts."""
     table, ledger = context.options.table, context.options.ledger
     days, settings = _days(context), context.settings
-    appended = appending.append_days(context.lake, table, ledger, context.quarantine, days, settings)
+    appended = appending.append_days(
+        context.lake, table, ledger, context.quarantine, days, settings
+    )
     print(f"appended: {', '.join(appended) or 'nothing'}")
     rebuild_marts(context.spark.table(table), context.marts, settings)
 

@@ -47,8 +47,12 @@ def _word_pairs(facts: DataFrame, settings: Settings) -> DataFrame:
         words_beside(F.col("tweet"), settings.keywords, MIN_WORD_LENGTH).alias("words"),
     )
     places = texts.select("*", F.posexplode("words").alias("place", "a"))
-    pairs = places.select("keyword", "a", F.explode(F.slice("words", F.col("place") + 2, SPAN)).alias("b"))
-    ordered = pairs.groupBy("keyword", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = places.select(
+        "keyword", "a", F.explode(F.slice("words", F.col("place") + 2, SPAN)).alias("b")
+    )
+    ordered = pairs.groupBy(
+        "keyword", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    )
     ends = (F.struct(F.col(x).alias("word"), F.col(y).alias("other")) for x, y in ("ab", "ba"))
     return ordered.agg(F.count("*").alias("together")).select(
         "keyword", "together", F.inline(F.array(*ends))
@@ -98,9 +102,13 @@ def learn_themes(
         )
         members = trace_roots(scratch.store(nodes.join(parents, "id", "left")))
         peaks = members.groupBy("keyword", "root").agg(
-            F.sum("strength").alias("mass"), F.max("strength").alias("peak"), F.count("*").alias("size")
+            F.sum("strength").alias("mass"),
+            F.max("strength").alias("peak"),
+            F.count("*").alias("size"),
+        )
+        strongest = top_per_group(
+            peaks.where("size > 1"), ["keyword"], [F.desc("mass"), "root"], count
         )
-        strongest = top_per_group(peaks.where("size > 1"), ["keyword"], [F.desc("mass"), "root"], count)
         weight = F.col("strength") / F.col("peak")
         return store(
             members.join(F.broadcast(strongest), ["keyword", "root"])

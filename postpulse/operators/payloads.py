@@ -61,7 +61,7 @@ def decode_json(rows: DataFrame, fields: str = POST_CORE, strict: bool = False)
 
 
 def field_or_null(posts: DataFrame, path: str, data_type: str) -> Column:
-    """A nested field of posts with an inferred schema, which lacks what no post happened to have."""
+    """A nested field of posts whose schema was inferred, and so lacks what no post has."""
     column, found = F.struct("*"), posts.schema
     for name in path.split("."):
         if not isinstance(found, StructType) or name not in found.names:

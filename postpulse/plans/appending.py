@@ -10,6 +10,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from postpulse.operators.curation import curated_rows, damaged_rows, judge_records
 from postpulse.operators.joins import within_ranges_of
@@ -23,9 +24,9 @@ from postpulse.sources.table import Table
 
 
 def _with_present(rows: DataFrame, table: str) -> DataFrame:
-    """Add to distinct, stored fact rows the number of times that each is ``present``."""
+    """Add to distinct fact rows the number of times that each is ``present``."""
     rows.sparkSession.catalog.refreshTable(table)
-    theirs = rows.sparkSession.table(table).select(*FACT_COLUMNS).to(rows.select(*FACT_COLUMNS).schema)
+    theirs = rows.sparkSession.table(table).to(DataType.fromDDL(FACT))
     nearby = theirs.where(F.col("id").isNull() | within_ranges_of(rows, "id"))
     counts = nearby.groupBy(F.struct(*FACT_COLUMNS).alias("row")).agg(F.count("*").alias("present"))
     keyed = rows.withColumn("row", F.struct(*FACT_COLUMNS))
@@ -40,8 +41,8 @@ def _append_missing(ledger: Table, table: str) -> None:
         "copy", F.explode(F.array_repeat(F.lit(0), short))
     )
     columns = (
-        (F.col(field.name) if field.name.lower() in FACT_COLUMNS else F.lit(None)).cast(field.dataType)
-        for field in ledger.spark.table(table).schema
+        (F.col(name) if name.lower() in FACT_COLUMNS else F.lit(None)).cast(data_type)
+        for name, data_type in ledger.spark.table(table).dtypes
     )
     with stored(missing.select(*FACT_COLUMNS)) as rows:
         rows.select(*columns).write.insertInto(table)

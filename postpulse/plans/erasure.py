@@ -51,20 +51,23 @@ def erase_accounts(
     ledger.replace(posts.dropna().distinct())
     erased = ledger.read().withColumn("erased", F.lit(True))
 
-    for table, with_authors in tables.items():
+    def marked(table: Table, rows: DataFrame) -> DataFrame:
+        joined = lookup_join(tables[table](rows), erased, "post")
+        return joined.withColumn("erased", F.coalesce(F.col("erased") | theirs, F.lit(False)))
 
-        def marked(rows: DataFrame, with_authors=with_authors) -> DataFrame:
-            joined = lookup_join(with_authors(rows), erased, "post")
-            return joined.withColumn("erased", F.coalesce(F.col("erased") | theirs, F.lit(False)))
+    def erase_from(table: Table) -> None:
+        touched = table.folders_holding(lambda rows: marked(table, rows).where("erased"))
+        if not touched:
+            return
+        rows = marked(table, table.read(touched))
+        kept = rows.where(~F.col("erased"))
+        if table is stores.index:
+            # A deletion takes the place of an erased document, lest an older version return.
+            deletions = rows.where("erased").selectExpr("doc_id", "revision", "false AS present")
+            kept = kept.unionByName(deletions, allowMissingColumns=True)
+        table.write(kept, touched)
 
-        if touched := table.folders_holding(lambda rows: marked(rows).where("erased")):
-            rows = marked(table.read(touched))
-            if table is stores.index:
-                # A deletion takes the place of an erased document, lest an older version return.
-                deletions = rows.where("erased").select("doc_id", "revision", F.lit(False).alias("present"))
-                rows = rows.where("NOT erased").unionByName(deletions, allowMissingColumns=True)
-            else:
-                rows = rows.where("NOT erased")
-            table.write(rows, touched)
+    for table in tables:
+        erase_from(table)
     refresh_marts(stores.facts.posts(), stores.marts, settings)
     return [path for table in tables for path in table.unused_paths()]

@@ -55,14 +55,16 @@ def _export(judged: DataFrame, stores: Stores, again: Sequence[str], stamps: Sta
     if not again:
         stores.index.update(documents, stamps=stamps)
         return
-    earlier = stores.facts.read(stores.facts.loaded_from(again)).where(F.col("lake_date").isin(*again))
+    loaded = stores.facts.read(stores.facts.loaded_from(again))
+    earlier = loaded.where(F.col("lake_date").isin(*again))
     overwritten = judged.where(F.col("local_date").isin(*again) & (F.col("writes") > 1))
     names = earlier.select("id_str").union(overwritten.select("id_str")).toDF("doc_id")
     with stored(names.join(documents, "doc_id", "left_anti").distinct()) as withdrawn:
         if not withdrawn.isEmpty():
             days = judged.select(F.col("local_date").alias("lake_date")).distinct()
             others = stores.facts.read().join(days, "lake_date", "left_anti")
-            named = others.select(*FACT_COLUMNS, F.coalesce("id_str", F.col("id").cast("string")).alias("doc_id"))
+            name = F.coalesce("id_str", F.col("id").cast("string")).alias("doc_id")
+            named = others.select(*FACT_COLUMNS, name)
             documents = documents.unionByName(named.join(withdrawn, "doc_id", "left_semi"))
         stores.index.update(documents, withdrawn, stamps)
 
@@ -152,7 +154,9 @@ def backfill(
     draft = stores.facts.draft(before)
     built = draft.last_commit()
     folders = stores.lake.folders()
-    pending = sorted(d for d, n in day_versions(folders).items() if not built.covers({f"lake/{d}": n}))
+    pending = sorted(
+        d for d, n in day_versions(folders).items() if not built.covers({f"lake/{d}": n})
+    )
 
     for start in range(0, len(pending), days_per_step):
         days = pending[start : start + days_per_step]
@@ -174,8 +178,8 @@ def reload_day(stores: Stores, day: date, settings: Settings = DEFAULTS) -> None
     on_that_day = local_date(F.col("created_at"), stores.facts.zone) == F.lit(day)
     with stored(judge_records(stores.lake.read(folders), settings)) as judged:
         stores.quarantine.set_aside("reload", damaged_rows(judged), _day_stamps(folders))
-        rows, stamp = _fact_rows(judged).where(on_that_day), stores.facts.next_stamp(f"reload/{day}")
-        stores.facts.write(rows, stores.facts.folders(days), stamp)
+        stamp = stores.facts.next_stamp(f"reload/{day}")
+        stores.facts.write(_fact_rows(judged).where(on_that_day), stores.facts.folders(days), stamp)
 
 
 def merge_late_posts(stores: Stores, settings: Settings = DEFAULTS) -> None:

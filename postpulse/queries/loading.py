@@ -138,7 +138,9 @@ def erase_accounts(
     facts, index = map(erasure.with_fact_authors, (stores.facts.posts(), stores.index.documents()))
     no_arrival, no_name = "CAST(NULL AS BIGINT)", "CAST(NULL AS STRING) AS doc_id"
     return (
-        lake.selectExpr("'lake' AS store", "post", "author", "payload AS content", "arrival", no_name)
+        lake.selectExpr(
+            "'lake' AS store", "post", "author", "payload AS content", "arrival", no_name
+        )
         .union(facts.selectExpr("'facts'", "post", "author", "tweet", no_arrival, no_name))
         .union(index.selectExpr("'index'", "post", "author", "tweet", no_arrival, "doc_id"))
     )

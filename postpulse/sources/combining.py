@@ -23,4 +23,5 @@ def _sessions(rows: DataFrame, gap_seconds: int, zone: str) -> DataFrame:
 
 
 def combine_parts(rows: DataFrame, by: str, **arguments) -> DataFrame:
-    return {"greatest": greatest_per_key, "sums": _sums, "sessions": _sessions}[by](rows, **arguments)
+    ways = {"greatest": greatest_per_key, "sums": _sums, "sessions": _sessions}
+    return ways[by](rows, **arguments)

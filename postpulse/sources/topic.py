@@ -81,7 +81,8 @@ class KafkaTopic:
             own = F.filter("headers", lambda entry: entry["key"] == name)
             return F.get(own, 0)["value"].cast("string").try_cast("long")
 
-        by_time = F.unix_millis("timestamp") * OFFSETS_PER_MILLI + F.col("offset") % OFFSETS_PER_MILLI
+        within_milli = F.col("offset") % OFFSETS_PER_MILLI
+        by_time = F.unix_millis("timestamp") * OFFSETS_PER_MILLI + within_milli
         return records.select(
             F.coalesce(header("arrival"), by_time).alias("arrival"),
             F.coalesce(header("feed"), F.col("partition").cast("long")).alias("feed"),
@@ -98,7 +99,9 @@ class KafkaTopic:
     def as_records(messages: DataFrame) -> DataFrame:
         """The ``value`` and ``headers`` that the connector sends."""
         headers = (
-            F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+            F.struct(
+                F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value")
+            )
             for name in ("arrival", "feed")
         )
         value = F.col("payload").cast("binary").alias("value")

@@ -61,7 +61,9 @@ def follow_leaderboard(
     a sum of what each batch added.
     """
     summed = {"by": "sums", "keys": ["date", "user_name"]}
-    counts = Table(facts.sparkSession, f"{checkpoint}/counts", _USER_COUNTS, "date", combined=summed)
+    counts = Table(
+        facts.sparkSession, f"{checkpoint}/counts", _USER_COUNTS, "date", combined=summed
+    )
     posts = with_date(facts, settings).where(F.col("date").isNotNull()).select("date", "user_name")
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:

@@ -15,7 +15,18 @@ from postpulse.sources.json_lake import JsonLake
 from postpulse.sources.table import Table, open_table
 from postpulse.sources.warehouse import FactTable
 from postpulse.streaming import curation, marts, sessions, thinning
-from tests.build import DAY, NOON, batch_stream, fact, facts_frame, fetch, frame, lake_write, message, post
+from tests.build import (
+    DAY,
+    NOON,
+    batch_stream,
+    fact,
+    facts_frame,
+    fetch,
+    frame,
+    lake_write,
+    message,
+    post,
+)
 from tests.compare import assert_rows, rows_of
 from tests.stops import Stop, run_with_stops
 
@@ -35,7 +46,9 @@ def test_a_document_stays_as_long_as_its_post_has_a_fact_row(stores):
     def load_and_list(*writes):
         land(stores, *writes)
         loading.load_days(stores)
-        assert set(rows_of(stores.facts.posts(), "id")) == set(rows_of(stores.index.documents(), "id"))
+        assert set(rows_of(stores.facts.posts(), "id")) == set(
+            rows_of(stores.index.documents(), "id")
+        )
         return rows_of(stores.index.documents(), "tweet")
 
     assert load_and_list(lake_write(1, post(1, "satu"), EARLIER)) == [("satu",)]
@@ -65,8 +78,8 @@ def test_a_first_load_opens_no_fact_file(spark, stores):
 def test_one_day_is_staged_by_a_filter_at_the_scan(spark, data_dir):
     with patch("postpulse.sources.lake.Lake.land") as landing:
         sandbox.filled_stores(spark, str(data_dir / "sf0.001"), "lake_records", lake_day=DAY)
-    (scan,) = landing.call_args.args[0]._jdf.queryExecution().sparkPlan().collectLeaves().mkString().splitlines()
-    assert "EqualTo(local_date" in scan
+    plan = landing.call_args.args[0]._jdf.queryExecution().sparkPlan()
+    assert "EqualTo(local_date" in plan.collectLeaves().mkString()
 
 
 def test_a_plain_json_lake_is_loaded_once_and_left_alone(spark, stores, tmp_path):
@@ -80,10 +93,14 @@ def test_a_plain_json_lake_is_loaded_once_and_left_alone(spark, stores, tmp_path
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
     lake = JsonLake(spark, str(tmp_path), "posts")
-    assert loading.load_json_lake(lake, stores, [str(EARLIER), "2023-01-01"]).missing == ["2023-01-01"]
+    assert loading.load_json_lake(
+        lake, stores, [str(EARLIER), "2023-01-01"]
+    ).missing == ["2023-01-01"]
     assert run_with_stops(lambda: loading.load_json_lake(lake, stores)) == 3
     assert loading.load_json_lake(lake, stores).loaded == []
-    assert_rows(stores.facts.read().select("lake_date", "id"), [(DAY, 1), (DAY, 2), (DAY, 2), (EARLIER, 3)])
+    assert_rows(
+        stores.facts.read().select("lake_date", "id"), [(DAY, 1), (DAY, 2), (DAY, 2), (EARLIER, 3)]
+    )
     assert rows_of(stores.index.documents(), "doc_id") == [("1",), ("2",), ("3",)]
     assert rows_of(stores.quarantine.read(), "payload") == [(b"{",)]
     assert all((tmp_path / name).read_text() == text for name, text in files.items())
@@ -95,7 +112,9 @@ def test_a_callers_table_gets_each_day_once_even_after_half_an_append(spark, sto
     land(stores, lake_write(1, post(1)), lake_write(2, post(2)), lake_write(3, post(2), EARLIER))
 
     def append():
-        return appending.append_days(stores.lake, "their_posts", f"{tmp_path}/ledger", stores.quarantine)
+        return appending.append_days(
+            stores.lake, "their_posts", f"{tmp_path}/ledger", stores.quarantine
+        )
 
     insert = DataFrameWriter.insertInto
 
@@ -106,12 +125,22 @@ def test_a_callers_table_gets_each_day_once_even_after_half_an_append(spark, sto
     with patch.object(DataFrameWriter, "insertInto", insert_one_row_and_stop), pytest.raises(Stop):
         append()
     assert append() == append() == []
-    assert_rows(spark.table("their_posts").select("note", "id"), [("old", 1), (None, 1), (None, 2), (None, 2)])
+    assert_rows(
+        spark.table("their_posts").select("note", "id"),
+        [("old", 1), (None, 1), (None, 2), (None, 2)],
+    )
 
 
 def test_an_erasure_that_is_stopped_still_reaches_every_store(spark, stores, tmp_path):
-    land(stores, lake_write(1, post(1, user="Gone")), lake_write(2, "{", name="1"), lake_write(3, post(2)))
-    stores.facts.write(facts_frame(spark, [fact(1, user="renamed"), fact(2), fact(None, user="gone")]))
+    land(
+        stores,
+        lake_write(1, post(1, user="Gone")),
+        lake_write(2, "{", name="1"),
+        lake_write(3, post(2)),
+    )
+    stores.facts.write(
+        facts_frame(spark, [fact(1, user="renamed"), fact(2), fact(None, user="gone")])
+    )
     stores.index.update(frame(spark, [("a", *fact(1)), ("b", *fact(2))], schemas.SEARCH_DOCUMENT))
     arguments = stores, ["GONE"], f"{tmp_path}/ledger"
     with patch.object(FactTable, "write", side_effect=Stop), pytest.raises(Stop):
@@ -119,7 +148,9 @@ def test_an_erasure_that_is_stopped_still_reaches_every_store(spark, stores, tmp
     unused = [Path(path.removeprefix("file:")) for path in erasure.erase_accounts(*arguments)]
 
     assert rows_of(stores.lake.read(), "id_str") == [("2",)]
-    assert rows_of(stores.facts.posts()) == rows_of(stores.index.documents().drop("doc_id")) == [fact(2)]
+    assert rows_of(stores.facts.posts()) == rows_of(
+        stores.index.documents().drop("doc_id")
+    ) == [fact(2)]
     assert_rows(open_table(spark, f"{stores.marts.path}/total_tweet").read(), [(1,)])
     holding = [file for file in local(stores.lake).rglob("*.json") if "Gone" in file.read_text()]
     assert holding and all(set(file.parents) & set(unused) for file in holding)
@@ -141,7 +172,9 @@ def test_a_days_batches_write_about_what_they_hold(spark, stores, tmp_path, monk
         return batch_stream(spark, tmp_path / "source", batches, schema)
 
     def fact_rows():
-        return stream(lambda _, n: fact(n, user=f"u{n}", at=NOON + timedelta(seconds=n)), schemas.FACT)
+        return stream(
+            lambda _, n: fact(n, user=f"u{n}", at=NOON + timedelta(seconds=n)), schemas.FACT
+        )
 
     if job == "thinning":
         table = thinning.thinned_feed_table(spark, path)
@@ -167,4 +200,6 @@ def test_two_new_rows_touch_only_their_own_days(spark, tmp_path):
     facts = batch_stream(spark, tmp_path / "source", [month, [month[0], month[-1]]], schemas.FACT)
     table = sessions.sessions_table(spark, str(tmp_path / "table"))
     sessions.follow_sessions(facts, table, str(tmp_path / "checkpoint")).awaitTermination()
-    assert [folder.day for folder in table.folders() if folder.since == 2] == [str(DAY), "2023-03-08"]
+    assert [
+        folder.day for folder in table.folders() if folder.since == 2
+    ] == [str(DAY), "2023-03-08"]

@@ -100,7 +100,9 @@ CASES = {
         [(DAY, "j", 3, 1), *((DAY, name, 2, 2) for name in "abcdefghi")],
     ),
     "cleaning_keyword_loss": (
-        fetched(post(1, "beli sukuk"), post(2, "reksa\ndana"), post(3, "saham"), post(4, "RT @a saham")),
+        fetched(
+            post(1, "beli sukuk"), post(2, "reksa\ndana"), post(3, "saham"), post(4, "RT @a saham")
+        ),
         [("saham", 1, 1, 0, 0), ("reksadana", 0, 1, 0, 1), ("sukuk", 1, 0, 1, 0)],
     ),
     "cleaning_step_audit": (
@@ -158,7 +160,9 @@ CASES = {
     ),
     "reconcile_lake_with_facts": (
         {
-            "lake_records": [lake_write(n, post(n, lang="in" if n < 4 else "en")) for n in range(1, 6)],
+            "lake_records": [
+                lake_write(n, post(n, lang="in" if n < 4 else "en")) for n in range(1, 6)
+            ],
             "post_facts": [fact(2), fact(3), fact(3, at=None), fact(4), fact(None)],
         },
         [(DAY, 3, 1, 1, 1, 1)],
@@ -202,7 +206,11 @@ CASES = {
             fact(4, "saham", at=MIDNIGHT),
             fact(5, "saham", "budi", MIDNIGHT),
         ),
-        [(DAY, "saham", 3, 1, 1, 0.75), (DAY, "sukuk", 1, 1, 1, 0.25), (NEXT_DAY, "saham", 2, 2, 1, 1.0)],
+        [
+            (DAY, "saham", 3, 1, 1, 0.75),
+            (DAY, "sukuk", 1, 1, 1, 0.25),
+            (NEXT_DAY, "saham", 2, 2, 1, 1.0),
+        ],
     ),
     "demand_trend": (
         facts(fact(1), fact(1), fact(2, at=later(days=7))),
@@ -210,7 +218,10 @@ CASES = {
             (DAY, "saham", 2, 2, 2, None),
             *((DAY + timedelta(n), "saham", 0, 2, 2, None) for n in range(1, 7)),
             (DAY + timedelta(7), "saham", 1, 1, 3, 0.5),
-            *((DAY + timedelta(n), k, 0, 0, 0, None) for n in range(8) for k in ("reksadana", "sukuk")),
+            *(
+                (DAY + timedelta(n), k, 0, 0, 0, None)
+                for n in range(8) for k in ("reksadana", "sukuk")
+            ),
         ],
     ),
     "demand_spikes": (
@@ -246,7 +257,11 @@ CASES = {
     ),
     "demand_by_language": (
         fetched(post(1), post(2), post(3, lang="IN"), post(4, lang=None), post(5, "rt @a saham")),
-        [("saham", "in", 2, 0.5, True), ("saham", "IN", 1, 0.25, False), ("saham", None, 1, 0.25, False)],
+        [
+            ("saham", "in", 2, 0.5, True),
+            ("saham", "IN", 1, 0.25, False),
+            ("saham", None, 1, 0.25, False),
+        ],
     ),
     "demand_by_location": (
         fetched(
@@ -280,7 +295,9 @@ CASES = {
         [(MONDAY, "saham", n, *((3, 1) if n in "ab" else (2, 3))) for n in "abcdefghij"],
     ),
     "author_retention": (
-        facts(fact(1), fact(2, user="budi"), fact(3, at=later(days=13)), fact(3, at=later(days=14))),
+        facts(
+            fact(1), fact(2, user="budi"), fact(3, at=later(days=13)), fact(3, at=later(days=14))
+        ),
         [("saham", MONDAY, 0, 2, 2, 1.0), ("saham", MONDAY, 2, 1, 2, 0.5)],
     ),
     "instrument_switches": (
@@ -295,7 +312,12 @@ CASES = {
         [("saham", "saham", 1, 1, 0.5), ("saham", "sukuk", 1, 1, 0.5)],
     ),
     "top_terms_per_keyword": (
-        facts(fact(1, "saham naik naik ya"), fact(2, "sahamku cuan hari"), fact(3, "hari"), fact(4, "")),
+        facts(
+            fact(1, "saham naik naik ya"),
+            fact(2, "sahamku cuan hari"),
+            fact(3, "hari"),
+            fact(4, ""),
+        ),
         [("saham", "cuan", 1, 1, 1, 0.5), ("saham", "naik", 2, 1, 1, 0.5)],
     ),
     "top_hashtags_daily": (
@@ -317,7 +339,9 @@ CASES = {
     ),
     "search_watchlist_posts": (
         {
-            "search_docs": [document("b", 1, "x y"), document("a", 2, "X z"), document("c", 3, "z z")],
+            "search_docs": [
+                document("b", 1, "x y"), document("a", 2, "X z"), document("c", 3, "z z")
+            ],
             "watch_terms": [(1, "saham", "x x"), (2, "saham", "?")],
         },
         [(1, 1, "a", 2, log(1.6) / 2.2), (1, 2, "b", 1, log(1.6) / 2.2)],
@@ -339,7 +363,10 @@ CASES = {
     ),
     "infer_lake_schema": (
         {"lake_records": [lake_write(1, '{"a": {"b": 1e999}, "c": 1, "c": []}', name="1")]},
-        [(DAY, path, kind, 1, 1) for path, kind in [("a", "object"), ("a.b", "number"), ("c", "array")]],
+        [
+            (DAY, path, kind, 1, 1)
+            for path, kind in [("a", "object"), ("a.b", "number"), ("c", "array")]
+        ],
     ),
 }
 

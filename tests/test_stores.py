@@ -191,10 +191,16 @@ def test_what_is_handed_to_the_connectors(spark):
 
 
 def test_the_later_version_wins_whichever_kafka_partition_it_lands_in(spark):
-    sent = frame(spark, [(7, 3, "old"), (8, 3, "new")], "arrival BIGINT, feed BIGINT, payload STRING")
+    sent = frame(
+        spark, [(7, 3, "old"), (8, 3, "new")], "arrival BIGINT, feed BIGINT, payload STRING"
+    )
     is_old = F.col("value") == b"old"
-    placed = {"partition": is_old.cast("int"), "offset": F.when(is_old, 900).otherwise(2).cast("long")}
-    records = KafkaTopic.as_records(sent).withColumns({**placed, "timestamp": F.timestamp_millis(F.lit(5))})
+    placed = {
+        "partition": is_old.cast("int"), "offset": F.when(is_old, 900).otherwise(2).cast("long")
+    }
+    records = KafkaTopic.as_records(sent).withColumns(
+        {**placed, "timestamp": F.timestamp_millis(F.lit(5))}
+    )
     received = KafkaTopic.as_messages(records).select("arrival", "feed", "payload")
     assert_rows(received, [(7, 3, b"old"), (8, 3, b"new")])
 
