@@ -153,7 +153,8 @@ class _Level:
                 # Only where a priority begins is the common prefix not induced.
                 seams = np.flatnonzero(prefixes == UNKNOWN) + popped.start
                 a, b = queue.suffixes[seams] - 1, queue.suffixes[seams - 1] - 1
-                queue.prefixes[seams] = _common_prefix(self.text, a, b, self.limit, (seams == 0) * self.limit)
+                known = (seams == 0) * self.limit
+                queue.prefixes[seams] = _common_prefix(self.text, a, b, self.limit, known)
                 shared = minima.between(popped, prefixes, sources, priorities)
                 shared = np.where(shared == UNKNOWN, UNKNOWN, np.minimum(shared + 1, self.limit))
             queue.push(priorities, earlier[sources], shared)
@@ -215,7 +216,7 @@ class _Level:
 
 
 def _sort_in_memory(text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """What ``sort_suffixes`` returns, by doubling the compared length of suffixes that still tie."""
+    """Like ``sort_suffixes``, by doubling the compared length of the suffixes that still tie."""
     order, ranks = np.arange(len(text)), np.zeros(len(text), np.int64)
     tied, keys, compared = np.arange(len(text)), text, 1
     while len(tied):

@@ -143,8 +143,8 @@ def fit_language_model(
     """Learn a tree of contexts of up to ``order`` bytes for each non-null ``lang`` that has text.
 
     Training reads a seeded sample of whole texts, ``sample_bytes`` shared evenly among the
-    languages, and ignores case. The model goes to every task, so it is counted before it is collected
-    and refused above ``max_grams``.
+    languages, and ignores case. The model goes to every task, so it is counted before it is
+    collected and refused above ``max_grams``.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")

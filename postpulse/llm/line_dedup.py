@@ -134,11 +134,12 @@ def later_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> Data
             "reach", F.max("end").over(so_far)
         )
         stretch = F.col("position") - F.row_number().over(_in_document())
+        run = F.struct(F.min("number").alias("first"), F.max("number").alias("last"))
         runs = (
             reached.where(F.col("position") < F.col("reach"))
             .withColumn("stretch", stretch)
             .groupBy(*IDENTITY, "stretch")
-            .agg(F.struct(F.min("number").alias("first"), F.max("number").alias("last")).alias("run"))
+            .agg(run.alias("run"))
         )
         return store(runs.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list("run")).alias("runs")))
 
@@ -163,10 +164,9 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
         return F.array_join(F.flatten(kept), "\n")
 
     cleaned = F.transform(F.array(F.split(text, "\n")), between_runs)[0]
-    document = F.col("document").dropFields("runs", "n_removed")
+    new_text = F.when(F.size(runs) > 0, cleaned).otherwise(text)
+    document = F.col("document").dropFields("runs", "n_removed").withField("text", new_text)
     removed = F.aggregate(runs, F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
     return found.select(
-        document.withField("text", F.when(F.size(runs) > 0, cleaned).otherwise(text)).alias("document"),
-        runs.alias("runs"),
-        removed.cast("long").alias("n_removed"),
+        document.alias("document"), runs.alias("runs"), removed.cast("long").alias("n_removed")
     ).select("document.*", "runs", "n_removed")

@@ -115,9 +115,8 @@ def plan_mix(
     Repeated rows share their words evenly. The result depends on the rows and the seed only.
     """
     with Scratch(docs.sparkSession) as scratch:
-        measured = docs.select(
-            "doc_id", *identity(), _source_key().alias("key"), count_words(whole_text()).alias("size")
-        )
+        size = count_words(whole_text()).alias("size")
+        measured = docs.select("doc_id", *identity(), _source_key().alias("key"), size)
         sizes = scratch.store(measured.groupBy(measured.columns).agg(F.count("*").alias("rows")))
         sizes = sizes.withColumn("words", F.col("size") * F.col("rows"))
         given = weights.groupBy(_source_key().alias("key")).agg(F.max("weight").alias("weight"))

@@ -96,7 +96,7 @@ def best_fit_packing(spark: SparkSession, dataset: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, dataset: str) -> DataFrame:
     """What is left of each document without the 13-word windows of earlier documents."""
     cleaned = remove_repeated_windows(read_documents(spark, dataset), window=13)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 def suffix_array_dedup(spark: SparkSession, dataset: str) -> DataFrame:

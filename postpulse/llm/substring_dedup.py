@@ -63,12 +63,12 @@ class Words:
 def remove_repeated_windows(
     docs: DataFrame, window: int = 13, chunk_bytes: int = 4 << 20
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the kept words joined by spaces.
+    """Per row: ``doc_id``, ``n_words``, ``n_removed`` and the kept words as ``text``.
 
     A word is removed if it lies in ``window`` consecutive words that also occur in a document
     with a smaller id, judged on the input. Repeats inside a document stay, as do those between
-    rows of one id. A null text gives an empty one, and other columns are not returned. Windows
-    are compared by 96 bits of hash.
+    rows of one id. Kept words are joined by one space, a null text gives an empty one, and other
+    columns are not returned. Windows of different chunks are compared by 96 bits of hash.
     """
     period = (window + 1) // 2
     anchor_words = window - period + 1
@@ -85,8 +85,9 @@ def remove_repeated_windows(
         """Ask about every window that holds a shared anchor."""
         words = Words(chunk)
         starts, keys = anchors(words)
+        starts = starts[buckets.are_shared(keys, shared)]
         # Shifted by period - 1, so that the windows around the first anchors have a place.
-        reached = covered(starts[buckets.are_shared(keys, shared)], period, len(words.rank) + period)
+        reached = covered(starts, period, len(words.rank) + period)
         starts = np.flatnonzero(reached[period - 1 : -1] & (words.remaining >= window))
         keys, ranks = words.hash_of(starts, window), words.rank[starts]
         first, again = first_holders(keys, ranks)
@@ -118,7 +119,8 @@ def remove_repeated_windows(
         starts = np.flatnonzero(words.remaining >= window)
         known, index = find(keys[order], words.hash_of(starts, window))
         starts = starts[known]
-        removed = covered(starts[lowest[order][index[known]] < words.rank[starts]], window, len(words.rank))
+        is_later = lowest[order][index[known]] < words.rank[starts]
+        removed = covered(starts[is_later], window, len(words.rank))
         offsets, kept = offsets_of(words.counts), (~removed).tolist()
         texts = [
             b" ".join(compress(own, kept[start:end])).decode(errors="replace")

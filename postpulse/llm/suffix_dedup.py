@@ -13,7 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from postpulse.llm.arrays import changes, covered, find, from_binary, mix, offsets_of, ranges, to_binary
+from postpulse.llm.arrays import (
+    changes,
+    covered,
+    find,
+    from_binary,
+    mix,
+    offsets_of,
+    ranges,
+    to_binary,
+)
 from postpulse.llm.chunks import (
     ChunkedCorpus,
     chunk_number,
@@ -80,7 +89,8 @@ class Passages:
     def keys(self, chosen=slice(None)) -> np.ndarray:
         """A name for each passage within its chunk."""
         text, starts = self.data.tobytes(), self.starts[chosen]
-        spans = map(slice, starts.tolist(), (starts + self.strings[chosen] + self.length - 1).tolist())
+        ends = starts + self.strings[chosen] + self.length - 1
+        spans = map(slice, starts.tolist(), ends.tolist())
         return np.fromiter(map(xxh3_64_intdigest, map(text.__getitem__, spans)), np.uint64)
 
 
@@ -114,7 +124,9 @@ def earlier_strings(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray, le
     return masks
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 50, chunk_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, length: int = 50, chunk_bytes: int = 4 << 20
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte of a UTF-8 text is removed if it lies in ``length`` consecutive bytes that also occur
@@ -134,7 +146,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, chunk_bytes: int =
         first, again = first_holders(passages.keys(chosen), passages.ranks[chosen])
         order = np.argsort(passages.minimizers[chosen[first]])
         chosen, again = chosen[first][order], again[order]
-        shards, sizes = buckets.of(passages.minimizers[chosen]), passages.strings[chosen] + length - 1
+        shards = buckets.of(passages.minimizers[chosen])
+        sizes = passages.strings[chosen] + length - 1
         sent = messages(
             shards,
             chunk_number(chunk),
@@ -166,11 +179,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, chunk_bytes: int =
         keys = np.fromiter(map(xxh3_64_intdigest, merged.dictionary.to_pylist()), np.uint64)
         told = again | (lowest[index] < ranks) | (masks != 0)
         index = index[told]
-        return messages(bucket[told], chunk[told], keys=keys[index], ranks=lowest[index], masks=masks[told])
+        return messages(
+            bucket[told], chunk[told], keys=keys[index], ranks=lowest[index], masks=masks[told]
+        )
 
     def remove(chunk: pa.Table, verdicts: pa.Table) -> pa.Table:
         passages = Passages(chunk, length)
-        _, _, keys, lowest, masks = entries(verdicts, keys=np.uint64, ranks=np.int64, masks=np.uint32)
+        _, _, keys, lowest, masks = entries(
+            verdicts, keys=np.uint64, ranks=np.int64, masks=np.uint32
+        )
         order = np.argsort(keys)
         known, index = find(keys[order], passages.keys())
         index, strings = order[index[known]], passages.strings[known]
@@ -182,8 +199,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, chunk_bytes: int =
         return _cut_out(chunk["doc_id"], passages.data, passages.offsets, removed)
 
     shared = corpus.shared_keys(lambda chunk: Passages(chunk, length).minimizers)
-    shards = corpus.with_answers(shared, send, message_schema("minimizers", "sizes", "ranks", "again", "data"))
-    verdicts = shards.groupBy("bucket").applyInArrow(judge, message_schema("keys", "ranks", "masks"))
+    shards = corpus.with_answers(
+        shared, send, message_schema("minimizers", "sizes", "ranks", "again", "data")
+    )
+    verdicts = shards.groupBy("bucket").applyInArrow(
+        judge, message_schema("keys", "ranks", "masks")
+    )
     schema = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
     return corpus.with_answers(verdicts, remove, schema)
 

@@ -73,7 +73,9 @@ def _words_in_repeated_windows(windows: Column) -> Column:
 def _word_counts(words: Column) -> Column:
     def from_hashes(hashes: Column) -> Column:
         starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0)))
-        windows = F.transform(starts, lambda _, n: F.xxhash64(F.slice(hashes, n + 1, REPEAT_WINDOW)))
+        windows = F.transform(
+            starts, lambda _, n: F.xxhash64(F.slice(hashes, n + 1, REPEAT_WINDOW))
+        )
         return F.struct(
             F.size(words).alias("n_words"),
             F.length(F.array_join(words, "")).alias("word_chars"),

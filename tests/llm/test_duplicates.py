@@ -17,7 +17,9 @@ from tests.llm.corpus import documents, odd_rows, prose, rank, tangled_rows, wit
 
 @pytest.mark.parametrize("filter_bytes", [1 << 20, 400])
 def test_exact_copies_match_brute_force(spark, filter_bytes):
-    spaced = [(5_001, "a  b"), (5_002, "a\n\tb"), (5_003, " a b"), (5_004, "a\xa0b"), (5_005, "A b")]
+    spaced = [
+        (5_001, "a  b"), (5_002, "a\n\tb"), (5_003, " a b"), (5_004, "a\xa0b"), (5_005, "A b")
+    ]
     rows = tangled_rows(200) + odd_rows() + spaced
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
@@ -100,7 +102,9 @@ def test_crowded_bins_lose_no_link_and_list_no_clique(spark, monkeypatch):
         groups = defaultdict(set)
         for node, leader in connected_components(links).collect():
             groups[leader].add(node)
-    assert set(map(frozenset, groups.values())) == {g for g in components_of(values, 4) if len(g) > 1}
+    assert set(map(frozenset, groups.values())) == {
+        g for g in components_of(values, 4) if len(g) > 1
+    }
 
 
 @pytest.mark.parametrize("fingerprints", [10, 10**9, 10**11])

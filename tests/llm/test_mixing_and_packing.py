@@ -20,7 +20,10 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashes, words_of
 def test_quotas_match_handing_out_seats_one_by_one(spark):
     draw = random.Random(0)
     shards = [
-        {f"k{n}": draw.choice([0.0, 40.0, draw.uniform(0, 900)]) for n in range(draw.randrange(1, 9))}
+        {
+            f"k{n}": draw.choice([0.0, 40.0, draw.uniform(0, 900)])
+            for n in range(draw.randrange(1, 9))
+        }
         for _ in range(40)
     ]
     expected = {}
@@ -31,7 +34,9 @@ def test_quotas_match_handing_out_seats_one_by_one(spark):
         expected |= {(shard, key): quota for key, quota in seats.items()}
     rows = [(shard, *party) for shard, votes in enumerate(shards) for party in votes.items()]
     parties = spark.createDataFrame(rows, "shard long, key string, votes double")
-    assert {(s, key): quota for s, key, quota in mixing.apportion(parties, 16).collect()} == expected
+    assert {
+        (s, key): quota for s, key, quota in mixing.apportion(parties, 16).collect()
+    } == expected
 
 
 def test_targets_are_capped_reshared_and_met(spark):
@@ -82,10 +87,14 @@ AWKWARD = [*" " * 6, *"\n\t\xa0\x85\u2003ab1.é😀'", "'s", "<|endoftext|>", "\
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join), min_size=1, max_size=4)
+)
 def test_encoding_word_by_word_changes_no_id(tokenizer, encoder, texts):
     data = [text.encode() for text in texts]
-    ids, starts = encoder.encode(np.frombuffer(b"".join(data), np.uint8), offsets_of(list(map(len, data))))
+    ids, starts = encoder.encode(
+        np.frombuffer(b"".join(data), np.uint8), offsets_of(list(map(len, data)))
+    )
     assert [part.tolist() for part in np.split(ids, starts[1:-1])] == [
         tokenizer.encode(text, add_special_tokens=False).ids for text in texts
     ]
@@ -113,7 +122,9 @@ def test_sequences_hold_every_token_once_and_without_gaps(spark, tokenizer, monk
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         for piece, end in enumerate(range(len(ids) % 64 or 64, len(ids) + 1, 64)):
             start = max(end - 64, 0)
-            expected[doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()] += 1
+            expected[
+                doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()
+            ] += 1
 
     path = tokenizing.tokenizer_file(queries.TOKENIZER)
     pieces = tokenizing.cut_into_pieces(with_clashes(documents(spark, rows)), path, 64, 2)
@@ -126,7 +137,9 @@ def test_sequences_hold_every_token_once_and_without_gaps(spark, tokenizer, monk
         *offsets, end = accumulate((row.length for row in own), initial=0)
         assert [row.offset for row in own] == offsets and end <= 64
     assert len(sequences) <= 1.01 * sum(key[3] * n for key, n in expected.items()) / 64
-    assert {row.sequence_id: row.token_ids for row in packing.assemble_sequences(packed).collect()} == {
+    assert {
+        row.sequence_id: row.token_ids for row in packing.assemble_sequences(packed).collect()
+    } == {
         number: b"".join(row.token_ids for row in own) for number, own in sequences.items()
     }
 
@@ -146,7 +159,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rows += [(40 + n, prose(n, 300).replace("w", "#$%"), "a") for n in range(20)]
     rows += [(60, rows[0][1], "a"), (61, f"{prose(1, 300)} w1\n{line}", "a")]
     labels = [(n, int(n < 40)) for n in range(60)]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(
+        labels, "doc_id long, quality int"
+    ).write.parquet(f"{tmp_path}/labels.parquet")
 
     good, lined, distinct, mixed, packed = run_stages(spark, documents(spark, rows), str(tmp_path))
     assert {row.doc_id for row in good} == {*range(40), 60, 61}
@@ -155,12 +170,16 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert all(row.n_chars == len(row.text) for row in lined)
     assert {row.doc_id for row in distinct} == set(range(40))
     assert Counter(row.source for row in mixed)["a"] == pytest.approx(40 * 5 / 7, abs=1.5)
-    assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(r.doc_id for r in mixed)
+    assert Counter(
+        row.doc_id for row in packed if row.piece == 0
+    ) == Counter(r.doc_id for r in mixed)
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []])
 def test_every_stage_takes_odd_rows(spark, tmp_path, rows):
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(
+        [], "doc_id long, quality int"
+    ).write.parquet(f"{tmp_path}/labels.parquet")
     docs = with_clashes(documents(spark, rows))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         found = stage(spark, docs, str(tmp_path))
