@@ -160,39 +160,32 @@ def rows_on_disk(table: Table) -> int:
     return table.spark.read.option("recursiveFileLookup", True).parquet(table.path).count()
 
 
-@pytest.mark.parametrize("job", ["thinning", "sessions", "leaderboard", "curation"])
-def test_a_days_batches_write_about_what_they_hold(spark, stores, tmp_path, monkeypatch, job):
+def test_a_days_batches_write_about_what_they_hold(spark, stores, tmp_path, monkeypatch):
     monkeypatch.setattr("postpulse.sources.table.PARTS_PER_FOLD", 8)
-    path, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
 
-    def stream(row, schema):
+    def stream(name, row, schema):
         """Ten new rows a batch, and one from the batch before again."""
         numbers = [[*range(10 * n, 10 * n + 10), max(10 * n - 1, 0)] for n in range(BATCHES)]
         batches = [[row(11 * n + k, x) for k, x in enumerate(own)] for n, own in enumerate(numbers)]
-        return batch_stream(spark, tmp_path / "source", batches, schema)
-
-    def fact_rows():
-        return stream(
-            lambda _, n: fact(n, user=f"u{n}", at=NOON + timedelta(seconds=n)), schemas.FACT
-        )
-
-    if job == "thinning":
-        table = thinning.thinned_feed_table(spark, path)
-        results = stream(lambda arrival, n: fetch(arrival, post(n), feed=n), schemas.SEARCH_RESULT)
-        thinning.thin_to_table(results, table, checkpoint).awaitTermination()
-    elif job == "sessions":
-        table = sessions.sessions_table(spark, path)
-        sessions.follow_sessions(fact_rows(), table, checkpoint).awaitTermination()
-    elif job == "leaderboard":
-        board = marts.leaderboard_table(spark, path)
-        marts.follow_leaderboard(fact_rows(), board, checkpoint).awaitTermination()
-        table = open_table(spark, f"{checkpoint}/counts")
-    else:
-        messages = stream(lambda arrival, n: message(arrival, post(n)), schemas.MESSAGE)
-        curation.curate_topic(messages, stores, checkpoint).awaitTermination()
-        table = stores.facts
-    assert open_table(spark, table.path).read().count() == 10 * BATCHES
-    assert rows_on_disk(table) <= 2 * 11 * BATCHES
+        return batch_stream(spark, tmp_path / name, batches, schema)
+
+    facts = stream("facts", lambda _, n: fact(n, user=f"u{n}"), schemas.FACT)
+    results = stream("results", lambda at, n: fetch(at, post(n), feed=n), schemas.SEARCH_RESULT)
+    messages = stream("messages", lambda at, n: message(at, post(n)), schemas.MESSAGE)
+    thinned = thinning.thinned_feed_table(spark, f"{tmp_path}/thinned")
+    bursts = sessions.sessions_table(spark, f"{tmp_path}/bursts")
+    board = marts.leaderboard_table(spark, f"{tmp_path}/board")
+    for query in [
+        thinning.thin_to_table(results, thinned, f"{tmp_path}/a"),
+        sessions.follow_sessions(facts, bursts, f"{tmp_path}/b"),
+        marts.follow_leaderboard(facts, board, f"{tmp_path}/c"),
+        curation.curate_topic(messages, stores, f"{tmp_path}/d"),
+    ]:
+        query.awaitTermination()
+    for path in (thinned.path, bursts.path, f"{tmp_path}/c/counts", stores.facts.path):
+        table = open_table(spark, path)
+        assert table.read().count() == 10 * BATCHES, path
+        assert rows_on_disk(table) <= 2 * 11 * BATCHES, path
 
 
 def test_two_new_rows_touch_only_their_own_days(spark, tmp_path):
