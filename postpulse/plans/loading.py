@@ -178,8 +178,8 @@ def reload_day(stores: Stores, day: date, settings: Settings = DEFAULTS) -> None
     on_that_day = local_date(F.col("created_at"), stores.facts.zone) == F.lit(day)
     with stored(judge_records(stores.lake.read(folders), settings)) as judged:
         stores.quarantine.set_aside("reload", damaged_rows(judged), _day_stamps(folders))
-        stamp = stores.facts.next_stamp(f"reload/{day}")
-        stores.facts.write(_fact_rows(judged).where(on_that_day), stores.facts.folders(days), stamp)
+        stores.facts.expect_rows_from(day.isoformat())
+        stores.facts.write(_fact_rows(judged).where(on_that_day), stores.facts.folders(days))
 
 
 def merge_late_posts(stores: Stores, settings: Settings = DEFAULTS) -> None:
@@ -194,4 +194,5 @@ def merge_late_posts(stores: Stores, settings: Settings = DEFAULTS) -> None:
         stores.quarantine.set_aside("merge", damaged_rows(judged), {"lake": lake.number})
         latest = latest_per_key(judged.where(F.col("id").isNotNull()), ["id"])
         posts = scratch.store(_fact_rows(latest))
-        stores.facts.upsert(posts, posts.select("id"), stores.facts.next_stamp("merge/*"))
+        stores.facts.expect_rows_from("*")
+        stores.facts.upsert(posts, posts.select("id"))

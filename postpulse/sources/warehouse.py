@@ -73,16 +73,16 @@ class FactTable(Table):
     def loaded_from(self, lake_days: Collection[str]) -> list[Folder]:
         """The folders with rows from these lake days. For days never loaded, none is opened.
 
-        A job that writes rows of a lake day has a stamp that ends in that day, or in ``*``.
+        Loads and ``expect_rows_from`` leave a stamp that ends in the day, or in ``*`` for any.
         """
         named = {stamp.rpartition("/")[2] for stamp in self.last_commit().stamps}
         if named.isdisjoint([*lake_days, "*"]):
             return []
         return self.folders_holding(lambda old: old.where(F.col("lake_date").isin(*lake_days)))
 
-    def next_stamp(self, name: str) -> Stamps:
-        """A stamp that no commit has yet, for a write that must never be skipped."""
-        return {name: self.last_commit().number}
+    def expect_rows_from(self, lake_day: str) -> None:
+        """Note that a job other than ``load`` is about to write rows of a lake day, or of ``*``."""
+        self._log.swap([], [], {f"repair/{lake_day}": 0})
 
     def load(self, rows: DataFrame, lake_days: Collection[str], stamps: Stamps) -> None:
         """Append rows curated from ``lake_days``, in place of any that came from there before."""
