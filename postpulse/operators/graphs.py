@@ -4,12 +4,13 @@ Each step is written to the shared folder. That cuts the lineage, so a lost exec
 of one step, and it tells Spark the size of each side of the next joins.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import fits_broadcast, lookup_join
+from postpulse.operators.joins import lookup_join
 from postpulse.sources.scratch import Scratch, store
 
 
@@ -74,16 +75,21 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, few_edges: int = 0, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """``node`` and ``leader``, a node that its component shares, for stored edges ``a``, ``b``.
 
     By randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the one
     of itself and its neighbours that hashes lowest. The graph shrinks by a constant factor each
     step whatever its shape, so even one long chain takes a logarithmic number of steps.
+
+    The last steps cost little but their start-up. To skip them, pass a ``finish`` that finds the
+    leaders of a contracted graph with at most ``few_edges``.
     """
     with Scratch(edges.sparkSession) as scratch:
         merges: list[DataFrame] = []
-        while not merges or not edges.isEmpty():
+        while not merges or (edges_left := edges.count()) > few_edges:
             own, other = (
                 F.struct(F.xxhash64(end, F.lit(len(merges))), F.col(end).alias("node"))
                 for end in ("node", "neighbour")
@@ -94,10 +100,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merged = _relabel(_relabel(edges, "a", leaders), "b", leaders)
             pairs = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             edges = scratch.store(pairs.where(F.col("a") != F.col("b")).distinct())
-
-        members = merges[0]
-        for leaders in merges[1:]:
-            members = _relabel(members, "leader", leaders)
-            if not fits_broadcast(leaders):
+        if edges_left:
+            merges.append(scratch.store(finish(edges)))
+
+        # From the smallest graph back to the largest, so that each step's nodes are joined once.
+        members = merges.pop()
+        while merges:
+            members = _relabel(merges.pop(), "leader", members)
+            if merges:
                 members = scratch.store(members)
         return store(members.select("node", "leader"))

@@ -1,12 +1,15 @@
 """Joins that check a side's size before broadcasting it, and survive a hot key otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.sources.scratch import cached
+
 # A key with at least this share of the rows is hot, which makes at most 1,000 of them.
 HOT_SHARE = 0.001
 
@@ -60,3 +63,29 @@ def lookup_join(
     stays = F.col(key).isNull() | is_hot
     in_place = rows.where(stays).join(F.broadcast(lookup.where(is_hot)), key, how)
     return in_place.unionByName(rows.where(~stays).join(lookup, key, how))
+
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, key: str, hot: Sequence
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup_join`` of the same stored rows to one lookup after another.
+
+    The rows are shuffled and sorted once and cached that way, so each join moves only its lookup.
+    Blocks that go with an executor are made again from the stored rows.
+    """
+    if fits_broadcast(rows):
+        yield lambda lookup: lookup_join(rows, lookup, key, "inner")
+        return
+    is_hot = F.col(key).isin(*hot)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_key = rows.where(~is_hot).repartition(partitions, key).sortWithinPartitions(key)
+
+    def join(lookup: DataFrame) -> DataFrame:
+        in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key)
+        return in_place.unionByName(by_key.join(lookup, key))
+
+    with cached(by_key):
+        # Spark relies on a cached table's partitioning only after it has been computed.
+        by_key.count()
+        yield join

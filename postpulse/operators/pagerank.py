@@ -8,6 +8,7 @@ handful of numbers, are worked out locally.
 """
 
 import math
+from contextlib import ExitStack
 from functools import reduce
 from itertools import count
 
@@ -15,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import HOT_SHARE, lookup_join
+from postpulse.operators.joins import HOT_SHARE, lookup_join, repeated_lookup
 from postpulse.sources.scratch import Scratch, store
 
 STEPS_PER_MIX = 10
@@ -55,10 +56,8 @@ def _link_lists(links: DataFrame, nodes: DataFrame, seed: int, damping: float) -
     )
 
 
-def _pass_on(amounts: DataFrame, lists: DataFrame, hot: list[int]) -> DataFrame:
-    offers = lookup_join(lists, amounts, "key", "inner", hot).selectExpr(
-        "explode(targets) AS key", "amount * share AS amount"
-    )
+def _pass_on(lists_with_amounts: DataFrame) -> DataFrame:
+    offers = lists_with_amounts.selectExpr("explode(targets) AS key", "amount * share AS amount")
     return offers.groupBy("key").agg(F.sum("amount").alias("amount"))
 
 
@@ -133,14 +132,15 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     hot_from = max(HOT_SHARE * link_count, LINKS_PER_PART)
     hot_nodes = keyed.where(F.col("out_links") > hot_from).select("key")
     hot = [key for (key,) in hot_nodes.collect()] if most_links > hot_from else []
-    with Scratch(links.sparkSession) as scratch:
+    with Scratch(links.sparkSession) as scratch, ExitStack() as held:
         lists = scratch.store(_link_lists(links, nodes, seed, damping))
+        lists_with = held.enter_context(repeated_lookup(lists, "key", hot))
         state = keyed.select("key", F.lit(0.0).alias("score"), F.lit(base).alias("amount"))
         unsettled = math.inf
         while unsettled > _allowed_unsettled(node_count, damping, tolerance):
             steps = [state.select("key", "amount")]
             for _ in range(STEPS_PER_MIX):
-                steps.append(scratch.store(_pass_on(steps[-1], lists, hot)))
+                steps.append(scratch.store(_pass_on(lists_with(steps[-1]))))
             state = _settle(scratch.store(_side_by_side(state, steps)), base)
             worst = F.max(F.abs("amount") / F.greatest("score", F.lit(base)))
             unsettled, total = state.agg(worst, F.sum("score")).first()

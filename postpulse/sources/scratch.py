@@ -61,13 +61,13 @@ def stored(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Cache a micro-batch that feeds several writes. Lost blocks are read again from its source.
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows, such as a micro-batch, that are read repeatedly. Lost blocks are computed again.
 
-    Rows that come out of a shuffle are better ``stored``, since Spark would cache them in as many
-    pieces as there are shuffle partitions, however few they are.
+    Rows that come out of a shuffle are better ``stored`` unless their partitioning is wanted, since
+    Spark caches them in as many pieces as there are shuffle partitions, however few they are.
     """
     try:
-        yield batch.persist()
+        yield rows.persist()
     finally:
-        batch.unpersist()
+        rows.unpersist()

@@ -5,6 +5,7 @@ import pytest
 
 from postpulse.operators import pagerank
 from postpulse.operators.graphs import connected_components, trace_roots
+from postpulse.operators.joins import repeated_lookup
 from postpulse.queries.reports import mention_influence
 from postpulse.sources.scratch import store
 from tests.build import frame
@@ -52,6 +53,17 @@ def test_components_of_a_long_chain_a_star_and_small_groups(spark):
     assert sorted(map(sorted, members.values())) == [list(group) for group in groups]
 
 
+@pytest.mark.parametrize("hot", [[], [0]])
+def test_repeated_lookups_shuffle_only_the_lookup(spark, no_broadcasts, hot):
+    rows = store(spark.range(90).selectExpr("id", "greatest(id - 30, 0) AS key"))
+    lookup = store(spark.range(50).selectExpr("id AS key", "-id AS amount"))
+    with repeated_lookup(rows, "key", hot) as rows_with:
+        joined = rows_with(lookup)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ENSURE_REQUIREMENTS") == 1
+        assert_rows(joined.select("id", "amount"), [(n, min(30 - n, 0)) for n in range(80)])
+
+
 def test_page_rank_with_a_hub_circles_a_chain_and_dead_ends(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr(pagerank, "LINKS_PER_PART", 20)
     random = Random(5)
