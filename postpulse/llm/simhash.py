@@ -26,6 +26,9 @@ SEED = 42
 TILE_ROWS = 256
 SHINGLE_BLOCK = 1 << 16
 
+# Once contraction has left no more links than this (2 MB), one task unites what they connect.
+FEW_LINKS = 1 << 17
+
 
 def simhash(text: bytes, shingle_words: int) -> int:
     """The bits set in over half of the hashes of a text's shingles, as a signed 64-bit number."""
@@ -140,6 +143,25 @@ def spanning_links(distinct: DataFrame, radius: int, bin_rows: int, scratch: Scr
     return scratch.store(links.distinct())
 
 
+def link_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``leader`` for every fingerprint in stored ``links``.
+
+    Links are contracted across the cluster, at least once and until ``FEW_LINKS`` are left.
+    """
+
+    def unite(few: pa.Table) -> pa.Table:
+        ends = np.concatenate([few["a"].to_numpy(), few["b"].to_numpy()])
+        nodes, places = np.unique(ends, return_inverse=True)
+        leaders = np.arange(len(nodes))
+        _unite(leaders, *np.split(places, 2))
+        return pa.table({"node": nodes, "leader": nodes[leaders]})
+
+    def finish(few: DataFrame) -> DataFrame:
+        return few.groupBy().applyInArrow(unite, "node long, leader long")
+
+    return connected_components(links, FEW_LINKS, finish)
+
+
 def simhash_components(
     docs: DataFrame, shingle_words: int = 4, radius: int = 4, bin_rows: int = 2_048
 ) -> DataFrame:
@@ -156,7 +178,7 @@ def simhash_components(
     with Scratch(docs.sparkSession) as scratch:
         distinct = scratch.store(rows.groupBy("value").agg(first))
         links = spanning_links(distinct.select("value"), radius, bin_rows, scratch)
-        leaders = connected_components(links).withColumnRenamed("node", "value")
+        leaders = link_components(links).withColumnRenamed("node", "value")
         linked = scratch.store(distinct.join(leaders, "value"))
         firsts = scratch.store(linked.groupBy("leader").agg(F.min("first").alias("first")))
         components = linked.drop("first").join(firsts, "leader").select("value", "first")

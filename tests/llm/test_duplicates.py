@@ -10,16 +10,13 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from postpulse.llm import exact_dedup, simhash
-from postpulse.operators.graphs import connected_components
-from postpulse.sources.scratch import Scratch
+from postpulse.sources.scratch import Scratch, store
 from tests.llm.corpus import documents, odd_rows, prose, rank, tangled_rows, with_clashes, words_of
 
 
 @pytest.mark.parametrize("filter_bytes", [1 << 20, 400])
 def test_exact_copies_match_brute_force(spark, filter_bytes):
-    spaced = [
-        (5_001, "a  b"), (5_002, "a\n\tb"), (5_003, " a b"), (5_004, "a\xa0b"), (5_005, "A b")
-    ]
+    spaced = list(enumerate(["a  b", "a\n\tb", " a b", "a\xa0b", "A b"], start=5_001))
     rows = tangled_rows(200) + odd_rows() + spaced
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
@@ -100,13 +97,25 @@ def test_crowded_bins_lose_no_link_and_list_no_clique(spark, monkeypatch):
         links = simhash.spanning_links(distinct, 4, 20, scratch)
         assert all((a ^ b).bit_count() <= 24 for a, b in links.collect())
         groups = defaultdict(set)
-        for node, leader in connected_components(links).collect():
+        for node, leader in simhash.link_components(links).collect():
             groups[leader].add(node)
     assert set(map(frozenset, groups.values())) == {
         g for g in components_of(values, 4) if len(g) > 1
     }
 
 
+@pytest.mark.parametrize("few_links", [60, 1_000])
+def test_chains_are_united_however_many_links_one_task_may_take(spark, monkeypatch, few_links):
+    monkeypatch.setattr(simhash, "FEW_LINKS", few_links)
+    chains = [range(-200, 100), range(500, 540), range(900, 902)]
+    pairs = [pair for chain in chains for pair in zip(chain, chain[1:])]
+    links = store(spark.createDataFrame(pairs, "a long, b long"))
+    groups = defaultdict(list)
+    for node, leader in sorted(simhash.link_components(links).collect()):
+        groups[leader].append(node)
+    assert sorted(groups.values()) == [list(chain) for chain in chains]
+
+
 @pytest.mark.parametrize("fingerprints", [10, 10**9, 10**11])
 def test_close_fingerprints_agree_on_some_mask_at_every_size(fingerprints):
     masks = np.array(simhash.agreement_masks(4, fingerprints, 2_048)).view(np.uint64)
