@@ -34,9 +34,8 @@ def test_quotas_match_handing_out_seats_one_by_one(spark):
         expected |= {(shard, key): quota for key, quota in seats.items()}
     rows = [(shard, *party) for shard, votes in enumerate(shards) for party in votes.items()]
     parties = spark.createDataFrame(rows, "shard long, key string, votes double")
-    assert {
-        (s, key): quota for s, key, quota in mixing.apportion(parties, 16).collect()
-    } == expected
+    quotas = mixing.apportion(parties, 16).collect()
+    assert {(shard, key): quota for shard, key, quota in quotas} == expected
 
 
 def test_targets_are_capped_reshared_and_met(spark):
@@ -122,9 +121,8 @@ def test_sequences_hold_every_token_once_and_without_gaps(spark, tokenizer, monk
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         for piece, end in enumerate(range(len(ids) % 64 or 64, len(ids) + 1, 64)):
             start = max(end - 64, 0)
-            expected[
-                doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()
-            ] += 1
+            token_ids = np.array(ids[start:end], "<u4").tobytes()
+            expected[doc_id, piece, start, end - start, token_ids] += 1
 
     path = tokenizing.tokenizer_file(queries.TOKENIZER)
     pieces = tokenizing.cut_into_pieces(with_clashes(documents(spark, rows)), path, 64, 2)
@@ -137,11 +135,14 @@ def test_sequences_hold_every_token_once_and_without_gaps(spark, tokenizer, monk
         *offsets, end = accumulate((row.length for row in own), initial=0)
         assert [row.offset for row in own] == offsets and end <= 64
     assert len(sequences) <= 1.01 * sum(key[3] * n for key, n in expected.items()) / 64
-    assert {
-        row.sequence_id: row.token_ids for row in packing.assemble_sequences(packed).collect()
-    } == {
-        number: b"".join(row.token_ids for row in own) for number, own in sequences.items()
-    }
+    joined = {number: b"".join(row.token_ids for row in own) for number, own in sequences.items()}
+    assembled = packing.assemble_sequences(packed).collect()
+    assert {row.sequence_id: row.token_ids for row in assembled} == joined
+
+
+def write_labels(spark, dataset, labels: list[tuple]) -> None:
+    rows = spark.createDataFrame(labels, "doc_id long, quality int")
+    rows.write.parquet(f"{dataset}/labels.parquet")
 
 
 def run_stages(spark, docs, dataset) -> list[list]:
@@ -158,10 +159,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rows = [(n, f"{prose(n, 300)}\n{line}", "ab"[n % 2]) for n in range(40)]
     rows += [(40 + n, prose(n, 300).replace("w", "#$%"), "a") for n in range(20)]
     rows += [(60, rows[0][1], "a"), (61, f"{prose(1, 300)} w1\n{line}", "a")]
-    labels = [(n, int(n < 40)) for n in range(60)]
-    spark.createDataFrame(
-        labels, "doc_id long, quality int"
-    ).write.parquet(f"{tmp_path}/labels.parquet")
+    write_labels(spark, tmp_path, [(n, int(n < 40)) for n in range(60)])
 
     good, lined, distinct, mixed, packed = run_stages(spark, documents(spark, rows), str(tmp_path))
     assert {row.doc_id for row in good} == {*range(40), 60, 61}
@@ -170,16 +168,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert all(row.n_chars == len(row.text) for row in lined)
     assert {row.doc_id for row in distinct} == set(range(40))
     assert Counter(row.source for row in mixed)["a"] == pytest.approx(40 * 5 / 7, abs=1.5)
-    assert Counter(
-        row.doc_id for row in packed if row.piece == 0
-    ) == Counter(r.doc_id for r in mixed)
+    begun = Counter(row.doc_id for row in packed if row.piece == 0)
+    assert begun == Counter(row.doc_id for row in mixed)
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []])
 def test_every_stage_takes_odd_rows(spark, tmp_path, rows):
-    spark.createDataFrame(
-        [], "doc_id long, quality int"
-    ).write.parquet(f"{tmp_path}/labels.parquet")
+    write_labels(spark, tmp_path, [])
     docs = with_clashes(documents(spark, rows))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         found = stage(spark, docs, str(tmp_path))

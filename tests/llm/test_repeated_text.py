@@ -45,13 +45,10 @@ def test_a_difference_cover_aligns_any_two_positions(period):
 def test_windows_of_words_match_brute_force(spark, window):
     rows = tangled_rows(150) + odd_rows()
     sequences = [(row[0], tuple(words_of(row[1]))) for row in rows]
-    expected = Counter(
-        (
-            n, len(words), len(gone), b" ".join(w
-            for i, w in enumerate(words) if i not in gone).decode()
-        )
-        for (n, words), gone in zip(sequences, removed_places(sequences, window))
-    )
+    expected = Counter()
+    for (doc_id, words), gone in zip(sequences, removed_places(sequences, window)):
+        kept = b" ".join(word for place, word in enumerate(words) if place not in gone)
+        expected[doc_id, len(words), len(gone), kept.decode()] += 1
     found = remove_repeated_windows(with_clashes(documents(spark, rows)), window, chunk_bytes=9_000)
     assert Counter(map(tuple, found.collect())) == expected
 
@@ -64,9 +61,8 @@ def test_byte_strings_match_brute_force(spark, length):
     for (doc_id, data), gone in zip(sequences, removed_places(sequences, length)):
         runs = [list(run) for _, run in groupby(enumerate(sorted(gone)), lambda x: x[1] - x[0])]
         spans = tuple((run[0][1], run[-1][1] + 1) for run in runs)
-        expected[
-            doc_id, len(data), spans, bytes(b for i, b in enumerate(data) if i not in gone)
-        ] += 1
+        kept = bytes(byte for place, byte in enumerate(data) if place not in gone)
+        expected[doc_id, len(data), spans, kept] += 1
     found = remove_repeated_bytes(with_clashes(documents(spark, rows)), length, chunk_bytes=9_000)
     assert expected == Counter(
         (row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept))
