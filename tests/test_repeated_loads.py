@@ -46,9 +46,8 @@ def test_a_document_stays_as_long_as_its_post_has_a_fact_row(stores):
     def load_and_list(*writes):
         land(stores, *writes)
         loading.load_days(stores)
-        assert set(rows_of(stores.facts.posts(), "id")) == set(
-            rows_of(stores.index.documents(), "id")
-        )
+        indexed = rows_of(stores.index.documents(), "id")
+        assert set(rows_of(stores.facts.posts(), "id")) == set(indexed)
         return rows_of(stores.index.documents(), "tweet")
 
     assert load_and_list(lake_write(1, post(1, "satu"), EARLIER)) == [("satu",)]
@@ -93,9 +92,8 @@ def test_a_plain_json_lake_is_loaded_once_and_left_alone(spark, stores, tmp_path
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
     lake = JsonLake(spark, str(tmp_path), "posts")
-    assert loading.load_json_lake(
-        lake, stores, [str(EARLIER), "2023-01-01"]
-    ).missing == ["2023-01-01"]
+    report = loading.load_json_lake(lake, stores, [str(EARLIER), "2023-01-01"])
+    assert report.missing == ["2023-01-01"]
     assert run_with_stops(lambda: loading.load_json_lake(lake, stores)) == 3
     assert loading.load_json_lake(lake, stores).loaded == []
     assert_rows(
@@ -148,9 +146,8 @@ def test_an_erasure_that_is_stopped_still_reaches_every_store(spark, stores, tmp
     unused = [Path(path.removeprefix("file:")) for path in erasure.erase_accounts(*arguments)]
 
     assert rows_of(stores.lake.read(), "id_str") == [("2",)]
-    assert rows_of(stores.facts.posts()) == rows_of(
-        stores.index.documents().drop("doc_id")
-    ) == [fact(2)]
+    assert rows_of(stores.facts.posts()) == [fact(2)]
+    assert rows_of(stores.index.documents().drop("doc_id")) == [fact(2)]
     assert_rows(open_table(spark, f"{stores.marts.path}/total_tweet").read(), [(1,)])
     holding = [file for file in local(stores.lake).rglob("*.json") if "Gone" in file.read_text()]
     assert holding and all(set(file.parents) & set(unused) for file in holding)
@@ -193,6 +190,5 @@ def test_two_new_rows_touch_only_their_own_days(spark, tmp_path):
     facts = batch_stream(spark, tmp_path / "source", [month, [month[0], month[-1]]], schemas.FACT)
     table = sessions.sessions_table(spark, str(tmp_path / "table"))
     sessions.follow_sessions(facts, table, str(tmp_path / "checkpoint")).awaitTermination()
-    assert [
-        folder.day for folder in table.folders() if folder.since == 2
-    ] == [str(DAY), "2023-03-08"]
+    written = [folder.day for folder in table.folders() if folder.since == 2]
+    assert written == [str(DAY), "2023-03-08"]
