@@ -7,6 +7,9 @@ run of that length. A suffix that is not the first of its interval starts a late
 
 A line that occurs once is in no repeat, so it ends the suffixes before it and starts none. Equal
 suffixes share one entry of the array, so no line is too frequent.
+
+A short run may repeat by chance, but not often. The interval of a run lies inside that of its first
+line, so the lines of a frequent run are frequent too, and counting single lines finds them all.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,7 +39,7 @@ def _ahead(column: str, lines: int) -> Column:
 
 
 def _repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The lines that occur more than once, with their ``line_id``.
+    """The lines that occur more than once, with their ``line_id`` and number of ``copies``.
 
     ``number`` counts all lines of a document and ``position`` those with a word. Lines are
     compared by 128-bit digest.
@@ -55,8 +58,8 @@ def _repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     )
     rows = per_document.select(*IDENTITY, F.posexplode("lines").alias("position", "line"))
     rows = rows.select(*IDENTITY, "position", "line.*")
-    repeated = rows.groupBy("digest").count().where("count > 1")
-    ids = scratch.store(repeated.select("digest", F.monotonically_increasing_id().alias("line_id")))
+    repeated = rows.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1")
+    ids = scratch.store(repeated.withColumn("line_id", F.monotonically_increasing_id()))
     return scratch.store(rows.join(ids, "digest").drop("digest"))
 
 
@@ -116,7 +119,9 @@ def first_places(array: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
     return scratch.store(joined.groupBy("order").agg(in_order.alias("firsts")))
 
 
-def later_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
+def later_runs(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 40, min_copies: int = 5
+) -> DataFrame:
     """``IDENTITY`` and ``runs``, the ``first`` and ``last`` line of each maximal stretch to delete.
 
     A longer run is covered by its runs of ``min_lines``, so suffixes are sorted no deeper than
@@ -127,7 +132,9 @@ def later_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> Data
         suffixes = suffixes.join(first_places(array, min_lines, scratch), "order")
         length = F.size(F.filter("firsts", lambda first: first < _place()))
         chars = F.aggregate(F.slice("sizes", 1, length), F.lit(0), lambda a, b: a + b)
-        end = F.when((length >= min_lines) | (chars >= min_chars), F.col("position") + length)
+        is_long = (length >= min_lines) | (chars >= min_chars)
+        is_frequent = (length > 0) & (F.col("copies") >= min_copies)
+        end = F.col("position") + F.when(is_long, length).when(is_frequent, 1)
 
         so_far = _in_document().rowsBetween(Window.unboundedPreceding, 0)
         reached = suffixes.select(*IDENTITY, "position", "number", end.alias("end")).withColumn(
@@ -144,17 +151,19 @@ def later_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> Data
         return store(runs.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list("run")).alias("runs")))
 
 
-def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
+def delete_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 40, min_copies: int = 5
+) -> DataFrame:
     """Every row with its ``text`` cleaned, the ``runs`` deleted and their ``n_removed`` lines.
 
     A run of consecutive lines is deleted if the same run starts earlier, in this document or one
-    before it, and has at least ``min_lines`` lines or ``min_chars`` characters. Runs are judged
-    on the input. Lines are split at line feeds and numbered from 0; blank ones are skipped in
-    matching and go only from inside a deleted run. A text without deletions, null included, is
-    unchanged. Rows with the same id and text count as one document, and different texts under
-    one id are ordered by their hash.
+    before it, and has at least ``min_lines`` lines or ``min_chars`` characters or, however short,
+    occurs at least ``min_copies`` times in the corpus. Runs are judged on the input. Lines are
+    split at line feeds and numbered from 0; blank ones are skipped in matching and go only from
+    inside a deleted run. A text without deletions, null included, is unchanged. Rows with the same
+    id and text count as one document, and different texts under one id are ordered by their hash.
     """
-    found = attach(docs, later_runs(docs, min_lines, min_chars), "left")
+    found = attach(docs, later_runs(docs, min_lines, min_chars, min_copies), "left")
     runs, text = F.coalesce("runs", F.array()), F.col("document.text")
     starts = F.concat(F.array(F.lit(0)), F.transform(runs, lambda run: run["last"] + 1))
     ends = F.concat(runs["first"], F.array(F.lit(2**30)))

@@ -3,7 +3,7 @@
 import os
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
@@ -90,8 +90,15 @@ def test_induced_sorting_matches_plain_sorting(symbols, times, limit, block, nam
     assert prefixes.tolist() == [min(length, limit) for length in common] + [0]
 
 
-def without_later_runs(texts: list[str], min_lines: int, min_chars: int) -> list[str]:
+def without_later_runs(
+    texts: list[str], min_lines: int, min_chars: int, min_copies: int
+) -> list[str]:
     """Tries every run of every length, in texts that are in order."""
+    copies = Counter(
+        tuple(lines[start:end])
+        for lines in ([line for line in text.split("\n") if line.strip()] for text in texts)
+        for start, end in combinations(range(len(lines) + 1), 2)
+    )
     seen, cleaned = set(), []
     for text in texts:
         lines = text.split("\n")
@@ -100,7 +107,8 @@ def without_later_runs(texts: list[str], min_lines: int, min_chars: int) -> list
         for start in range(len(worded)):
             for end in range(start + 1, len(worded) + 1):
                 run = tuple(lines[n] for n in worded[start:end])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
+                is_long = len(run) >= min_lines or sum(map(len, run)) >= min_chars
+                if run in seen and (is_long or copies[run] >= min_copies):
                     gone.update(range(start, end))
                 seen.add(run)
         blanks = {n for k in gone if k + 1 in gone for n in range(worded[k], worded[k + 1])}
@@ -109,8 +117,9 @@ def without_later_runs(texts: list[str], min_lines: int, min_chars: int) -> list
     return cleaned
 
 
-@pytest.mark.parametrize("min_lines", [3, 5])
-def test_runs_of_lines_match_brute_force(spark, monkeypatch, min_lines):
+# Of the stock lines none occurs 10,000 times, some 90 times and all 5 times.
+@pytest.mark.parametrize("min_lines, min_copies", [(3, 10_000), (5, 10_000), (3, 90), (5, 5)])
+def test_runs_of_lines_match_brute_force(spark, monkeypatch, min_lines, min_copies):
     monkeypatch.setattr("postpulse.llm.running.SLICE_ROWS", 20)
     draw = random.Random(min_lines)
     stock = ["a", "b", "c", "", " ", "twelve chars", "a line that is long by itself"]
@@ -118,11 +127,21 @@ def test_runs_of_lines_match_brute_force(spark, monkeypatch, min_lines):
         "\n".join(draw.choice([*stock, f"once {n} {k}"]) for k in range(draw.randrange(1, 25)))
         for n in range(60)
     ]
-    found = delete_repeated_lines(documents(spark, list(enumerate(texts))), min_lines, min_chars=20)
-    expected = without_later_runs(texts, min_lines, 20)
+    docs = documents(spark, list(enumerate(texts)))
+    found = delete_repeated_lines(docs, min_lines, min_chars=20, min_copies=min_copies)
+    expected = without_later_runs(texts, min_lines, 20, min_copies)
     assert [row.text for row in found.orderBy("doc_id").collect()] == expected
 
 
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(spark):
+    # Made-up pages, in which the line after the footer is a rare match.
+    pages = [[f"top {n}", "All rights reserved.", f"p. {n // 4}", f"end {n}"] for n in range(40)]
+    docs = documents(spark, [(n, "\n".join(lines)) for n, lines in enumerate(pages)])
+    found = delete_repeated_lines(docs).orderBy("doc_id").collect()
+    expected = [pages[0], *([top, *rest] for top, _, *rest in pages[1:])]
+    assert [row.text.split("\n") for row in found] == expected
+
+
 def test_lines_of_odd_rows(spark):
     rows = [
         (1, "x\ny\nz"),
