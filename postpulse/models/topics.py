@@ -20,9 +20,6 @@ from postpulse.sources.scratch import Scratch, store
 
 MIN_WORD_LENGTH = 3
 
-# Words stand together if at most this many places apart, so a long text costs its length.
-SPAN = 16
-
 # Counts within this many standard errors of chance are taken for chance.
 NOISE_LEVEL = 4
 
@@ -39,7 +36,8 @@ def _word_pairs(facts: DataFrame, settings: Settings) -> DataFrame:
     """Per keyword and ordered pair of words, the texts in which they stand ``together``.
 
     Only distinct texts that name one keyword count, so that neither a copied promotion nor
-    another keyword's vocabulary passes for a theme.
+    another keyword's vocabulary passes for a theme. Every two words of a text are a pair, however
+    far apart, so a text costs the square of its distinct words.
     """
     distinct = with_mask(facts.select("tweet").distinct(), settings.keywords)
     texts = distinct.where(F.bit_count("mask") == 1).select(
@@ -47,9 +45,8 @@ def _word_pairs(facts: DataFrame, settings: Settings) -> DataFrame:
         words_beside(F.col("tweet"), settings.keywords, MIN_WORD_LENGTH).alias("words"),
     )
     places = texts.select("*", F.posexplode("words").alias("place", "a"))
-    pairs = places.select(
-        "keyword", "a", F.explode(F.slice("words", F.col("place") + 2, SPAN)).alias("b")
-    )
+    later = F.slice("words", F.col("place") + 2, F.size("words"))
+    pairs = places.select("keyword", "a", F.explode(later).alias("b"))
     ordered = pairs.groupBy(
         "keyword", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postpulse.models import automation, classify, forecast, segments, topics
 from postpulse.queries import models as queries
 from postpulse.schemas import POST_LABEL, SEARCH_RESULT
+from postpulse.settings import DEFAULTS
 from postpulse.sources.datasets import read_table
 from tests.build import NOON, fact, facts_frame, fetch, frame, post
 from tests.compare import assert_rows, rows_of
@@ -141,6 +142,24 @@ def test_a_theme_in_rare_words_is_found(spark):
     assert {row.word for row in found.collect()} == set(rare)
 
 
+def test_words_at_opposite_ends_of_their_posts_form_a_theme(spark):
+    random = Random(6)
+    filler, ends = [word(n) for n in range(2000)], [word(3000), word(3001)]
+    texts = [random.sample(filler, 30) for _ in range(300)]
+    texts += [[ends[0], *random.sample(filler, 28), ends[1]] for _ in range(40)]
+    rows = [fact(n, " ".join(["saham", *text])) for n, text in enumerate(texts)]
+    found = topics.learn_themes(facts_frame(spark, rows), count=1000).collect()
+    topic_of = {row.word: row.topic for row in found}
+    assert set(ends) <= set(topic_of) and topic_of[ends[0]] == topic_of[ends[1]]
+
+
+def test_every_two_words_of_a_long_post_are_counted(spark):
+    text = [word(n) for n in range(60)]
+    facts = facts_frame(spark, [fact(1, " ".join(["saham", *text, *text]))])
+    pairs = topics._word_pairs(facts, DEFAULTS).select("word", "other", "together")
+    assert_rows(pairs, [(a, b, 1) for a in text for b in text if a != b])
+
+
 def test_any_number_of_labels_can_be_learned(spark):
     examples = [(5 * (3 * n + k) + 1, n) for n in range(150) for k in range(3)]
     facts = facts_frame(spark, [fact(number, f"soal {word(n)}") for number, n in examples])
