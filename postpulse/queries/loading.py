@@ -15,6 +15,7 @@ from postpulse.queries.sandbox import filled_stores, new_path, new_stores
 from postpulse.schemas import FACT_COLUMNS
 from postpulse.settings import DEFAULTS
 from postpulse.sources.datasets import read_table, stream_table
+from postpulse.sources.warehouse import FACT_TABLE_NAME
 
 # The run time that the daily jobs assume unless they are given one: 01:00 on 8 February in Jakarta.
 RUN_TIME = datetime(2023, 2, 7, 18, tzinfo=UTC)
@@ -30,10 +31,15 @@ def _yesterday(as_of: datetime) -> date:
 
 
 def curate_previous_day(spark: SparkSession, dataset: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Load yesterday's lake folder into an empty fact table and index, and return the table."""
-    stores = filled_stores(spark, dataset, "lake_records", lake_day=_yesterday(as_of))
-    loading.curate_previous_day(stores, as_of)
-    return stores.facts.posts()
+    """Load yesterday's lake folder into an empty fact table and index, and return the table.
+
+    It is read through the catalog, except after a missing day, for which nothing is created.
+    """
+    day = _yesterday(as_of)
+    stores = filled_stores(spark, dataset, "lake_records", lake_day=day, in_catalog=True)
+    if not loading.curate_previous_day(stores, as_of).loaded:
+        return stores.facts.posts()
+    return spark.table(f"{stores.facts.namespace}.{FACT_TABLE_NAME}").select(*FACT_COLUMNS)
 
 
 def daily_run_lake_to_marts(

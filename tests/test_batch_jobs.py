@@ -7,7 +7,8 @@ from unittest.mock import patch
 import pytest
 
 from postpulse.plans import flows, loading, maintenance
-from postpulse.schemas import LAKE_RECORD, SEARCH_DOCUMENT
+from postpulse.queries import loading as queries
+from postpulse.schemas import FACT, LAKE_RECORD, SEARCH_DOCUMENT
 from postpulse.sources.commits import CommitLog, ConflictError
 from postpulse.sources.table import Table, open_table
 from postpulse.sources.warehouse import FactTable
@@ -189,3 +190,18 @@ def test_a_second_index_upsert_sends_nothing(spark, stores):
     assert stores.index.read().count() == changes
     assert_rows(stores.index.documents(), [(str(n), *fact(n)) for n in (1, 2, 3, 4)])
     assert stores.quarantine.read().count() == 2
+
+
+def test_the_daily_query_creates_the_typed_catalog_table_and_reads_it(spark, data_dir):
+    def namespaces():
+        return {namespace for (namespace,) in spark.sql("SHOW DATABASES").collect()}
+
+    before, dataset = namespaces(), str(data_dir / "sf0.001")
+    assert queries.curate_previous_day(spark, dataset, AS_OF + timedelta(days=900)).isEmpty()
+    assert namespaces() == before
+
+    found = queries.curate_previous_day(spark, dataset)
+    (namespace,) = namespaces() - before
+    table = spark.table(f"{namespace}.post_facts").select(found.columns)
+    assert table.dtypes == frame(spark, [], FACT).dtypes
+    assert found.sameSemantics(table) and not found.isEmpty()
