@@ -95,6 +95,23 @@ def _words_in_blocks(block_words: int, max_repeats: int, seed: int) -> Column:
     return (passed(end) - passed(start)).cast("long")
 
 
+def _whole_copies() -> Column:
+    """A document's ``all_taken`` words as whole copies, rounded so that no source loses by it.
+
+    What whole blocks leave a source short of its share of the shard, or give it in excess, is
+    first spread over its documents there. A seeded draw on the fraction then rounds up or down.
+    So a source expects exactly its target, even with one short document in each shard.
+    """
+    cell = Window.partitionBy("shard", "key")
+    due = F.try_divide("target", "source_size")
+    own = F.least(F.greatest(F.try_divide("all_taken", "words"), F.floor(due)), F.ceil(due))
+    won = F.try_divide(F.sum(own * F.col("words")).over(cell), F.sum("words").over(cell))
+    bound = F.when(due > won, F.ceil(due)).otherwise(F.floor(due))
+    expected = own + (bound - own) * F.coalesce(F.try_divide(due - won, bound - won), F.lit(0.0))
+    chance = (F.pmod(F.xxhash64("draw"), F.lit(2**32)) + 0.5) / 2**32
+    return F.when(F.col("words") > 0, F.floor(expected + chance)).otherwise(0).cast("int")
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
@@ -107,8 +124,8 @@ def plan_mix(
     """One row per row of ``docs``: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``.
 
     ``taken`` counts the document's words in the mix, repeats included, and is at most
-    ``max_repeats`` times its ``size``. ``copies`` is that rounded to whole documents, and
-    ``shard`` the part of the mix that they belong to.
+    ``max_repeats`` times its ``size``. ``copies`` is that in whole documents, rounded by a seeded
+    draw, and ``shard`` the part of the mix that they belong to.
 
     ``weights`` has ``source`` and ``weight``. The null source is a source like any other, and one
     without a positive weight gets nothing. Null and empty texts have size 0 and are never taken.
@@ -141,10 +158,10 @@ def plan_mix(
         )
         row, rows, all_taken = F.col("row"), F.col("rows"), F.col("all_taken")
         taken = F.floor(all_taken / rows) + (row <= all_taken % rows).cast("long")
-        copies = F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(0)).cast("int")
-        per_row = chosen.withColumn("row", F.explode(F.sequence(F.lit(1), rows)))
+        rounded = chosen.withColumn("copies", _whole_copies())
+        per_row = rounded.withColumn("row", F.explode(F.sequence(F.lit(1), rows)))
         columns = ["doc_id", "size", "source_size", "target", "taken", "copies", "shard"]
-        planned = per_row.withColumn("taken", taken).withColumn("copies", copies)
+        planned = per_row.withColumn("taken", taken)
         return store(planned.select(*columns, *IDENTITY))
 
 

@@ -60,6 +60,16 @@ def test_targets_are_capped_reshared_and_met(spark):
     assert mixed == +Counter({row.doc_id: row.copies for row in plan.collect()})
 
 
+@pytest.mark.parametrize("words", [5, 100])
+def test_thousands_of_small_sources_keep_their_shares(spark, words):
+    # Of 3,000 equal sources a third each weigh 5, 2 and 1, and so share 9,000 documents.
+    docs = documents(spark, [(n, prose(n, words), f"s{n % 3_000:04d}") for n in range(9_000)])
+    copies = Counter(row.doc_id for row in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    by_weight = Counter(doc_id % 3 for doc_id in copies.elements())
+    assert by_weight == pytest.approx({0: 5_625, 1: 2_250, 2: 1_125}, rel=0.07)
+    assert max(copies.values()) == 2
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None)], []])
 def test_mixing_odd_rows(spark, rows):
     docs = with_clashes(documents(spark, rows))
