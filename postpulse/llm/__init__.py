@@ -1,7 +1,7 @@
 """Turning a corpus of documents into training data: filtering, deduplication, mixing, packing.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``. They treat odd rows
-alike:
+Every operator but whitening starts from a DataFrame with an integer ``doc_id`` and a ``text``.
+They treat odd rows alike:
 
 - A null text is an empty text. Texts are always read whole.
 - Documents are ordered by ``doc_id``, null last. Rows that share an id tie: neither is earlier.

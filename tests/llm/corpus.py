@@ -10,7 +10,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = (
     "rank text_hash document result chunk bucket key size words shard draw place hash part first "
     "row rows value order head lines others runs n_removed score predicted lang_pred kept keep_id "
-    "copies piece length offset n_words label suspect _slice"
+    "copies piece length offset n_words label suspect _slice hits toxic entry word run n node"
 ).split()
 
 
