@@ -16,6 +16,8 @@ from postpulse.llm.substring_dedup import remove_repeated_windows
 from postpulse.llm.suffix_dedup import remove_repeated_bytes
 from postpulse.llm.text_statistics import with_text_statistics
 from postpulse.llm.tokenizing import cut_into_pieces, tokenizer_file
+from postpulse.llm.toxicity import score_toxicity
+from postpulse.llm.toxicity_fitting import fit_toxicity_model
 from postpulse.sources.scratch import store
 
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -66,6 +68,14 @@ def language_id(spark: SparkSession, dataset: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def toxicity(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon that never sees a quarter of the labels."""
+    docs, held_out = read_documents(spark, dataset), _in_fold(2, 4)
+    model = fit_toxicity_model(docs, read_labels(spark, dataset).where(~held_out))
+    scored = score_toxicity(docs, model, threshold=0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "hits")
+
+
 def source_mix(spark: SparkSession, dataset: str) -> DataFrame:
     """The words that each document gives to a mix as large as the corpus."""
     docs = read_documents(spark, dataset)
