@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -16,11 +16,14 @@ from postpulse.llm.arrays import from_binary, offsets_of, ranges, to_binary
 from postpulse.llm.documents import text_bytes
 
 TOKEN = np.dtype("<u4")
-STRETCHES_PER_CALL = 4_096
-BLOCK_BYTES = 4 << 20
-MEMORY_STRETCHES = 600_000
+STRETCHES_PER_CALL = 512
+BLOCK_BYTES = 8 << 20
+MEMORY_STRETCHES = 800_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
 
+# A run of Latin or Cyrillic letters, which a byte-level tokenizer hands to its model unsplit.
+PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in a folder, by default the one that TOKENIZER_DIR names."""
@@ -32,46 +35,100 @@ def _check_byte_level(definition: dict) -> None:
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if not plain or splitter.get("add_prefix_space") or definition.get("normalizer"):
         raise ValueError("expected a byte-level BPE tokenizer without normalizer or prefix space")
+    for token in definition["added_tokens"]:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        if looks_around or token["content"].split() != [token["content"]]:
+            raise ValueError(f"the added token {token['content']!r} depends on white space")
+
+
+def _model_alphabet() -> np.ndarray:
+    """The character for each byte: itself if it can be printed, else the next one from U+0100."""
+    hidden = np.array([byte == 0x20 or not chr(byte).isprintable() for byte in range(256)])
+    return np.where(hidden, 255 + np.cumsum(hidden), np.arange(256)).astype("<u2")
+
+
+def _packed(encode: Callable[[list[str]], list[list[int]]], texts: list[str]) -> pa.Array:
+    """The ids of each text as one binary value."""
+    lengths, flat = [], []
+    for start in range(0, len(texts), STRETCHES_PER_CALL):
+        ids = encode(texts[start : start + STRETCHES_PER_CALL])
+        lengths += map(len, ids)
+        flat += chain.from_iterable(ids)
+    return to_binary(np.array(flat, TOKEN), offsets_of(lengths))
 
 
 class Encoder:
     """Encodes texts as the tokenizer would, but asks it only once for each distinct word.
 
-    No token of a byte-level BPE reaches back over a space that comes before a visible character.
-    Texts are cut there into stretches, and the ids of recent stretches are remembered.
+    Texts are cut into stretches at places that no token of a byte-level BPE reaches across, and
+    the ids of the most used stretches are remembered.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._memory: dict[bytes, bytes] = {}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content.encode() for token in added]
+        self._stretches = self._ids = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int64)
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Before the space that leads a word, after a lone line feed, and where letters end."""
+        byte = np.arange(256)
+        printed = (byte > 0x20) & (byte < 0x7F)
+        letter = (byte | 0x20 >= ord("a")) & (byte | 0x20 <= ord("z"))
+        # No two-byte character from U+00C0 on is white space.
+        opener = printed | ((byte >= 0xC3) & (byte <= 0xDF))
+        opener[[token[0] for token in self._added]] = False
+        closer = (byte < 0x80) & ~letter
+        closer[list(b"".join(self._added))] = False
+
+        is_cut, opens = np.zeros(len(data) + 1, bool), opener[data]
+        is_cut[:-2] = (data[:-1] == 0x20) & opens[1:]
+        is_cut[offsets[offsets > 0] - 1] = False
+        is_cut[1:-1] |= letter[data[:-1]] & closer[data[1:]]
+        feeds = np.flatnonzero(data[1:-1] == 0x0A) + 1
+        is_cut[feeds[printed[data[feeds - 1]] & opens[feeds + 1]] + 1] = True
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
+
+    def _ask(self, stretches: pa.Array) -> pa.Array:
+        """The tokenizer's ids for new stretches. Plain words go straight to its model."""
+        tokenize = self._tokenizer.model.tokenize
+
+        def by_model(words: list[str]) -> list[list[int]]:
+            return [[token.id for token in tokenize(word)] for word in words]
 
-    def _learn(self, stretches: list[bytes]) -> None:
-        for start in range(0, len(stretches), STRETCHES_PER_CALL):
-            some = stretches[start : start + STRETCHES_PER_CALL]
-            texts = [stretch.decode(errors="replace") for stretch in some]
+        def in_full(texts: list[str]) -> list[list[int]]:
             encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encoded]
-            flat = np.fromiter(chain.from_iterable(ids), TOKEN)
-            packed = to_binary(flat, offsets_of([len(some_ids) for some_ids in ids]))
-            self._memory.update(zip(some, packed.to_pylist()))
+            return [encoding.ids for encoding in encoded]
+
+        is_plain = pc.match_substring_regex(stretches.view(pa.string()), PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        data, offsets = from_binary(stretches.filter(is_plain), np.uint8)
+        spelled = np.insert(_model_alphabet()[data], offsets[1:], ord(" "))
+        words = spelled.tobytes().decode("utf-16-le").split()
+        others = [text.decode(errors="replace") for text in stretches.filter(~is_plain).to_pylist()]
+        ids = pa.concat_arrays([_packed(by_model, words), _packed(in_full, others)])
+        places = np.where(is_plain, is_plain.cumsum(), len(words) + (~is_plain).cumsum())
+        return ids.take(places - 1)
+
+    def _forget_rare(self) -> None:
+        kept = np.argsort(self._uses)[-MEMORY_STRETCHES // 2 :]
+        self._stretches, self._ids = self._stretches.take(kept), self._ids.take(kept)
+        self._uses = self._uses[kept] // 2
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts laid end to end, and the offset of each text among them."""
-        is_cut = np.zeros(len(data) + 1, bool)
-        # Visible ASCII, or a two-byte character from U+00C0 on; none of these is white space.
-        visible = ((data > 0x20) & (data < 0x7F)) | ((data >= 0xC3) & (data <= 0xDF))
-        is_cut[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & visible[1:]
-        is_cut[offsets[offsets > 0] - 1] = False
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        stretches = to_binary(data, cuts).dictionary_encode()
-        distinct = stretches.dictionary.to_pylist()
-        if len(self._memory) > MEMORY_STRETCHES:
-            self._memory.clear()
-        self._learn([stretch for stretch in distinct if stretch not in self._memory])
-        known = pa.array([self._memory[stretch] for stretch in distinct], pa.binary())
-        ids, starts = from_binary(pc.take(known, stretches.indices), TOKEN)
+        if len(self._uses) > MEMORY_STRETCHES:
+            self._forget_rare()
+        cuts, known = self._cuts(data, offsets), len(self._uses)
+        numbered = pa.concat_arrays([self._stretches, to_binary(data, cuts)]).dictionary_encode()
+        numbers = numbered.indices[known:]
+        self._ids = pa.concat_arrays([self._ids, self._ask(numbered.dictionary[known:])])
+        uses = np.bincount(numbers, minlength=len(self._ids))
+        uses[:known] += self._uses
+        self._stretches, self._uses = numbered.dictionary, uses
+        ids, starts = from_binary(self._ids.take(numbers), TOKEN)
         return ids, starts[np.searchsorted(cuts, offsets)]
 
 
@@ -100,22 +157,27 @@ def cut_into_pieces(
 
     A document is its text's ids and then ``end_id``, so a null or empty text is one token. Only
     documents longer than ``max_tokens`` are cut, and only their first piece may be shorter than
-    that. ``token_ids`` holds little-endian 32-bit ids. The spelling of a special token in a text
-    is ordinary text. The tokenizer's file is read here and sent with the job.
+    that. ``token_ids`` holds little-endian 32-bit ids. A text that spells a special token gets its
+    id, as from the tokenizer itself. The tokenizer's file is read here and sent with the job.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _check_byte_level(json.loads(definition))
+    # A Python worker keeps a broadcast value from task to task, and with it its encoder.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = Encoder(per_worker.value["definition"])
+        return per_worker.value["encoder"]
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition)
             data, offsets = from_binary(batch["text"], np.uint8)
             firsts = np.unique(offsets[:-1] // BLOCK_BYTES, return_index=True)[1]
             for first, last in zip(firsts, [*firsts[1:], len(batch)]):
                 own = offsets[first : last + 1]
-                ids, starts = encoder.encode(data[own[0] : own[-1]], own - own[0])
+                ids, starts = encoder().encode(data[own[0] : own[-1]], own - own[0])
                 ended = np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
                 yield _pieces(batch["doc_id"][first:last], *ended, max_tokens)
 

@@ -82,9 +82,7 @@ def test_mixing_odd_rows(spark, rows):
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    loaded = Tokenizer.from_file(tokenizing.tokenizer_file(queries.TOKENIZER))
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(tokenizing.tokenizer_file(queries.TOKENIZER))
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +93,7 @@ def encoder(tokenizer):
 AWKWARD = [*" " * 6, *"\n\t\xa0\x85\u2003ab1.é😀'", "'s", "<|endoftext|>", "\x1c", "ж"]
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=1_500, deadline=None)
 @given(
     st.lists(st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join), min_size=1, max_size=4)
 )
@@ -109,6 +107,15 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, encoder, texts):
     ]
 
 
+def test_forgetting_rare_words_changes_no_id(tokenizer, encoder, monkeypatch):
+    monkeypatch.setattr(tokenizing, "MEMORY_STRETCHES", 10)
+    for seed in range(5):
+        text = prose(seed, 200, 40)
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, _ = encoder.encode(data, offsets_of([len(data)]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 3), max_size=5), st.integers(0, 60))
 def test_the_fullest_combination_is_the_best_of_all(available, room):
     choices = product(*(range(count + 1) for count in available.values()))
