@@ -5,7 +5,9 @@ and position, are first cut into slices of similar size, so a large key spans ma
 key and slice, and only their first and last rows meet in a second, small window per key.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,18 @@ SLICE_ROWS = 50_000
 MAX_SLICES = 20_000
 
 # Every cut point is picked from this many drawn rows, which evens out the slices.
-DRAWN_PER_SLICE = 10
+DRAWN_PER_SLICE = 20
+
+
+def cuts_reached(value: Column, cuts: Column, count: int) -> Column:
+    """How many of ``count`` sorted ``cuts`` are at or before the value, by binary search."""
+
+    def halve(passed: Column, step: Column) -> Column:
+        reached = F.try_element_at(cuts, passed + step) <= value
+        return F.when(reached, passed + step).otherwise(passed)
+
+    steps = [1 << power for power in reversed(range(max(count, 1).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), halve)
 
 
 def order_slice(
@@ -34,18 +47,39 @@ def order_slice(
     if slices < 2:
         return None
     position = F.struct(*order)
-    drawn = rows.sample(min(slices * DRAWN_PER_SLICE / total, 1.0), seed=1)
+    drawn = rows.sample(fraction=min(slices * DRAWN_PER_SLICE / total, 1.0), seed=1)
     spaced = F.filter(F.sort_array(F.collect_list(position)), lambda _, n: n % DRAWN_PER_SLICE == 0)
     count, as_json = drawn.agg(F.array_size(spaced), F.to_json(spaced, EXACT_JSON_TIMES)).first()
     cuts = F.from_json(F.lit(as_json), ArrayType(rows.select(*order).schema))
+    return cuts_reached(position, cuts, count)
 
-    def halve(passed: Column, step: Column) -> Column:
-        """One step of a binary search for the number of cut points at or before the row."""
-        reached = F.try_element_at(cuts, passed + step) <= position
-        return F.when(reached, passed + step).otherwise(passed)
 
-    steps = [1 << power for power in reversed(range(max(count, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), halve)
+def with_slice(rows: DataFrame, order: Sequence[str], slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Add ``slice``, the number from ``order_slice``, which is 0 if one slice will do."""
+    number = order_slice(rows, order, slice_rows)
+    return rows.withColumn("slice", F.lit(0) if number is None else number)
+
+
+def values_at_ranks(
+    rows: DataFrame, column: str, ranks: Sequence[int], slice_rows: int = SLICE_ROWS
+) -> list:
+    """The values that the column would have at these places, from 0, if the table were sorted.
+
+    They are exact. Slices are counted, and only those in which a rank falls are sorted.
+    """
+    if not ranks:
+        return []
+    sliced = with_slice(rows.select(F.col(column).alias("value")), ["value"], slice_rows)
+    numbers, sizes = zip(*sorted(sliced.groupBy("slice").count().collect()))
+    starts = [0, *accumulate(sizes)]
+    holders = [bisect_right(starts, rank) - 1 for rank in ranks]
+    wanted = [f"{numbers[n]} {rank - starts[n] + 1}" for n, rank in zip(holders, ranks)]
+    inside = F.row_number().over(Window.partitionBy("slice").orderBy("value"))
+    placed = sliced.where(F.col("slice").isin(*{numbers[n] for n in holders})).select(
+        F.concat_ws(" ", "slice", inside).alias("place"), "value"
+    )
+    found = dict(placed.where(F.col("place").isin(*wanted)).collect())
+    return [found[place] for place in wanted]
 
 
 def with_previous(
