@@ -1,6 +1,7 @@
 """The dashboard tables. Fact rows count as they are: a row stored twice counts twice."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from postpulse.operators.mentions import (
     exclude_dates,
     sum_per_keyword,
     tag_keywords,
+    tag_patterns,
     union_labelled,
     with_date,
     with_mask,
@@ -25,14 +27,24 @@ def total_tweet(facts: DataFrame) -> DataFrame:
     return facts.agg(F.count("*").alias("total_tweet"))
 
 
-def timed_mentions(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def with_times(mentions: DataFrame, settings: Settings, carry: Sequence[str] = ()) -> DataFrame:
+    """The local ``date`` and ``hour``, the ``keyword`` and a ``total`` of 1 of tagged fact rows."""
+    hour = local_hour(F.col("created_at"), settings.mart_zone).alias("hour")
+    total = F.lit(1).alias("total")
+    return with_date(mentions, settings).select("date", hour, "keyword", total, *carry)
+
+
+def timed_mentions(
+    facts: DataFrame, settings: Settings = DEFAULTS, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per fact row and keyword, with local ``date`` and ``hour`` and a ``total`` of 1.
 
     The three keyword marts add up ``total``, so they take these rows or partial sums of them.
     """
-    hour = local_hour(F.col("created_at"), settings.mart_zone)
-    mentions = tag_keywords(with_date(facts, settings).withColumn("hour", hour), settings.keywords)
-    return mentions.select("date", "hour", "keyword", F.lit(1).alias("total"))
+    if not settings.patterns:
+        return with_times(tag_keywords(facts, settings.keywords), settings, carry)
+    plain = [(k, re.escape(k)) for k in settings.keywords if k not in dict(settings.patterns)]
+    return with_times(tag_patterns(facts, [*plain, *settings.patterns]), settings, carry)
 
 
 def per_keyword(mentions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,10 +3,12 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.keywords import keyword_flags, keyword_mask, mentions_any
+from postpulse.functions.patterns import check_pattern, matches
+from postpulse.functions.search import satisfies
 from postpulse.functions.times import local_date
 from postpulse.settings import Settings
 
@@ -16,6 +18,48 @@ def keep_mentions(rows: DataFrame, keywords: Sequence[str], text: str = "full_te
     return rows.where(mentions_any(F.col(text), keywords))
 
 
+def is_wanted(settings: Settings) -> Column:
+    """Whether a search result satisfies the search expression or, without one, has a keyword."""
+    text = F.col("full_text")
+    if settings.search is None:
+        return mentions_any(text, settings.keywords)
+    return satisfies(text, settings.search)
+
+
+def _labelled(rows: DataFrame, conditions: Mapping[str, Column], column: str) -> DataFrame:
+    """Each row once for every condition that it meets, with that one's label in ``column``."""
+    labels = F.array(*(F.when(condition, label) for label, condition in conditions.items()))
+    # As a column of their own, the conditions share what they have in common.
+    slots = rows.withColumn(column, labels.cast("array<string>"))
+    return slots.withColumn(column, F.explode_outer(column)).where(F.col(column).isNotNull())
+
+
+def route_searches(
+    results: DataFrame, searches: Mapping[str, str], text: str = "full_text"
+) -> DataFrame:
+    """Add ``search``, repeating each row for every named expression that its text satisfies.
+
+    Works on tables and streams, in one scan and without a shuffle. A malformed expression raises
+    ``SearchError`` here, before any row is read.
+    """
+    conditions = {name: satisfies(F.col(text), search) for name, search in searches.items()}
+    return _labelled(results, conditions, "search")
+
+
+def tag_patterns(
+    rows: DataFrame, patterns: Sequence[tuple[str, str]], text: str = "tweet"
+) -> DataFrame:
+    """Add ``keyword``, repeating each row for every label that has a matching regular expression.
+
+    An invalid expression raises ``ValueError`` here, before any row is read.
+    """
+    conditions: dict[str, Column] = {}
+    for label, expression in patterns:
+        check_pattern(rows.sparkSession, expression)
+        conditions[label] = conditions.get(label, F.lit(False)) | matches(F.col(text), expression)
+    return _labelled(rows, conditions, "keyword")
+
+
 def with_mask(rows: DataFrame, keywords: Sequence[str], text: str = "tweet") -> DataFrame:
     """Add ``mask``, the keywords of the row's text."""
     return rows.withColumn("mask", keyword_mask(F.col(text), keywords))

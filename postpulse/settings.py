@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+from postpulse.functions.search import parse_search
+
 MAX_KEYWORDS = 62
 
 
@@ -20,6 +22,9 @@ class Settings:
         line_feed: What cleaning puts in place of a line feed.
         top_users: Length of the leaderboards.
         min_posts: Posts that an account needs to be ranked.
+        search: An expression that selects the search results to pass on, in place of the keywords.
+        patterns: Pairs of a keyword and a regular expression. The marts count a keyword that has
+            any by these, and not as a substring.
     """
 
     keywords: tuple[str, ...] = ("saham", "reksadana", "sukuk")
@@ -31,6 +36,8 @@ class Settings:
     line_feed: str = ""
     top_users: int = 10
     min_posts: int = 2
+    search: str | None = None
+    patterns: tuple[tuple[str, str], ...] = ()
 
     def __post_init__(self) -> None:
         if not 1 <= len(self.keywords) <= MAX_KEYWORDS:
@@ -39,6 +46,10 @@ class Settings:
             raise ValueError(f"keywords must be distinct: {self.keywords}")
         if not all(keyword and keyword == keyword.lower() for keyword in self.keywords):
             raise ValueError(f"keywords must be non-empty and in lower case: {self.keywords}")
+        if unknown := dict(self.patterns).keys() - set(self.keywords):
+            raise ValueError(f"patterns for what is no keyword: {sorted(unknown)}")
+        if self.search is not None:
+            parse_search(self.search)
 
 
 DEFAULTS = Settings()

@@ -1,11 +1,13 @@
 """Storing posts whole in the raw lake, from the topic or straight from the search feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators.landing import rejected_messages, route_messages, route_posts
-from postpulse.operators.mentions import keep_mentions
+from postpulse.operators.mentions import is_wanted
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.commits import Stamps
 from postpulse.sources.lake import Lake
@@ -41,6 +43,14 @@ def land_topic(
     return for_each_batch(routed, checkpoint, handle, every)
 
 
+def land_results(
+    lake: Lake, quarantine: Quarantine, settings: Settings, results: DataFrame, stamps: Stamps
+) -> None:
+    """File one batch of encoded search results; quarantine those without an id or a time."""
+    routed = route_posts(results, F.struct("id_str", "created_at"), settings.lake_zone)
+    _land(routed.select(*_ROUTED), lake, quarantine, stamps)
+
+
 def ingest_feed(
     results: DataFrame,
     lake: Lake,
@@ -50,10 +60,5 @@ def ingest_feed(
     every: str | None = None,
 ) -> StreamingQuery:
     """Producer and consumer in one job, without a topic between them."""
-
-    def deliver(batch: DataFrame, stamps: Stamps) -> None:
-        routed = route_posts(batch, F.struct("id_str", "created_at"), settings.lake_zone)
-        _land(routed.select(*_ROUTED), lake, quarantine, stamps)
-
-    matches = keep_mentions(results, settings.keywords)
-    return deliver_without_repeats(matches, deliver, checkpoint, every)
+    deliver = partial(land_results, lake, quarantine, settings)
+    return deliver_without_repeats(results.where(is_wanted(settings)), deliver, checkpoint, every)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.operators.feeds import consecutive_repeats
 from postpulse.operators.latest import latest_per_key
-from postpulse.operators.mentions import keep_mentions
+from postpulse.operators.mentions import is_wanted
 from postpulse.operators.payloads import encode_json
 from postpulse.schemas import FETCH_COLUMNS
 from postpulse.settings import DEFAULTS, Settings
@@ -61,5 +61,5 @@ def publish_search_feed(
     every: str | None = None,
 ) -> StreamingQuery:
     """Publish each matching search result as one JSON message, skipping a post just sent."""
-    matches = keep_mentions(results, settings.keywords)
+    matches = results.where(is_wanted(settings))
     return deliver_without_repeats(matches, topic.publish, checkpoint, every)

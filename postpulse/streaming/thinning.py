@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.times import local_date
 from postpulse.operators.feeds import TICK_SECONDS, newest_per_tick, with_tick
-from postpulse.operators.mentions import keep_mentions
+from postpulse.operators.mentions import is_wanted
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.commits import Stamps
 from postpulse.sources.scratch import stored
@@ -63,7 +63,7 @@ def thin_to_topic(
     rows that arrive after that play no part. Use ``thin_to_table`` where every row must count.
     """
     newest = (
-        encoded(keep_mentions(results, settings.keywords))
+        encoded(results.where(is_wanted(settings)))
         .withWatermark("fetched_at", wait)
         .groupBy("feed", F.window("fetched_at", f"{tick_seconds} seconds"))
         .agg(F.max(F.struct("id", "arrival", "payload")).alias("newest"))
