@@ -6,7 +6,8 @@ The entries are external tables that point at the live folders. Changing them mo
 from postpulse.sources.table import NULL_DAY, WRITE_COLUMN, Table
 
 
-def _identifier(*parts: str) -> str:
+def identifier(*parts: str) -> str:
+    """A name of one or more parts, quoted for SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
@@ -16,15 +17,15 @@ def _literal(text: str) -> str:
 
 def _declare(table: Table, namespace: str, name: str, location: str) -> str:
     """Create the namespace and the entry if missing, and return the entry's quoted name."""
-    spark, quoted = table.spark, _identifier(namespace, name)
+    spark, quoted = table.spark, identifier(namespace, name)
     home = table.path.rpartition("/")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)} LOCATION {_literal(home)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(namespace)} LOCATION {_literal(home)}")
 
     columns = {column.name: column.dataType.simpleString() for column in table.schema}
     partitioning = ""
     if table.day_column:
         columns[WRITE_COLUMN] = "string"
-        partitioning = f"PARTITIONED BY ({WRITE_COLUMN}, {_identifier(table.day_column)})"
+        partitioning = f"PARTITIONED BY ({WRITE_COLUMN}, {identifier(table.day_column)})"
 
     if spark.catalog.tableExists(quoted):
         if spark.catalog.getTable(quoted).tableType != "EXTERNAL":
@@ -32,7 +33,7 @@ def _declare(table: Table, namespace: str, name: str, location: str) -> str:
         if dict(spark.table(quoted).dtypes) == columns:
             return quoted
         spark.sql(f"DROP TABLE {quoted}")
-    declared = ", ".join(f"{_identifier(column)} {kind}" for column, kind in columns.items())
+    declared = ", ".join(f"{identifier(column)} {kind}" for column, kind in columns.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quoted} ({declared}) USING {table.file_format} "
         f"{partitioning} LOCATION {_literal(location)}"

@@ -13,15 +13,18 @@ class Quarantine(Table):
     def __init__(self, spark: SparkSession, path: str):
         schema = (
             "job STRING, reason STRING, feed BIGINT, arrival BIGINT, payload BINARY, "
-            "rejected_on DATE"
+            "lake_file STRING, rejected_on DATE"
         )
         super().__init__(spark, path, schema, day_column="rejected_on")
 
     def set_aside(self, job: str, rows: DataFrame, stamps: Stamps | None = None) -> None:
         """Append rows that have ``reason``, ``feed``, ``arrival`` and ``payload``.
 
+        A line of a plain JSON lake also has its ``lake_file``, and its line number as ``arrival``.
         Stamps count per job, so several jobs can share one quarantine.
         """
+        if "lake_file" not in rows.columns:
+            rows = rows.withColumn("lake_file", F.lit(None))
         own_stamps = {f"{job}/{name}": number for name, number in (stamps or {}).items()}
         rejected = rows.withColumns({"job": F.lit(job), "rejected_on": F.current_date()})
         self.write(rejected, stamps=own_stamps)

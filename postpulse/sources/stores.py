@@ -8,7 +8,7 @@ from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.lake import Lake
 from postpulse.sources.quarantine import Quarantine
 from postpulse.sources.search_index import FolderIndex, SearchIndex
-from postpulse.sources.warehouse import FactTable, Marts
+from postpulse.sources.warehouse import FactTable, Marts, MartStore
 
 
 @dataclass(frozen=True)
@@ -17,7 +17,7 @@ class Stores:
 
     lake: Lake
     facts: FactTable
-    marts: Marts
+    marts: MartStore
     index: SearchIndex
     quarantine: Quarantine
 

@@ -79,6 +79,10 @@ class Table:
         """The table's present state."""
         return self._log.last()
 
+    def commit(self, number: int) -> Commit:
+        """The table's state after an earlier commit."""
+        return self._log.read(number)
+
     def has(self, stamps: Stamps) -> bool:
         """Whether a write with these stamps has been committed."""
         return self.last_commit().covers(stamps)
@@ -117,18 +121,18 @@ class Table:
         """The rows with their ``write_id``. Written again, each folder's rows stay on their own."""
         return self._scan(folders)
 
-    def folders_holding(
-        self, keep: Callable[[DataFrame], DataFrame], among: Sequence[Folder] | None = None
-    ) -> list[Folder]:
-        """The folders with a row that the filter ``keep`` lets through."""
-        among = self.folders() if among is None else among
-        if not among:
-            return []
+    def folders_of(self, rows: DataFrame, among: Sequence[Folder]) -> list[Folder]:
+        """Those of the folders ``among`` that rows from ``read_apart`` were in."""
         day = F.col(self.day_column) if self.day_column else F.lit(None)
-        places = keep(self._scan(among)).select(WRITE_COLUMN, day.cast("string")).distinct()
+        places = rows.select(WRITE_COLUMN, day.cast("string")).distinct()
         found = {tuple(place) for place in places.collect()}
         return [folder for folder in among if (folder.write_id, folder.day) in found]
 
+    def folders_holding(self, keep: Callable[[DataFrame], DataFrame]) -> list[Folder]:
+        """The folders with a row that the filter ``keep`` lets through."""
+        folders = self.folders()
+        return self.folders_of(keep(self._scan(folders)), folders) if folders else []
+
     def write(
         self, rows: DataFrame, replacing: Sequence[Folder] = (), stamps: Stamps | None = None
     ) -> None:

@@ -1,31 +1,44 @@
 """The fact table and the marts built from it."""
 
 from collections.abc import Collection, Sequence
-from typing import Self
+from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import local_date
 from postpulse.operators.joins import lookup_join, within_ranges_of
+from postpulse.operators.ordering import with_slice
 from postpulse.schemas import FACT, FACT_COLUMNS
 from postpulse.sources.catalog import register_days, register_whole
 from postpulse.sources.commits import Commit, Folder, Stamps
+from postpulse.sources.locator import PostLocator
 from postpulse.sources.table import WRITE_COLUMN, Table
 
 FACT_TABLE_NAME = "post_facts"
 
+# An upsert gives about this many rows a file and a folder of their own.
+FILE_ROWS = 250_000
+
+_ORIGIN = "lake_date DATE, id_str STRING, copies BIGINT, lake_file STRING"
+
+
+def from_lake_days(days: Collection[str]) -> Column:
+    """Whether a fact row was loaded from one of these days of the library's own lake."""
+    return F.isnotnull("lake_date") & F.col("lake_date").isin(*days) & F.isnull("lake_file")
+
 
 class FactTable(Table):
     """Curated posts in Parquet, one folder per local date of ``created_at``, sorted by ``id``.
 
     Beside the five fact columns a row records where it came from: ``lake_date`` and ``id_str``
-    name its lake record, if any, and ``copies`` counts the rows that were merged into it. With a
-    ``namespace`` the table is also kept in Spark's catalog.
+    name its lake record, if any, ``lake_file`` is its file in a plain JSON lake, and ``copies``
+    counts the rows that were merged into it. With a ``namespace`` the table is also kept in
+    Spark's catalog.
     """
 
     def __init__(self, spark: SparkSession, path: str, zone: str, namespace: str | None = None):
-        schema = f"{FACT}, lake_date DATE, id_str STRING, copies BIGINT, local_date DATE"
+        schema = f"{FACT}, {_ORIGIN}, local_date DATE"
         super().__init__(spark, path, schema, day_column="local_date", sorted_by=["id"])
         self.zone = zone
         self.namespace = namespace
@@ -57,6 +70,7 @@ class FactTable(Table):
             "lake_date": F.lit(None).cast("date"),
             "id_str": F.lit(None).cast("string"),
             "copies": F.lit(1).cast("long"),
+            "lake_file": F.lit(None).cast("string"),
         }
         added = {name: value for name, value in defaults.items() if name not in rows.columns}
         day = local_date(F.col("created_at"), self.zone)
@@ -78,34 +92,58 @@ class FactTable(Table):
         named = {stamp.rpartition("/")[2] for stamp in self.last_commit().stamps}
         if named.isdisjoint([*lake_days, "*"]):
             return []
-        return self.folders_holding(lambda old: old.where(F.col("lake_date").isin(*lake_days)))
+        return self.folders_holding(lambda old: old.where(from_lake_days(lake_days)))
 
     def expect_rows_from(self, lake_day: str) -> None:
         """Note that a job other than ``load`` is about to write rows of a lake day, or of ``*``."""
         self._log.swap([], [], {f"repair/{lake_day}": 0})
 
+    def rewrite(
+        self, folders: Sequence[Folder], outdated: Column, rows: DataFrame, stamps: Stamps
+    ) -> None:
+        """Remove the ``outdated`` rows of these folders and add ``rows``, in one step."""
+        kept = self.read(folders).where(~outdated)
+        self.write(kept.unionByName(self._complete(rows)), folders, stamps)
+
     def load(self, rows: DataFrame, lake_days: Collection[str], stamps: Stamps) -> None:
         """Append rows curated from ``lake_days``, in place of any that came from there before."""
-        reloaded = F.coalesce(F.col("lake_date").isin(*lake_days), F.lit(False))
-        touched = self.loaded_from(lake_days)
-        kept = self.read(touched).where(~reloaded)
-        self.write(kept.unionByName(self._complete(rows)), touched, stamps)
+        self.rewrite(self.loaded_from(lake_days), from_lake_days(lake_days), rows, stamps)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        ids: DataFrame,
+        stamps: Stamps | None = None,
+        locator: PostLocator | None = None,
+    ) -> None:
+        """Remove every row whose id is in ``ids``, stored and without repeats, and add ``rows``.
 
-    def upsert(self, rows: DataFrame, ids: DataFrame, stamps: Stamps | None = None) -> None:
-        """Remove every row whose id is in ``ids`` and add ``rows``.
+        Only folders that hold one of the ids are rewritten. Each of their files, and each range of
+        the new ids, becomes a folder of its own, so the next change to a post costs one file.
 
-        ``ids`` must be stored and without repeats. Only folders that hold one of them are
-        rewritten, each on its own so that none grows, and the search for those skips row groups
-        outside the ids' ranges.
+        A job that upserts again and again passes a ``locator``, and then opens no other fact file.
+        Without one the id column is searched, but for row groups outside the ids' ranges.
         """
 
         def with_these_ids(old: DataFrame) -> DataFrame:
             return lookup_join(old.where(within_ranges_of(ids, "id")), ids, "id", "left_semi")
 
-        touched = self.folders_holding(with_these_ids)
-        kept = lookup_join(self.read_apart(touched), ids, "id", "left_anti")
-        added = self._complete(rows)
-        self.write(kept.unionByName(added, allowMissingColumns=True), touched, stamps)
+        touched = locator.folders_with(ids) if locator else self.folders_holding(with_these_ids)
+        in_ranges = with_slice(rows, ["id"], FILE_ROWS)
+        written = self._complete(in_ranges.withColumn(WRITE_COLUMN, F.col("slice").cast("string")))
+        if touched:
+            old = self.read_apart(touched).withColumn(WRITE_COLUMN, F.col("_metadata.file_path"))
+            written = written.unionByName(lookup_join(old, ids, "id", "left_anti"))
+        self.write(written, touched, stamps)
+        if locator:
+            locator.catch_up()
+
+
+class MartStore(Protocol):
+    spark: SparkSession
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make the rows a mart's whole content and return it as stored."""
 
 
 class Marts:

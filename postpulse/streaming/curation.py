@@ -9,6 +9,7 @@ from postpulse.operators.latest import latest_per_key
 from postpulse.schemas import FACT_COLUMNS
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.commits import Stamps
+from postpulse.sources.locator import PostLocator
 from postpulse.sources.scratch import cached, stored
 from postpulse.sources.stores import Stores
 from postpulse.sources.table import Table
@@ -39,10 +40,12 @@ def curate_topic(
     """Keep one fact row and one search document per post, as of its latest message.
 
     A post whose latest version does not qualify is removed from both, even if an earlier one did.
+    Of the fact table, a batch reads and rewrites only what holds a post that it brings again.
     """
     spark = messages.sparkSession
     schema = "id BIGINT, arrival BIGINT, decided_on DATE"
     decided = Table(spark, f"{checkpoint}/decided", schema, "decided_on", sorted_by=["arrival"])
+    locator = PostLocator(stores.facts)
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
         if decided.has(stamps):
@@ -52,7 +55,7 @@ def curate_topic(
             named = posts.withColumn("doc_id", F.col("id").cast("string"))
             withdrawn = named.where(F.col("verdict") != "curated")
             stores.index.update(curated_rows(named, "doc_id"), withdrawn, stamps)
-            stores.facts.upsert(curated_rows(posts), posts.select("id"), stamps)
+            stores.facts.upsert(curated_rows(posts), posts.select("id"), stamps, locator)
             decided.write(posts.withColumn("decided_on", F.current_date()), stamps=stamps)
 
     return for_each_batch(judge_payloads(messages, settings), checkpoint, handle, every)
