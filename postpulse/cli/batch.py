@@ -5,8 +5,8 @@ from datetime import UTC, date, datetime
 from postpulse import schemas
 from postpulse.cli.context import AddCommand, Context
 from postpulse.operators.landing import RECORD_PREFIX
-from postpulse.plans import appending, erasure, flows, loading, maintenance
-from postpulse.plans.marts import refresh_marts as rebuild_marts
+from postpulse.plans import appending, erasure, flows, loading, maintenance, marts, repairing
+from postpulse.plans.plain_lakes import load_json_lake
 from postpulse.sources.json_lake import JsonLake
 from postpulse.sources.search_index import FolderIndex
 from postpulse.sources.table import open_table
@@ -37,7 +37,7 @@ def curate(context: Context) -> int:
 
 
 def daily(context: Context) -> int:
-    """Load yesterday, then rebuild the marts."""
+    """Load yesterday, then update the marts."""
     report, _ = flows.daily_run(context.stores, context.options.as_of, context.settings)
     return _status(report)
 
@@ -48,9 +48,9 @@ def load(context: Context) -> int:
 
 
 def load_json(context: Context) -> int:
-    """Load the given days, or all, from plain folders of post JSON that another program wrote."""
+    """Load the new files of the given days, or of all, from another program's folders of JSON."""
     lake = JsonLake(context.spark, context.options.path, context.options.prefix)
-    return _status(loading.load_json_lake(lake, context.stores, _days(context), context.settings))
+    return _status(load_json_lake(lake, context.stores, _days(context), context.settings))
 
 
 def append(context: Context) -> None:
@@ -61,7 +61,16 @@ def append(context: Context) -> None:
         context.lake, table, ledger, context.quarantine, days, settings
     )
     print(f"appended: {', '.join(appended) or 'nothing'}")
-    rebuild_marts(context.spark.table(table), context.marts, settings)
+    marts.refresh_marts(context.spark.table(table), context.marts, settings)
+
+
+def repair(context: Context) -> None:
+    """Overwrite the days of a partitioned catalog table that have gained lake records."""
+    given = context.options
+    days = repairing.repair_stale_days(
+        context.lake, given.last_load, given.table, context.quarantine, context.settings
+    )
+    print(f"repaired: {', '.join(days) or 'nothing'}")
 
 
 def erase(context: Context) -> None:
@@ -95,7 +104,12 @@ def import_facts(context: Context) -> None:
 
 def refresh_marts(context: Context) -> None:
     """Rebuild the five marts from the fact table."""
-    rebuild_marts(context.facts.posts(), context.marts, context.settings)
+    marts.refresh_marts(context.facts.posts(), context.marts, context.settings)
+
+
+def update_marts(context: Context) -> None:
+    """Bring the five marts up to date, reading only the fact days that have changed."""
+    marts.update_marts(context.facts, context.marts, context.settings)
 
 
 def dedupe_facts(context: Context) -> None:
@@ -142,7 +156,11 @@ def add_commands(add: AddCommand) -> None:
     add(reload_day).add_argument("day", type=date.fromisoformat, metavar="DAY")
     add(merge_late)
     add(import_facts).add_argument("path", metavar="PATH")
+    repairs = add(repair)
+    repairs.add_argument("table", metavar="TABLE")
+    repairs.add_argument("--last-load", type=_run_time, required=True, help="UTC if no offset")
     add(refresh_marts)
+    add(update_marts)
     add(dedupe_facts)
     add(sync_index)
     add(compact).add_argument("tables", nargs="*", metavar="TABLE")

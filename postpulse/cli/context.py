@@ -9,11 +9,12 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from postpulse.settings import DEFAULTS, Settings
+from postpulse.sources.existing import ExistingMarts
 from postpulse.sources.lake import Lake
 from postpulse.sources.quarantine import Quarantine
 from postpulse.sources.search_index import ElasticsearchIndex, FolderIndex, SearchIndex
 from postpulse.sources.stores import Stores
-from postpulse.sources.warehouse import FactTable, Marts
+from postpulse.sources.warehouse import FactTable, Marts, MartStore
 
 ELASTICSEARCH = "elasticsearch:"
 
@@ -56,10 +57,15 @@ def shared_options() -> argparse.ArgumentParser:
     stores.add_argument("--index", help=f"folder of the search index, or {ELASTICSEARCH}NAME")
     stores.add_argument("--quarantine", help="folder of the rejected rows")
     stores.add_argument("--namespace", help="namespace of facts and marts in Spark's catalog")
+    stores.add_argument(
+        "--existing-marts", metavar="NAMESPACE", help="overwrite the ordinary mart tables there"
+    )
     add_pairs(stores, "--index-option", "option of the Elasticsearch connector")
 
     settings = parser.add_argument_group("settings")
     settings.add_argument("--keywords", type=_items, default=DEFAULTS.keywords, metavar="A,B")
+    settings.add_argument("--search", metavar="EXPRESSION", help="what to pass on, not by keyword")
+    add_pairs(settings, "--pattern", "a keyword and a regular expression by which marts count it")
     settings.add_argument("--languages", type=_items, default=DEFAULTS.languages, metavar="A,B")
     settings.add_argument("--lake-zone", default=DEFAULTS.lake_zone, help="zone of day folders")
     settings.add_argument("--mart-zone", default=DEFAULTS.mart_zone, help="zone or offset of marts")
@@ -94,6 +100,8 @@ class Context:
                 excluded_dates=given.excluded_dates,
                 top_users=given.top_users,
                 min_posts=given.min_posts,
+                search=given.search,
+                patterns=tuple(given.pattern),
                 **cleaning,
             )
         except ValueError as error:
@@ -115,7 +123,9 @@ class Context:
         return FactTable(self.spark, self.place("facts"), zone, self.options.namespace)
 
     @cached_property
-    def marts(self) -> Marts:
+    def marts(self) -> MartStore:
+        if self.options.existing_marts:
+            return ExistingMarts(self.spark, self.options.existing_marts)
         return Marts(self.spark, self.place("marts"), self.options.namespace)
 
     @cached_property

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse import schemas
-from postpulse.cli.context import AddCommand, Command, Context, add_pairs
+from postpulse.analytics import accounts
+from postpulse.cli.context import AddCommand, Command, Context, UsageError, add_pairs
+from postpulse.functions.search import SearchError
+from postpulse.operators.mentions import route_searches
 from postpulse.plans import flows
-from postpulse.sources.datasets import stream_files
+from postpulse.sources.datasets import StoredFiles, stream_files
 from postpulse.sources.topic import FolderTopic, KafkaTopic, Topic
 from postpulse.streaming import curation, landing, marts, producer, sessions, sliding, thinning
+from postpulse.streaming.replay import replay_to_lake, replay_to_topic
 
 KAFKA = "kafka://"
 
@@ -30,6 +34,12 @@ def _source(context: Context, schema: str = schemas.SEARCH_RESULT) -> DataFrame:
     return stream_files(context.spark, given.source, schema, given.source_format, **options)
 
 
+def _history(context: Context) -> StoredFiles:
+    given = context.options
+    schema = given.source_schema or schemas.SEARCH_RESULT
+    return StoredFiles(context.spark, given.source, schema, given.source_format)
+
+
 def _run(context: Context, job: Callable[..., StreamingQuery], *arguments, **extra) -> None:
     """Start a job on its input and destinations, and wait for it."""
     given = context.options
@@ -42,6 +52,35 @@ def publish(context: Context) -> None:
     _run(context, producer.publish_search_feed, _source(context), _topic(context))
 
 
+def replay(context: Context) -> None:
+    """Publish a stored history of search results, whose files are in no order, batch by batch."""
+    given, topic = context.options, _topic(context)
+    replay_to_topic(_history(context), topic, given.checkpoint, given.batches, context.settings)
+
+
+def ingest_history(context: Context) -> None:
+    """Store a history of search results, whose files are in no order, in the raw lake."""
+    given, stores = context.options, (context.lake, context.quarantine)
+    replay_to_lake(_history(context), *stores, given.checkpoint, given.batches, context.settings)
+
+
+def account_history(context: Context) -> None:
+    """Replace the account table, with each profile's history, from stored search results."""
+    context.marts.replace(accounts.TABLE_NAME, accounts.profile_history(_history(context).read()))
+
+
+def route(context: Context) -> None:
+    """Write search results to one Parquet folder for each named search that they satisfy."""
+    given = context.options
+    try:
+        routed = route_searches(_source(context), dict(given.route))
+    except SearchError as error:
+        raise UsageError(str(error)) from error
+    trigger = {"processingTime": given.every} if given.every else {"availableNow": True}
+    writer = routed.writeStream.partitionBy("search").trigger(**trigger)
+    writer.start(given.output, "parquet", checkpointLocation=given.checkpoint).awaitTermination()
+
+
 def publish_thinned(context: Context) -> None:
     """Pass each feed's newest matching post of every six seconds to the topic."""
     wait = context.options.wait
@@ -99,13 +138,26 @@ def live_sessions(context: Context) -> None:
     _run(context, sessions.follow_sessions, _source(context, schemas.FACT), table)
 
 
-def _source_options(command: ArgumentParser) -> None:
-    command.add_argument("--source", required=True, help="folder in which files arrive")
+def _file_options(command: ArgumentParser) -> None:
+    command.add_argument("--source", required=True, help="folder of the input files")
     command.add_argument("--source-format", choices=["parquet", "json"], default="parquet")
     command.add_argument("--source-schema", help="its columns as DDL, if it has more")
+
+
+def _source_options(command: ArgumentParser) -> None:
+    _file_options(command)
     add_pairs(command, "--source-option", "option of Spark's file source")
 
 
+def _batches_option(command: ArgumentParser) -> None:
+    command.add_argument("--batches", type=int, metavar="N", help="by default as the size needs")
+
+
+def _route_options(command: ArgumentParser) -> None:
+    add_pairs(command, "--route", "a name and its search expression")
+    command.add_argument("--output", required=True, help="folder of the routed results")
+
+
 def _topic_options(command: ArgumentParser) -> None:
     command.add_argument("--topic", required=True, help=f"folder, or {KAFKA}SERVERS/NAME")
     add_pairs(command, "--topic-option", "option of Spark's Kafka connector or file source")
@@ -123,7 +175,7 @@ def add_commands(add: AddCommand) -> None:
     def stream(run: Command, *option_groups: Callable[[ArgumentParser], None]) -> None:
         command = add(run)
         command.add_argument("--checkpoint", required=True, help="folder for this job's progress")
-        if run is not topic_to_marts:
+        if run not in (topic_to_marts, replay, ingest_history):
             command.add_argument("--every", metavar="INTERVAL", help='keep running, as "1 minute"')
         for add_options in option_groups:
             add_options(command)
@@ -131,6 +183,10 @@ def add_commands(add: AddCommand) -> None:
     stream(publish, _source_options, _topic_options)
     stream(publish_thinned, _source_options, _topic_options, _wait_option)
     stream(ingest, _source_options)
+    stream(replay, _file_options, _topic_options, _batches_option)
+    stream(ingest_history, _file_options, _batches_option)
+    stream(route, _source_options, _route_options)
+    _file_options(add(account_history))
     for run in (land, topic_to_marts, live_facts):
         stream(run, _topic_options)
     for run in (live_thinned, live_demand, live_daily_mart, live_leaderboard, live_sessions):

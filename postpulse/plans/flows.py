@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from postpulse.plans.loading import LoadReport, curate_previous_day, load_days
-from postpulse.plans.marts import refresh_marts
+from postpulse.plans.marts import refresh_marts, update_marts
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.stores import Stores
 from postpulse.streaming.landing import land_topic
@@ -14,9 +14,9 @@ from postpulse.streaming.landing import land_topic
 def daily_run(
     stores: Stores, as_of: datetime, settings: Settings = DEFAULTS
 ) -> tuple[LoadReport, dict[str, DataFrame]]:
-    """Load and index yesterday, then rebuild the marts. A failed load leaves the marts alone."""
+    """Load and index yesterday, then update the marts. A failed load leaves the marts alone."""
     report = curate_previous_day(stores, as_of, settings)
-    return report, refresh_marts(stores.facts.posts(), stores.marts, settings)
+    return report, update_marts(stores.facts, stores.marts, settings)
 
 
 def topic_to_marts(

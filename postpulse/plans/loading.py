@@ -1,7 +1,7 @@
 """Moving posts from the raw lake to the fact table and the search index."""
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from postpulse.functions.times import local_date, previous_local_day
 from postpulse.operators.curation import curated_rows, damaged_rows, judge_payloads, judge_records
 from postpulse.operators.latest import latest_per_key
-from postpulse.operators.payloads import encode_json
 from postpulse.schemas import FACT_COLUMNS
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.commits import Folder, Stamps, day_versions
-from postpulse.sources.json_lake import JsonLake
 from postpulse.sources.scratch import Scratch, stored
 from postpulse.sources.stores import Stores
+from postpulse.sources.warehouse import from_lake_days
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +32,7 @@ class LoadReport:
     missing: list[str]
 
 
-def _day_stamps(folders: Iterable[Folder]) -> Stamps:
+def day_stamps(folders: Iterable[Folder]) -> Stamps:
     """Stamps that say which state of each lake day a load has read."""
     return {f"lake/{day}": version for day, version in day_versions(folders).items()}
 
@@ -56,7 +55,7 @@ def _export(judged: DataFrame, stores: Stores, again: Sequence[str], stamps: Sta
         stores.index.update(documents, stamps=stamps)
         return
     loaded = stores.facts.read(stores.facts.loaded_from(again))
-    earlier = loaded.where(F.col("lake_date").isin(*again))
+    earlier = loaded.where(from_lake_days(again))
     overwritten = judged.where(F.col("local_date").isin(*again) & (F.col("writes") > 1))
     names = earlier.select("id_str").union(overwritten.select("id_str")).toDF("doc_id")
     with stored(names.join(documents, "doc_id", "left_anti").distinct()) as withdrawn:
@@ -69,31 +68,12 @@ def _export(judged: DataFrame, stores: Stores, again: Sequence[str], stamps: Sta
         stores.index.update(documents, withdrawn, stamps)
 
 
-def _load(
-    stores: Stores,
-    source: str,
-    versions: Mapping[str, int],
-    days: Collection[str] | None,
-    judge: Callable[[Sequence[str]], DataFrame],
-) -> LoadReport:
-    """Load the days of a lake whose ``versions`` the fact table has not seen."""
-    missing = sorted(set(days or ()) - set(versions))
+def missing_days(requested: Collection[str] | None, present: Collection[str]) -> list[str]:
+    """The requested days that a lake lacks, which are logged as well."""
+    missing = sorted(set(requested or ()) - set(present))
     if missing:
         log.warning("the lake has no folder for %s", ", ".join(missing))
-
-    done = stores.facts.last_commit()
-    pending = sorted(day for day, n in versions.items() if not done.covers({f"{source}/{day}": n}))
-    if pending:
-        stamps = {f"{source}/{day}": versions[day] for day in pending}
-        begun = {*done.stamps, *stores.quarantine.last_commit().stamps}
-        again = [day for day in pending if any(stamp.endswith(f"/{day}") for stamp in begun)]
-        with stored(judge(pending)) as judged:
-            stores.quarantine.set_aside("curate", damaged_rows(judged), stamps)
-            _export(judged, stores, again, stamps)
-            stores.facts.load(_fact_rows(judged), pending, stamps)
-    elif versions:
-        stores.facts.register()
-    return LoadReport(pending, sorted(set(versions) - set(pending)), missing)
+    return missing
 
 
 def load_days(
@@ -106,31 +86,20 @@ def load_days(
     day as done, so a run that stops anywhere is completed by the next without doubling anything.
     """
     folders = stores.lake.folders(days)
-
-    def judge(due: Sequence[str]) -> DataFrame:
-        return judge_records(stores.lake.read(_of_days(folders, due)), settings)
-
-    return _load(stores, "lake", day_versions(folders), days, judge)
-
-
-def load_json_lake(
-    lake: JsonLake,
-    stores: Stores,
-    days: Collection[str] | None = None,
-    settings: Settings = DEFAULTS,
-) -> LoadReport:
-    """Like ``load_days``, from a lake that another program wrote. Every line is a record.
-
-    A document is named by its post's id, or by its content if it has none.
-    """
-
-    def judge(due: Sequence[str]) -> DataFrame:
-        name = F.coalesce(F.col("id").cast("string"), F.sha2(encode_json(FACT_COLUMNS), 256))
-        unknown = dict.fromkeys(["feed", "arrival"], F.lit(None).cast("long"))
-        judged = judge_payloads(lake.lines(due), settings)
-        return judged.withColumns({"id_str": name, "writes": F.lit(1), **unknown})
-
-    return _load(stores, "json", lake.day_versions(days), days, judge)
+    versions, done = day_versions(folders), stores.facts.last_commit()
+    pending = sorted(day for day, n in versions.items() if not done.covers({f"lake/{day}": n}))
+    if pending:
+        due = _of_days(folders, pending)
+        stamps = day_stamps(due)
+        begun = {*done.stamps, *stores.quarantine.last_commit().stamps}
+        again = [day for day in pending if any(stamp.endswith(f"/{day}") for stamp in begun)]
+        with stored(judge_records(stores.lake.read(due), settings)) as judged:
+            stores.quarantine.set_aside("curate", damaged_rows(judged), stamps)
+            _export(judged, stores, again, stamps)
+            stores.facts.load(_fact_rows(judged), pending, stamps)
+    elif versions:
+        stores.facts.register()
+    return LoadReport(pending, sorted(set(versions) - set(pending)), missing_days(days, versions))
 
 
 def curate_previous_day(
@@ -161,7 +130,7 @@ def backfill(
     for start in range(0, len(pending), days_per_step):
         days = pending[start : start + days_per_step]
         step = _of_days(folders, days)
-        stamps = _day_stamps(step)
+        stamps = day_stamps(step)
         with stored(judge_records(stores.lake.read(step), settings)) as judged:
             stores.quarantine.set_aside("backfill", damaged_rows(judged), stamps)
             draft.load(_fact_rows(judged), days, stamps)
@@ -177,7 +146,7 @@ def reload_day(stores: Stores, day: date, settings: Settings = DEFAULTS) -> None
     folders = stores.lake.folders(days)
     on_that_day = local_date(F.col("created_at"), stores.facts.zone) == F.lit(day)
     with stored(judge_records(stores.lake.read(folders), settings)) as judged:
-        stores.quarantine.set_aside("reload", damaged_rows(judged), _day_stamps(folders))
+        stores.quarantine.set_aside("reload", damaged_rows(judged), day_stamps(folders))
         stores.facts.expect_rows_from(day.isoformat())
         stores.facts.write(_fact_rows(judged).where(on_that_day), stores.facts.folders(days))
 

@@ -1,5 +1,6 @@
-"""Rebuilding the five dashboard tables."""
+"""Replacing the dashboard tables, from the whole history or from what has changed in it."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,27 +8,80 @@ from pyspark.sql import functions as F
 
 from postpulse.analytics import marts
 from postpulse.concurrency import together
+from postpulse.operators.mentions import sum_per_keyword, tag_patterns
+from postpulse.operators.ranking import leaderboard, repeat_posters
+from postpulse.plans.summaries import FactSummary
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.scratch import stored
-from postpulse.sources.warehouse import Marts
+from postpulse.sources.warehouse import FactTable, MartStore
+
+
+def _replace_all(destination: MartStore, built: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    writes = (partial(destination.replace, name, rows) for name, rows in built.items())
+    return dict(zip(built, together(destination.spark, *writes)))
+
+
+def _per_hour(mentions: DataFrame) -> DataFrame:
+    return mentions.groupBy("date", "hour", "keyword").agg(F.sum("total").alias("total"))
+
+
+def _keyword_marts(
+    hourly: DataFrame, keywords: Sequence[str], settings: Settings
+) -> dict[str, DataFrame]:
+    return {
+        "total_tweet_per_keyword": sum_per_keyword(hourly, keywords, "total"),
+        "total_tweet_daily_per_keyword": marts.daily_per_keyword(hourly, settings),
+        "total_tweet_hourly_per_keyword": marts.hourly_per_keyword(hourly, settings),
+    }
 
 
 def refresh_marts(
-    facts: DataFrame, destination: Marts, settings: Settings = DEFAULTS
+    facts: DataFrame, destination: MartStore, settings: Settings = DEFAULTS
 ) -> dict[str, DataFrame]:
     """Replace all five marts from the whole fact history, and return them as stored.
 
     The texts are scanned once, into counts per local hour and keyword that three marts share.
     """
-    mentions = marts.timed_mentions(facts, settings)
-    counts = mentions.groupBy("date", "hour", "keyword").agg(F.sum("total").alias("total"))
-    with stored(counts) as hourly:
+    with stored(_per_hour(marts.timed_mentions(facts, settings))) as hourly:
         built = {
             "total_tweet": marts.total_tweet(facts),
-            "total_tweet_per_keyword": marts.per_keyword(hourly, settings),
-            "total_tweet_daily_per_keyword": marts.daily_per_keyword(hourly, settings),
-            "total_tweet_hourly_per_keyword": marts.hourly_per_keyword(hourly, settings),
+            **_keyword_marts(hourly, settings.keywords, settings),
             "most_active_user": marts.most_active_user(facts, settings),
         }
-        writes = (partial(destination.replace, name, rows) for name, rows in built.items())
-        return dict(zip(built, together(facts.sparkSession, *writes)))
+        return _replace_all(destination, built)
+
+
+def update_marts(
+    facts: FactTable, destination: MartStore, settings: Settings = DEFAULTS
+) -> dict[str, DataFrame]:
+    """Like ``refresh_marts``, but reading only the fact days written or emptied since last time.
+
+    The marts are replaced even if no day has changed, which completes a run that was stopped.
+    """
+    summary = FactSummary(facts, settings)
+    summary.update()
+    posts = summary.posts_per_user()
+    contenders = repeat_posters(posts, settings.min_posts)
+    built = {
+        "total_tweet": posts.agg(F.coalesce(F.sum("total_tweet"), F.lit(0)).alias("total_tweet")),
+        **_keyword_marts(summary.mentions(), settings.keywords, settings),
+        "most_active_user": leaderboard(contenders, settings.top_users),
+    }
+    return _replace_all(destination, built)
+
+
+def refresh_pattern_marts(
+    facts: DataFrame,
+    patterns: Sequence[tuple[str, str]],
+    destination: MartStore,
+    settings: Settings = DEFAULTS,
+) -> dict[str, DataFrame]:
+    """Replace the three keyword marts, counting by pairs of a label and a regular expression.
+
+    A row counts once for each label with a match. An invalid expression raises ``ValueError``
+    before any row is read.
+    """
+    labels = list(dict(patterns))
+    mentions = marts.with_times(tag_patterns(facts, patterns), settings)
+    with stored(_per_hour(mentions)) as hourly:
+        return _replace_all(destination, _keyword_marts(hourly, labels, settings))

@@ -1,18 +1,30 @@
 """From search results to the topic and the raw lake."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.analytics import collection
 from postpulse.operators.feeds import repeat_runs
 from postpulse.operators.landing import record_key, rejected_messages, route_messages
+from postpulse.operators.mentions import route_searches
 from postpulse.operators.payloads import decode_json
 from postpulse.queries.sandbox import new_path, new_stores
 from postpulse.schemas import POST_CORE
 from postpulse.settings import DEFAULTS
-from postpulse.sources.datasets import read_table, stream_table
+from postpulse.sources.datasets import read_table, stream_table, table_files
 from postpulse.sources.topic import FolderTopic
-from postpulse.streaming import landing, producer
+from postpulse.streaming import landing, replay
+
+# The searches by which results are routed unless others are given.
+SEARCHES = {
+    "watched": "sukuk OR reksadana OR saham",
+    "funds": 'reksadana OR "Reksa Dana"',
+    "buying": '(beli OR borong) saham NOT "rt @"',
+    "income": "sukuk AND kupon OR saham dividen NOT (promo OR gratis)",
+    "other": "NOT (sukuk OR reksadana OR saham)",
+}
 
 _USER_NAME = "post.user.screen_name AS user_name"
 
@@ -20,8 +32,7 @@ _USER_NAME = "post.user.screen_name AS user_name"
 def publish_search_feed(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the search results to a topic and return its messages, decoded."""
     topic = FolderTopic(spark, new_path(spark))
-    results = stream_table(spark, dataset, "raw_posts", whole=True)
-    producer.publish_search_feed(results, topic, new_path(spark)).awaitTermination()
+    replay.replay_to_topic(table_files(spark, dataset, "raw_posts"), topic, new_path(spark))
     return decode_json(topic.read(), strict=True).selectExpr(
         "arrival",
         "feed",
@@ -34,6 +45,20 @@ def publish_search_feed(spark: SparkSession, dataset: str) -> DataFrame:
     )
 
 
+def replay_feed_history(spark: SparkSession, dataset: str, batches: int = 8) -> DataFrame:
+    """Replay the search results to a topic batch by batch, and return each feed's progress."""
+    history, topic = table_files(spark, dataset, "raw_posts"), FolderTopic(spark, new_path(spark))
+    return replay.replay_to_topic(history, topic, new_path(spark), batches)
+
+
+def route_by_search_expression(
+    spark: SparkSession, dataset: str, searches: Mapping[str, str] = SEARCHES
+) -> DataFrame:
+    """Each search result under every named search that its text satisfies."""
+    routed = route_searches(read_table(spark, dataset, "raw_posts"), searches)
+    return routed.select("search", "arrival", "feed", "id", "full_text")
+
+
 def land_topic_to_lake(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the topic into a lake and return the lake's records."""
     stores = new_stores(spark)
@@ -46,8 +71,8 @@ def land_topic_to_lake(spark: SparkSession, dataset: str) -> DataFrame:
 def ingest_feed_to_lake(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the search results straight into a lake and return its records, decoded."""
     stores = new_stores(spark)
-    results = stream_table(spark, dataset, "raw_posts", whole=True)
-    landing.ingest_feed(results, stores.lake, stores.quarantine, new_path(spark)).awaitTermination()
+    results = table_files(spark, dataset, "raw_posts")
+    replay.replay_to_lake(results, stores.lake, stores.quarantine, new_path(spark))
     return decode_json(stores.lake.records(), f"{POST_CORE}, favorite_count BIGINT").selectExpr(
         "local_date",
         "id_str",

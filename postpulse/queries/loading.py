@@ -6,12 +6,12 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.times import previous_local_day
+from postpulse.functions.times import local_date, previous_local_day
 from postpulse.operators import curation
 from postpulse.operators.payloads import field_or_null
-from postpulse.plans import appending, erasure, flows, loading, maintenance
+from postpulse.plans import appending, erasure, flows, loading, maintenance, repairing
 from postpulse.plans.marts import refresh_marts
-from postpulse.queries.sandbox import filled_stores, new_path, new_stores
+from postpulse.queries.sandbox import filled_stores, new_namespace, new_path, new_stores
 from postpulse.schemas import FACT_COLUMNS
 from postpulse.settings import DEFAULTS
 from postpulse.sources.datasets import read_table, stream_table
@@ -134,6 +134,18 @@ def load_existing_warehouse(spark: SparkSession, dataset: str) -> DataFrame:
     return spark.table(table)
 
 
+def repair_stale_warehouse_days(
+    spark: SparkSession, dataset: str, last_load: datetime = RUN_TIME
+) -> DataFrame:
+    """Replace the days with late records in a partitioned catalog table, and return that table."""
+    stores, table = filled_stores(spark, dataset, "lake_records"), f"{new_namespace(spark)}.history"
+    day = local_date(F.col("created_at"), DEFAULTS.lake_zone)
+    history = read_table(spark, dataset, "post_facts").withColumn("local_date", day)
+    history.hint("rebalance", "local_date").write.saveAsTable(table, partitionBy="local_date")
+    repairing.repair_stale_days(stores.lake, last_load, table, stores.quarantine)
+    return spark.table(table).select("local_date", *FACT_COLUMNS)
+
+
 def erase_accounts(
     spark: SparkSession, dataset: str, names: Collection[str] = ERASED_ACCOUNTS
 ) -> DataFrame:

@@ -1,12 +1,23 @@
 """The dashboard tables. Those that are marts are stored, and returned as read back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.analytics import marts
-from postpulse.plans.marts import refresh_marts
+from postpulse.analytics import accounts, marts
+from postpulse.operators.mentions import union_labelled
+from postpulse.plans.marts import refresh_marts, refresh_pattern_marts
 from postpulse.queries.sandbox import new_stores
 from postpulse.sources.datasets import read_table
 
+# Each instrument's spellings, unless others are given. Cleaning cuts a final sukuk to suku.
+PATTERNS = (
+    ("saham", r"\bsaham(nya)?\b"),
+    ("reksadana", r"reksa\s?dana"),
+    ("sukuk", r"sukuk|\bsuku$"),
+    ("sukuk", r"\bzs[0-9]{3}\b"),
+)
+
 
 def _as_mart(name: str, rows: DataFrame) -> DataFrame:
     return new_stores(rows.sparkSession, in_catalog=True).marts.replace(name, rows)
@@ -18,6 +29,22 @@ def refresh_all_marts(spark: SparkSession, dataset: str) -> DataFrame:
     return marts.stack_marts(refresh_marts(read_table(spark, dataset, "post_facts"), destination))
 
 
+def keyword_pattern_marts(
+    spark: SparkSession, dataset: str, patterns: Sequence[tuple[str, str]] = PATTERNS
+) -> DataFrame:
+    """Build the three keyword marts from regular expressions and return their rows in one table."""
+    destination = new_stores(spark, in_catalog=True).marts
+    built = refresh_pattern_marts(read_table(spark, dataset, "post_facts"), patterns, destination)
+    stacked = union_labelled(dict(zip(["overall", "daily", "hourly"], built.values())), "mart")
+    return stacked.select("mart", "keyword", "date", "hour", "total")
+
+
+def account_profile_history(spark: SparkSession, dataset: str) -> DataFrame:
+    """The account table, with every name and location that each account has had."""
+    results = read_table(spark, dataset, "raw_posts")
+    return _as_mart(accounts.TABLE_NAME, accounts.profile_history(results))
+
+
 def total_tweet(spark: SparkSession, dataset: str) -> DataFrame:
     """The number of posts in the history."""
     return _as_mart("total_tweet", marts.total_tweet(read_table(spark, dataset, "post_facts")))

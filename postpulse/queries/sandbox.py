@@ -18,6 +18,13 @@ def new_path(spark: SparkSession) -> str:
     return Scratch(spark).new_path()
 
 
+def new_namespace(spark: SparkSession) -> str:
+    """An empty namespace in Spark's catalog, whose tables lie in the shared folder."""
+    named = {"name": f"postpulse_{uuid4().hex}", "home": new_path(spark)}
+    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :home", named)
+    return named["name"]
+
+
 def new_stores(spark: SparkSession, in_catalog: bool = False) -> Stores:
     """Empty stores, with a catalog namespace of their own if ``in_catalog``."""
     return Stores.under(spark, new_path(spark), f"postpulse_{uuid4().hex}" if in_catalog else None)

@@ -1,5 +1,7 @@
 """Reading a dataset: a folder with one Parquet file or folder per table, named NAME.parquet."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import schemas
@@ -32,12 +34,30 @@ def stream_files(
     return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
 
 
-def stream_table(spark: SparkSession, dataset: str, name: str, whole: bool = False) -> DataFrame:
-    """One table of a dataset as a stream, in batches of bounded size and in no particular order.
+@dataclass(frozen=True)
+class StoredFiles:
+    """Files that are all there already, to be read at once or as a stream."""
 
-    With ``whole`` its present rows come as one batch. That is for jobs that need each feed in
-    order from batch to batch, which a table's files don't promise.
-    """
-    limit = {} if whole else {"maxBytesPerTrigger": BATCH_BYTES}
+    spark: SparkSession
+    path: str
+    schema: str
+    file_format: str = "parquet"
+    batch_bytes: int = BATCH_BYTES
+
+    def read(self) -> DataFrame:
+        return self.spark.read.format(self.file_format).schema(self.schema).load(self.path)
+
+    def stream(self) -> DataFrame:
+        """In batches of bounded size and in no particular order."""
+        limit = {"maxBytesPerTrigger": self.batch_bytes}
+        return stream_files(self.spark, self.path, self.schema, self.file_format, **limit)
+
+
+def table_files(spark: SparkSession, dataset: str, name: str) -> StoredFiles:
     # The file source refuses a single file by name, but takes a glob that matches one.
-    return stream_files(spark, f"{dataset}/{{{name}.parquet}}", TABLE_SCHEMAS[name], **limit)
+    return StoredFiles(spark, f"{dataset}/{{{name}.parquet}}", TABLE_SCHEMAS[name])
+
+
+def stream_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
+    """One table of a dataset as a stream, in batches of bounded size and in no particular order."""
+    return table_files(spark, dataset, name).stream()

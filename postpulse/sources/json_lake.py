@@ -2,45 +2,83 @@
 
 import re
 from collections.abc import Collection
+from datetime import date
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.operators.landing import RECORD_PREFIX
 from postpulse.sources.files import Directory
 
-_DAY = r"\d{4}-\d\d-\d\d"
+
+def _is_day(text: str) -> bool:
+    try:
+        return date.fromisoformat(text).isoformat() == text
+    except ValueError:
+        return False
 
 
 class JsonLake:
-    """Only ever read. A file may hold one post or many."""
+    """Only ever read. A file may hold one post or many, and may lie in a subfolder of its day.
+
+    ``key`` tells this lake from those at other paths or with other prefixes.
+    """
 
     def __init__(self, spark: SparkSession, path: str, prefix: str = RECORD_PREFIX):
         self.spark = spark
         self._root = Directory(spark, path)
-        self._prefix = prefix
+        self._prefix = f"{prefix}-"
+        self.key = sha256(f"{self._root.path}/{prefix}".encode()).hexdigest()[:16]
 
-    def _scan(self, days: Collection[str]) -> DataFrame:
-        folders = [f"{self._root.path}/{self._prefix}-{day}" for day in days]
-        return self.spark.read.text(folders, lineSep="\n")
+    def days(self) -> list[str]:
+        """The ISO dates that have a folder, in order."""
+        names = self._root.names_in("") if self._root.exists("") else []
+        ends = (name.removeprefix(self._prefix) for name in names if name.startswith(self._prefix))
+        return sorted(filter(_is_day, ends))
 
-    @staticmethod
-    def _folder_day() -> Column:
-        return F.regexp_extract("_metadata.file_path", f"({_DAY})/[^/]*$", 1)
+    def _open(self, days: Collection[str], file_format: str) -> DataFrame:
+        start = re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{self._root.path}/{self._prefix}")
+        reader = self.spark.read.format(file_format).options(recursiveFileLookup=True, lineSep="\n")
+        return reader.load([start + day for day in days])
 
-    def day_versions(self, days: Collection[str] | None = None) -> dict[str, int]:
-        """For each day with a file, all by default, a number that rises when a file changes."""
-        names = self._root.names_in("") if self._root.exists("") else []
-        matches = (re.fullmatch(f"{re.escape(self._prefix)}-({_DAY})", name) for name in names)
-        present = [m[1] for m in matches if m and (days is None or m[1] in days)]
-        if not present:
-            return {}
-        folders = [f"{self._root.path}/{self._prefix}-{day}" for day in present]
-        files = self.spark.read.format("binaryFile").load(folders)
-        changed = F.max(F.unix_millis("modificationTime"))
-        return dict(files.groupBy(self._folder_day()).agg(changed).collect())
-
-    def lines(self, days: Collection[str]) -> DataFrame:
-        """``local_date``, which is the folder's, and each line as ``payload``."""
-        day = self._folder_day().cast("date").alias("local_date")
-        return self._scan(days).select(day, F.col("value").alias("payload"))
+    def _day_of(self, file: Column) -> Column:
+        depth = len(re.split("/+", self._root.path.rstrip("/")))
+        return F.right(F.split(file, "/+")[depth], F.lit(10)).cast("date").alias("local_date")
+
+    def files(self, days: Collection[str]) -> DataFrame:
+        """``file``, ``size``, ``modified`` and ``local_date``, from the listing alone."""
+        file = F.col("_metadata.file_path")
+        return self._open(days, "binaryFile").select(
+            file.alias("file"),
+            F.col("length").alias("size"),
+            F.col("modificationTime").alias("modified"),
+            self._day_of(file),
+        )
+
+    def lines(self, days: Collection[str], files: Collection[str]) -> DataFrame:
+        """Each line of these files as ``payload``, with what ``placed`` needs to know of it.
+
+        Spark applies the choice of files to its listing, so no other file is opened.
+        """
+        chosen = self._open(days, "text").where(F.col("_metadata.file_path").isin(*files))
+        return chosen.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("payload"),
+        )
+
+    def placed(self, lines: DataFrame) -> DataFrame:
+        """Add to stored ``lines`` their folder's ``local_date`` and their ``line`` number from 1.
+
+        A large file is read in blocks. Each is numbered on its own and shifted by those before it.
+        """
+        blocks = lines.groupBy("file", "block").agg(
+            F.max("serial").alias("last"), F.count("*").alias("lines")
+        )
+        through_block = F.sum("lines").over(Window.partitionBy("file").orderBy("block"))
+        shift = (through_block - F.col("last")).alias("shift")
+        shifts = blocks.select("file", "block", shift, self._day_of(F.col("file")))
+        joined = lines.join(shifts, ["file", "block"])
+        return joined.withColumn("line", F.expr("serial + shift")).drop("block", "serial", "shift")

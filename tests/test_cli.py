@@ -8,7 +8,8 @@ from postpulse import cli
 from postpulse.cli.batch import MISSING_DAY
 from postpulse.cli.inspection import AUDITS
 from postpulse.queries.plain_sql import plain_sql
-from postpulse.schemas import SEARCH_RESULT
+from postpulse.queries.sandbox import new_namespace
+from postpulse.schemas import FACT, SEARCH_RESULT
 from postpulse.sources.table import open_table
 from tests.build import post
 from tests.compare import assert_matches_sql
@@ -103,6 +104,32 @@ def test_settings_reach_the_jobs(spark, run, dataset, tmp_path):
     assert facts.count() > 0 and facts.where("lower(tweet) LIKE '% suku'").count() == 0
 
 
+def test_a_stored_history_is_replayed_routed_and_kept_in_existing_marts(
+    spark, run, dataset, tmp_path
+):
+    source, theirs = ["--source", f"{dataset}/raw_posts.parque[t]"], new_namespace(spark)
+    search = ["--search", 'sukuk NOT "rt @"']
+    topic = ["--topic", tmp_path / "topic", "--batches", 2]
+    assert run("replay", *source, *search, *topic, "--checkpoint", tmp_path / "a") == 0
+    assert run("ingest-history", *source, *search, "--checkpoint", tmp_path / "b") == 0
+    routes = ["--route", f"bonds={search[1]}", "--output", tmp_path / "routed"]
+    assert run("route", *source, *routes, "--checkpoint", tmp_path / "c") == 0
+    landed = open_table(spark, str(tmp_path / "lake")).read().count()
+    sent = spark.read.parquet(f"{tmp_path}/topic/batch-*").count()
+    assert 0 < landed <= sent <= spark.read.parquet(f"{tmp_path}/routed/search=bonds").count()
+
+    spark.sql(f"CREATE TABLE {theirs}.posts ({FACT}) USING parquet PARTITIONED BY (day DATE)")
+    assert run("repair", f"{theirs}.posts", "--last-load", "2023-01-01") == 0
+    assert run("load") == 0
+    assert run("update-marts", "--existing-marts", theirs, "--pattern", "sukuk=sukuk?") == 0
+    total = spark.table(f"{theirs}.total_tweet").first().total_tweet
+    assert 0 < total == spark.table(f"{theirs}.posts").count()
+
+    assert run("account-history", *source) == 0
+    accounts = open_table(spark, f"{tmp_path}/marts/account_profiles").read()
+    assert_matches_sql(accounts, SQL["account_profile_history"], dataset)
+
+
 def test_queries_are_listed_and_run(run, dataset, capsys):
     run("queries")
     run("query", "total_tweet_per_keyword", dataset)

@@ -8,12 +8,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from postpulse.analytics.accounts import profile_history
 from postpulse.analytics.watchlist import watchlist_demand
 from postpulse.operators.curation import curate_posts
 from postpulse.operators.feeds import consecutive_repeats, repeat_runs
 from postpulse.operators.joins import fits_broadcast, has_hot_key, lookup_join
 from postpulse.operators.ordering import order_slice, with_previous
-from postpulse.schemas import POST, WATCH_TERM
+from postpulse.schemas import POST, SEARCH_RESULT, WATCH_TERM
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.scratch import store
 from tests.awkward import awkward_tables
@@ -51,6 +52,26 @@ def test_runs_do_not_depend_on_slicing(spark, fetches, slice_rows):
     assert_rows(consecutive_repeats(rows, slice_rows), repeats)
 
 
+@pytest.mark.parametrize("slice_rows", [25, 10_000])
+def test_profile_versions_do_not_depend_on_slicing(spark, fetches, slice_rows):
+    def seen(n: int, feed: int, place: int) -> dict:
+        user = {"id": feed, "screen_name": "ana", "location": {0: None, 1: ""}.get(place, "Kota")}
+        at = NOON + timedelta(seconds=n // 3)
+        return {"arrival": n, "fetched_at": at, "user": {**user, "followers_count": n % 4 or None}}
+
+    rows = [seen(n, feed, place) for n, (_, feed, place, _) in enumerate(fetches)]
+    expected = []
+    for account in (0, 1):
+        own = (row for row in rows if row["user"]["id"] == account)
+        versions = [list(run) for _, run in groupby(own, key=lambda row: row["user"]["location"])]
+        starts = [run[0]["fetched_at"] for run in versions] + [None]
+        for n, run in enumerate(versions):
+            counts = [None, *filter(None, (row["user"]["followers_count"] for row in run))]
+            profile = account, n + 1, "ana", run[0]["user"]["location"]
+            expected.append((*profile, *starts[n : n + 2], len(run), counts[-1]))
+    assert_rows(profile_history(shuffled(spark, rows, SEARCH_RESULT), slice_rows), expected)
+
+
 def test_previous_row_by_a_compound_order_with_a_hot_value(spark):
     rows = [(n % 2, NOON + timedelta(microseconds=max(n, 300)), n) for n in range(400)]
     unordered = shuffled(spark, rows, "key INT, at TIMESTAMP, n INT")
@@ -63,6 +84,8 @@ def test_slices_are_even_when_a_third_of_the_rows_share_a_time(spark):
     rows = spark.range(90_000).select(at.alias("at"), "id")
     sizes = rows.groupBy(order_slice(rows, ["at", "id"], slice_rows=1_000)).count()
     assert sizes.agg(F.max("count")).first()[0] < 3_000
+    again = rows.groupBy(order_slice(rows, ["at", "id"], slice_rows=1_000)).count()
+    assert sorted(again.collect()) == sorted(sizes.collect())
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

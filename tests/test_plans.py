@@ -64,7 +64,14 @@ def test_one_scan_no_join_and_no_python(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_post_text", "parse_post_times", "tag_post_keywords", "curate_search_results"]
+    "name",
+    [
+        "clean_post_text",
+        "parse_post_times",
+        "tag_post_keywords",
+        "curate_search_results",
+        "route_by_search_expression",
+    ],
 )
 def test_row_by_row_work_is_not_shuffled(plan, name):
     assert "Exchange" not in plan(name)

@@ -1,6 +1,5 @@
 """What only shows on a second load, after a stop, or after many batches."""
 
-import json
 from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrameWriter
 from postpulse import schemas
 from postpulse.plans import appending, erasure, loading
 from postpulse.queries import sandbox
-from postpulse.sources.json_lake import JsonLake
 from postpulse.sources.table import Table, open_table
 from postpulse.sources.warehouse import FactTable
 from postpulse.streaming import curation, marts, sessions, thinning
@@ -81,29 +79,6 @@ def test_one_day_is_staged_by_a_filter_at_the_scan(spark, data_dir):
     assert "EqualTo(local_date" in plan.collectLeaves().mkString()
 
 
-def test_a_plain_json_lake_is_loaded_once_and_left_alone(spark, stores, tmp_path):
-    files = {
-        f"posts-{DAY}/tweet-1.json": json.dumps(post(1)),
-        f"posts-{DAY}/many.json": "\n".join([json.dumps(post(2)), json.dumps(post(2)), "{", ""]),
-        f"posts-{EARLIER}/tweet-3.json": json.dumps(post(3)),
-        f"other-{DAY}/tweet-4.json": json.dumps(post(4)),
-    }
-    for name, text in files.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_text(text)
-    lake = JsonLake(spark, str(tmp_path), "posts")
-    report = loading.load_json_lake(lake, stores, [str(EARLIER), "2023-01-01"])
-    assert report.missing == ["2023-01-01"]
-    assert run_with_stops(lambda: loading.load_json_lake(lake, stores)) == 3
-    assert loading.load_json_lake(lake, stores).loaded == []
-    assert_rows(
-        stores.facts.read().select("lake_date", "id"), [(DAY, 1), (DAY, 2), (DAY, 2), (EARLIER, 3)]
-    )
-    assert rows_of(stores.index.documents(), "doc_id") == [("1",), ("2",), ("3",)]
-    assert rows_of(stores.quarantine.read(), "payload") == [(b"{",)]
-    assert all((tmp_path / name).read_text() == text for name, text in files.items())
-
-
 def test_a_callers_table_gets_each_day_once_even_after_half_an_append(spark, stores, tmp_path):
     theirs = facts_frame(spark, [fact(1)]).selectExpr("'old' AS note", "tweet", "* EXCEPT (tweet)")
     theirs.write.format("orc").saveAsTable("their_posts")
