@@ -76,6 +76,11 @@ def window_start(instant: Column, seconds: int) -> Column:
     return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
 
 
+def seconds_after(instant: Column, seconds: int) -> Column:
+    """The instant that many seconds later, whatever the local clocks do meanwhile."""
+    return F.timestamp_micros(F.unix_micros(instant) + seconds * SECOND_MICROS)
+
+
 def micros_between(earlier: Column, later: Column) -> Column:
     """The exact time from one instant to another."""
     return F.unix_micros(later) - F.unix_micros(earlier)

@@ -45,6 +45,12 @@ def within_ranges_of(rows: DataFrame, key: str, ranges: int = 32) -> Column:
     return reduce(or_, (F.col(key).between(first, last) for _, first, last in bounds))
 
 
+def join_on_key(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join in which null equals null."""
+    theirs = keys.select(*(F.col(name).alias(f"_their_{name}") for name in key))
+    return rows.join(theirs, [F.col(name).eqNullSafe(F.col(f"_their_{name}")) for name in key], how)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", hot: Sequence | None = None
 ) -> DataFrame:

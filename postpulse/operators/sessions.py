@@ -1,10 +1,16 @@
 """Grouping an account's posts into bursts of activity."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.keywords import mentions_any
-from postpulse.functions.times import SECOND_MICROS, micros_between, window_start
+from postpulse.functions.times import (
+    DAY_SECONDS,
+    SECOND_MICROS,
+    micros_between,
+    seconds_after,
+    window_start,
+)
 from postpulse.settings import Settings
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -47,3 +53,26 @@ def join_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
         )
         .drop("session")
     )
+
+
+def sessions_near(sessions: DataFrame, others: DataFrame, gap_seconds: int) -> DataFrame:
+    """The sessions that lie at most the gap from one of their account's ``others``.
+
+    They meet by account and day, and no account has more sessions in a day than gaps fit in it.
+    """
+
+    def each_day(first: str, last: str) -> Column:
+        ends = (F.floor(F.unix_seconds(end) / DAY_SECONDS) for end in (first, last))
+        return F.explode(F.sequence(*ends))
+
+    reaches = others.select(
+        F.col("user_name").alias("account"),
+        seconds_after(F.col("session_start"), -gap_seconds).alias("earliest"),
+        seconds_after(F.col("session_end"), gap_seconds).alias("latest"),
+    ).withColumn("day_reached", each_day("earliest", "latest"))
+    meet = F.expr(
+        "user_name = account AND day = day_reached "
+        "AND session_start <= latest AND session_end >= earliest"
+    )
+    by_day = sessions.withColumn("day", each_day("session_start", "session_end"))
+    return by_day.join(reaches, meet, "left_semi").drop("day").distinct()

@@ -13,9 +13,9 @@ leaves the table as it was and running readers are not disturbed.
 import copy
 import dataclasses
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import closing
-from typing import Any, Self
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from postpulse.functions.times import EXACT_JSON_TIMES
-from postpulse.sources.combining import combine_parts
 from postpulse.sources.commits import Commit, CommitLog, ConflictError, Folder, Stamps, day_versions
 from postpulse.sources.files import Directory, TemporaryDirectory
 
@@ -34,19 +33,12 @@ NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 STAGING = "_staging"
 RETIRED = "_retired"
 
-# When a day has this many folders from ``add_parts``, they are rewritten as one.
-PARTS_PER_FOLD = 32
-
 _READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
 _WRITE_OPTIONS = {"parquet": {}, "json": EXACT_JSON_TIMES}
 
 
 class Table:
-    """A stored table, optionally split into folders by a date column and sorted inside them.
-
-    With ``combined``, arguments of ``combine_parts``, its rows are partial results that are put
-    together whenever they are read.
-    """
+    """A stored table, optionally split into folders by a date column and sorted inside them."""
 
     def __init__(
         self,
@@ -56,13 +48,11 @@ class Table:
         day_column: str | None = None,
         file_format: str = "parquet",
         sorted_by: Sequence[str] = (),
-        combined: Mapping[str, Any] | None = None,
     ):
         self.spark = spark
         self.schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
         self.day_column = day_column
         self.file_format = file_format
-        self.combined = combined
         self._sorted_by = sorted_by
         self._root = Directory(spark, path)
         self.path = self._root.path
@@ -71,7 +61,6 @@ class Table:
             "day_column": day_column,
             "file_format": file_format,
             "sorted_by": list(sorted_by),
-            "combined": combined,
         }
         self._log = CommitLog(self._root, layout=layout)
 
@@ -114,8 +103,7 @@ class Table:
 
     def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
         """The rows of the given folders, or of the whole table as it is now."""
-        rows = self._typed(self._scan(self.folders() if folders is None else folders))
-        return self._typed(combine_parts(rows, **self.combined)) if self.combined else rows
+        return self._typed(self._scan(self.folders() if folders is None else folders))
 
     def read_apart(self, folders: Iterable[Folder]) -> DataFrame:
         """The rows with their ``write_id``. Written again, each folder's rows stay on their own."""
@@ -148,20 +136,9 @@ class Table:
         """Take folders out of the table."""
         self._log.swap([], folders, None)
 
-    def add_parts(self, rows: DataFrame, stamps: Stamps) -> None:
-        """Append one batch's partial results. Now and then a day's newest are folded into one.
-
-        So a batch costs what it holds, and no row is written more than twice.
-        """
-        self.write(rows, stamps=stamps)
-        parts = [folder for folder in self.folders() if folder.write_id.startswith("w")]
-        per_day = Counter(folder.day for folder in parts)
-        if due := [folder for folder in parts if per_day[folder.day] >= PARTS_PER_FOLD]:
-            self.repack(self.read(due), due)
-
-    def _write_folders(self, rows: DataFrame, kind: str = "w") -> list[Folder]:
+    def _write_folders(self, rows: DataFrame) -> list[Folder]:
         """Write out of sight, then move each finished folder under its day."""
-        write_id = f"{kind}{uuid4().hex}"
+        write_id = f"w{uuid4().hex}"
         if not self.day_column:
             folder = Folder(write_id, None)
             self._writer(self._typed(rows)).save(self.folder_path(folder))
@@ -209,7 +186,7 @@ class Table:
     ) -> None:
         """Replace folders by rows that mean the same, so that no day counts as changed."""
         versions = day_versions(folders)
-        packed = [f._replace(since=versions[f.day]) for f in self._write_folders(rows, "p")]
+        packed = [f._replace(since=versions[f.day]) for f in self._write_folders(rows)]
         self._log.swap(packed, folders, stamps)
 
     def compact(self) -> None:
@@ -241,4 +218,5 @@ def open_table(spark: SparkSession, path: str) -> Table:
     layout = CommitLog(Directory(spark, path)).last().layout
     if not layout:
         raise FileNotFoundError(f"no table has been written to {path}")
-    return Table(spark, path, **{**layout, "schema": StructType.fromJson(layout["schema"])})
+    stored_as = layout["day_column"], layout["file_format"], layout["sorted_by"]
+    return Table(spark, path, StructType.fromJson(layout["schema"]), *stored_as)

@@ -1,12 +1,13 @@
 """Running a function on every micro-batch so that its writes happen exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.operators.joins import join_on_key
 from postpulse.sources.commits import Stamps
-from postpulse.sources.scratch import stored
+from postpulse.sources.scratch import Scratch, stored
 from postpulse.sources.table import Table
 
 
@@ -49,3 +50,31 @@ def merge_into_days(
     with stored(changes) as summary:
         folders = table.folders(days_of(summary, table.day_column))
         table.write(combine(table.read(folders).unionByName(summary)), folders, stamps)
+
+
+def merge_into_rows(
+    table: Table,
+    key: Sequence[str],
+    changes: DataFrame,
+    affected_by: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+    stamps: Stamps,
+) -> None:
+    """Combine a batch's summary with just the stored rows that it affects, each known by ``key``.
+
+    ``affected_by`` finds those through ``read_apart``. Only their folders are rewritten, each on
+    its own, so while the input comes roughly in order a batch costs about what it holds.
+    """
+    state = table.last_commit()
+    if state.covers(stamps):
+        return
+    if not state.folders:
+        table.write(changes, stamps=stamps)
+        return
+    with Scratch(table.spark) as scratch:
+        summary = scratch.store(changes)
+        affected = scratch.store(affected_by(summary))
+        touched = table.folders_of(affected, state.folders)
+        kept = join_on_key(table.read_apart(touched), affected, key, "left_anti")
+        revised = combine(summary.unionByName(affected.select(*summary.columns)))
+        table.write(kept.unionByName(revised, allowMissingColumns=True), touched, stamps)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.operators.joins import join_on_key
 from postpulse.operators.mentions import dated_mentions, with_date
 from postpulse.operators.ranking import leaderboard, posts_per_user, repeat_posters
 from postpulse.settings import DEFAULTS, Settings
@@ -12,6 +13,7 @@ from postpulse.sources.scratch import stored
 from postpulse.sources.table import Table
 from postpulse.streaming.batches import days_of, for_each_batch, merge_into_days
 
+_ACCOUNT_DAY = ["date", "user_name"]
 _USER_COUNTS = "date DATE, user_name STRING, total_tweet BIGINT"
 
 
@@ -57,21 +59,22 @@ def follow_leaderboard(
 ) -> StreamingQuery:
     """Keep each local day's most active accounts.
 
-    A late row can lift any account onto the board, so every account's daily count is kept, as
-    a sum of what each batch added.
+    A late row can lift any account onto the board, so what each batch adds to each account is
+    appended to a log. Counts only rise, so only the batch's own accounts are added up from it,
+    and they compete with the leaders so far.
     """
-    summed = {"by": "sums", "keys": ["date", "user_name"]}
-    counts = Table(
-        facts.sparkSession, f"{checkpoint}/counts", _USER_COUNTS, "date", combined=summed
-    )
-    posts = with_date(facts, settings).where(F.col("date").isNotNull()).select("date", "user_name")
+    log = Table(facts.sparkSession, f"{checkpoint}/counts", _USER_COUNTS, "date")
+    posts = with_date(facts, settings).where(F.col("date").isNotNull()).select(*_ACCOUNT_DAY)
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
-        with stored(posts_per_user(batch, ["date"])) as changes:
-            counts.add_parts(changes, stamps)
-            days = days_of(changes, "date")
-        contenders = repeat_posters(counts.read(counts.folders(days)), settings.min_posts)
-        leaders = leaderboard(contenders, settings.top_users, ["date"])
-        board.write(leaders, board.folders(days), stamps)
+        with stored(posts_per_user(batch, ["date"])) as added:
+            log.write(added, stamps=stamps)
+            days = days_of(added, "date")
+            entries = join_on_key(log.read(log.folders(days)), added, _ACCOUNT_DAY, "left_semi")
+            risen = entries.groupBy(*_ACCOUNT_DAY).agg(F.sum("total_tweet").alias("total_tweet"))
+            shown = board.folders(days)
+            resting = join_on_key(board.read(shown).drop("rank"), added, _ACCOUNT_DAY, "left_anti")
+            contenders = repeat_posters(risen.unionByName(resting), settings.min_posts)
+            board.write(leaderboard(contenders, settings.top_users, ["date"]), shown, stamps)
 
     return for_each_batch(posts, checkpoint, handle, every)

@@ -4,27 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.functions.times import local_date
-from postpulse.operators.sessions import SESSION_GAP_SECONDS, session_pieces
+from postpulse.functions.times import local_date, seconds_after
+from postpulse.operators.sessions import (
+    SESSION_GAP_SECONDS,
+    join_sessions,
+    session_pieces,
+    sessions_near,
+)
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.commits import Stamps
 from postpulse.sources.table import Table
-from postpulse.streaming.batches import for_each_batch
+from postpulse.streaming.batches import for_each_batch, merge_into_rows
 
+_SESSION = ["user_name", "session_start"]
 
-def sessions_table(
-    spark: SparkSession,
-    path: str,
-    settings: Settings = DEFAULTS,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-) -> Table:
-    """Sessions with the local date on which they end, stored as pieces that are joined on read."""
+
+def sessions_table(spark: SparkSession, path: str) -> Table:
+    """Whole sessions, under the local date on which they end."""
     schema = (
         "user_name STRING, session_start TIMESTAMP, session_end TIMESTAMP, posts BIGINT, "
         "keyword_posts BIGINT, date DATE"
     )
-    combined = {"by": "sessions", "gap_seconds": gap_seconds, "zone": settings.mart_zone}
-    return Table(spark, path, schema, day_column="date", combined=combined)
+    return Table(spark, path, schema, day_column="date")
 
 
 def follow_sessions(
@@ -33,16 +34,27 @@ def follow_sessions(
     checkpoint: str,
     settings: Settings = DEFAULTS,
     every: str | None = None,
+    gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
     """Keep one row per account and session, open ones included. A late post may join two.
 
-    A batch reads nothing that is stored, and writes only to the days of its own posts.
+    A batch joins only the stored sessions that its posts reach, and opens no day before its
+    earliest post.
     """
-    day = local_date(F.col("session_end"), sessions.combined["zone"])
+
+    def whole(pieces: DataFrame) -> DataFrame:
+        day = local_date(F.col("session_end"), settings.mart_zone)
+        return join_sessions(pieces, gap_seconds).withColumn("date", day)
+
+    def reached_by(new: DataFrame) -> DataFrame:
+        reach = seconds_after(F.min("session_start"), -gap_seconds)
+        first_day = new.agg(local_date(reach, settings.mart_zone).cast("string")).first()[0]
+        later = [folder for folder in sessions.folders() if first_day and folder.day >= first_day]
+        return sessions_near(sessions.read_apart(later), new, gap_seconds)
 
     def handle(batch: DataFrame, stamps: Stamps) -> None:
-        pieces = session_pieces(batch, settings, sessions.combined["gap_seconds"])
-        sessions.add_parts(pieces.withColumn("date", day), stamps)
+        new = whole(session_pieces(batch, settings, gap_seconds))
+        merge_into_rows(sessions, _SESSION, new, reached_by, whole, stamps)
 
     posts = facts.select("user_name", "created_at", "tweet")
     return for_each_batch(posts, checkpoint, handle, every)

@@ -6,24 +6,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.times import local_date
 from postpulse.operators.feeds import TICK_SECONDS, newest_per_tick, with_tick
+from postpulse.operators.joins import join_on_key
 from postpulse.operators.mentions import is_wanted
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.commits import Stamps
 from postpulse.sources.scratch import stored
 from postpulse.sources.table import Table
 from postpulse.sources.topic import Topic
-from postpulse.streaming.batches import for_each_batch
+from postpulse.streaming.batches import days_of, for_each_batch, merge_into_rows
 from postpulse.streaming.producer import encoded
 
+_TICK = ["feed", "window_start"]
+
 
 def thinned_feed_table(spark: SparkSession, path: str) -> Table:
     schema = (
         "feed BIGINT, window_start TIMESTAMP, id BIGINT, arrival BIGINT, full_text STRING, "
         "candidates BIGINT, date DATE"
     )
-    newest = {"keys": ["date", "feed", "window_start"], "order": ["id", "arrival"]}
-    combined = {"by": "greatest", **newest, "summed": ["candidates"]}
-    return Table(spark, path, schema, day_column="date", combined=combined)
+    return Table(spark, path, schema, day_column="date")
 
 
 def thin_to_table(
@@ -36,14 +37,20 @@ def thin_to_table(
 ) -> StreamingQuery:
     """Keep the post with the greatest id per feed and tick of fetch time.
 
-    A tick is visible at once and is revised if more of its rows arrive, however late. A batch
-    only appends its own ticks; the table picks the newest when it is read.
+    A tick is visible at once and is revised if more of its rows arrive, however late.
     """
     day = local_date(F.col("window_start"), settings.lake_zone)
     ticked = with_tick(results, "fetched_at", tick_seconds).withColumn("date", day)
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return newest_per_tick(rows, ["id", "arrival"])
+
+    def already_stored(ticks: DataFrame) -> DataFrame:
+        same_days = thinned.read_apart(thinned.folders(days_of(ticks, "date")))
+        return join_on_key(same_days, ticks, _TICK, "left_semi")
+
     def handle(batch: DataFrame, stamps: Stamps) -> None:
-        thinned.add_parts(newest_per_tick(batch, ["id", "arrival"]), stamps)
+        merge_into_rows(thinned, _TICK, newest(batch), already_stored, newest, stamps)
 
     return for_each_batch(ticked.select(*thinned.schema.names), checkpoint, handle, every)
 

@@ -132,9 +132,7 @@ def rows_on_disk(table: Table) -> int:
     return table.spark.read.option("recursiveFileLookup", True).parquet(table.path).count()
 
 
-def test_a_days_batches_write_about_what_they_hold(spark, stores, tmp_path, monkeypatch):
-    monkeypatch.setattr("postpulse.sources.table.PARTS_PER_FOLD", 8)
-
+def test_a_days_batches_write_about_what_they_hold(spark, stores, tmp_path):
     def stream(name, row, schema):
         """Ten new rows a batch, and one from the batch before again."""
         numbers = [[*range(10 * n, 10 * n + 10), max(10 * n - 1, 0)] for n in range(BATCHES)]
@@ -154,7 +152,10 @@ def test_a_days_batches_write_about_what_they_hold(spark, stores, tmp_path, monk
         curation.curate_topic(messages, stores, f"{tmp_path}/d"),
     ]:
         query.awaitTermination()
-    for path in (thinned.path, bursts.path, f"{tmp_path}/c/counts", stores.facts.path):
+    assert rows_on_disk(open_table(spark, f"{tmp_path}/c/counts")) <= 11 * BATCHES
+    twice = sorted(f"u{max(10 * n - 1, 0)}" for n in range(BATCHES))
+    assert_rows(board.read(), [(DAY, name, 2, 1) for name in twice[:10]])
+    for path in (thinned.path, bursts.path, stores.facts.path):
         table = open_table(spark, path)
         assert table.read().count() == 10 * BATCHES, path
         assert rows_on_disk(table) <= 2 * 11 * BATCHES, path

@@ -247,3 +247,12 @@ def test_a_thinned_topic_gets_each_closed_tick_once(spark, checkpoint, tmp_path)
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     thinning.thin_to_topic(results, topic, checkpoint, wait="1 minute").awaitTermination()
     assert rows_of(topic.read(), "arrival") == [(1,), (4,)]
+
+
+def test_a_late_post_finds_a_session_that_ends_days_later(spark, checkpoint, tmp_path):
+    times = [NOON + timedelta(minutes=30 * n) for n in range(200)]
+    batches = [[fact(n, at=at) for n, at in enumerate(times[1:])], [fact(0, at=times[0])]]
+    facts = batch_stream(spark, tmp_path / "source", batches, schemas.FACT)
+    table = sessions.sessions_table(spark, str(tmp_path / "sessions"))
+    sessions.follow_sessions(facts, table, checkpoint).awaitTermination()
+    assert_rows(table.read().drop("date"), [("ana", times[0], times[-1], 200, 200)])
