@@ -1,9 +1,10 @@
 """Deleting later copies of repeated runs of lines, with a suffix array over line ids.
 
 Every distinct line gets an id. The suffixes of the documents' id sequences are ranked by prefix
-doubling (Manber and Myers, 1993), each round a shuffle. Neighbours in that order give the longest
-common prefixes, and an interval in which these stay at or above a length holds all copies of one
-run of that length. A suffix that is not the first of its interval starts a later copy.
+doubling (Manber and Myers, 1993), each round a shuffle, until the ranks settle. The ranks of all
+rounds give the longest common prefixes of neighbours, and the intervals of those give every suffix
+the longest run that it shares with an earlier one. Such a run is maximal unless it is the tail of
+the run that starts a line before.
 
 A line that occurs once is in no repeat, so it ends the suffixes before it and starts none. Equal
 suffixes share one entry of the array, so no line is too frequent.
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.documents import IDENTITY, WORD, attach, identity, whole_text
+from postpulse.llm.lcp_intervals import longest_earlier_copies
 from postpulse.llm.running import with_totals_before
-from postpulse.operators.ordering import with_previous
+from postpulse.operators.joins import lookup_join
 from postpulse.sources.scratch import Scratch, store
 
 END = -1
@@ -60,90 +62,106 @@ def _repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     rows = rows.select(*IDENTITY, "position", "line.*")
     repeated = rows.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1")
     ids = scratch.store(repeated.withColumn("line_id", F.monotonically_increasing_id()))
-    return scratch.store(rows.join(ids, "digest").drop("digest"))
+    return scratch.store(lookup_join(rows, ids, "digest", "inner").drop("digest"))
 
 
-def suffix_array(lines: DataFrame, depth: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Sort the suffixes by their first ``depth`` lines or more, doubling the length every round.
+def rank_suffixes(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[DataFrame]]:
+    """Sort the suffixes, doubling the compared length every round until no two more come apart.
 
-    Returns the suffixes with their ``order``, and the array: one row per distinct ``order`` with
-    the ``head`` of line ids that was sorted and the ``first`` place that has it.
+    Returns the lines with the ``order`` of their suffixes, and each round's array: one row per
+    distinct ``order`` with the orders of its two ``halves`` in the round before, its ``line_id``
+    and the ``first`` place that has it.
     """
-    suffixes = lines.withColumns(
-        {"order": F.col("line_id"), "head": F.array("line_id"), "sizes": F.array("chars")}
-    ).drop("line_id", "chars")
-    sorted_lines = 1
+    suffixes, arrays, distinct = lines.withColumn("order", F.col("line_id")), [], None
     while True:
-        doubled = {
-            name: F.concat(name, F.coalesce(_ahead(name, sorted_lines), F.array()))
-            for name in ("head", "sizes")
-        }
-        following = F.coalesce(_ahead("order", sorted_lines), F.lit(END))
-        pairs = scratch.store(suffixes.withColumns(doubled | {"following": following}))
-        entries = pairs.groupBy("order", "following").agg(
-            F.min(_place()).alias("first"), F.any_value("head").alias("head")
-        )
+        following = F.coalesce(_ahead("order", 2 ** len(arrays)), F.lit(END))
+        halves = F.struct(F.col("order").alias("front"), following.alias("back"))
+        pairs = scratch.store(suffixes.withColumn("halves", halves).drop("order"))
+        entries = pairs.groupBy("halves", "line_id").agg(F.min(_place()).alias("first"))
         # The numbers rise with the sort order, and storing them fixes them.
-        ranked = entries.orderBy("order", "following")
-        array = scratch.store(ranked.withColumn("new_order", F.monotonically_increasing_id()))
-        suffixes = (
-            pairs.join(array.select("order", "following", "new_order"), ["order", "following"])
-            .drop("order", "following")
-            .withColumnRenamed("new_order", "order")
-        )
-        sorted_lines *= 2
-        if sorted_lines >= depth:
-            return suffixes, array.select(F.col("new_order").alias("order"), "head", "first")
-
-
-def first_places(array: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
-    """``order`` and ``firsts``: for each length from 1, the first place in the entry's interval."""
-    by_line = with_previous(array.withColumn("line", F.col("head")[0]), "line", ["order"], "head")
-    same = F.zip_with("head", "previous", lambda ours, theirs: ours.eqNullSafe(theirs))
-    common = F.coalesce(F.array_position(F.array_append(same, False), False) - 1, F.lit(0))
-    prefixes = scratch.store(by_line.select("order", "head", "first", common.alias("lcp")))
-
-    lengths = range(1, depth + 1)
-    opens = {f"interval_{n}": (F.col("lcp") < n).cast("long") for n in lengths}
-    intervals = F.array(*(F.col(name) + opened for name, opened in opens.items()))
-    members = scratch.store(
-        with_totals_before(prefixes, ["order"], opens).select(
-            "order",
-            "first",
-            F.posexplode(F.slice(intervals, 1, F.size("head"))).alias("length", "interval"),
+        ranked = entries.orderBy("halves").withColumn("order", F.monotonically_increasing_id())
+        array = scratch.store(ranked)
+        before, distinct = distinct, array.count()
+        if distinct == before:
+            return suffixes, arrays
+        arrays.append(array)
+        orders = array.select("halves", "order")
+        suffixes = lookup_join(pairs, orders, "halves", "inner").drop("halves")
+
+
+def common_prefixes(arrays: list[DataFrame], scratch: Scratch) -> DataFrame:
+    """The entries of the finished array that share lines with the one ``before`` or ``after``.
+
+    Two neighbours are followed back through the rounds: into their back halves where the front
+    halves are equal, and into the front halves where not.
+    """
+    entry = F.struct("index", "order", "first")
+    numbered = with_totals_before(arrays[-1], ["order"], {"index": F.lit(1)})
+    numbered = scratch.store(numbered.select("index", "line_id", entry.alias("upper")))
+    lower = numbered.selectExpr("index + 1 AS index", "line_id", "upper AS lower")
+    pairs = numbered.join(lower, ["index", "line_id"]).selectExpr(
+        "lower", "upper", "lower.order AS a", "upper.order AS b", "0L AS shared"
+    )
+    for doublings, array in reversed(list(enumerate(arrays))):
+        for side in "ab":
+            halves = array.select("order", "halves").toDF(side, f"halves_{side}")
+            pairs = pairs.join(halves, side, "left")
+        same = F.col("halves_a.front") == F.col("halves_b.front")
+        onward = (
+            F.when(same, F.col(f"halves_{s}.back")).otherwise(F.col(f"halves_{s}.front")).alias(s)
+            for s in "ab"
         )
+        shared = F.col("shared") + F.when(same, 2**doublings).otherwise(0)
+        pairs = pairs.select("lower", "upper", *onward, shared.alias("shared"))
+    sides = F.array(
+        F.expr("struct(lower AS entry, 0L AS before, shared AS after)"),
+        F.expr("struct(upper AS entry, shared AS before, 0L AS after)"),
+    )
+    return (
+        pairs.select(F.inline(sides))
+        .groupBy("entry")
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+        .select("entry.*", "before", "after")
+    )
+
+
+def repeat_lengths(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The repeated lines, each with the ``length`` of the longest run from it that came earlier."""
+    suffixes, arrays = rank_suffixes(_repeated_lines(docs, scratch), scratch)
+    copies = longest_earlier_copies(common_prefixes(arrays, scratch), scratch)
+    entries = scratch.store(arrays[-1].select("order", "first").join(copies, "order", "left"))
+    backward = Window.partitionBy(*IDENTITY).orderBy(F.desc("position"))
+    whole_suffix = F.min("last_position").over(backward) - F.col("position") + 1
+    shared = F.when(F.col("first") < _place(), whole_suffix).otherwise(F.col("length"))
+    return (
+        lookup_join(scratch.store(suffixes), entries, "order", "inner")
+        .withColumn("last_position", F.when(_ahead("position", 1).isNull(), F.col("position")))
+        .withColumn("length", F.coalesce(shared, F.lit(0)))
+        .select(*IDENTITY, "position", "number", "chars", "copies", "length")
     )
-    firsts = scratch.store(members.groupBy("length", "interval").agg(F.min("first").alias("first")))
-    in_order = F.sort_array(F.collect_list(F.struct("length", "first")))["first"]
-    joined = members.drop("first").join(firsts, ["length", "interval"])
-    return scratch.store(joined.groupBy("order").agg(in_order.alias("firsts")))
 
 
 def later_runs(
     docs: DataFrame, min_lines: int = 3, min_chars: int = 40, min_copies: int = 5
 ) -> DataFrame:
-    """``IDENTITY`` and ``runs``, the ``first`` and ``last`` line of each maximal stretch to delete.
+    """``IDENTITY`` and ``runs``, the ``first`` and ``last`` line of each stretch to delete.
 
-    A longer run is covered by its runs of ``min_lines``, so suffixes are sorted no deeper than
-    that, and runs that overlap or touch are merged.
+    Maximal runs that overlap or touch make one stretch.
     """
     with Scratch(docs.sparkSession) as scratch:
-        suffixes, array = suffix_array(_repeated_lines(docs, scratch), min_lines, scratch)
-        suffixes = suffixes.join(first_places(array, min_lines, scratch), "order")
-        length = F.size(F.filter("firsts", lambda first: first < _place()))
-        chars = F.aggregate(F.slice("sizes", 1, length), F.lit(0), lambda a, b: a + b)
-        is_long = (length >= min_lines) | (chars >= min_chars)
+        length = F.col("length")
+        sizes = (F.when(length > n, _ahead("chars", n)).otherwise(0) for n in range(min_lines))
+        is_long = (length >= min_lines) | (sum(sizes) >= min_chars)
         is_frequent = (length > 0) & (F.col("copies") >= min_copies)
         end = F.col("position") + F.when(is_long, length).when(is_frequent, 1)
 
         so_far = _in_document().rowsBetween(Window.unboundedPreceding, 0)
-        reached = suffixes.select(*IDENTITY, "position", "number", end.alias("end")).withColumn(
-            "reach", F.max("end").over(so_far)
-        )
+        ends = repeat_lengths(docs, scratch).withColumn("end", end)
         stretch = F.col("position") - F.row_number().over(_in_document())
         run = F.struct(F.min("number").alias("first"), F.max("number").alias("last"))
         runs = (
-            reached.where(F.col("position") < F.col("reach"))
+            ends.withColumn("reach", F.max("end").over(so_far))
+            .where(F.col("position") < F.col("reach"))
             .withColumn("stretch", stretch)
             .groupBy(*IDENTITY, "stretch")
             .agg(run.alias("run"))

@@ -19,13 +19,17 @@ def with_totals_before(
     and shifted by the sums of the slices before it, which are all that is broadcast. ``rows``
     are read more than once and should be stored. Rows that tie come in any order.
     """
-    number = order_slice(rows, order, SLICE_ROWS)
-    sliced = rows.withColumn("_slice", F.lit(0) if number is None else number)
 
     def before(value: Column, window: Window) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
+    number = order_slice(rows, order, SLICE_ROWS)
+    if number is None:
+        only = Window.orderBy(*order)
+        return rows.withColumns({name: before(value, only) for name, value in totals.items()})
+
+    sliced = rows.withColumn("_slice", number)
     sums = sliced.groupBy("_slice").agg(*(F.sum(v).alias(name) for name, v in totals.items()))
     shifts = F.struct(*(before(F.col(n), Window.orderBy("_slice")).alias(n) for n in totals))
     inside = Window.partitionBy("_slice").orderBy(*order)

@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from postpulse.llm import induced_sorting, queries
-from postpulse.llm.line_dedup import delete_repeated_lines
+from postpulse.llm.line_dedup import delete_repeated_lines, repeat_lengths
 from postpulse.llm.substring_dedup import difference_cover, remove_repeated_windows
 from postpulse.llm.suffix_dedup import remove_repeated_bytes
+from postpulse.sources.scratch import Scratch
 from tests.llm.corpus import documents, odd_rows, rank, tangled_rows, with_clashes, words_of
 
 
@@ -177,3 +178,21 @@ def test_all_passes_read_one_shuffle_of_the_texts(spark, data_dir):
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert plan.count("ReusedExchange") == 2
+
+
+def test_every_line_gets_its_longest_earlier_run(spark, monkeypatch):
+    monkeypatch.setattr("postpulse.llm.lcp_intervals.STRETCH_ENTRIES", 7)
+    monkeypatch.setattr("postpulse.llm.lcp_intervals.WIDENING", 8)
+    monkeypatch.setattr("postpulse.llm.running.SLICE_ROWS", 50)
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("aab", k=draw.randrange(40))) for _ in range(25)]
+    texts += [texts[3], "a" * 21, texts[0][2:] + "b", "ab" * 9]
+    draw.shuffle(texts)
+    suffixes, expected = [""], {}
+    for doc_id, text in enumerate(texts):
+        for n in range(len(text)):
+            expected[doc_id, n] = max(len(os.path.commonprefix([text[n:], s])) for s in suffixes)
+            suffixes.append(text[n:])
+    docs = documents(spark, list(enumerate(map("\n".join, texts))))
+    found = repeat_lengths(docs, Scratch(spark)).collect()
+    assert {(row.rank, row.position): row.length for row in found} == expected
