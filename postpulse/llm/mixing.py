@@ -14,6 +14,9 @@ from postpulse.llm.running import with_totals_before
 from postpulse.operators.joins import lookup_join
 from postpulse.sources.scratch import Scratch, store
 
+# An average document holds at least this many blocks, unless a block is down to one word.
+BLOCKS_PER_DOCUMENT = 8
+
 
 def _source_key() -> Column:
     """The source as a non-null string that sorts by code point, with the null source last."""
@@ -47,24 +50,35 @@ def capped_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFr
         per_weight = level
 
 
-def apportion(parties: DataFrame, block_words: int) -> DataFrame:
+def _uniform(*seeds: Column | str) -> Column:
+    """A number between 0 and 1 that follows from the seeds alone."""
+    return (F.pmod(F.xxhash64(*seeds), F.lit(2**32)) + 0.5) / 2**32
+
+
+def apportion(parties: DataFrame, block_words: int, seed: int | None = None) -> DataFrame:
     """``shard``, ``key`` and ``quota``: each party's Sainte-Laguë seats by its ``votes``.
 
     A shard has one seat per ``block_words`` votes. Rounding moves a party by at most half a seat,
     which bounds the last winning quotient from both sides. So most seats are certain, and only
     the few quotients between the bounds are listed and ranked. Ties go to the smaller key.
+
+    A party short of half a seat would lose in every shard alike. So with a ``seed`` each party's
+    votes are first moved by up to half a seat either way, and it wins as often as it is due to.
     """
-    shard = Window.partitionBy("shard")
-    house = F.round(F.sum("votes").over(shard) / block_words).cast("long")
+    shard, house, votes = Window.partitionBy("shard"), F.col("house"), F.col("votes")
+    seats = F.round(F.sum(votes).over(shard) / block_words).cast("long")
+    parties = parties.withColumn("house", seats)
+    if seed is not None:
+        moved = votes + (_uniform("shard", "key", F.lit(seed)) - 0.5) * block_words
+        parties = parties.withColumn("votes", F.greatest(F.when(votes > 0, moved), F.lit(0.0)))
     fraction = F.coalesce(F.try_divide("votes", F.sum("votes").over(shard)), F.lit(0.0))
     slack = F.count("*").over(shard) / 2
     bounded = parties.withColumns(
         {
-            "house": house,
             "certain": F.greatest(F.floor(fraction * (house - slack) - 0.5), F.lit(0)),
             "possible": F.ceil(fraction * (house + slack) + 0.5),
         }
-    ).withColumn("contested", F.col("house") - F.sum("certain").over(shard))
+    ).withColumn("contested", house - F.sum("certain").over(shard))
     quotients = bounded.withColumn("seat", F.explode(F.sequence("certain", "possible")))
     highest_first = shard.orderBy((F.col("votes") / (2 * F.col("seat") + 1)).desc(), "key")
     return (
@@ -96,20 +110,9 @@ def _words_in_blocks(block_words: int, max_repeats: int, seed: int) -> Column:
 
 
 def _whole_copies() -> Column:
-    """A document's ``all_taken`` words as whole copies, rounded so that no source loses by it.
-
-    What whole blocks leave a source short of its share of the shard, or give it in excess, is
-    first spread over its documents there. A seeded draw on the fraction then rounds up or down.
-    So a source expects exactly its target, even with one short document in each shard.
-    """
-    cell = Window.partitionBy("shard", "key")
-    due = F.try_divide("target", "source_size")
-    own = F.least(F.greatest(F.try_divide("all_taken", "words"), F.floor(due)), F.ceil(due))
-    won = F.try_divide(F.sum(own * F.col("words")).over(cell), F.sum("words").over(cell))
-    bound = F.when(due > won, F.ceil(due)).otherwise(F.floor(due))
-    expected = own + (bound - own) * F.coalesce(F.try_divide(due - won, bound - won), F.lit(0.0))
-    chance = (F.pmod(F.xxhash64("draw"), F.lit(2**32)) + 0.5) / 2**32
-    return F.when(F.col("words") > 0, F.floor(expected + chance)).otherwise(0).cast("int")
+    """A document's ``all_taken`` words as whole copies, a fraction counting by a seeded draw."""
+    copies = F.floor(F.try_divide("all_taken", "words") + _uniform("draw"))
+    return F.coalesce(copies, F.lit(0)).cast("int")
 
 
 def plan_mix(
@@ -125,7 +128,8 @@ def plan_mix(
 
     ``taken`` counts the document's words in the mix, repeats included, and is at most
     ``max_repeats`` times its ``size``. ``copies`` is that in whole documents, rounded by a seeded
-    draw, and ``shard`` the part of the mix that they belong to.
+    draw, and ``shard`` the part of the mix that they belong to. A block has ``block_words``,
+    or fewer where documents are so short that they would hold only a few.
 
     ``weights`` has ``source`` and ``weight``. The null source is a source like any other, and one
     without a positive weight gets nothing. Null and empty texts have size 0 and are never taken.
@@ -143,7 +147,9 @@ def plan_mix(
         )
         targets = capped_targets(scratch.store(weighed), share, max_repeats).drop("weight")
 
-        shards = sizes.count() // shard_docs + 1
+        texts, mean_size = sizes.agg(F.count("*"), F.avg("size")).first()
+        shards = texts // shard_docs + 1
+        block_words = max(min(block_words, int(mean_size or 0) // BLOCKS_PER_DOCUMENT), 1)
         dealt = lookup_join(sizes, targets, "key").withColumns(
             {
                 "shard": F.pmod(F.xxhash64(F.lit(seed), *IDENTITY), F.lit(shards)),
@@ -153,7 +159,7 @@ def plan_mix(
         dealt = scratch.store(dealt)
         votes = F.sum("words") * F.try_divide(F.min("target"), F.min("source_size"))
         parties = dealt.groupBy("shard", "key").agg(F.coalesce(votes, F.lit(0.0)).alias("votes"))
-        chosen = dealt.join(apportion(parties, block_words), ["shard", "key"]).withColumn(
+        chosen = dealt.join(apportion(parties, block_words, seed), ["shard", "key"]).withColumn(
             "all_taken", _words_in_blocks(block_words, max_repeats, seed)
         )
         row, rows, all_taken = F.col("row"), F.col("rows"), F.col("all_taken")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -70,6 +71,17 @@ def test_thousands_of_small_sources_keep_their_shares(spark, words):
     assert max(copies.values()) == 2
 
 
+def test_the_quotas_decide_what_is_taken_and_copied(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 160), "abc"[n % 3]) for n in range(30)])
+    quota = F.expr("CASE right(key, 1) WHEN 'a' THEN 200 WHEN 'b' THEN 35 ELSE 0 END")
+    monkeypatch.setattr(mixing, "apportion", lambda parties, *_: parties.withColumn("quota", quota))
+    plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, [1]))
+    taken = plan.groupBy(F.col("doc_id") % 3).sum("taken")
+    assert dict(taken.collect()) == {0: 200 * 16, 1: 35 * 16, 2: 0}
+    copies = Counter(row.source for row in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert copies["a"] == 20 and 2 <= copies["b"] <= 5 and copies["c"] == 0
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None)], []])
 def test_mixing_odd_rows(spark, rows):
     docs = with_clashes(documents(spark, rows))
