@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import changes, find, from_binary
 from postpulse.llm.documents import whole_text, with_fields
-from postpulse.sources.scratch import stored
+from postpulse.operators.joins import lookup_join
+from postpulse.sources.scratch import Scratch
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 10_000
+PASSAGE_CHARS = 1 << 14
 BLOCK_BYTES = 1 << 20
 
 # No UTF-8 text holds this byte, so it can stand for the context before a text's start.
@@ -119,32 +120,35 @@ class LanguageModel:
         return total
 
 
-def _training_sample(docs: DataFrame, sample_bytes: int) -> DataFrame:
-    """Whole texts drawn by hash, about ``sample_bytes`` in all, and at least one per language."""
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
-    known = docs.select("lang", "text").where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    sizes = known.groupBy("lang").agg(F.sum(F.octet_length("text")), F.min(draw))
-    languages = sizes.limit(MAX_LANGUAGES + 1).collect()
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    rates = {
-        language: max(sample_bytes / len(languages) / size, lowest)
-        for language, size, lowest in languages
-    }
-    if not rates:
-        return known
-    rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))[F.col("lang")]
-    return known.where(draw <= rate)
+def _training_sample(docs: DataFrame, sample_bytes: int, scratch: Scratch) -> DataFrame:
+    """Passages drawn by hash, about ``sample_bytes`` in all, and at least one per language.
+
+    Most texts are one passage. A long one is several, so that it can't swamp the sample.
+    """
+    known = docs.select("lang", "text").where(F.col("lang").isNotNull())
+    share = sample_bytes // max(known.select("lang").distinct().count(), 1)
+    chars = max(min(PASSAGE_CHARS, share), 1)
+    starts = F.sequence(F.lit(1), F.length("text"), F.lit(chars))
+    passages = (
+        known.where(F.col("text") != "")
+        .withColumn("hash", F.xxhash64("text"))
+        .withColumn("start", F.explode(starts))
+        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("hash", "start"), 11) / 2**53)
+    )
+    size = F.sum(F.when(F.col("start") == 1, F.octet_length("text")))
+    rates = passages.groupBy("lang").agg(F.greatest(share / size, F.min("draw")).alias("rate"))
+    drawn = lookup_join(passages, scratch.store(rates), "lang", "inner").where("draw <= rate")
+    return drawn.select("lang", F.substr("text", "start", F.lit(chars)).alias("text"))
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 4, sample_bytes: int = 16 << 20, max_grams: int = 8_000_000
+    docs: DataFrame, order: int = 4, sample_bytes: int = 16 << 20, max_grams: int = 2_000_000
 ) -> LanguageModel:
     """Learn a tree of contexts of up to ``order`` bytes for each non-null ``lang`` that has text.
 
-    Training reads a seeded sample of whole texts, ``sample_bytes`` shared evenly among the
-    languages, and ignores case. The model goes to every task, so it is counted before it is
-    collected and refused above ``max_grams``.
+    Training reads a seeded sample, ``sample_bytes`` shared evenly among the languages, and ignores
+    case. The model goes to every task, so it is counted before it is collected. Text as varied as
+    random bytes can give more than ``max_grams``, and then a smaller sample is drawn.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
@@ -159,16 +163,19 @@ def fit_language_model(
                     names = pa.repeat(language, len(distinct))
                     yield pa.record_batch({"lang": names, "gram": distinct, "count": counts})
 
-    sample = _training_sample(docs, sample_bytes)
-    counted = (
-        sample.select("lang", F.lower("text").cast("binary").alias("text"))
-        .mapInArrow(count_grams, "lang string, gram long, count long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("count").alias("count"))
-    )
-    with stored(counted) as counts:
-        if counts.count() > max_grams:
-            raise ValueError(f"more than {max_grams} grams: lower order or sample_bytes")
+    with Scratch(docs.sparkSession) as scratch:
+        while True:
+            counts = scratch.store(
+                _training_sample(docs, sample_bytes, scratch)
+                .select("lang", F.lower("text").cast("binary").alias("text"))
+                .mapInArrow(count_grams, "lang string, gram long, count long")
+                .groupBy("lang", "gram")
+                .agg(F.sum("count").alias("count"))
+            )
+            grams = counts.count()
+            if grams <= max_grams or not sample_bytes:
+                break
+            sample_bytes = sample_bytes * max_grams // (2 * grams)
         table = counts.toArrow().to_pandas(strings_to_categorical=True)
     trees = {
         language: grow_tree(rows["gram"].to_numpy(np.uint64), rows["count"].to_numpy(), order)
