@@ -1,5 +1,6 @@
 """Commands that load, repair and summarise the stores."""
 
+import sys
 from datetime import UTC, date, datetime
 
 from postpulse import schemas
@@ -12,6 +13,7 @@ from postpulse.sources.search_index import FolderIndex
 from postpulse.sources.table import open_table
 
 MISSING_DAY = 3
+INCOMPLETE_ERASURE = 4
 
 
 def _status(report: loading.LoadReport) -> int:
@@ -73,11 +75,15 @@ def repair(context: Context) -> None:
     print(f"repaired: {', '.join(days) or 'nothing'}")
 
 
-def erase(context: Context) -> None:
+def erase(context: Context) -> int:
     """Remove accounts from lake, fact table, index and marts; list the folders left to delete."""
     given = context.options
-    for path in erasure.erase_accounts(context.stores, given.names, given.ledger, context.settings):
-        print(path)
+    leftovers = erasure.erase_accounts(context.stores, given.names, given.ledger, context.settings)
+    if not leftovers:
+        return 0
+    print("the erasure is incomplete until these folders are deleted:", file=sys.stderr)
+    print(*leftovers, sep="\n")
+    return INCOMPLETE_ERASURE
 
 
 def backfill(context: Context) -> None:

@@ -33,8 +33,9 @@ def erase_accounts(
     write or under another name, if any row in any store gives it such an author. Those posts are
     listed in a ledger before the first row goes, so a run that stops is completed by the next.
 
-    This library deletes no stored file. The folders that held the rows are taken out of the
-    stores and returned with all other unused ones; the erasure is complete when they are deleted.
+    Superseded folders may hold copies. Those that this run wrote are deleted. The library deletes
+    nothing from other runs, so their folders are returned, and the erasure is incomplete until
+    their owner has deleted them.
     """
     if not isinstance(stores.index, Table):
         raise TypeError("erasure needs an index in a folder")
@@ -69,5 +70,6 @@ def erase_accounts(
 
     for table in tables:
         erase_from(table)
+        table.remove_own_leftovers()
     refresh_marts(stores.facts.posts(), stores.marts, settings)
     return [path for table in tables for path in table.unused_paths()]

@@ -151,7 +151,8 @@ def erase_accounts(
 ) -> DataFrame:
     """Erase accounts from lake, fact table and index, and return what the three then hold."""
     stores = filled_stores(spark, dataset, "lake_records", "post_facts", "search_docs")
-    erasure.erase_accounts(stores, names, new_path(spark))
+    if leftovers := erasure.erase_accounts(stores, names, new_path(spark)):
+        raise OSError(f"the erasure is incomplete; copies may remain in {leftovers}")
     lake = erasure.with_lake_authors(stores.lake.records())
     facts, index = map(erasure.with_fact_authors, (stores.facts.posts(), stores.index.documents()))
     no_arrival, no_name = "CAST(NULL AS BIGINT)", "CAST(NULL AS STRING) AS doc_id"

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer.
 
-They go through Hadoop's FileSystem, so they work on every path that Spark can write to.
+They go through Hadoop's FileSystem, so they work on every path that Spark can write to. Nothing is
+ever removed but folders that the same run has made.
 """
 
 from uuid import uuid4
@@ -15,6 +16,7 @@ class Directory:
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(self._as_path(path)).toString()
+        self._made: set[str] = set()
 
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")
@@ -43,7 +45,18 @@ class Directory:
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to a new name, whose folder is made if it is missing."""
         self._fs.mkdirs(self._child(target).getParent())
-        self.rename_new(source, target)
+        if self.rename_new(source, target) and source in self._made:
+            self._made = self._made - {source} | {target}
+
+    def note_made(self, name: str) -> None:
+        """Record a folder that this run has just made, under a unique name of its own choosing."""
+        self._made.add(name)
+
+    def remove_if_made(self, name: str) -> None:
+        """Remove a folder that ``note_made`` has recorded. Any other is left alone."""
+        if name in self._made:
+            self._fs.delete(self._child(name), True)
+            self._made.remove(name)
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear whole unless it exists, and tell whether that happened."""
@@ -57,10 +70,7 @@ class Directory:
 
 
 class TemporaryDirectory(Directory):
-    """A new, uniquely named folder that is removed on ``close`` or when Spark ends.
-
-    It is the only thing that this library ever deletes.
-    """
+    """A new, uniquely named folder that is removed on ``close`` or when Spark ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/postpulse-{uuid4().hex}")

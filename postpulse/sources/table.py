@@ -6,7 +6,7 @@ here goes to a new folder and takes effect only when a small commit file lists i
     local_date=2023-02-07/write_id=1f0c/part-00000.parquet
     _commits/00000012.json
 
-The newest commit names the live folders. Files are never changed or deleted, so a stopped write
+The newest commit names the live folders. No write changes or deletes a file, so a stopped one
 leaves the table as it was and running readers are not disturbed.
 """
 
@@ -126,7 +126,12 @@ class Table:
     ) -> None:
         """Add rows and retire the folders ``replacing``, in one step or not at all."""
         if not self.has(stamps):
-            self._log.swap(self._write_folders(rows), replacing, stamps)
+            self._commit(self._write_folders(rows), replacing, stamps)
+
+    def _commit(self, new: list[Folder], retired: Sequence[Folder], stamps: Stamps | None) -> None:
+        self._log.swap(new, retired, stamps)
+        for folder in new:
+            self._root.note_made(self._folder_name(folder))
 
     def replace(self, rows: DataFrame, stamps: Stamps | None = None) -> None:
         """Make the rows the table's whole content."""
@@ -171,6 +176,7 @@ class Table:
         It starts empty and can be filled over several runs, until it is adopted.
         """
         draft = copy.copy(self)
+        draft._root = Directory(self.spark, self.path)
         draft._log = dataclasses.replace(self._log, name=f"_drafts/{base.number}")
         return draft
 
@@ -187,7 +193,7 @@ class Table:
         """Replace folders by rows that mean the same, so that no day counts as changed."""
         versions = day_versions(folders)
         packed = [f._replace(since=versions[f.day]) for f in self._write_folders(rows)]
-        self._log.swap(packed, folders, stamps)
+        self._commit(packed, folders, stamps)
 
     def compact(self) -> None:
         """Rewrite each day that is spread over several writes as one."""
@@ -196,21 +202,31 @@ class Table:
         if scattered := [folder for folder in folders if writes[folder.day] > 1]:
             self.repack(self.read(scattered), scattered)
 
+    def _folders_under(self, parent: str) -> list[str]:
+        if not self._root.exists(parent):
+            return []
+        names = [parent + name for name in self._root.names_in(parent) if "=" in name]
+        if self.day_column:
+            return [f"{day}/{write}" for day in names for write in self._root.names_in(day)]
+        return names
+
+    def _unused_names(self) -> list[str]:
+        names = self._folders_under("") + self._folders_under(f"{RETIRED}/")
+        if self._root.exists(STAGING):
+            names += [f"{STAGING}/{write}" for write in self._root.names_in(STAGING)]
+        return sorted(set(names) - set(map(self._folder_name, self.folders())))
+
     def unused_paths(self) -> list[str]:
         """Folders that no longer count or were never committed, for a retention policy to expire.
 
         Those of a write or a rebuild that is still under way are among them.
         """
-        if not self._root.exists(""):
-            return []
-        names = [name for name in self._root.names_in("") if "=" in name]
-        if self.day_column:
-            names = [f"{day}/{write}" for day in names for write in self._root.names_in(day)]
-        names += [RETIRED] * self._root.exists(RETIRED)
-        if self._root.exists(STAGING):
-            names += [f"{STAGING}/{write}" for write in self._root.names_in(STAGING)]
-        live = {self.folder_path(folder) for folder in self.folders()}
-        return sorted({f"{self.path}/{name}" for name in names} - live)
+        return [f"{self.path}/{name}" for name in self._unused_names()]
+
+    def remove_own_leftovers(self) -> None:
+        """Remove the superseded folders that were written through this very object."""
+        for name in self._unused_names():
+            self._root.remove_if_made(name)
 
 
 def open_table(spark: SparkSession, path: str) -> Table:

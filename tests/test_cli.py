@@ -5,8 +5,9 @@ import json
 import pytest
 
 from postpulse import cli
-from postpulse.cli.batch import MISSING_DAY
+from postpulse.cli.batch import INCOMPLETE_ERASURE, MISSING_DAY
 from postpulse.cli.inspection import AUDITS
+from postpulse.queries.loading import ERASED_ACCOUNTS
 from postpulse.queries.plain_sql import plain_sql
 from postpulse.queries.sandbox import new_namespace
 from postpulse.schemas import FACT, SEARCH_RESULT
@@ -130,6 +131,14 @@ def test_a_stored_history_is_replayed_routed_and_kept_in_existing_marts(
     assert_matches_sql(accounts, SQL["account_profile_history"], dataset)
 
 
+def test_an_erasure_from_earlier_runs_files_is_incomplete(run, dataset, tmp_path, capsys):
+    run("import-facts", f"{dataset}/post_facts.parquet")
+    assert run("erase", "nobody", "--ledger", tmp_path / "a") == 0
+    assert run("erase", *ERASED_ACCOUNTS, "--ledger", tmp_path / "b") == INCOMPLETE_ERASURE
+    printed = capsys.readouterr()
+    assert "incomplete" in printed.err and "/facts/local_date=" in printed.out
+
+
 def test_queries_are_listed_and_run(run, dataset, capsys):
     run("queries")
     run("query", "total_tweet_per_keyword", dataset)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from postpulse import schemas
-from postpulse.plans import appending, erasure, loading
+from postpulse.plans import appending, erasure, loading, maintenance
 from postpulse.queries import sandbox
+from postpulse.sources.stores import Stores
 from postpulse.sources.table import Table, open_table
 from postpulse.sources.warehouse import FactTable
 from postpulse.streaming import curation, marts, sessions, thinning
@@ -26,7 +27,7 @@ from tests.build import (
     post,
 )
 from tests.compare import assert_rows, rows_of
-from tests.stops import Stop, run_with_stops
+from tests.stops import Stop
 
 EARLIER = date(2023, 2, 6)
 BATCHES = 20
@@ -115,7 +116,8 @@ def test_an_erasure_that_is_stopped_still_reaches_every_store(spark, stores, tmp
         facts_frame(spark, [fact(1, user="renamed"), fact(2), fact(None, user="gone")])
     )
     stores.index.update(frame(spark, [("a", *fact(1)), ("b", *fact(2))], schemas.SEARCH_DOCUMENT))
-    arguments = stores, ["GONE"], f"{tmp_path}/ledger"
+    later_run = Stores.under(spark, str(local(stores.lake).parent))
+    arguments = later_run, ["GONE"], f"{tmp_path}/ledger"
     with patch.object(FactTable, "write", side_effect=Stop), pytest.raises(Stop):
         erasure.erase_accounts(*arguments)
     unused = [Path(path.removeprefix("file:")) for path in erasure.erase_accounts(*arguments)]
@@ -128,6 +130,17 @@ def test_an_erasure_that_is_stopped_still_reaches_every_store(spark, stores, tmp
     assert holding and all(set(file.parents) & set(unused) for file in holding)
 
 
+def test_an_erasure_leaves_no_copy_in_what_the_same_run_wrote(spark, stores, tmp_path):
+    land(stores, lake_write(1, post(1, user="gone")), lake_write(2, post(2)))
+    maintenance.compact_lake(stores.lake)
+    loading.load_days(stores)
+    assert erasure.erase_accounts(stores, ["gone"], f"{tmp_path}/ledger") == []
+    texts = [file.read_text() for file in local(stores.lake).parent.rglob("part-*.json")]
+    assert len(texts) >= 2 and not any("gone" in text for text in texts)
+    assert rows_on_disk(stores.facts) == 1
+    assert_rows(stores.facts.posts(), [fact(2)])
+
+
 def rows_on_disk(table: Table) -> int:
     return table.spark.read.option("recursiveFileLookup", True).parquet(table.path).count()
 
