@@ -25,7 +25,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that this leaves without a word."""
+    """Delete later copies of runs of lines, and the documents that this leaves without a word.
+
+    ``n_chars`` is set to the length of what is left, and is added if the documents lack it.
+    """
     others = F.struct("*").withField("text", F.lit("")).alias("others")
     cleaned = delete_repeated_lines(docs.select("doc_id", "text", others))
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
