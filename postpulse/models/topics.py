@@ -1,12 +1,16 @@
 """Themes within each keyword's discussion: groups of words that turn up in the same posts.
 
-Posts are too short to fit a topic mixture each, so the themes are found in the graph of words that
-stand together more often than chance would have it. Every word follows its closest link to a
-better connected word, and the words that end at the same peak are a theme (quick shift; Vedaldi
-and Soatto, 2008). All of it is joins and aggregations, whatever the size of the vocabulary.
+A theme is a sparse factor of the post-by-word matrix: a post weighs the share of its words that
+are the theme's, and a word weighs how far its posts exceed the average share. Long posts therefore
+count no more than short ones, and words that are everywhere count for nothing.
+
+The fit starts from seeds. Each post's words are shuffled into a ring, the links of all rings form
+a graph, and every word follows its closest link to a better connected word (quick shift; Vedaldi
+and Soatto, 2008). Both parts are joins and aggregations that are linear in a post's words,
+whatever the size of the vocabulary.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.keywords import sole_keyword
@@ -18,40 +22,65 @@ from postpulse.operators.ranking import top_per_group
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.scratch import Scratch, store
 
+THEMES = 12
 MIN_WORD_LENGTH = 3
 
 # Counts within this many standard errors of chance are taken for chance.
 NOISE_LEVEL = 4
 
+# A longer post weighs, in all its words together, as much as one of this many.
+FULL_WEIGHT_WORDS = 64
+
+# In a post's ring, a word is linked to this many others on either side.
+RING_LINKS = 8
+
 # A word follows only a link of at least this share of its strongest link.
 FOLLOWED_SHARE = 0.5
 
 # A word belongs to a theme if it weighs at least this much of the theme's leading word.
-MEMBER_WEIGHT = 0.1
+MEMBER_WEIGHT = 0.2
 
 SHOWN_WORDS = 10
 
+_SHARE = "decimal(8, 7)"
 
-def _word_pairs(facts: DataFrame, settings: Settings) -> DataFrame:
-    """Per keyword and ordered pair of words, the texts in which they stand ``together``.
+
+def _texts(facts: DataFrame, settings: Settings) -> DataFrame:
+    """``keyword``, ``text`` as a hash, and its distinct ``words`` in a seeded order of its own.
 
     Only distinct texts that name one keyword count, so that neither a copied promotion nor
-    another keyword's vocabulary passes for a theme. Every two words of a text are a pair, however
-    far apart, so a text costs the square of its distinct words.
+    another keyword's vocabulary passes for a theme.
     """
     distinct = with_mask(facts.select("tweet").distinct(), settings.keywords)
-    texts = distinct.where(F.bit_count("mask") == 1).select(
-        sole_keyword(F.col("mask"), settings.keywords).alias("keyword"),
-        words_beside(F.col("tweet"), settings.keywords, MIN_WORD_LENGTH).alias("words"),
+    texts = distinct.where(F.bit_count("mask") == 1).withColumn("text", F.xxhash64("tweet"))
+    drawn = F.transform(
+        words_beside(F.col("tweet"), settings.keywords, MIN_WORD_LENGTH),
+        lambda word: F.struct(F.xxhash64("text", word), word.alias("word")),
+    )
+    keyword = sole_keyword(F.col("mask"), settings.keywords).alias("keyword")
+    return texts.select(keyword, "text", F.sort_array(drawn)["word"].alias("words"))
+
+
+def _use_weight() -> Column:
+    """What each of a text's ``words`` counts for. Decimals add up alike in any order."""
+    return (FULL_WEIGHT_WORDS / F.greatest(F.size("words"), F.lit(FULL_WEIGHT_WORDS))).cast(_SHARE)
+
+
+def ring_links(texts: DataFrame) -> DataFrame:
+    """Per keyword and ordered pair of words, how often they are linked ``together`` in a ring."""
+    size, step = F.size("words"), F.col("step")
+    pairs = (
+        texts.withColumn("use", _use_weight())
+        .select("*", F.posexplode("words").alias("place", "a"))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(RING_LINKS))))
+        .where(2 * step <= size)
+        .select("keyword", "use", "a", F.get("words", (F.col("place") + step) % size).alias("b"))
     )
-    places = texts.select("*", F.posexplode("words").alias("place", "a"))
-    later = F.slice("words", F.col("place") + 2, F.size("words"))
-    pairs = places.select("keyword", "a", F.explode(later).alias("b"))
     ordered = pairs.groupBy(
         "keyword", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
     ends = (F.struct(F.col(x).alias("word"), F.col(y).alias("other")) for x, y in ("ab", "ba"))
-    return ordered.agg(F.count("*").alias("together")).select(
+    return ordered.agg(F.sum("use").alias("together")).select(
         "keyword", "together", F.inline(F.array(*ends))
     )
 
@@ -61,60 +90,108 @@ def _links(pairs: DataFrame, min_posts: int, scratch: Scratch) -> DataFrame:
     pairs = pairs.withColumns(
         {"id": F.xxhash64("keyword", "word"), "other_id": F.xxhash64("keyword", "other")}
     )
-    pairs = scratch.store(pairs.drop("other"))
+    pairs = scratch.store(pairs.drop("word", "other"))
     uses = scratch.store(pairs.groupBy("id").agg(F.sum("together").alias("uses")))
     totals = pairs.groupBy("keyword").agg(F.sum("together").alias("total"))
     frequent = pairs.where(F.col("together") >= min_posts).join(F.broadcast(totals), "keyword")
     both = frequent.join(uses, "id").join(uses.toDF("other_id", "other_uses"), "other_id")
     product = F.col("uses").cast("double") * F.col("other_uses")
-    excess = F.col("together") - product / F.col("total")
+    excess = F.col("together").cast("double") - product / F.col("total")
     weight = F.round(excess / F.sqrt(product), 9).cast("decimal(18, 9)").alias("weight")
     linked = both.where(excess >= NOISE_LEVEL * F.sqrt(product / F.col("total")))
-    return scratch.store(linked.select("keyword", "word", "id", "other_id", weight))
+    return scratch.store(linked.select("keyword", "id", "other_id", weight))
+
+
+def _seeds(links: DataFrame, count: int, scratch: Scratch) -> DataFrame:
+    """The ``id`` and ``topic`` of the words under each keyword's ``count`` heaviest peaks."""
+    nodes = scratch.store(
+        links.groupBy("keyword", "id").agg(
+            F.sum("weight").alias("strength"), F.max("weight").alias("strongest")
+        )
+    )
+    others = nodes.selectExpr("id AS other_id", "strength AS other_strength")
+    higher = F.struct("other_strength", "other_id") > F.struct("strength", "id")
+    parents = (
+        links.select("id", "other_id", "weight")
+        .join(nodes, "id")
+        .join(others, "other_id")
+        .where(higher & (F.col("weight") >= FOLLOWED_SHARE * F.col("strongest")))
+        .groupBy("id")
+        .agg(F.max(F.struct("weight", "other_id"))["other_id"].alias("parent"))
+    )
+    members = trace_roots(scratch.store(nodes.join(parents, "id", "left")))
+    peaks = members.groupBy("keyword", "root").agg(
+        F.sum("strength").alias("mass"), F.max("strength").alias("peak"), F.count("*").alias("size")
+    )
+    heaviest = top_per_group(peaks.where("size > 1"), ["keyword"], [F.desc("mass"), "root"], count)
+    return scratch.store(
+        members.join(F.broadcast(heaviest), ["keyword", "root"])
+        .where(F.col("strength") >= MEMBER_WEIGHT * F.col("peak"))
+        .select("id", F.col("position").alias("topic"))
+    )
+
+
+def _fit_words(texts: DataFrame, seeds: DataFrame, min_posts: int, scratch: Scratch) -> DataFrame:
+    """Every word's best ``topic`` beyond chance, and the ``excess`` in standard errors.
+
+    A use of a word is judged by its post's other words, so that no word vouches for itself.
+    """
+    word_id = F.xxhash64("keyword", "word").alias("id")
+    posts = texts.where(F.size("words") > 1).withColumn("use", _use_weight())
+    uses = posts.withColumn("word", F.explode("words")).select("text", "word", "use", word_id)
+    spoken = lookup_join(uses, seeds, "id", "inner").groupBy("text", "topic")
+    company = posts.join(spoken.agg(F.collect_list("word").alias("seeded")), "text")
+    others = F.size("seeded") - F.array_contains("seeded", F.col("word")).cast("int")
+    share, use = others / (F.size("words") - 1), F.col("use")
+    shares = scratch.store(
+        company.withColumn("word", F.explode("words"))
+        .groupBy("keyword", "topic", "word", word_id)
+        .agg(
+            F.sum((use * share).cast(_SHARE)).alias("total"),
+            F.sum((use * share * share).cast(_SHARE)).alias("squares"),
+            F.count_if(share > 0).alias("posts"),
+        )
+    )
+
+    all_uses = posts.groupBy("keyword").agg(F.sum(use * F.size("words")).alias("all_uses"))
+    mean, square = (F.sum(name).cast("double") / F.min("all_uses") for name in ("total", "squares"))
+    chance = shares.join(F.broadcast(all_uses), "keyword").groupBy("keyword", "topic")
+    chance = chance.agg(mean.alias("mean"), (square - mean * mean).alias("variance"))
+    error = F.sqrt(F.col("count") * F.greatest("variance", F.lit(0.0)))
+    excess = F.try_divide(F.col("total") - F.col("count") * F.col("mean"), error).alias("excess")
+    return (
+        shares.where(F.col("posts") >= min_posts)
+        .join(F.broadcast(chance), ["keyword", "topic"])
+        .join(uses.groupBy("id").agg(F.sum(use).alias("count")), "id")
+        .groupBy("keyword", "word")
+        .agg(F.max(F.struct(excess, "topic")).alias("best"))
+        .select("keyword", "word", "best.*")
+        .where(F.col("excess") >= NOISE_LEVEL)
+    )
 
 
 def learn_themes(
-    facts: DataFrame, settings: Settings = DEFAULTS, count: int = 8, min_posts: int = 3
+    facts: DataFrame, settings: Settings = DEFAULTS, count: int = THEMES, min_posts: int = 3
 ) -> DataFrame:
     """``keyword``, ``topic`` (from 1, strongest first), ``word`` and its ``weight`` in the theme.
 
-    A link needs at least ``min_posts`` texts. No word is left out for being rarer than others.
+    A word needs at least ``min_posts`` texts of its theme. None is left out for being rarer than
+    others.
     """
     with Scratch(facts.sparkSession) as scratch:
-        links = _links(_word_pairs(facts, settings), min_posts, scratch)
-        nodes = scratch.store(
-            links.groupBy("keyword", "word", "id").agg(
-                F.sum("weight").alias("strength"), F.max("weight").alias("strongest")
-            )
-        )
-        others = nodes.selectExpr("id AS other_id", "strength AS other_strength")
-        higher = F.struct("other_strength", "other_id") > F.struct("strength", "id")
-        parents = (
-            links.select("id", "other_id", "weight")
-            .join(nodes, "id")
-            .join(others, "other_id")
-            .where(higher & (F.col("weight") >= FOLLOWED_SHARE * F.col("strongest")))
-            .groupBy("id")
-            .agg(F.max(F.struct("weight", "other_id"))["other_id"].alias("parent"))
-        )
-        members = trace_roots(scratch.store(nodes.join(parents, "id", "left")))
-        peaks = members.groupBy("keyword", "root").agg(
-            F.sum("strength").alias("mass"),
-            F.max("strength").alias("peak"),
-            F.count("*").alias("size"),
-        )
-        strongest = top_per_group(
-            peaks.where("size > 1"), ["keyword"], [F.desc("mass"), "root"], count
-        )
-        weight = F.col("strength") / F.col("peak")
-        return store(
-            members.join(F.broadcast(strongest), ["keyword", "root"])
-            .where(weight >= MEMBER_WEIGHT)
-            .select("keyword", F.col("position").alias("topic"), "word", weight.alias("weight"))
-        )
-
-
-def discussion_topics(facts: DataFrame, settings: Settings = DEFAULTS, count: int = 8) -> DataFrame:
+        texts = scratch.store(_texts(facts, settings))
+        seeds = _seeds(_links(ring_links(texts), min_posts, scratch), count, scratch)
+        members = scratch.store(_fit_words(texts, seeds, min_posts, scratch))
+        peaks = members.groupBy("keyword", "topic").agg(F.max("excess").alias("peak"))
+        weight = (F.col("excess") / F.col("peak")).alias("weight")
+        weighed = members.join(F.broadcast(peaks), ["keyword", "topic"])
+        themes = weighed.select("keyword", "topic", "word", weight)
+        return store(themes.where(F.col("weight") >= MEMBER_WEIGHT))
+
+
+def discussion_topics(
+    facts: DataFrame, settings: Settings = DEFAULTS, count: int = THEMES
+) -> DataFrame:
     """Per day, keyword and ``topic``: the theme's words, its posts and their share of the day's.
 
     Each post counts for the theme of its keyword that its words weigh most in. Topic 0 holds the

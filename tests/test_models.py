@@ -13,6 +13,7 @@ from postpulse.queries import models as queries
 from postpulse.schemas import POST_LABEL, SEARCH_RESULT
 from postpulse.settings import DEFAULTS
 from postpulse.sources.datasets import read_table
+from postpulse.sources.scratch import store
 from tests.build import NOON, fact, facts_frame, fetch, frame, post
 from tests.compare import assert_rows, rows_of
 
@@ -153,11 +154,32 @@ def test_words_at_opposite_ends_of_their_posts_form_a_theme(spark):
     assert set(ends) <= set(topic_of) and topic_of[ends[0]] == topic_of[ends[1]]
 
 
-def test_every_two_words_of_a_long_post_are_counted(spark):
-    text = [word(n) for n in range(60)]
-    facts = facts_frame(spark, [fact(1, " ".join(["saham", *text, *text]))])
-    pairs = topics._word_pairs(facts, DEFAULTS).select("word", "other", "together")
-    assert_rows(pairs, [(a, b, 1) for a in text for b in text if a != b])
+def test_filler_words_and_one_very_long_post_blur_no_theme(spark):
+    random = Random(7)
+    planted = [{word(100 * theme + n) for n in range(8)} for theme in range(3)]
+    filler, often = [word(1000 + n) for n in range(300)], [1 / (n + 1) for n in range(300)]
+    texts = [
+        random.sample(sorted(planted[n % 3]), 3) + random.choices(filler, often, k=2 + n % 40)
+        for n in range(1500)
+    ]
+    texts.append([*set().union(*planted), *filler, *(f"once{n}" for n in range(30_000))])
+    facts = facts_frame(spark, [fact(0, " ".join(["saham", *text])) for text in texts])
+    themes = topics.learn_themes(facts, count=3).groupBy("topic").agg(F.collect_list("word"))
+    assert sorted(sorted(words) for _, words in themes.collect()) == sorted(map(sorted, planted))
+
+    links = topics.ring_links(store(topics._texts(facts, DEFAULTS))).agg(F.sum("together"))
+    assert links.first()[0] <= 2 * topics.RING_LINKS * sum(map(len, texts))
+
+
+def test_the_themes_of_the_dataset_part_its_intents(spark, data_dir):
+    found = topics.discussion_topics(read_table(spark, str(data_dir / "sf0.1"), "post_facts"))
+    themes = found.groupBy("keyword", "words").sum("posts").collect()
+    for keyword in DEFAULTS.keywords:
+        posts = [n for own, _, n in themes if own == keyword]
+        assert max(posts) < sum(posts) / 2
+    intents = {"beli", "jual", "tanya", "laporan", "gratis"}
+    signs = [intents & set(words.split()) for keyword, words, _ in themes if keyword == "saham"]
+    assert sorted(map(len, filter(None, signs))) == [1] * 5
 
 
 def test_any_number_of_labels_can_be_learned(spark):
