@@ -50,21 +50,21 @@ def close_intervals(stretch: pa.Table) -> pa.Table:
             lengths[member.row] = 0
         onward = member.before
     found = {"before": before, "after": after, "length": lengths}
-    columns = {name: stretch[name] for name in ("index", "order", "first")}
+    columns = {name: stretch[name] for name in ("index", "first")}
     return pa.table(columns | {name: pa.array(own, pa.int64()) for name, own in found.items()})
 
 
 def longest_earlier_copies(entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """``order`` and ``length``: the most that each entry shares with one whose ``first`` is lower.
+    """``index`` and ``length``: the most that each entry shares with one whose ``first`` is lower.
 
     ``entries`` have their ``index`` in the array and what they share with the entry ``before`` and
     ``after`` it. Those that share nothing with either may be left out.
     """
-    waiting = entries.select("index", "order", "first", "before", "after")
+    waiting = entries.select("index", "first", "before", "after")
     schema = waiting.withColumn("length", F.lit(None).cast("long")).schema.toNullable()
     levels, width = [], STRETCH_ENTRIES
     while not levels or not waiting.isEmpty():
         stretches = waiting.groupBy(F.floor(F.col("index") / width))
         levels.append(scratch.store(stretches.applyInArrow(close_intervals, schema)))
         waiting, width = levels[-1].where(F.col("length").isNull()), width * WIDENING
-    return reduce(DataFrame.union, levels).where(F.col("length") > 0).select("order", "length")
+    return reduce(DataFrame.union, levels).where(F.col("length") > 0).select("index", "length")

@@ -1,10 +1,10 @@
 """Deleting later copies of repeated runs of lines, with a suffix array over line ids.
 
 Every distinct line gets an id. The suffixes of the documents' id sequences are ranked by prefix
-doubling (Manber and Myers, 1993), each round a shuffle, until the ranks settle. The ranks of all
-rounds give the longest common prefixes of neighbours, and the intervals of those give every suffix
-the longest run that it shares with an earlier one. Such a run is maximal unless it is the tail of
-the run that starts a line before.
+doubling (Manber and Myers, 1993), each round a shuffle, until all are compared to their ends; those
+that are drop out of the later rounds. The names of all rounds give the longest common prefixes of
+neighbours, and the intervals of those give every suffix the longest run that it shares with an
+earlier one. Such a run is maximal unless it is the tail of the run that starts a line before.
 
 A line that occurs once is in no repeat, so it ends the suffixes before it and starts none. Equal
 suffixes share one entry of the array, so no line is too frequent.
@@ -13,6 +13,8 @@ A short run may repeat by chance, but not often. The interval of a run lies insi
 line, so the lines of a frequent run are frequent too, and counting single lines finds them all.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,8 @@ def _repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """The lines that occur more than once, with their ``line_id`` and number of ``copies``.
 
     ``number`` counts all lines of a document and ``position`` those with a word. Lines are
-    compared by 128-bit digest.
+    compared by 128-bit digest. A line is one of ``stretch`` consecutive repeated lines, and its
+    suffix has ``lines`` of them.
     """
     lines = F.transform(
         F.split(whole_text(), "\n"),
@@ -62,83 +65,93 @@ def _repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     rows = rows.select(*IDENTITY, "position", "line.*")
     repeated = rows.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1")
     ids = scratch.store(repeated.withColumn("line_id", F.monotonically_increasing_id()))
-    return scratch.store(lookup_join(rows, ids, "digest", "inner").drop("digest"))
+    consecutive = Window.partitionBy(*IDENTITY, "skipped")
+    return scratch.store(
+        lookup_join(rows, ids, "digest", "inner")
+        .withColumn("skipped", F.col("position") - F.row_number().over(_in_document()))
+        .withColumn("stretch", F.count("*").over(consecutive))
+        .withColumn("lines", F.max("position").over(consecutive) - F.col("position") + 1)
+        .drop("digest", "skipped")
+    )
 
 
 def rank_suffixes(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[DataFrame]]:
-    """Sort the suffixes, doubling the compared length every round until no two more come apart.
+    """The lines with the ``order`` of their suffixes, and each round's table of names.
 
-    Returns the lines with the ``order`` of their suffixes, and each round's array: one row per
-    distinct ``order`` with the orders of its two ``halves`` in the round before, its ``line_id``
-    and the ``first`` place that has it.
+    Round k gives the first 2**k lines of a suffix a ``name``: the rank of the names of their
+    ``front`` and ``back`` half. ``order`` lists a suffix's names until one covers all of it, so it
+    sorts as the suffix does.
     """
-    suffixes, arrays, distinct = lines.withColumn("order", F.col("line_id")), [], None
-    while True:
-        following = F.coalesce(_ahead("order", 2 ** len(arrays)), F.lit(END))
-        halves = F.struct(F.col("order").alias("front"), following.alias("back"))
-        pairs = scratch.store(suffixes.withColumn("halves", halves).drop("order"))
-        entries = pairs.groupBy("halves", "line_id").agg(F.min(_place()).alias("first"))
+    named = lines.withColumns({"name": F.col("line_id"), "order": F.array("line_id")})
+    finished, rounds = [], []
+    longest = lines.agg(F.max("stretch")).first()[0] or 1
+    for half in (2**n for n in range((longest - 1).bit_length())):
+        finished.append(named.where(F.col("stretch") <= half))
+        goes_on = F.col("lines") > half
+        back = F.when(goes_on, F.lead("name", half).over(_in_document())).otherwise(END)
+        halves = F.struct(F.col("name").alias("front"), back.alias("back"))
+        unfinished = named.where(F.col("stretch") > half)
+        pairs = scratch.store(unfinished.withColumn("halves", halves).drop("name"))
         # The numbers rise with the sort order, and storing them fixes them.
-        ranked = entries.orderBy("halves").withColumn("order", F.monotonically_increasing_id())
-        array = scratch.store(ranked)
-        before, distinct = distinct, array.count()
-        if distinct == before:
-            return suffixes, arrays
-        arrays.append(array)
-        orders = array.select("halves", "order")
-        suffixes = lookup_join(pairs, orders, "halves", "inner").drop("halves")
+        ranked = pairs.select("halves").distinct().orderBy("halves.front", "halves.back")
+        rounds.append(scratch.store(ranked.withColumn("name", F.monotonically_increasing_id())))
+        order = F.when(goes_on, F.array_append("order", F.col("name"))).otherwise(F.col("order"))
+        renamed = lookup_join(pairs, rounds[-1], "halves", "inner").drop("halves")
+        named = scratch.store(renamed.withColumn("order", order))
+    return reduce(DataFrame.unionByName, finished, named), rounds
 
 
-def common_prefixes(arrays: list[DataFrame], scratch: Scratch) -> DataFrame:
-    """The entries of the finished array that share lines with the one ``before`` or ``after``.
+def _shared_lines(neighbours: DataFrame, rounds: list[DataFrame]) -> DataFrame:
+    """``index`` and ``shared`` for neighbours whose names ``a`` and ``b`` differ in ``round``.
 
-    Two neighbours are followed back through the rounds: into their back halves where the front
+    They are followed back through the rounds before: into their back halves where the front
     halves are equal, and into the front halves where not.
     """
-    entry = F.struct("index", "order", "first")
-    numbered = with_totals_before(arrays[-1], ["order"], {"index": F.lit(1)})
-    numbered = scratch.store(numbered.select("index", "line_id", entry.alias("upper")))
-    lower = numbered.selectExpr("index + 1 AS index", "line_id", "upper AS lower")
-    pairs = numbered.join(lower, ["index", "line_id"]).selectExpr(
-        "lower", "upper", "lower.order AS a", "upper.order AS b", "0L AS shared"
-    )
-    for doublings, array in reversed(list(enumerate(arrays))):
+    pairs = neighbours.where(F.col("a").isNotNull()).withColumn("shared", F.lit(0).cast("long"))
+    followed = pairs.limit(0).drop("round")
+    for number, names in reversed(list(enumerate(rounds, start=1))):
+        followed = followed.unionByName(pairs.where(F.col("round") == number).drop("round"))
         for side in "ab":
-            halves = array.select("order", "halves").toDF(side, f"halves_{side}")
-            pairs = pairs.join(halves, side, "left")
-        same = F.col("halves_a.front") == F.col("halves_b.front")
-        onward = (
-            F.when(same, F.col(f"halves_{s}.back")).otherwise(F.col(f"halves_{s}.front")).alias(s)
-            for s in "ab"
-        )
-        shared = F.col("shared") + F.when(same, 2**doublings).otherwise(0)
-        pairs = pairs.select("lower", "upper", *onward, shared.alias("shared"))
-    sides = F.array(
-        F.expr("struct(lower AS entry, 0L AS before, shared AS after)"),
-        F.expr("struct(upper AS entry, shared AS before, 0L AS after)"),
+            halves = names.select("name", "halves.*").toDF(side, f"front_{side}", f"back_{side}")
+            followed = followed.join(halves, side, "left")
+        same = F.col("front_a") == F.col("front_b")
+        onward = (F.expr(f"if(front_a = front_b, back_{s}, front_{s}) AS {s}") for s in "ab")
+        shared = F.col("shared") + F.when(same, 2 ** (number - 1)).otherwise(0)
+        followed = followed.select("index", *onward, shared.alias("shared"))
+    # A suffix that has no name in that round had ended, and is all that the two share.
+    ended = neighbours.where(F.col("a").isNull()).selectExpr("index", "shiftleft(1L, round - 1)")
+    return followed.select("index", "shared").union(ended)
+
+
+def common_prefixes(array: DataFrame, rounds: list[DataFrame], scratch: Scratch) -> DataFrame:
+    """The entries of the suffix array that share lines with the one ``before`` or ``after``."""
+    lower = array.selectExpr("index + 1 AS index", "order AS lower")
+    same = F.zip_with("lower", "order", lambda a, b: a.eqNullSafe(b))
+    neighbours = scratch.store(
+        array.join(lower, "index")
+        .withColumn("round", F.array_position(same, False).cast("int") - 1)
+        .where(F.col("round") > 0)
+        .selectExpr("index", "round", "get(lower, round) AS a", "get(order, round) AS b")
     )
-    return (
-        pairs.select(F.inline(sides))
-        .groupBy("entry")
-        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
-        .select("entry.*", "before", "after")
+    sides = F.array(
+        F.expr("struct(index - 1 AS index, 0L AS before, shared AS after)"),
+        F.expr("struct(index, shared AS before, 0L AS after)"),
     )
+    entries = _shared_lines(neighbours, rounds).select(F.inline(sides)).groupBy("index")
+    sharing = entries.agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    return sharing.join(array.select("index", "first"), "index")
 
 
 def repeat_lengths(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """The repeated lines, each with the ``length`` of the longest run from it that came earlier."""
-    suffixes, arrays = rank_suffixes(_repeated_lines(docs, scratch), scratch)
-    copies = longest_earlier_copies(common_prefixes(arrays, scratch), scratch)
-    entries = scratch.store(arrays[-1].select("order", "first").join(copies, "order", "left"))
-    backward = Window.partitionBy(*IDENTITY).orderBy(F.desc("position"))
-    whole_suffix = F.min("last_position").over(backward) - F.col("position") + 1
-    shared = F.when(F.col("first") < _place(), whole_suffix).otherwise(F.col("length"))
-    return (
-        lookup_join(scratch.store(suffixes), entries, "order", "inner")
-        .withColumn("last_position", F.when(_ahead("position", 1).isNull(), F.col("position")))
-        .withColumn("length", F.coalesce(shared, F.lit(0)))
-        .select(*IDENTITY, "position", "number", "chars", "copies", "length")
-    )
+    suffixes, rounds = rank_suffixes(_repeated_lines(docs, scratch), scratch)
+    distinct = scratch.store(suffixes.groupBy("order").agg(F.min(_place()).alias("first")))
+    array = scratch.store(with_totals_before(distinct, ["order"], {"index": F.lit(1)}))
+    copies = longest_earlier_copies(common_prefixes(array, rounds, scratch), scratch)
+    entries = scratch.store(array.join(copies, "index", "left").drop("index"))
+    length = F.when(F.col("first") < _place(), F.col("lines")).otherwise(F.zeroifnull("length"))
+    found = lookup_join(suffixes, entries, "order", "inner")
+    return found.select(*IDENTITY, "position", "number", "chars", "copies", length.alias("length"))
 
 
 def later_runs(
