@@ -40,6 +40,10 @@ FOLLOWED_SHARE = 0.5
 # A word belongs to a theme if it weighs at least this much of the theme's leading word.
 MEMBER_WEIGHT = 0.2
 
+# Its posts must also have this many times the average share of the theme. A word that is
+# everywhere can be far beyond chance and yet fall short of that.
+MIN_LIFT = 1.5
+
 SHOWN_WORDS = 10
 
 _SHARE = "decimal(8, 7)"
@@ -158,11 +162,13 @@ def _fit_words(texts: DataFrame, seeds: DataFrame, min_posts: int, scratch: Scra
     chance = shares.join(F.broadcast(all_uses), "keyword").groupBy("keyword", "topic")
     chance = chance.agg(mean.alias("mean"), (square - mean * mean).alias("variance"))
     error = F.sqrt(F.col("count") * F.greatest("variance", F.lit(0.0)))
-    excess = F.try_divide(F.col("total") - F.col("count") * F.col("mean"), error).alias("excess")
+    expected = F.col("count") * F.col("mean")
+    excess = F.try_divide(F.col("total") - expected, error).alias("excess")
     return (
         shares.where(F.col("posts") >= min_posts)
         .join(F.broadcast(chance), ["keyword", "topic"])
         .join(uses.groupBy("id").agg(F.sum(use).alias("count")), "id")
+        .where(F.col("total") >= MIN_LIFT * expected)
         .groupBy("keyword", "word")
         .agg(F.max(F.struct(excess, "topic")).alias("best"))
         .select("keyword", "word", "best.*")
