@@ -67,7 +67,7 @@ def test_forms_by_hand(spark):
 
 
 def test_words_of_odd_rows(spark):
-    repeated = (9, "ÉCOLIERS Écoliers-écoliers,Spelling9spelling shorter tiny longenoughжlongenough")
+    repeated = (9, "ÉCOLIERS Écoliers-écoliers,Spelling9spelling shorter a longenoughжlongenough")
     docs = with_clashes(documents(spark, [*odd_rows(), repeated, repeated, (None, "x" * 5_000)]))
     expected = {"Écoliers": 4, "écoliers": 2, "spelling": 4, "shorter": 2, "longenough": 4}
     assert dict(count_vocabulary(letter_runs(docs)).collect()) == {**expected, "x" * 5_000: 2}
