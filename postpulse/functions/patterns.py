@@ -21,8 +21,11 @@ _PLACES = {
     "$": r"\z",
 }
 
-# Quoted text, a character class, an escaped character or the end sign.
-_PART = re.compile(r"\\Q.*?(?:\\E|\Z)|\[\^?\]?(?:\\.|[^\\\]])*\]|\\.|\$", re.DOTALL)
+# Quoted text, a character class, the start of a spelled word, an escape or the end sign.
+_PART = re.compile(
+    r"\\Q.*?(?:\\E|\Z)|\[\^?\]?(?:\\.|[^\\\]])*\]|\\b(?P<initial>\w)(?=\w)|\\.|\$",
+    re.DOTALL | re.ASCII,
+)
 _ESCAPE = re.compile(r"\\.", re.DOTALL)
 
 
@@ -30,6 +33,9 @@ def java_pattern(expression: str) -> str:
     """The expression for Spark, to be matched against lower-cased text whatever its own case."""
 
     def spelled_out(part: re.Match) -> str:
+        if part["initial"]:
+            # With the letter first, the engine looks back only where it has found that letter.
+            return rf"{part['initial']}(?<!\w\w)"
         if part[0].startswith("["):
             return _ESCAPE.sub(lambda escape: _SPACES.get(escape[0], escape[0]), part[0])
         return (_SPACES | _PLACES).get(part[0], part[0])
