@@ -104,6 +104,11 @@ class ChunkedCorpus:
             F.arrow_udf(compress, "binary")(text_bytes()).alias("text"),
         ).repartition(-(-chunks // CHUNKS_PER_TASK), "chunk")
 
+    def each_chunk(self, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``step`` with each chunk."""
+        chunks = self._chunks.groupBy("chunk")
+        return chunks.applyInArrow(lambda chunk: step(_opened(chunk)), schema)
+
     def with_answers(
         self, answers: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:

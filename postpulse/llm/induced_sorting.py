@@ -14,6 +14,7 @@ whether they reach it.
 import os
 import tempfile
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import numpy as np
 
@@ -25,10 +26,14 @@ EMPTY = 0
 UNKNOWN = 255
 
 
+def spill_file() -> BinaryIO:
+    """A nameless file where Spark spills. It goes when it is closed, or with its process."""
+    return tempfile.TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
+
+
 def disk_array(size: int, dtype) -> np.ndarray:
-    """Zeros in a nameless file where Spark spills. It goes with the array, or with its process."""
-    folder = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None
-    with tempfile.TemporaryFile(dir=folder) as file:
+    """Zeros in a spill file that lasts as long as the array."""
+    with spill_file() as file:
         return np.asarray(np.memmap(file, dtype, "w+", shape=max(size, 1)))[:size]
 
 

@@ -6,8 +6,14 @@ neighbouring strings with one minimizer travel together as a passage. A passage
 occurs nowhere else holds no repeat and stays at home. Copies of a passage are merged before and
 after the shuffle, so no passage is too frequent, and all that then still share a minimizer are
 sorted. In that suffix array, neighbours that share the whole length are the copies of one string.
+
+A common phrase in ever different surroundings would fill one shard. So the passages of such a
+crowded minimizer are cut into their single strings, and each is routed by a hash of all its bytes.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,24 +30,24 @@ from postpulse.llm.arrays import (
     to_binary,
 )
 from postpulse.llm.chunks import (
+    HALF,
     ChunkedCorpus,
     chunk_number,
     compress,
-    decompress,
     entries,
     first_holders,
     message_schema,
     messages,
 )
-from postpulse.llm.induced_sorting import BLOCK, blocks, disk_array, sort_suffixes
+from postpulse.llm.induced_sorting import blocks
+from postpulse.llm.suffix_shards import SENT, VERDICT, judge_shard
 
 # A passage's strings are the bits of one 32-bit mask.
 PASSAGE_STRINGS = 32
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
-# In a shard, 0 ends the text and 1 ends a passage. UTF-8 leaves room to move all bytes up.
-SEPARATOR = 1
-BYTE_SHIFT = 2
+# A minimizer is likely to count as crowded once its distinct passages fill this share of a chunk.
+CROWD_SHARE = 1 / 16
 
 
 def _over_windows(values: np.ndarray, width: int, combine) -> np.ndarray:
@@ -58,70 +64,127 @@ def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (product ^ product >> np.uint64(29)) + right
 
 
+@dataclass(frozen=True)
 class Passages:
-    """A chunk's strings of ``length`` bytes, in runs that share a minimizer and a document."""
-
-    def __init__(self, chunk: pa.Table, length: int):
-        self.length = length
-        self.data, self.offsets = from_binary(chunk["text"], np.uint8)
-        size, gram = len(self.data), length // 2 + 1
-        minimizers = np.zeros(size, np.uint64)
-        padded = np.append(self.data, np.zeros(length, np.uint8))
-        for block in blocks(size):
+    """Runs of a chunk's strings of ``length`` bytes that share a minimizer and a document."""
+
+    length: int
+    data: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray
+    strings: np.ndarray
+    ranks: np.ndarray
+    minimizers: np.ndarray
+
+    @classmethod
+    def of(cls, chunk: pa.Table, length: int) -> "Passages":
+        data, offsets = from_binary(chunk["text"], np.uint8)
+        gram, minimizers = length // 2 + 1, np.zeros(len(data), np.uint64)
+        padded = np.append(data, np.zeros(length, np.uint8))
+        for block in blocks(len(data)):
             bytes_ = padded[block.start : block.stop + length - 1].astype(np.uint64)
             grams = mix(_over_windows(bytes_, gram, _hash_pair))
             minimizers[block] = _over_windows(grams, length - gram + 1, np.minimum)
 
-        past_last = np.maximum(self.offsets[1:] - length + 1, self.offsets[:-1])
+        past_last = np.maximum(offsets[1:] - length + 1, offsets[:-1])
         opens = np.append(changes(minimizers), True)
-        opens[self.offsets] = opens[past_last] = True
+        opens[offsets] = opens[past_last] = True
         edges = np.flatnonzero(opens)
-        owners = np.searchsorted(self.offsets, edges[:-1], "right") - 1
+        owners = np.searchsorted(offsets, edges[:-1], "right") - 1
         runs = np.flatnonzero(edges[:-1] < past_last[owners])
         parts = -(-np.diff(edges)[runs] // PASSAGE_STRINGS)
         part, runs = ranges(np.zeros_like(parts), parts), np.repeat(runs, parts)
-        self.starts = edges[runs] + part * PASSAGE_STRINGS
-        self.strings = np.minimum(edges[runs + 1] - self.starts, PASSAGE_STRINGS)
-        self.ranks = chunk["rank"].to_numpy()[owners[runs]]
+        starts = edges[runs] + part * PASSAGE_STRINGS
+        strings = np.minimum(edges[runs + 1] - starts, PASSAGE_STRINGS)
+        ranks = chunk["rank"].to_numpy()[owners[runs]]
         # A minimum is small; scrambling spreads it over the shards again.
-        self.minimizers = mix(minimizers[self.starts])
-
-    def keys(self, chosen=slice(None)) -> np.ndarray:
-        """A name for each passage within its chunk."""
-        text, starts = self.data.tobytes(), self.starts[chosen]
-        ends = starts + self.strings[chosen] + self.length - 1
-        spans = map(slice, starts.tolist(), ends.tolist())
-        return np.fromiter(map(xxh3_64_intdigest, map(text.__getitem__, spans)), np.uint64)
-
-
-def earlier_strings(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray, length: int):
-    """For each passage, a mask of the strings that a passage of lower rank holds too."""
-    sizes, places = np.diff(offsets), offsets + np.arange(len(offsets))
-    text = disk_array(places[-1] + 1, np.uint8)
-    for first in range(0, len(sizes), BLOCK // 64):
-        some = slice(first, min(first + BLOCK // 64, len(sizes)))
-        own = offsets[some.start : some.stop + 1]
-        stretch = slice(places[some.start], places[some.stop])
-        text[stretch] = np.insert(data[own[0] : own[-1]] + BYTE_SHIFT, own[1:] - own[0], SEPARATOR)
-    suffixes, prefixes = sort_suffixes(text, 256, length)
-
-    masks, start = np.zeros(len(sizes), np.uint32), 0
-    while start < len(suffixes):
-        end = min(start + BLOCK, len(suffixes))
-        while prefixes[end - 1] >= length:
-            end += 1
-        joins_next = prefixes[start:end] >= length
-        joins_last = np.append(False, joins_next[:-1])
-        copies = np.flatnonzero(joins_next | joins_last)
-        if len(copies):
-            opens, found = ~joins_last[copies], suffixes[start:end][copies]
-            passage = np.searchsorted(places, found, "right") - 1
-            lowest = np.minimum.reduceat(ranks[passage], np.flatnonzero(opens))[opens.cumsum() - 1]
-            string = found - places[passage]
-            later = (lowest < ranks[passage]) & (string + length <= sizes[passage])
-            np.bitwise_or.at(masks, passage[later], (1 << string[later]).astype(np.uint32))
-        start = end
-    return masks
+        return cls(length, data, offsets, starts, strings, ranks, mix(minimizers[starts]))
+
+    def take(self, chosen: np.ndarray) -> "Passages":
+        own = ("starts", "strings", "ranks", "minimizers")
+        return replace(self, **{name: getattr(self, name)[chosen] for name in own})
+
+    def split(self, crowded: np.ndarray) -> tuple["Passages", np.ndarray]:
+        """With each ``crowded`` passage cut into its strings, and which passages are such cuts."""
+        parts = np.where(crowded, self.strings, 1)
+        cut, is_cut = self.take(np.repeat(np.arange(len(parts)), parts)), np.repeat(crowded, parts)
+        strings = np.where(is_cut, 1, cut.strings)
+        return replace(cut, starts=ranges(self.starts, parts), strings=strings), is_cut
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return self.strings + self.length - 1
+
+    @property
+    def crowds(self) -> np.ndarray:
+        """A short name for each minimizer that is never 0."""
+        return self.minimizers.astype(np.uint32) | 1
+
+    def keys(self) -> np.ndarray:
+        """A hash of each passage's bytes."""
+        spans = map(slice, self.starts.tolist(), (self.starts + self.sizes).tolist())
+        texts = map(self.data.tobytes().__getitem__, spans)
+        return np.fromiter(map(xxh3_64_intdigest, texts), np.uint64)
+
+
+def _minimizer_census(corpus: ChunkedCorpus, length: int, one_in: int) -> DataFrame:
+    """Messages that tell each chunk which of its minimizers are shared, and which ``crowded``.
+
+    One distinct passage in ``one_in`` is drawn by its hash and makes its minimizer crowded. So
+    copies don't count, a chunk sends one entry per minimizer, and a minimizer with 20 times that
+    many distinct passages is missed about twice in a billion.
+    """
+    buckets, schema = corpus.buckets, message_schema("keys", "crowded")
+
+    def ask(chunk: pa.Table) -> pa.Table:
+        passages = Passages.of(chunk, length)
+        short = buckets.shorten(passages.minimizers)
+        drawn, short = np.sort(short[mix(passages.keys()) % one_in == 0]), np.sort(short)
+        short = short[changes(short)]
+        fields = {"keys": short.astype(np.uint32), "crowded": find(drawn, short)[0]}
+        return messages(short >> HALF, chunk_number(chunk), **fields)
+
+    def answer(asked: pa.Table) -> pa.Table:
+        bucket, chunk, keys, drawn = entries(asked, keys=np.uint32, crowded=bool)
+        ordered, crowded = np.sort(keys), find(np.unique(keys[drawn]), keys)[0]
+        told = crowded | find(ordered[~changes(ordered)], keys)[0]
+        return messages(bucket[told], chunk[told], keys=keys[told], crowded=crowded[told])
+
+    return corpus.each_chunk(ask, schema).groupBy("bucket").applyInArrow(answer, schema)
+
+
+def route_passages(corpus: ChunkedCorpus, length: int, chunk_bytes: int) -> DataFrame:
+    """Messages that bring every distinct passage of a chunk that may hold a repeat to its shard."""
+    buckets = corpus.buckets
+
+    def send(chunk: pa.Table, census: pa.Table) -> pa.Table:
+        passages = Passages.of(chunk, length)
+        passages = passages.take(buckets.are_shared(passages.minimizers, census))
+        bucket, _, halves, crowded = entries(census, keys=np.uint32, crowded=bool)
+        crowded = np.sort((bucket.astype(np.uint64) << HALF | halves)[crowded])
+        passages, is_cut = passages.split(find(crowded, buckets.shorten(passages.minimizers))[0])
+
+        keys = passages.keys()
+        routes = np.where(is_cut, keys, passages.minimizers)
+        first, again = first_holders(keys, passages.ranks)
+        order = np.argsort(routes[first])
+        chosen, again = first[order], again[order]
+        passages, shards = passages.take(chosen), buckets.of(routes[chosen])
+        sent = messages(
+            shards,
+            chunk_number(chunk),
+            routes=routes[chosen].astype(np.uint32),
+            crowds=passages.crowds * is_cut[chosen],
+            sizes=passages.sizes.astype(np.uint8),
+            ranks=passages.ranks,
+            again=again,
+        )
+        edges = offsets_of(passages.sizes)[np.append(np.flatnonzero(changes(shards)), len(shards))]
+        data = passages.data[ranges(passages.starts, passages.sizes)]
+        return sent.append_column("data", compress(to_binary(data, edges)))
+
+    census = _minimizer_census(corpus, length, int(chunk_bytes * CROWD_SHARE) // length + 1)
+    return corpus.with_answers(census, send, message_schema(*SENT, "data"))
 
 
 def remove_repeated_bytes(
@@ -136,75 +199,29 @@ def remove_repeated_bytes(
     """
     if not 2 <= length <= 200:
         raise ValueError("length must be from 2 to 200")
-    corpus = ChunkedCorpus(docs, chunk_bytes)
-    buckets = corpus.buckets
-
-    def send(chunk: pa.Table, shared: pa.Table) -> pa.Table:
-        """Each distinct passage with a shared minimizer goes to that minimizer's shard."""
-        passages = Passages(chunk, length)
-        chosen = np.flatnonzero(buckets.are_shared(passages.minimizers, shared))
-        first, again = first_holders(passages.keys(chosen), passages.ranks[chosen])
-        order = np.argsort(passages.minimizers[chosen[first]])
-        chosen, again = chosen[first][order], again[order]
-        shards = buckets.of(passages.minimizers[chosen])
-        sizes = passages.strings[chosen] + length - 1
-        sent = messages(
-            shards,
-            chunk_number(chunk),
-            minimizers=passages.minimizers[chosen].astype(np.uint32),
-            sizes=sizes.astype(np.uint8),
-            ranks=passages.ranks[chosen],
-            again=again,
-        )
-        edges = offsets_of(sizes)[np.append(np.flatnonzero(changes(shards)), len(shards))]
-        data = passages.data[ranges(passages.starts[chosen], sizes)]
-        return sent.append_column("data", compress(to_binary(data, edges)))
 
-    def judge(shard: pa.Table) -> pa.Table:
-        """Tell each chunk a passage's first document, and which of its strings came before that."""
-        bucket, chunk, minimizers, sizes, ranks, again = entries(
-            shard, minimizers=np.uint32, sizes=np.uint8, ranks=np.int64, again=bool
-        )
-        data, _ = from_binary(decompress(shard["data"]), np.uint8)
-        merged = to_binary(data, offsets_of(sizes)).dictionary_encode()
-        index, lowest = merged.indices.to_numpy(), np.full(len(merged.dictionary), ranks.max())
-        np.minimum.at(lowest, index, ranks)
-        routes, masks = np.zeros((2, len(lowest)), np.uint32)
-        routes[index] = minimizers
-        _, route, variants = np.unique(routes, return_inverse=True, return_counts=True)
-        rivals = variants[route] > 1
-        text = from_binary(merged.dictionary.filter(rivals), np.uint8)
-        masks[rivals] = earlier_strings(*text, lowest[rivals], length)
-        masks = masks[index]
-        keys = np.fromiter(map(xxh3_64_intdigest, merged.dictionary.to_pylist()), np.uint64)
-        told = again | (lowest[index] < ranks) | (masks != 0)
-        index = index[told]
-        return messages(
-            bucket[told], chunk[told], keys=keys[index], ranks=lowest[index], masks=masks[told]
-        )
+    def judge(sent: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return judge_shard(sent, length)
 
     def remove(chunk: pa.Table, verdicts: pa.Table) -> pa.Table:
-        passages = Passages(chunk, length)
-        _, _, keys, lowest, masks = entries(
-            verdicts, keys=np.uint64, ranks=np.int64, masks=np.uint32
-        )
-        order = np.argsort(keys)
-        known, index = find(keys[order], passages.keys())
-        index, strings = order[index[known]], passages.strings[known]
-        masks = np.where(lowest[index] < passages.ranks[known], 0xFFFFFFFF, masks[index])
-        string = ranges(np.zeros_like(strings), strings)
-        repeated = np.repeat(masks, strings) >> string & 1 == 1
-        starts = (np.repeat(passages.starts[known], strings) + string)[repeated]
-        removed = covered(starts, length, len(passages.data))
-        return _cut_out(chunk["doc_id"], passages.data, passages.offsets, removed)
-
-    shared = corpus.shared_keys(lambda chunk: Passages(chunk, length).minimizers)
-    shards = corpus.with_answers(
-        shared, send, message_schema("minimizers", "sizes", "ranks", "again", "data")
-    )
-    verdicts = shards.groupBy("bucket").applyInArrow(
-        judge, message_schema("keys", "ranks", "masks")
-    )
+        _, _, keys, crowds, lowest, masks = entries(verdicts, **VERDICT)
+        whole, order = Passages.of(chunk, length), np.argsort(keys)
+        # Short names can collide, so a passage that seems crowded is looked up whole as well.
+        crowded = whole.take(find(np.unique(crowds), whole.crowds)[0])
+        removed = np.zeros(len(whole.data), bool)
+        for passages in (whole, crowded.split(crowded.strings > 1)[0]):
+            known, index = find(keys[order], passages.keys())
+            index, passages = order[index[known]], passages.take(known)
+            lost = np.where(lowest[index] < passages.ranks, 0xFFFFFFFF, masks[index])
+            string = ranges(np.zeros_like(passages.strings), passages.strings)
+            repeated = np.repeat(lost, passages.strings) >> string & 1 == 1
+            starts = (np.repeat(passages.starts, passages.strings) + string)[repeated]
+            removed |= covered(starts, length, len(whole.data))
+        return _cut_out(chunk["doc_id"], whole.data, whole.offsets, removed)
+
+    corpus = ChunkedCorpus(docs, chunk_bytes)
+    shards = route_passages(corpus, length, chunk_bytes).groupBy("bucket")
+    verdicts = shards.applyInArrow(judge, message_schema(*VERDICT))
     schema = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
     return corpus.with_answers(verdicts, remove, schema)
 

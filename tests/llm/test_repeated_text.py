@@ -11,11 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from postpulse.llm import induced_sorting, queries
+from postpulse.llm.chunks import ChunkedCorpus
 from postpulse.llm.line_dedup import delete_repeated_lines, repeat_lengths
 from postpulse.llm.substring_dedup import difference_cover, remove_repeated_windows
-from postpulse.llm.suffix_dedup import remove_repeated_bytes
+from postpulse.llm.suffix_dedup import remove_repeated_bytes, route_passages
+from postpulse.llm.suffix_shards import ShardText
 from postpulse.sources.scratch import Scratch
-from tests.llm.corpus import documents, odd_rows, rank, tangled_rows, with_clashes, words_of
+from tests.llm.corpus import documents, odd_rows, prose, rank, tangled_rows, with_clashes, words_of
 
 
 def removed_places(sequences: list[tuple], width: int) -> list[set[int]]:
@@ -54,9 +56,7 @@ def test_windows_of_words_match_brute_force(spark, window):
     assert Counter(map(tuple, found.collect())) == expected
 
 
-@pytest.mark.parametrize("length", [50, 9])
-def test_byte_strings_match_brute_force(spark, length):
-    rows = tangled_rows(150) + odd_rows()
+def assert_byte_strings_match_brute_force(spark, rows: list[tuple], length: int) -> None:
     sequences = [(row[0], (row[1] or "").encode()) for row in rows]
     expected = Counter()
     for (doc_id, data), gone in zip(sequences, removed_places(sequences, length)):
@@ -71,6 +71,47 @@ def test_byte_strings_match_brute_force(spark, length):
     )
 
 
+def rows_with_a_common_phrase(count: int) -> list[tuple]:
+    phrase = "all rights to this page remain reserved"
+    return [(n, f"{prose(n, 12)} {phrase} {prose(count + n, 12)}") for n in range(count)]
+
+
+@pytest.mark.parametrize("length", [50, 9])
+def test_byte_strings_match_brute_force(spark, length):
+    assert_byte_strings_match_brute_force(spark, tangled_rows(150) + odd_rows(), length)
+
+
+def test_shards_that_come_in_many_batches_lose_no_repeat(spark, configured):
+    rows = tangled_rows(300) + rows_with_a_common_phrase(1_000) + odd_rows()[:10]
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_byte_strings_match_brute_force(spark, rows, 50)
+
+
+def test_a_common_phrase_fills_no_shard(spark):
+    corpus = ChunkedCorpus(documents(spark, rows_with_a_common_phrase(20_000)), 30_000)
+    sent = route_passages(corpus, 50, 30_000).selectExpr("bucket", "length(sizes) AS passages")
+    passages = [count for _, count in sent.groupBy("bucket").sum("passages").collect()]
+    assert sum(passages) > 20_000 and corpus.buckets.count > 30
+    assert max(passages) < 2 * sum(passages) / corpus.buckets.count
+
+
+RANKS = st.sampled_from([-(2**63), -1, 0, 1, 2**63 - 1])
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.tuples(st.text("ab", min_size=3, max_size=12), RANKS)))
+def test_copies_of_a_string_may_span_many_blocks_of_the_suffix_array(passages):
+    text = ShardText(len(passages), sum(len(passage) for passage, _ in passages))
+    for passage, own in passages:
+        text.extend(np.frombuffer(passage.encode(), np.uint8), [len(passage)], [own])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(induced_sorting, "BLOCK", 3)
+        masks = text.earlier_strings(3).tolist()
+    for (passage, own), mask in zip(passages, masks, strict=True):
+        earlier = " ".join(other for other, theirs in passages if theirs < own)
+        assert mask == sum(1 << n for n in range(len(passage) - 2) if passage[n : n + 3] in earlier)
+
+
 @settings(max_examples=150, deadline=None)
 @given(
     st.lists(st.integers(1, 3), max_size=30),
