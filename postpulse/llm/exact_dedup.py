@@ -3,26 +3,36 @@
 The first pass sets a few bits of one 64-bit word for every digest and notes which bits are set
 twice. The second tests each row against those. A row that misses one has no copy and is finished
 where it lies; only the others are shuffled and grouped. False positives cost time, never rows.
+
+A small filter is broadcast for the second pass. A large one is never put together: each of its
+segments sends every block of rows just the words that may matter there.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from postpulse.llm.arrays import changes, from_binary, mix, to_binary
+from postpulse.llm.arrays import changes, from_binary, to_binary
 from postpulse.llm.documents import SPACE, rank, whole_text
-from postpulse.sources.scratch import Scratch
+from postpulse.operators.joins import lookup_join
+from postpulse.session import session_with
+from postpulse.sources.scratch import Scratch, store, stored
 
 RESULTS = ["keep_id", "group_size", "kept", "text_sha256"]
 
 ROWS_PER_WORD = 2
 BITS_PER_ROW = 4
 SEGMENT_WORDS = 1 << 14
-CELL = np.dtype([("word", "<u4"), ("once", "<u8"), ("twice", "<u8")])
+CELL = np.dtype([("word", "<i8"), ("once", "<i8"), ("twice", "<i8")])
+
+ROWS_PER_BUCKET = 1 << 19
+MAX_BUCKETS = 100_000
 
 
 def text_digest() -> Column:
@@ -30,15 +40,18 @@ def text_digest() -> Column:
     return F.sha2(F.regexp_replace(whole_text(), SPACE, " "), 256)
 
 
-def _cells(hashes: pa.Array, words: int) -> np.ndarray:
-    """The word of the filter that each hash falls in, and the bits that it sets there."""
-    placed = mix(hashes.to_numpy().view(np.uint64))
-    drawn = mix(placed)
-    cells = np.zeros(len(placed), CELL)
-    cells["word"] = placed % np.uint64(words)
-    for n in range(BITS_PER_ROW):
-        cells["once"] |= np.uint64(1) << ((drawn >> np.uint64(6 * n)) & np.uint64(63))
-    return cells
+def _with_cells(rows: DataFrame, key: str, words: int) -> DataFrame:
+    """Add the key's ``word`` of the filter, its ``bits``, one per lane, and the row's ``block``."""
+    lane = 64 // BITS_PER_ROW
+    places = (lane * n + F.pmod(F.xxhash64(key, F.lit(n)), lane) for n in range(BITS_PER_ROW))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    return rows.withColumns(
+        {
+            "word": F.pmod(F.xxhash64(key), F.lit(words)),
+            "bits": reduce(lambda a, b: a.bitwiseOR(b), bits),
+            "block": F.spark_partition_id(),
+        }
+    )
 
 
 def _merge(cells: np.ndarray) -> np.ndarray:
@@ -54,43 +67,105 @@ def _merge(cells: np.ndarray) -> np.ndarray:
     return cells
 
 
-def _bits_set_twice(hashes: DataFrame, words: int) -> np.ndarray:
-    """The first pass. Tasks merge what they can, and segments of the filter are merged apart."""
+def _segments(rows: DataFrame) -> GroupedData:
+    """The first pass: by segment of the filter, the ``cells`` that each ``block`` sets there.
 
-    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = _merge(np.concatenate([np.zeros(0, CELL), *(_cells(b[0], words) for b in batches)]))
-        segments = (cells["word"] // SEGMENT_WORDS).astype(np.int64)
-        starts = np.flatnonzero(changes(segments))
-        packed = to_binary(cells, np.append(starts, len(cells)))
-        yield pa.record_batch({"segment": segments[starts], "cells": packed})
+    A block merges its cells first, so a text that is everywhere costs one cell a block.
+    """
 
-    def merge_segment(parts: pa.Table) -> pa.Table:
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = [np.column_stack(batch.columns) for batch in batches]
+        blocks, words, bits = np.concatenate([np.zeros((0, 3), np.int64), *read]).T
+        for block in np.unique(blocks):
+            own = blocks == block
+            cells = np.zeros(own.sum(), CELL)
+            cells["word"], cells["once"] = words[own], bits[own]
+            cells = _merge(cells)
+            segments = cells["word"] // SEGMENT_WORDS
+            starts = np.flatnonzero(changes(segments))
+            packed = to_binary(cells, np.append(starts, len(cells)))
+            columns = [segments[starts], np.full(len(starts), block, np.int32), packed]
+            yield pa.record_batch(columns, ["segment", "block", "cells"])
+
+    narrow = rows.select("block", "word", "bits")
+    return narrow.mapInArrow(set_bits, "segment long, block int, cells binary").groupBy("segment")
+
+
+def _probe_by_broadcast(rows: DataFrame, words: int) -> DataFrame:
+    def set_twice(parts: pa.Table) -> pa.Table:
         cells = _merge(from_binary(parts["cells"], CELL)[0])
-        return pa.table({"cells": [cells[cells["twice"] != 0].tobytes()]})
+        return pa.table({"cells": [cells[_may_hold_a_row(cells["twice"])].tobytes()]})
 
-    parts = hashes.mapInArrow(set_bits, "segment long, cells binary")
-    merged = parts.groupBy("segment").applyInArrow(merge_segment, "cells binary").toArrow()
-    cells, _ = from_binary(merged["cells"], CELL)
-    twice = np.zeros(words, np.uint64)
+    merged = _segments(rows).applyInArrow(set_twice, "cells binary").toArrow()
+    cells, twice = from_binary(merged["cells"], CELL)[0], np.zeros(words, np.int64)
     twice[cells["word"]] = cells["twice"]
-    return twice
-
+    shared = rows.sparkSession.sparkContext.broadcast(twice)
 
-def _flag_suspects(rows: DataFrame, words: int, scratch: Scratch) -> DataFrame:
-    """Both passes over one part of the digests. Adds ``suspect``: the row may have a copy."""
-    shared = rows.sparkSession.sparkContext.broadcast(_bits_set_twice(rows.select("hash"), words))
-
-    @F.arrow_udf("boolean")
-    def suspect(hashes: pa.Array) -> pa.Array:
-        cells = _cells(hashes, words)
-        return pa.array((shared.value[cells["word"]] & cells["once"]) == cells["once"])
+    @F.arrow_udf("long")
+    def look_up(words: pa.Array) -> pa.Array:
+        return pa.array(shared.value[words.to_numpy()])
 
     try:
-        return scratch.store(rows.withColumn("suspect", suspect("hash")))
+        return _flagged(rows.withColumn("twice", look_up("word")), Scratch(rows.sparkSession))
     finally:
         shared.destroy()
 
 
+def _may_hold_a_row(words: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(words.view(np.uint64)) >= BITS_PER_ROW
+
+
+@contextmanager
+def _bucketed_by_block(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+    """About ``count`` rows, stored so that a join on ``block`` and more leaves them in place.
+
+    A task's rows are one block, so each task writes one file and nothing is shuffled.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(max(count // ROWS_PER_BUCKET, partitions), MAX_BUCKETS)
+    table = f"`{spark.catalog.currentDatabase()}`.digests_{uuid4().hex}"
+    reader = session_with(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+    with Scratch(spark) as scratch:
+        rows.write.bucketBy(buckets, "block").saveAsTable(table, "parquet", path=scratch.new_path())
+        try:
+            yield reader.table(table)
+        finally:
+            spark.sql(f"DROP TABLE {table}")
+
+
+def _probe_by_join(rows: DataFrame) -> DataFrame:
+    def set_twice(parts: pa.Table) -> pa.Table:
+        cells, offsets = from_binary(parts["cells"], CELL)
+        blocks, merged = np.repeat(parts["block"].to_numpy(), np.diff(offsets)), _merge(cells)
+        twice = merged["twice"][np.searchsorted(merged["word"], cells["word"])]
+        told = np.flatnonzero(_may_hold_a_row(twice & cells["once"]))
+        # A block that several tasks have read must still hear of a word only once.
+        told = told[np.lexsort((cells["word"][told], blocks[told]))]
+        told = told[changes(blocks[told], cells["word"][told])]
+        return pa.table({"block": blocks[told], "word": cells["word"][told], "twice": twice[told]})
+
+    answers = _segments(rows).applyInArrow(set_twice, "block int, word long, twice long")
+    return rows.join(answers, ["block", "word"], "left")
+
+
+def _flagged(probed: DataFrame, scratch: Scratch) -> DataFrame:
+    suspect = F.col("twice").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
+    flagged = probed.withColumn("suspect", suspect)
+    return scratch.store(flagged.drop("block", "word", "bits", "twice"))
+
+
+def flag_suspects(rows: DataFrame, key: str, count: int, filter_bytes: int) -> DataFrame:
+    """Both passes over about ``count`` rows. Adds ``suspect``: the ``key`` may occur again."""
+    words = count // ROWS_PER_WORD + 1
+    cells = _with_cells(rows, key, words)
+    if 8 * words <= filter_bytes:
+        with stored(cells) as written:
+            return _probe_by_broadcast(written, words)
+    with _bucketed_by_block(cells, count) as written:
+        return _flagged(_probe_by_join(written), Scratch(rows.sparkSession))
+
+
 def mark_exact_copies(
     docs: DataFrame, carry: list[str] | None = None, filter_bytes: int = 32 << 20
 ) -> DataFrame:
@@ -101,27 +176,14 @@ def mark_exact_copies(
     last. ``carry`` names the columns to return, all by default; leaving out the text saves
     storing it.
 
-    No filter is larger than ``filter_bytes``. A corpus that needs more is divided by digest into
-    parts that are filtered one after another, each at the same rate of false positives.
+    The filter takes four bytes a row and is broadcast up to ``filter_bytes``. Beyond that it is
+    joined to a bucketed table, which is in the current database while this call lasts. Neither
+    the number of jobs nor the rate of false positives grows with the corpus.
     """
-    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
     carried = F.struct(*(carry or ["*"])).dropFields(*RESULTS).alias("document")
     place = F.struct(rank(), F.monotonically_increasing_id().alias("row"), "doc_id").alias("place")
-    needed = docs.count() // ROWS_PER_WORD + 1
-    parts = -(-needed * 8 // filter_bytes)
-    digests = (
-        docs.select(carried, place, text_digest().alias("text_sha256"))
-        .withColumn("hash", F.xxhash64("text_sha256"))
-        .withColumn("part", F.pmod("hash", F.lit(parts)))
-    )
-    with Scratch(spark) as first_pass:
-        digests.write.partitionBy("part").parquet(path := first_pass.new_path())
-        digests = spark.read.schema(digests.schema).parquet(path)
-        flagged = [
-            _flag_suspects(digests.where(F.col("part") == part), -(-needed // parts), scratch)
-            for part in range(parts)
-        ]
-    rows = reduce(DataFrame.unionByName, flagged)
+    digests = docs.select(carried, place, text_digest().alias("text_sha256"))
+    rows = flag_suspects(digests, "text_sha256", docs.count(), filter_bytes)
 
     suspects = rows.where("suspect")
     groups = suspects.groupBy("text_sha256").agg(
@@ -130,7 +192,7 @@ def mark_exact_copies(
     alone = rows.where(~F.col("suspect")).withColumns(
         {"first": F.col("place"), "group_size": F.lit(1).cast("long")}
     )
-    return alone.unionByName(suspects.join(scratch.store(groups), "text_sha256")).select(
+    return alone.unionByName(lookup_join(suspects, store(groups), "text_sha256", "inner")).select(
         "document.*",
         F.col("first.doc_id").alias("keep_id"),
         "group_size",

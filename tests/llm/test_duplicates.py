@@ -34,12 +34,41 @@ def test_exact_copies_match_brute_force(spark, filter_bytes):
     assert sorted(found.columns) == sorted({*docs.columns, *exact_dedup.RESULTS})
 
 
-def test_the_filter_suspects_every_copy_and_few_other_rows(spark):
-    hashes = spark.range(20_000).selectExpr("id", "xxhash64(greatest(id, 999)) AS hash")
-    with Scratch(spark) as scratch:
-        suspects = exact_dedup._flag_suspects(hashes, 10_000, scratch).where("suspect")
-        assert suspects.where("id < 1000").count() == 1_000
-        assert suspects.where("id >= 1000").count() < 190
+def keys_with_a_hot_one(spark, count: int):
+    """The first thousand rows share a key, and so do the last row and row 1,000."""
+    return spark.range(count).selectExpr("id", f"if(id = {count - 1}, 1000, greatest(id, 999)) key")
+
+
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 0])
+def test_the_filter_suspects_every_copy_and_few_other_rows(spark, filter_bytes, no_broadcasts):
+    tables, keys = spark.catalog.listTables(), keys_with_a_hot_one(spark, 20_000)
+    rows = exact_dedup.flag_suspects(keys, "key", 20_000, filter_bytes)
+    assert rows.count() == 20_000 and spark.catalog.listTables() == tables
+    assert rows.where("suspect AND key <= 1000").count() == 1_002
+    assert rows.where("suspect AND key > 1000").count() < 190
+
+
+def test_a_large_filter_comes_to_the_rows(spark, no_broadcasts):
+    cells = exact_dedup._with_cells(keys_with_a_hot_one(spark, 2_000), "key", 1_000)
+    with exact_dedup._bucketed_by_block(cells, 2_000) as rows:
+        plan = exact_dedup._probe_by_join(rows)._jdf.queryExecution().executedPlan().toString()
+    above_the_rows = plan[: plan.index("Bucketed: true")]
+    assert "SortMergeJoin" in above_the_rows and "Exchange" not in above_the_rows
+
+
+def test_more_rows_take_no_more_jobs(spark, no_broadcasts):
+    context, jobs = spark.sparkContext, []
+    for count in (2_000, 200_000):
+        context.setLocalProperty("spark.jobGroup.id", group := f"filter of {count} rows")
+        exact_dedup.flag_suspects(keys_with_a_hot_one(spark, count), "key", count, 400)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert 0 < jobs[1] <= jobs[0]
+
+
+def test_an_empty_table_needs_no_broadcast_filter(spark):
+    assert exact_dedup.mark_exact_copies(documents(spark, []), filter_bytes=0).collect() == []
 
 
 def plain_simhash(text: str | None) -> int:
