@@ -17,7 +17,6 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from xxhash import xxh3_64_intdigest
 
 from postpulse.llm.arrays import (
     changes,
@@ -40,7 +39,7 @@ from postpulse.llm.chunks import (
     messages,
 )
 from postpulse.llm.induced_sorting import blocks
-from postpulse.llm.suffix_shards import SENT, VERDICT, judge_shard
+from postpulse.llm.suffix_shards import SENT, VERDICT, judge_shard, passage_keys
 
 # A passage's strings are the bits of one 32-bit mask.
 PASSAGE_STRINGS = 32
@@ -121,10 +120,7 @@ class Passages:
         return self.minimizers.astype(np.uint32) | 1
 
     def keys(self) -> np.ndarray:
-        """A hash of each passage's bytes."""
-        spans = map(slice, self.starts.tolist(), (self.starts + self.sizes).tolist())
-        texts = map(self.data.tobytes().__getitem__, spans)
-        return np.fromiter(map(xxh3_64_intdigest, texts), np.uint64)
+        return passage_keys(self.data, self.starts, self.sizes)
 
 
 def _minimizer_census(corpus: ChunkedCorpus, length: int, one_in: int) -> DataFrame:
@@ -139,7 +135,7 @@ def _minimizer_census(corpus: ChunkedCorpus, length: int, one_in: int) -> DataFr
     def ask(chunk: pa.Table) -> pa.Table:
         passages = Passages.of(chunk, length)
         short = buckets.shorten(passages.minimizers)
-        drawn, short = np.sort(short[mix(passages.keys()) % one_in == 0]), np.sort(short)
+        drawn, short = np.sort(short[passages.keys() % one_in == 0]), np.sort(short)
         short = short[changes(short)]
         fields = {"keys": short.astype(np.uint32), "crowded": find(drawn, short)[0]}
         return messages(short >> HALF, chunk_number(chunk), **fields)
@@ -208,15 +204,15 @@ def remove_repeated_bytes(
         whole, order = Passages.of(chunk, length), np.argsort(keys)
         # Short names can collide, so a passage that seems crowded is looked up whole as well.
         crowded = whole.take(find(np.unique(crowds), whole.crowds)[0])
-        removed = np.zeros(len(whole.data), bool)
+        starts = []
         for passages in (whole, crowded.split(crowded.strings > 1)[0]):
             known, index = find(keys[order], passages.keys())
             index, passages = order[index[known]], passages.take(known)
             lost = np.where(lowest[index] < passages.ranks, 0xFFFFFFFF, masks[index])
             string = ranges(np.zeros_like(passages.strings), passages.strings)
             repeated = np.repeat(lost, passages.strings) >> string & 1 == 1
-            starts = (np.repeat(passages.starts, passages.strings) + string)[repeated]
-            removed |= covered(starts, length, len(whole.data))
+            starts.append((np.repeat(passages.starts, passages.strings) + string)[repeated])
+        removed = covered(np.concatenate(starts), length, len(whole.data))
         return _cut_out(chunk["doc_id"], whole.data, whole.offsets, removed)
 
     corpus = ChunkedCorpus(docs, chunk_bytes)

@@ -10,9 +10,8 @@ from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
-from postpulse.llm.arrays import from_binary, offsets_of, to_binary
+from postpulse.llm.arrays import from_binary, mix, offsets_of, to_binary
 from postpulse.llm.chunks import decompress, entries, messages
 from postpulse.llm.induced_sorting import blocks, disk_array, sort_suffixes, spill_file
 
@@ -36,6 +35,24 @@ BYTE_SHIFT = 2
 # Passages are counted by route in this many slots. Routes that collide are sorted needlessly.
 ROUTE_SLOTS = 1 << 25
 
+# Few enough for the processor's cache.
+KEYS_AT_ONCE = 1 << 13
+
+
+def passage_keys(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes, taken eight bytes at a time for many at once."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    words = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    keys = mix(sizes.astype(np.uint64))
+    for first in range(0, len(keys), KEYS_AT_ONCE):
+        some = slice(first, first + KEYS_AT_ONCE)
+        last = starts[some] + np.maximum(sizes[some] - 8, 0)
+        surplus_bits = 8 * np.maximum(8 - sizes[some], 0).astype(np.uint64)
+        for offset in range(0, sizes[some].max(), 8):
+            word = words[np.minimum(starts[some] + offset, last)] << surplus_bits
+            keys[some] = np.where(offset < sizes[some], mix(keys[some] + word), keys[some])
+    return keys
+
 
 class _Batch(NamedTuple):
     """Distinct passages, and for each copy its chunk, its passage and whether it is a later one."""
@@ -59,10 +76,11 @@ def _merge_copies(sent: pa.RecordBatch) -> _Batch:
     lowest, copy = np.full(len(distinct), ranks.max()), np.zeros(len(distinct), np.int64)
     np.minimum.at(lowest, passages, ranks)
     copy[passages] = np.arange(len(passages))
+    data, offsets = from_binary(distinct, np.uint8)
     return _Batch(
-        data=from_binary(distinct, np.uint8)[0],
+        data=data,
         sizes=sizes[copy],
-        keys=np.fromiter(map(xxh3_64_intdigest, distinct.to_pylist()), np.uint64),
+        keys=passage_keys(data, offsets[:-1], np.diff(offsets)),
         ranks=lowest,
         slots=routes[copy] % ROUTE_SLOTS,
         crowds=crowds[copy],

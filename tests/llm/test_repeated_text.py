@@ -15,7 +15,7 @@ from postpulse.llm.chunks import ChunkedCorpus
 from postpulse.llm.line_dedup import delete_repeated_lines, repeat_lengths
 from postpulse.llm.substring_dedup import difference_cover, remove_repeated_windows
 from postpulse.llm.suffix_dedup import remove_repeated_bytes, route_passages
-from postpulse.llm.suffix_shards import ShardText
+from postpulse.llm.suffix_shards import ShardText, passage_keys
 from postpulse.sources.scratch import Scratch
 from tests.llm.corpus import documents, odd_rows, prose, rank, tangled_rows, with_clashes, words_of
 
@@ -95,6 +95,15 @@ def test_a_common_phrase_fills_no_shard(spark):
     assert max(passages) < 2 * sum(passages) / corpus.buckets.count
 
 
+@given(st.text("ab\x00", max_size=24))
+def test_passages_have_one_key_just_if_they_are_equal(text):
+    spans = list(combinations(range(len(text) + 1), 2))
+    starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
+    keys = passage_keys(np.frombuffer(text.encode(), np.uint8), starts, ends - starts).tolist()
+    passages = [text[start:end] for start, end in spans]
+    assert len(set(keys)) == len(set(passages)) == len(set(zip(keys, passages)))
+
+
 RANKS = st.sampled_from([-(2**63), -1, 0, 1, 2**63 - 1])
 
 
