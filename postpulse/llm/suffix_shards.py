@@ -1,8 +1,8 @@
-"""Judging one shard of passages by its suffix array, however large the shard is.
+"""Judging one shard of passages by its suffix array, without loading the shard.
 
 Passages arrive in batches. Equal ones are merged within a batch, which is then written to the
-task's own disk. The text to sort is laid out on that disk too, so memory holds one batch, one block
-of suffixes and a table of fixed size.
+task's own disk. The text to sort is laid out on that disk too. Memory holds one batch, a table of
+fixed size and what the sort needs: a block of suffixes and a few counters per distinct symbol.
 """
 
 from collections.abc import Iterable, Iterator
