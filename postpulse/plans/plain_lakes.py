@@ -6,12 +6,14 @@ and the manifest lacks.
 
 New files are entered in the manifest, in numbered steps, before any is read. The fact table's
 commit records each step together with its rows. A stopped run therefore leaves whole steps to do,
-and the next run does them with the same files, whatever has arrived in the meantime.
+and the next run does them with the same files, whatever has arrived in the meantime. A file that
+is missing when its step comes is struck off the manifest, so it is loaded if it ever returns.
 """
 
 from collections.abc import Collection, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,15 +79,17 @@ def _load_files(
 ) -> set[str]:
     """Load the files of one step, in place of what earlier versions gave. Returns their days."""
     entries = step.select("file", "rewritten", F.col("local_date").cast("string")).collect()
-    days = {entry.local_date for entry in entries}.intersection(lake.days())
+    days = {entry.local_date for entry in entries}
     if not days:
         return days
+    lines = lake.lines([entry.file for entry in entries])
+
     rewritten = [entry.file for entry in entries if entry.rewritten]
-    outdated = F.coalesce(F.col("lake_file").isin(*rewritten), F.lit(False))
-    touched = stores.facts.folders_holding(lambda rows: rows.where(outdated)) if rewritten else []
-    earlier = stores.facts.read(touched)
+    # The dates let Parquet statistics rule out the rest of the history unread.
+    from_them = F.col("lake_date").isin(*days) & F.col("lake_file").isin(*rewritten)
+    touched = stores.facts.folders_holding(lambda rows: rows.where(from_them)) if rewritten else []
+    earlier, outdated = stores.facts.read(touched), F.coalesce(from_them, F.lit(False))
 
-    lines = lake.lines(days, [entry.file for entry in entries])
     with stored(judge_payloads(lines, settings)) as unplaced:
         judged = lake.placed(unplaced).withColumnsRenamed(
             {"file": "lake_file", "local_date": "lake_date"}
@@ -101,6 +105,35 @@ def _load_files(
     return days
 
 
+def _strike_missing(lake: JsonLake, manifest: Table, step: int) -> None:
+    """Take the step's files that are no longer in the lake out of the manifest."""
+    in_step = F.col("step") == step
+    folders = manifest.folders_holding(lambda entries: entries.where(in_step))
+    entries = manifest.read(folders)
+    kept = entries.where(~in_step)
+    if days := {folder.day for folder in folders}.intersection(lake.days()):
+        kept = kept.unionByName(entries.where(in_step).join(lake.files(days), "file", "left_semi"))
+    manifest.write(kept, folders)
+
+
+def _load_step(
+    lake: JsonLake, manifest: Table, step: int, stores: Stores, stamps: Stamps, settings: Settings
+) -> set[str]:
+    """``_load_files`` for one step. Its folders are listed again only if a file has gone."""
+
+    def load() -> set[str]:
+        entries = manifest.read().where(F.col("step") == step)
+        return _load_files(lake, entries, stores, stamps, settings)
+
+    try:
+        return load()
+    except AnalysisException as refusal:
+        if refusal.getCondition() != "PATH_NOT_FOUND":
+            raise
+    _strike_missing(lake, manifest, step)
+    return load()
+
+
 def load_json_lake(
     lake: JsonLake,
     stores: Stores,
@@ -121,8 +154,7 @@ def load_json_lake(
 
     loaded: set[str] = set()
     for step in range(_last_step(stores.facts, stamp) + 1, _last_step(manifest, "step") + 1):
-        entries = manifest.read().where(F.col("step") == step)
-        loaded |= _load_files(lake, entries, stores, {stamp: step}, settings)
+        loaded |= _load_step(lake, manifest, step, stores, {stamp: step}, settings)
     if present and not loaded:
         stores.facts.register()
     return LoadReport(sorted(loaded), sorted(set(present) - loaded), missing_days(days, present))

@@ -1,16 +1,21 @@
 """A lake that another program wrote: plain folders PREFIX-YYYY-MM-DD of one JSON post per line."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.operators.landing import RECORD_PREFIX
+from postpulse.session import session_with
 from postpulse.sources.files import Directory
 
+# What opening a file counts for. By Spark's default a task would get only 32 posts.
+OPEN_COST_BYTES = 256 * 1024
+
 
 def _is_day(text: str) -> bool:
     try:
@@ -37,10 +42,15 @@ class JsonLake:
         ends = (name.removeprefix(self._prefix) for name in names if name.startswith(self._prefix))
         return sorted(filter(_is_day, ends))
 
-    def _open(self, days: Collection[str], file_format: str) -> DataFrame:
-        start = re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{self._root.path}/{self._prefix}")
-        reader = self.spark.read.format(file_format).options(recursiveFileLookup=True, lineSep="\n")
-        return reader.load([start + day for day in days])
+    def _open(self, paths: Iterable[str], file_format: str) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        options = {
+            "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        }
+        reader = session_with(self.spark, options).read.format(file_format)
+        literally = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+        return reader.options(recursiveFileLookup=True, lineSep="\n").load(literally)
 
     def _day_of(self, file: Column) -> Column:
         depth = len(re.split("/+", self._root.path.rstrip("/")))
@@ -49,20 +59,21 @@ class JsonLake:
     def files(self, days: Collection[str]) -> DataFrame:
         """``file``, ``size``, ``modified`` and ``local_date``, from the listing alone."""
         file = F.col("_metadata.file_path")
-        return self._open(days, "binaryFile").select(
+        folders = (f"{self._root.path}/{self._prefix}{day}" for day in days)
+        return self._open(folders, "binaryFile").select(
             file.alias("file"),
             F.col("length").alias("size"),
             F.col("modificationTime").alias("modified"),
             self._day_of(file),
         )
 
-    def lines(self, days: Collection[str], files: Collection[str]) -> DataFrame:
+    def lines(self, files: Collection[str]) -> DataFrame:
         """Each line of these files as ``payload``, with what ``placed`` needs to know of it.
 
-        Spark applies the choice of files to its listing, so no other file is opened.
+        They are opened by name, so the cost doesn't depend on what else their folders hold. Spark
+        refuses them with ``PATH_NOT_FOUND`` if one is missing.
         """
-        chosen = self._open(days, "text").where(F.col("_metadata.file_path").isin(*files))
-        return chosen.select(
+        return self._open(map(unquote, files), "text").select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),

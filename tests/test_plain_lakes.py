@@ -110,3 +110,34 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, stores, tmp_path,
         load_json_lake(JsonLake(spark, str(tmp_path)), stores)
     names = rows_of(stores.index.documents(), "id", "doc_id")
     assert len(names) == 40 and all(name.endswith(f"-{number}") for number, name in names)
+
+
+def plan_and_stop(lake: JsonLake, stores) -> None:
+    with patch.object(JsonLake, "lines", side_effect=Stop), pytest.raises(Stop):
+        load_json_lake(lake, stores)
+
+
+@pytest.mark.parametrize("away", ["[away].json", ""], ids=["a file", "its day"])
+def test_what_is_away_when_its_step_comes_is_loaded_on_its_return(spark, stores, tmp_path, away):
+    lake, folder = JsonLake(spark, str(tmp_path)), tmp_path / f"investasi-{DAY}"
+    put(tmp_path / f"investasi-{EARLIER}/stays.json", post(1))
+    put(folder / "[away].json", post(2))
+    plan_and_stop(lake, stores)
+    archived = (folder / away).rename(tmp_path / "archived")
+    assert load_json_lake(lake, stores).loaded == [str(EARLIER)]
+    archived.rename(folder / away)
+    assert load_json_lake(lake, stores).loaded == [str(DAY)]
+    assert loaded_ids(stores) == [1, 2]
+
+
+def test_a_file_keeps_its_rows_until_its_new_version_has_been_read(spark, stores, tmp_path):
+    lake, file = JsonLake(spark, str(tmp_path)), tmp_path / f"investasi-{DAY}/part.json"
+    put(file, post(1))
+    load_json_lake(lake, stores)
+    put(file, post(2), post(3))
+    plan_and_stop(lake, stores)
+    archived = file.rename(tmp_path / "archived")
+    assert load_json_lake(lake, stores).loaded == [] and loaded_ids(stores) == [1]
+    archived.rename(file)
+    load_json_lake(lake, stores)
+    assert loaded_ids(stores) == [2, 3]
