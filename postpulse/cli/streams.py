@@ -52,16 +52,19 @@ def publish(context: Context) -> None:
     _run(context, producer.publish_search_feed, _source(context), _topic(context))
 
 
+def _replay(context: Context, job: Callable[..., DataFrame], *destinations: object) -> None:
+    given, history = context.options, _history(context)
+    job(history, *destinations, given.checkpoint, given.batches, context.settings, given.growing)
+
+
 def replay(context: Context) -> None:
     """Publish a stored history of search results, whose files are in no order, batch by batch."""
-    given, topic = context.options, _topic(context)
-    replay_to_topic(_history(context), topic, given.checkpoint, given.batches, context.settings)
+    _replay(context, replay_to_topic, _topic(context))
 
 
 def ingest_history(context: Context) -> None:
     """Store a history of search results, whose files are in no order, in the raw lake."""
-    given, stores = context.options, (context.lake, context.quarantine)
-    replay_to_lake(_history(context), *stores, given.checkpoint, given.batches, context.settings)
+    _replay(context, replay_to_lake, context.lake, context.quarantine)
 
 
 def account_history(context: Context) -> None:
@@ -151,6 +154,7 @@ def _source_options(command: ArgumentParser) -> None:
 
 def _batches_option(command: ArgumentParser) -> None:
     command.add_argument("--batches", type=int, metavar="N", help="by default as the size needs")
+    command.add_argument("--growing", action="store_true", help="go on with later arrivals")
 
 
 def _route_options(command: ArgumentParser) -> None:

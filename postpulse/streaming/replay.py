@@ -7,7 +7,9 @@ So a replay has three parts, and its checkpoint holds the result of each:
 2. A copy of the history, streamed in any order and dealt into one folder per batch.
 3. Every feed's progress, stored after each batch has been delivered.
 
-A stop costs the batch under way, and no batch reads another's rows.
+A stop costs the batch under way, and no batch reads another's rows. A history that keeps growing
+is replayed in legs: each run plans and copies the arrivals beyond the last leg, and the feeds go on
+from their stored progress.
 """
 
 import json
@@ -33,10 +35,11 @@ from postpulse.sources.topic import Topic
 from postpulse.streaming.landing import land_results
 from postpulse.streaming.producer import encoded
 
+Deliver = Callable[[DataFrame, Stamps], None]
+
 # The size of a batch unless the caller names their number.
 BATCH_ROWS = 200_000_000
 
-_PLAN = "plan.json"
 _PROGRESS = (
     "batch INT, feed BIGINT, fetched BIGINT, last_arrival BIGINT, published BIGINT, "
     "skipped BIGINT, last_id BIGINT"
@@ -44,45 +47,94 @@ _PROGRESS = (
 
 
 @dataclass(frozen=True)
-class _Plan:
-    """``cuts`` are the first arrivals of the batches after the first. ``name`` is their stamp."""
+class _Leg:
+    """The ``rows`` with an arrival beyond ``after`` and up to ``last``, in ``batches`` batches.
+
+    ``cuts`` are the first arrivals of the batches after the first. Their numbers follow the
+    ``earlier`` batches of other legs, and ``name`` is the stamp of them all.
+    """
 
     name: str
     rows: int
     batches: int
     cuts: list[int]
+    earlier: int = 0
+    after: int | None = None
+    last: int | None = 2**63 - 1
 
     def filled_batches(self) -> list[int]:
         """The batches that have a row, which all do unless there are more batches than rows."""
         if self.rows >= self.batches:
-            return list(range(1, self.batches + 1))
-        return [1 + self.batches * row // self.rows for row in range(self.rows)]
-
-
-def _plan(history: DataFrame, checkpoint: Directory, batches: int | None) -> _Plan:
-    """The stored plan, or a new one in which row i of n is in batch ``1 + batches * i // n``."""
-    rows = history.count()
-    if not checkpoint.exists(_PLAN):
-        count = batches or rows // BATCH_ROWS + 1
-        firsts = (-(-before * rows // count) for before in range(1, count))
-        cuts = values_at_ranks(history, "arrival", [rank for rank in firsts if rank < rows])
-        checkpoint.create_text(_PLAN, json.dumps(asdict(_Plan(uuid4().hex, rows, count, cuts))))
-    plan = _Plan(**json.loads(checkpoint.read_text(_PLAN)))
-    if plan.rows != rows or batches not in (None, plan.batches):
+            return [self.earlier + 1 + number for number in range(self.batches)]
+        return [self.earlier + 1 + self.batches * row // self.rows for row in range(self.rows)]
+
+    def reaches(self) -> Column:
+        """Whether a row belongs to this leg or an earlier one."""
+        return F.isnull("arrival") | (F.col("arrival") <= self.last)
+
+
+def _leg_folder(earlier: int) -> str:
+    """Where in the checkpoint the leg that follows so many batches is kept."""
+    return f"after-{earlier}/" if earlier else ""
+
+
+def _beyond(rows: DataFrame, after: int | None) -> DataFrame:
+    return rows if after is None else rows.where(F.col("arrival") > after)
+
+
+def _stored_legs(checkpoint: Directory) -> list[_Leg]:
+    legs, earlier = [], 0
+    while checkpoint.exists(plan := f"{_leg_folder(earlier)}plan.json"):
+        legs.append(_Leg(**json.loads(checkpoint.read_text(plan))))
+        earlier += legs[-1].batches
+    return legs
+
+
+def _store_next_leg(
+    history: DataFrame, checkpoint: Directory, before: _Leg, batches: int | None
+) -> None:
+    """Plan the rows beyond a leg: row i of n is in the new leg's batch ``1 + batches * i // n``."""
+    new, earlier = _beyond(history, before.last), before.earlier + before.batches
+    rows, last = new.agg(F.count("*"), F.max("arrival")).first()
+    count = batches or rows // BATCH_ROWS + 1
+    firsts = (-(-number * rows // count) for number in range(1, count))
+    cuts = values_at_ranks(new, "arrival", [rank for rank in firsts if rank < rows])
+    leg = _Leg(before.name, rows, count, cuts, earlier, before.last, last)
+    checkpoint.create_text(f"{_leg_folder(earlier)}plan.json", json.dumps(asdict(leg)))
+
+
+def _legs(
+    history: DataFrame, checkpoint: Directory, batches: int | None, growing: bool
+) -> list[_Leg]:
+    """The legs that cover the history: those stored, and a new one for rows beyond them."""
+    if not (legs := _stored_legs(checkpoint)):
+        _store_next_leg(history, checkpoint, _Leg(uuid4().hex, 0, 0, [], last=None), batches)
+        return _stored_legs(checkpoint)
+
+    latest, planned = legs[-1], sum(leg.rows for leg in legs)
+    rows, reached = history.agg(F.count("*"), F.count_if(latest.reaches())).first()
+    unchanged = rows == planned and batches in (None, latest.batches)
+    if reached != planned or not (growing or unchanged):
         raise ValueError(
-            f"{checkpoint.path} belongs to a replay of {plan.rows} rows in {plan.batches} batches"
+            f"{checkpoint.path} belongs to a replay of {planned} rows in "
+            f"{latest.earlier + latest.batches} batches up to arrival {latest.last}; "
+            f"the history has {reached} rows up to there and {rows - reached} beyond"
         )
-    return plan
+    if rows > planned:
+        _store_next_leg(history, checkpoint, latest, batches)
+    return _stored_legs(checkpoint)
 
 
-def _dealt(history: StoredFiles, plan: _Plan, checkpoint: str) -> DataFrame:
-    """The history with each row's ``batch``, by which it is partitioned."""
-    passed = cuts_reached(F.col("arrival"), F.lit(plan.cuts).cast("array<long>"), len(plan.cuts))
-    rows = history.stream().withColumn("batch", 1 + passed)
+def _dealt(history: StoredFiles, leg: _Leg, checkpoint: str) -> DataFrame:
+    """The leg's rows with each one's ``batch``, by which they are partitioned."""
+    passed = cuts_reached(F.col("arrival"), F.lit(leg.cuts).cast("array<long>"), len(leg.cuts))
+    own = _beyond(history.stream(), leg.after).where(leg.reaches())
+    rows = own.withColumn("batch", leg.earlier + 1 + passed)
     # Otherwise every task would leave a small file in every batch's folder.
-    gathered = rows.hint("rebalance", "batch") if plan.cuts else rows
+    gathered = rows.hint("rebalance", "batch") if leg.cuts else rows
     writer = gathered.writeStream.partitionBy("batch").trigger(availableNow=True)
-    copy, progress = f"{checkpoint}/batches", f"{checkpoint}/dealing"
+    folder = f"{checkpoint}/{_leg_folder(leg.earlier)}"
+    copy, progress = f"{folder}batches", f"{folder}dealing"
     writer.start(copy, "parquet", checkpointLocation=progress).awaitTermination()
     return history.spark.read.schema(rows.schema).parquet(copy)
 
@@ -109,30 +161,18 @@ def progress_table(spark: SparkSession, checkpoint: str) -> Table:
     return Table(spark, f"{checkpoint}/delivered", _PROGRESS)
 
 
-def replay(
-    history: StoredFiles,
-    deliver: Callable[[DataFrame, Stamps], None],
-    checkpoint: str,
-    batches: int | None = None,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Hand each batch's wanted results, without immediate repeats, to ``deliver``, in order.
-
-    Returns the progress. Arrivals must be unique, and the history must not change until its replay
-    is finished. A batch that is delivered again after a stop comes with the same rows and stamps.
-    """
-    if batches is not None and batches < 1:
-        raise ValueError("a replay needs at least one batch")
-    plan = _plan(history.read(), Directory(history.spark, checkpoint), batches)
-    progress, wanted = progress_table(history.spark, checkpoint), is_wanted(settings)
+def _replay_leg(
+    history: StoredFiles, leg: _Leg, deliver: Deliver, checkpoint: str, wanted: Column
+) -> None:
+    progress = progress_table(history.spark, checkpoint)
     done = progress.last_commit()
-    pending = [number for number in plan.filled_batches() if not done.covers({plan.name: number})]
+    pending = [number for number in leg.filled_batches() if not done.covers({leg.name: number})]
     if not pending:
-        return progress.read()
+        return
 
-    dealt = _dealt(history, plan, checkpoint)
+    dealt = _dealt(history, leg, checkpoint)
     for number in pending:
-        batch, stamps = dealt.where(F.col("batch") == number).drop("batch"), {plan.name: number}
+        batch, stamps = dealt.where(F.col("batch") == number).drop("batch"), {leg.name: number}
         matches = batch.where(wanted)
         sent = progress.read().groupBy("feed").agg(
             F.max("last_arrival").alias("arrival"), F.max_by("last_id", "batch").alias("id")
@@ -143,7 +183,32 @@ def replay(
             deliver(matches.join(repeats, ["feed", "arrival"], "left_anti"), stamps)
             counts = _progress(batch, wanted, repeats, sent)
             progress.write(counts.withColumn("batch", F.lit(number)), stamps=stamps)
-    return progress.read()
+
+
+def replay(
+    history: StoredFiles,
+    deliver: Deliver,
+    checkpoint: str,
+    batches: int | None = None,
+    settings: Settings = DEFAULTS,
+    growing: bool = False,
+) -> DataFrame:
+    """Hand each batch's wanted results, without immediate repeats, to ``deliver``, in order.
+
+    Returns the progress. Arrivals must be unique. A batch that is delivered again after a stop
+    comes with the same rows and stamps.
+
+    A history that has changed since the checkpoint was made is refused, unless it is ``growing``
+    and has only gained later arrivals. Those follow in ``batches`` further batches, and what is
+    delivered is the same as if they had been there from the start. A row that turns up among the
+    arrivals already planned is always refused, since its feed may have gone past it.
+    """
+    if batches is not None and batches < 1:
+        raise ValueError("a replay needs at least one batch")
+    wanted = is_wanted(settings)
+    for leg in _legs(history.read(), Directory(history.spark, checkpoint), batches, growing):
+        _replay_leg(history, leg, deliver, checkpoint, wanted)
+    return progress_table(history.spark, checkpoint).read()
 
 
 def replay_to_topic(
@@ -152,13 +217,14 @@ def replay_to_topic(
     checkpoint: str,
     batches: int | None = None,
     settings: Settings = DEFAULTS,
+    growing: bool = False,
 ) -> DataFrame:
     """``replay`` to a topic, each post whole as JSON and each feed in arrival order."""
 
     def publish(results: DataFrame, stamps: Stamps) -> None:
         topic.publish(encoded(results.orderBy("feed", "arrival")), stamps)
 
-    return replay(history, publish, checkpoint, batches, settings)
+    return replay(history, publish, checkpoint, batches, settings, growing)
 
 
 def replay_to_lake(
@@ -168,10 +234,11 @@ def replay_to_lake(
     checkpoint: str,
     batches: int | None = None,
     settings: Settings = DEFAULTS,
+    growing: bool = False,
 ) -> DataFrame:
     """``replay`` straight into the raw lake. Results without an id or a time are quarantined."""
 
     def land(results: DataFrame, stamps: Stamps) -> None:
         land_results(lake, quarantine, settings, encoded(results), stamps)
 
-    return replay(history, land, checkpoint, batches, settings)
+    return replay(history, land, checkpoint, batches, settings, growing)

@@ -115,3 +115,35 @@ def test_values_at_ranks_are_exact(spark, slice_rows):
     in_order = sorted(max(n * 7 % 1_000, 300) * n for n in range(1_000))
     ranks = [0, 1, 1, 333, 500, 998, 999]
     assert values_at_ranks(rows, "n", ranks, slice_rows) == [in_order[rank] for rank in ranks]
+
+
+def test_a_growing_history_is_published_as_if_it_had_been_whole(stored_history, topic, tmp_path):
+    def run(rows, batches):
+        history, checkpoint = stored_history(rows), str(tmp_path / "checkpoint")
+        return replay.replay_to_topic(history, topic, checkpoint, batches, growing=True)
+
+    with patch.object(FolderTopic, "publish", side_effect=Stop), pytest.raises(Stop):
+        run(HISTORY[:3], 1)
+    stored_history(HISTORY[3:])
+    assert run_with_stops(lambda: run([], 2)) == 3
+    assert_rows(run([], 5), PROGRESS)
+
+    assert_rows(run([fetch(10**18 + 1, post(7))], 1), [*PROGRESS, (4, 0, 1, 10**18 + 1, 0, 1, 7)])
+    with pytest.raises(ValueError, match="has 11 rows up to there and 1 beyond"):
+        run([fetch(3, post(9)), fetch(10**18 + 2, post(9))], 1)
+    assert_rows(topic.read().select("arrival"), [(1,), (90,), (92,), (10**18,)])
+
+
+def test_rows_that_arrive_during_a_run_wait_for_the_next(stored_history, topic, tmp_path):
+    arguments, deal = (stored_history([]), topic, str(tmp_path / "checkpoint")), replay._dealt
+
+    def grow_and_deal(*given):
+        stored_history(HISTORY[3:])
+        return deal(*given)
+
+    assert replay.replay_to_topic(*arguments, growing=True).isEmpty()
+    stored_history(HISTORY[:3])
+    with patch.object(replay, "_dealt", grow_and_deal):
+        assert rows_of(replay.replay_to_topic(*arguments, growing=True), "fetched") == [(1,), (2,)]
+    progress = replay.replay_to_topic(*arguments, growing=True)
+    assert rows_of(progress.groupBy("batch").sum("fetched", "published")) == [(2, 3, 1), (3, 6, 3)]
