@@ -6,7 +6,9 @@ from postpulse.analytics import audience, content, demand, estimates, marts, qua
 from postpulse.analytics.schema_drift import infer_lake_schema
 from postpulse.cli.context import AddCommand, Context, add_pairs
 from postpulse.models import classify, segments, topics
+from postpulse.plans.summaries import summary_tables
 from postpulse.queries.listing import all_queries
+from postpulse.sources.locator import PostLocator
 from postpulse.sources.table import open_table
 
 # Reports that need only the fact table and the settings.
@@ -87,8 +89,10 @@ def show(context: Context) -> None:
 
 def unused(context: Context) -> None:
     """List the folders of a stored table that are no longer part of it."""
-    for path in open_table(context.spark, context.options.table).unused_paths():
-        print(path)
+    table = open_table(context.spark, context.options.table)
+    for kept in (table, PostLocator(table), *summary_tables(table)):
+        for path in kept.unused_paths():
+            print(path)
 
 
 def add_commands(add: AddCommand) -> None:

@@ -1,16 +1,22 @@
-"""Honouring a request to erase accounts from the lake, the fact table and the search index."""
+"""Honouring a request to erase accounts from the stores and from what is derived from them."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.payloads import decode_json
 from postpulse.plans.marts import refresh_marts
+from postpulse.plans.summaries import summary_tables
 from postpulse.settings import DEFAULTS, Settings
+from postpulse.sources.locator import PostLocator
+from postpulse.sources.scratch import stored
 from postpulse.sources.stores import Stores
 from postpulse.sources.table import Table
+from postpulse.sources.warehouse import Marts
+
+WithAuthors = Callable[[DataFrame], DataFrame]
 
 
 def with_lake_authors(writes: DataFrame) -> DataFrame:
@@ -24,6 +30,29 @@ def with_fact_authors(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"author": F.col("user_name"), "post": F.col("id").cast("string")})
 
 
+def _payload_digest() -> Column:
+    return F.sha2(F.col("payload").cast("binary"), 256)
+
+
+def with_rejected_authors(rejected: DataFrame) -> DataFrame:
+    """Add ``author`` and ``post`` to quarantined posts and fact rows.
+
+    What cannot be read has neither, and its ``post`` is the digest of its bytes.
+    """
+    fields = "id STRING, id_str STRING, user STRUCT<screen_name: STRING>, user_name STRING"
+    return decode_json(rejected, fields).withColumns(
+        {
+            "author": F.coalesce("post.user.screen_name", "post.user_name"),
+            "post": F.coalesce("post.id_str", "post.id", _payload_digest()),
+        }
+    )
+
+
+def with_counted_authors(counts: DataFrame) -> DataFrame:
+    """Add ``author`` to stored counts, which name no ``post``."""
+    return counts.withColumns({"author": F.col("user_name"), "post": F.lit(None).cast("string")})
+
+
 def erase_accounts(
     stores: Stores, names: Collection[str], ledger_path: str, settings: Settings = DEFAULTS
 ) -> list[str]:
@@ -33,6 +62,10 @@ def erase_accounts(
     write or under another name, if any row in any store gives it such an author. Those posts are
     listed in a ledger before the first row goes, so a run that stops is completed by the next.
 
+    The names and ids also leave the stored counts and the id lookup. From the quarantine go the
+    same posts, and the unreadable rows that have the bytes of an erased lake write. Bare ids stay
+    in the ledger and in the index's deletions.
+
     Superseded folders may hold copies. Those that this run wrote are deleted. The library deletes
     nothing from other runs, so their folders are returned, and the erasure is incomplete until
     their owner has deleted them.
@@ -52,24 +85,37 @@ def erase_accounts(
     ledger.replace(posts.dropna().distinct())
     erased = ledger.read().withColumn("erased", F.lit(True))
 
-    def marked(table: Table, rows: DataFrame) -> DataFrame:
-        joined = lookup_join(tables[table](rows), erased, "post")
-        return joined.withColumn("erased", F.coalesce(F.col("erased") | theirs, F.lit(False)))
-
-    def erase_from(table: Table) -> None:
-        touched = table.folders_holding(lambda rows: marked(table, rows).where("erased"))
-        if not touched:
-            return
-        rows = marked(table, table.read(touched))
-        kept = rows.where(~F.col("erased"))
-        if table is stores.index:
-            # A deletion takes the place of an erased document, lest an older version return.
-            deletions = rows.where("erased").selectExpr("doc_id", "revision", "false AS present")
-            kept = kept.unionByName(deletions, allowMissingColumns=True)
-        table.write(kept, touched)
-
-    for table in tables:
-        erase_from(table)
+    def erase_from(table: Table, with_authors: WithAuthors, listed: DataFrame = erased) -> None:
+        def mark(rows: DataFrame) -> DataFrame:
+            joined = lookup_join(with_authors(rows), listed, "post")
+            return joined.withColumn("erased", F.coalesce(F.col("erased") | theirs, F.lit(False)))
+
+        if touched := table.folders_holding(lambda rows: mark(rows).where("erased")):
+            rows = mark(table.read(touched))
+            kept = rows.where(~F.col("erased"))
+            if table is stores.index:
+                # A deletion takes the place of an erased document, lest an older version return.
+                gone = rows.where("erased").selectExpr("doc_id", "revision", "false AS present")
+                kept = kept.unionByName(gone, allowMissingColumns=True)
+            table.write(kept, touched)
         table.remove_own_leftovers()
+
+    # First, since only the lake can tell whose the unreadable rows are.
+    if stores.quarantine.folders():
+        writes = stores.lake.read().withColumn("post", F.col("id_str"))
+        digests = lookup_join(writes, erased, "post", "inner").select(_payload_digest(), "erased")
+        with stored(erased.union(digests).dropna().distinct()) as listed:
+            erase_from(stores.quarantine, with_rejected_authors, listed)
+
+    tables |= dict.fromkeys(summary_tables(stores.facts), with_counted_authors)
+    for table, with_authors in tables.items():
+        erase_from(table, with_authors)
+    locator = PostLocator(stores.facts)
+    if locator.lists_any(erased.select(F.col("post").try_cast("long").alias("id"))):
+        locator.rebuild()
     refresh_marts(stores.facts.posts(), stores.marts, settings)
-    return [path for table in tables for path in table.unused_paths()]
+    cleared = [*tables, stores.quarantine]
+    if isinstance(stores.marts, Marts):
+        cleared.append(stores.marts.written["most_active_user"])
+        cleared[-1].remove_own_leftovers()
+    return [path for table in cleared for path in table.unused_paths()]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.analytics.marts import timed_mentions
 from postpulse.settings import Settings
 from postpulse.sources.commits import Commit
+from postpulse.sources.files import Directory
 from postpulse.sources.table import Table
 from postpulse.sources.warehouse import FactTable
 
@@ -26,15 +27,26 @@ def _summed(counts: DataFrame, *more_keys: str) -> DataFrame:
     return counts.groupBy(*_KEY, *more_keys).agg(F.sum("total").alias("total"))
 
 
+def _days_and_totals(facts: Table, choice: str) -> tuple[Table, Table]:
+    path = f"{facts.path}/_summaries/{choice}"
+    days = Table(facts.spark, f"{path}/days", f"{_COUNTS}, local_date DATE", "local_date")
+    return days, Table(facts.spark, f"{path}/totals", _COUNTS)
+
+
+def summary_tables(facts: Table) -> list[Table]:
+    """The tables of counts that are kept with a fact table, under whatever settings."""
+    root = Directory(facts.spark, facts.path)
+    choices = sorted(root.names_in("_summaries")) if root.exists("_summaries") else []
+    return [table for choice in choices for table in _days_and_totals(facts, choice)]
+
+
 class FactSummary:
     """The counts under one choice of keywords, patterns and zone. Another choice has its own."""
 
     def __init__(self, facts: FactTable, settings: Settings):
         choice = repr((settings.keywords, settings.patterns, settings.mart_zone))
-        path = f"{facts.path}/_summaries/{sha256(choice.encode()).hexdigest()[:16]}"
         self._facts, self._settings = facts, settings
-        self._days = Table(facts.spark, f"{path}/days", f"{_COUNTS}, local_date DATE", "local_date")
-        self._totals = Table(facts.spark, f"{path}/totals", _COUNTS)
+        self._days, self._totals = _days_and_totals(facts, sha256(choice.encode()).hexdigest()[:16])
 
     def _count_changed_days(self) -> set[str | None]:
         now = self._facts.last_commit()

@@ -1,10 +1,12 @@
 """Finding the folders that hold given post ids without opening the fact table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.joins import within_ranges_of
-from postpulse.sources.commits import CommitLog, Folder
+from postpulse.sources.commits import Commit, CommitLog, Folder
 from postpulse.sources.files import Directory
 from postpulse.sources.table import WRITE_COLUMN, Table
 
@@ -17,11 +19,19 @@ def _bucket() -> Column:
     return F.shiftright("id", BUCKET_BITS).alias("bucket")
 
 
+def _edition_name(edition: int) -> str:
+    return f"ids-{edition}" if edition else "ids"
+
+
+def _edition(entered: Commit) -> int:
+    return entered.stamps.get("edition", 0)
+
+
 class PostLocator:
     """A Parquet table from ``id`` to folder, bucketed and sorted by id, kept with a fact table.
 
-    It is only appended to. A lookup ignores folders that are no longer live, so entries that are
-    stale, or were written twice after a stop, do no harm.
+    Jobs only append to it. A lookup ignores folders that are no longer live, so entries that are
+    stale, or were written twice after a stop, cost time but do no harm. ``rebuild`` sheds them.
     """
 
     def __init__(self, facts: Table):
@@ -29,27 +39,79 @@ class PostLocator:
         self._root = Directory(facts.spark, f"{facts.path}/_locations")
         self._entered = CommitLog(self._root)
 
-    def catch_up(self) -> list[Folder]:
-        """Enter the folders written since last time, by whichever job. Returns all live ones."""
+    def in_use(self) -> bool:
+        """Whether some job has begun to keep this lookup."""
+        return self._entered.last().number > 0
+
+    def _enter(self, folders: Collection[Folder], name: str) -> None:
+        rows = self._facts.read_apart(folders).where(F.col("id").isNotNull())
+        places = rows.select("id", WRITE_COLUMN, self._facts.day_column, _bucket()).distinct()
+        in_order = places.hint("rebalance", "bucket").sortWithinPartitions("bucket", "id")
+        in_order.write.parquet(f"{self._root.path}/{name}", "append", partitionBy="bucket")
+
+    def catch_up(self) -> tuple[str, list[Folder]]:
+        """Enter the folders written since last time, by whichever job.
+
+        Returns the name of the edition that now has all live folders, and those.
+        """
         entered, live = self._entered.last(), self._facts.folders()
+        name = _edition_name(_edition(entered))
         if new := set(live) - set(entered.folders):
-            rows = self._facts.read_apart(new).where(F.col("id").isNotNull())
-            places = rows.select("id", WRITE_COLUMN, self._facts.day_column, _bucket()).distinct()
-            in_order = places.hint("rebalance", "bucket").sortWithinPartitions("bucket", "id")
-            in_order.write.parquet(f"{self._root.path}/ids", "append", partitionBy="bucket")
+            self._enter(new, name)
             self._entered.follow(entered, live, None)
-        return live
+        return name, live
 
-    def folders_with(self, ids: DataFrame) -> list[Folder]:
-        """The live folders that hold one of the stored ``ids``. Only their buckets are opened."""
-        live = self.catch_up()
-        if not self._root.exists("ids"):
-            return []
+    def rebuild(self) -> None:
+        """Put a new edition in place of a lookup in use: the live ids alone, in few files.
+
+        A stream can go on meanwhile. Its next batch enters what the new edition lacks.
+        """
+        if not self.in_use():
+            return
+        edition, live = _edition(self._entered.last()) + 1, self._facts.folders()
+        # A rebuild that was stopped may have left ids that are gone by now.
+        while self._root.exists(_edition_name(edition)):
+            edition += 1
+        self._enter(live, _edition_name(edition))
+        while not self._entered.follow(self._entered.last(), live, {"edition": edition}):
+            continue
+
+    def is_overgrown(self) -> bool:
+        """Whether most entries are stale, going by the row counts in the Parquet footers.
+
+        Rebuilding no sooner costs at most as much as writing the stale entries did.
+        """
+        if not self.in_use():
+            return False
+        name, live = self.catch_up()
+        entries = self._facts.spark.read.schema("id BIGINT").parquet(f"{self._root.path}/{name}")
+        return entries.count() >= 2 * max(self._facts.read(live).count(), 1)
+
+    def unused_paths(self) -> list[str]:
+        """The editions other than the present one."""
+        names = self._root.names_in("") if self._root.exists("") else []
+        others = set(names) - {self._entered.name, _edition_name(_edition(self._entered.last()))}
+        return [f"{self._root.path}/{name}" for name in sorted(others)]
+
+    def _entries(self, name: str, ids: DataFrame) -> DataFrame | None:
+        """An edition's entries for the stored ``ids``, if it has any of their buckets."""
+        if not self._root.exists(name):
+            return None
         asked = {f"bucket={number}" for (number,) in ids.select(_bucket()).distinct().collect()}
-        if not (buckets := asked.intersection(self._root.names_in("ids"))):
-            return []
+        if not (buckets := asked.intersection(self._root.names_in(name))):
+            return None
         schema = f"id BIGINT, {WRITE_COLUMN} STRING, {self._facts.day_column} DATE"
-        paths = (f"{self._root.path}/ids/{bucket}" for bucket in buckets)
+        paths = (f"{self._root.path}/{name}/{bucket}" for bucket in buckets)
         places = self._facts.spark.read.schema(schema).parquet(*paths)
-        nearby = places.where(within_ranges_of(ids, "id"))
-        return self._facts.folders_of(nearby.join(ids, "id", "left_semi"), live)
+        return places.where(within_ranges_of(ids, "id")).join(ids, "id", "left_semi")
+
+    def lists_any(self, ids: DataFrame) -> bool:
+        """Whether one of the stored ``ids`` has an entry, even a stale one."""
+        entries = self._entries(_edition_name(_edition(self._entered.last())), ids)
+        return entries is not None and not entries.isEmpty()
+
+    def folders_with(self, ids: DataFrame) -> list[Folder]:
+        """The live folders that hold one of the stored ``ids``. Only their buckets are opened."""
+        name, live = self.catch_up()
+        entries = self._entries(name, ids)
+        return [] if entries is None else self._facts.folders_of(entries, live)

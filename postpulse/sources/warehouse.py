@@ -64,6 +64,11 @@ class FactTable(Table):
     def compact(self) -> None:
         super().compact()
         self.register()
+        if (locator := PostLocator(self)).is_overgrown():
+            locator.rebuild()
+
+    def unused_paths(self) -> list[str]:
+        return super().unused_paths() + PostLocator(self).unused_paths()
 
     def _complete(self, rows: DataFrame) -> DataFrame:
         defaults = {
@@ -121,9 +126,12 @@ class FactTable(Table):
         Only folders that hold one of the ids are rewritten. Each of their files, and each range of
         the new ids, becomes a folder of its own, so the next change to a post costs one file.
 
-        A job that upserts again and again passes a ``locator``, and then opens no other fact file.
-        Without one the id column is searched, but for row groups outside the ids' ranges.
+        A job that upserts again and again passes a ``locator``, and from then on no upsert opens
+        any other fact file. Until then the id column is searched, but for row groups outside the
+        ids' ranges.
         """
+        if not locator and (kept := PostLocator(self)).in_use():
+            locator = kept
 
         def with_these_ids(old: DataFrame) -> DataFrame:
             return lookup_join(old.where(within_ranges_of(ids, "id")), ids, "id", "left_semi")
@@ -153,10 +161,13 @@ class Marts:
         self.spark = spark
         self.path = path
         self.namespace = namespace
+        self.written: dict[str, Table] = {}
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a mart and return it as stored. Readers see the old or the new."""
-        table = Table(self.spark, f"{self.path}/{name}", rows.schema)
+        if name not in self.written or self.written[name].schema != rows.schema:
+            self.written[name] = Table(self.spark, f"{self.path}/{name}", rows.schema)
+        table = self.written[name]
         table.replace(rows)
         if self.namespace:
             register_whole(table, self.namespace, name)

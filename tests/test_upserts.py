@@ -1,6 +1,7 @@
 """Overwriting posts by id without searching or rewriting the whole fact table."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 from postpulse import schemas
 from postpulse.sources.locator import BUCKET_BITS, PostLocator
@@ -63,3 +64,39 @@ def test_a_folder_of_many_files_is_split_by_its_first_rewrite(spark, stores, con
     stores.facts.upsert(new, new.select("id"))
     sizes = sorted(stores.facts.read([folder]).count() for folder in stores.facts.folders())
     assert sizes == [1, 9, 10, 10]
+
+
+def upsert_facts(facts, *rows, locator: PostLocator | None = None) -> None:
+    new = store(facts_frame(facts.spark, rows))
+    facts.upsert(new, new.select("id"), locator=locator)
+
+
+def test_compaction_sheds_stale_entries_and_every_upsert_uses_the_lookup(spark, stores):
+    facts, other_day = stores.facts, fact(2, at=NOON + timedelta(days=1))
+    for text in ("satu", "dua", "tiga"):
+        upsert_facts(facts, fact(1, text), other_day, locator=PostLocator(facts))
+    for _ in range(2):
+        facts.compact()
+    lookup = f"{facts.path}/_locations"
+    assert_rows(spark.read.parquet(f"{lookup}/ids-1").select("id"), [(1,), (2,)])
+    assert [path for path in facts.unused_paths() if lookup in path] == [f"{lookup}/ids"]
+
+    old_edition = local(lookup).glob("ids/*/part-*")
+    with unreadable(old_edition), unreadable(files_of(facts, holders(facts, 2))):
+        upsert_facts(facts, fact(1, "empat"))
+    assert_rows(facts.posts(), [fact(1, "empat"), other_day])
+
+
+def test_a_post_that_comes_during_a_rebuild_is_found_afterwards(stores):
+    facts, locator = stores.facts, PostLocator(stores.facts)
+    upsert_facts(facts, fact(1), locator=locator)
+    enter = locator._enter
+
+    def enter_while_upserting(folders, name):
+        enter(folders, name)
+        upsert_facts(facts, fact(2))
+
+    with patch.object(locator, "_enter", enter_while_upserting):
+        locator.rebuild()
+    upsert_facts(facts, fact(1, "baru"), fact(2, "baru"))
+    assert_rows(facts.posts(), [fact(1, "baru"), fact(2, "baru")])
