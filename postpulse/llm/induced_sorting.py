@@ -6,9 +6,9 @@ than the next one and S otherwise, and a seed if it is S after an L. From sorted
 induces all L suffixes and one pass down all S suffixes. The seeds are sorted by naming the
 stretches between them and sorting the suffixes of the names, recursively.
 
-Only a block of tuples and a few counters per symbol are held in memory, and the recursion ends
-where the names fit there. Common prefixes are counted up to a limit, since deduplication only asks
-whether they reach it.
+Only a block of tuples is held in memory, and the recursion ends where the names fit there. The
+counters per symbol are on disk too, since deep in the recursion nearly every name is distinct.
+Common prefixes are counted up to a limit, since deduplication only asks whether they reach it.
 """
 
 import os
@@ -63,7 +63,11 @@ class SuffixQueue:
     """
 
     def __init__(self, sizes: np.ndarray, suffixes: np.ndarray, prefixes: np.ndarray):
-        self.tails = offsets_of(sizes)[:-1]
+        self._heads, self.tails = (disk_array(len(sizes) + 1, np.int64) for _ in range(2))
+        for block in blocks(len(sizes)):
+            heads = self._heads[block.start] + offsets_of(sizes[block])
+            self._heads[block.start : block.stop + 1] = heads
+        self.tails[:] = self._heads
         self.suffixes, self.prefixes = suffixes, prefixes
         self.front, self._reach = 0, 64
 
@@ -77,6 +81,11 @@ class SuffixQueue:
         if prefixes is not None:
             self.prefixes[slots] = prefixes
 
+    def mark_seams(self, sizes: np.ndarray) -> None:
+        """Leave the common prefix open for the first tuple of each priority with a size above 0."""
+        for block in blocks(len(sizes)):
+            self.prefixes[self._heads[block][sizes[block] > 0]] = UNKNOWN
+
     def pop(self) -> slice:
         """The next tuples, up to a block, that nothing pushed later can come before."""
         waiting = self.suffixes[self.front : self.front + self._reach]
@@ -90,7 +99,8 @@ class _Minima:
     """The least common prefix between two popped tuples, from a stack of running minima."""
 
     def __init__(self, priorities: int):
-        self._last_source = np.full(priorities, -1)
+        self._last_source = disk_array(priorities, np.int64)
+        self._last_source.fill(-1)
         self._places, self._values = np.zeros(0, np.int64), np.zeros(0, np.uint8)
 
     def between(self, popped: slice, prefixes: np.ndarray, sources, priorities) -> np.ndarray:
@@ -119,7 +129,7 @@ class _Level:
         self.text, self.limit, self.size = text, limit, len(text)
         self.index = np.min_scalar_type(-self.size - 2)
         self.classes = disk_array(self.size, np.min_scalar_type(2 * alphabet))
-        self.sizes = np.zeros(2 * alphabet, np.int64)
+        self.sizes = disk_array(2 * alphabet, np.int64)
         onward = True
         for block in reversed(list(blocks(self.size))):
             symbols = text[block].astype(np.int64)
@@ -130,7 +140,7 @@ class _Level:
             self.classes[block], onward = 2 * symbols + is_s, is_s[0]
             np.add.at(self.sizes, self.classes[block], 1)
 
-        self.seed_sizes = np.zeros_like(self.sizes)
+        self.seed_sizes = disk_array(2 * alphabet, np.int64)
         seeds, count = disk_array(self.size // 2 + 1, self.index), 0
         for block in blocks(self.size):
             places = np.arange(block.start, block.stop)
@@ -166,30 +176,30 @@ class _Level:
 
     def induce(self, seeds: np.ndarray, prefixes: np.ndarray | None):
         """All suffixes in the order that the seeds' order implies, and their common prefixes."""
-        is_l, with_prefixes = np.arange(len(self.sizes)) % 2 == 0, prefixes is not None
+        with_prefixes = prefixes is not None
 
         def new_queue(sizes: np.ndarray) -> SuffixQueue:
             total = int(sizes.sum())
             return SuffixQueue(sizes, disk_array(total, self.index), disk_array(total, np.uint8))
 
-        up = new_queue(np.where(is_l, self.sizes, self.seed_sizes))
-        heads = up.tails[(self.seed_sizes > 0)]
+        l_and_seeds = disk_array(len(self.sizes), np.int64)
+        l_and_seeds[::2], l_and_seeds[1::2] = self.sizes[::2], self.seed_sizes[1::2]
+        up = new_queue(l_and_seeds)
         for block in blocks(len(seeds)):
             classes = self.classes[seeds[block]]
             order = np.argsort(classes, kind="stable")
             up.push(classes[order], seeds[block][order], prefixes[block] if with_prefixes else None)
-        up.prefixes[heads] = UNKNOWN
+        up.mark_seams(self.seed_sizes)
         self._scan(up, False, with_prefixes)
 
         down, top = new_queue(self.sizes[::-1]), len(self.sizes) - 1
-        heads = down.tails[(self.sizes > 0)[::-1]]
         for block in reversed(list(blocks(len(up.suffixes)))):
             suffixes = up.suffixes[block][::-1] - 1
             shared = np.resize(up.prefixes[block.start + 1 : block.stop + 1], len(suffixes))[::-1]
             classes = self.classes[suffixes]
             stays = (classes & 1 == 0) | (suffixes == self.size - 1)
             down.push(top - classes[stays], suffixes[stays], shared[stays])
-        down.prefixes[heads] = UNKNOWN
+        down.mark_seams(self.sizes[::-1])
         self._scan(down, True, with_prefixes)
 
         for block in blocks(self.size):

@@ -2,7 +2,7 @@
 
 Passages arrive in batches. Equal ones are merged within a batch, which is then written to the
 task's own disk. The text to sort is laid out on that disk too. Memory holds one batch, a table of
-fixed size and what the sort needs: a block of suffixes and a few counters per distinct symbol.
+fixed size and the block of suffixes that the sort is working on.
 """
 
 from collections.abc import Iterable, Iterator

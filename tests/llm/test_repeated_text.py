@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations, groupby
 
@@ -141,6 +142,27 @@ def test_induced_sorting_matches_plain_sorting(symbols, times, limit, block, nam
     assert prefixes.tolist() == [min(length, limit) for length in common] + [0]
 
 
+def test_a_text_is_sorted_in_less_memory_than_it_takes_itself(monkeypatch):
+    monkeypatch.setattr(induced_sorting, "BLOCK", 512)
+    monkeypatch.setattr(induced_sorting, "NAMES_IN_MEMORY", 512)
+    text = f"{prose(1, 80_000)} {prose(1, 20_000)}\0".encode()
+    tracemalloc.start()
+    try:
+        suffixes, prefixes = induced_sorting.sort_suffixes(np.frombuffer(text, np.uint8), 256, 50)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(text) / 2
+
+    # Suffixes are in order just if their first symbols, and then the ranks of their rests, are.
+    assert (np.sort(suffixes) == np.arange(len(text))).all()
+    ranks = np.append(np.argsort(suffixes), 0)
+    symbols = np.frombuffer(text, np.uint8).astype(np.int64)
+    assert (np.diff(symbols[suffixes] * len(text) + ranks[suffixes + 1]) > 0).all()
+    starts = [text[start : start + 50] for start in suffixes.tolist()]
+    assert (prefixes[:-1] == 50).tolist() == [a == b for a, b in zip(starts, starts[1:])]
+
+
 def without_later_runs(
     texts: list[str], min_lines: int, min_chars: int, min_copies: int
 ) -> list[str]:
