@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.documents import text_bytes
 from postpulse.llm.folding import NUMBER_SIGN
 from postpulse.llm.toxicity import ANY_ENDING, Lexicon, Matcher, ToxicityModel, density, framed
+from postpulse.operators.joins import lookup_join
 from postpulse.sources.scratch import Scratch
 
 STEM_LENGTHS = range(4, 9)
@@ -33,6 +34,10 @@ MIN_CLEAN_TEXTS = 3
 # The G statistic that a term must reach; chance alone gets there once in 10,000 tries.
 MIN_EVIDENCE = 15
 
+# An example is known by the smallest hashes of its runs of words.
+SHINGLE_WORDS = 5
+SKETCH_HASHES = 16
+
 BINS_PER_DOUBLING = 16
 STEEPNESSES = (1.0, 1.5, 2.0, 3.0, 4.0, 6.0, 8.0)
 
@@ -60,6 +65,26 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int, scratch: Scrat
     return scratch.store(texts.select("toxic", "stands_for", frame(text_bytes()).alias("text")))
 
 
+def _originals(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """The examples without those that mostly repeat others with the same label.
+
+    A thousand copies of one toxic text are one piece of evidence. Counted singly, they would turn
+    its every rare word into a term. Examples are ordered by a ``key`` drawn from their content,
+    and one goes if over half of its sketch is in the sketches of earlier ones.
+    """
+    keyed = examples.withColumn("key", F.xxhash64("toxic", "text"))
+    worded = keyed.select("key", "toxic", F.split(F.trim("text"), " ").alias("words"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1)))
+    hashes = F.transform(starts, lambda n: F.xxhash64("toxic", F.slice("words", n, SHINGLE_WORDS)))
+    sketch = F.slice(F.array_distinct(F.sort_array(hashes)), 1, SKETCH_HASHES)
+    marks = scratch.store(worded.select("key", F.explode_outer(sketch).alias("mark")).distinct())
+    sizes = marks.groupBy("key").agg(F.count("*").alias("marks"))
+    firsts = marks.groupBy("mark").agg(F.min("key").alias("key")).groupBy("key").count()
+    fresh = scratch.store(firsts.join(sizes, "key").where("2 * count >= marks").select("key"))
+    kept = lookup_join(keyed, fresh, "key", "left_semi").dropDuplicates(["key"])
+    return scratch.store(kept.drop("key"))
+
+
 def _uses(examples: DataFrame, entries_of: Callable[[str], Collection[str]]) -> DataFrame:
     """Each ``entry`` with its uses in ``toxic`` and ``clean`` examples, and its ``toxic_texts``."""
 
@@ -168,12 +193,13 @@ def fit_toxicity_model(
     The fit reads the whole texts of at most ``per_class`` toxic and as many clean ids, drawn by
     hash, and learns at most ``max_entries`` terms and as many exceptions. Given entries are kept
     as they are. Null labels and null ids teach nothing, an id labelled both ways equally often is
-    toxic, and rows that share an id each count. Unless both kinds of label occur, the model is
-    the given lexicon with the default curve.
+    toxic, and different texts that share an id each count. Copies and near copies with one label
+    count once. Unless both kinds of label occur, the model is the given lexicon with the default
+    curve.
     """
     given = given or Lexicon()
     with Scratch(docs.sparkSession) as scratch:
-        examples = _examples(docs, labels, per_class, scratch)
+        examples = _originals(_examples(docs, labels, per_class, scratch), scratch)
         toxic_share = examples.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
         if toxic_share in (None, 0, 1):
             return ToxicityModel(given)

@@ -1,6 +1,8 @@
 """The toxicity lexicon. The insults and their disguises are made up for the tests."""
 
 import random
+from collections import Counter
+from math import log
 
 import pytest
 from hypothesis import given
@@ -103,6 +105,44 @@ def test_terms_endings_and_exceptions_are_learned(spark):
     assert [row.predicted for row in score_toxicity(unseen, model).collect()] == [1, 0, 1, 0]
 
 
+def labelled(spark, texts: list[tuple[str, int]]):
+    """Documents and their labels, from pairs of a text and whether it is toxic."""
+    labels = spark.createDataFrame([(n, toxic) for n, (_, toxic) in enumerate(texts)], LABELS)
+    return documents(spark, [(n, text) for n, (text, _) in enumerate(texts)]), labels
+
+
+def insulting_and_clean_texts() -> list[tuple[str, int]]:
+    insults = ["scum", "dummkopf dummkerl", "scum dummkerl"]
+    toxic = [(f"{prose(n, 40, 200)} {insults[n % 3]}", 1) for n in range(60)]
+    return toxic + [(prose(n, 40, 200) + " scum" * (n == 99), 0) for n in range(60, 400)]
+
+
+def test_the_terms_are_those_of_a_plain_count(spark):
+    texts, uses = insulting_and_clean_texts(), (Counter(), Counter())
+    for text, toxic in texts:
+        for word in set(fold(text).split()):
+            uses[toxic].update([word, *(f"{word[:n]}*" for n in range(4, min(len(word), 8) + 1))])
+    share, expected = 60 / 400, {}
+    for entry, toxic in uses[1].items():
+        clean = uses[0][entry]
+        cells = (toxic, share), (clean, 1 - share)
+        evidence = 2 * sum(n * log(n / ((toxic + clean) * chance)) for n, chance in cells if n)
+        by_chance = (clean + 1) * share / (1 - share)
+        if toxic >= 10 * by_chance and evidence >= 15:
+            expected[entry] = 1 - by_chance / toxic
+    assert {"scum", "dummk*", "dummkopf"} <= expected.keys()
+    assert fit_toxicity_model(*labelled(spark, texts)).lexicon.terms == pytest.approx(expected)
+
+
+def test_copies_of_a_toxic_text_do_not_condemn_its_other_words(spark, no_broadcasts):
+    harmless = [f"{a}{b}garden" for a in "bcdfghjk" for b in "mnpqrvwxyz"]
+    near_copies = [[*harmless[: n % 80], f"edit{n}", *harmless[n % 80 + 1 :]] for n in range(150)]
+    copies = [(" ".join([*words, "scum"]), 1) for words in [*near_copies, *[harmless] * 50]]
+    model = fit_toxicity_model(*labelled(spark, insulting_and_clean_texts() + copies))
+    unseen = documents(spark, [(1, " ".join(harmless[::-1])), (2, f"{prose(-1, 40, 200)} scum")])
+    assert [row.predicted for row in score_toxicity(unseen, model).collect()] == [0, 1]
+
+
 @pytest.mark.parametrize("labels", [[], [(4, 1)], [(4, 1), (1, 0)]])
 def test_too_few_labels_leave_the_given_lexicon(spark, labels):
     labelled = spark.createDataFrame(labels, LABELS)
