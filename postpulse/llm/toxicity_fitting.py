@@ -7,8 +7,9 @@ length is bounded, reaches the driver.
 """
 
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from itertools import product
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from postpulse.llm.documents import text_bytes
 from postpulse.llm.folding import NUMBER_SIGN
 from postpulse.llm.toxicity import ANY_ENDING, Lexicon, Matcher, ToxicityModel, density, framed
 from postpulse.operators.joins import lookup_join
-from postpulse.sources.scratch import Scratch
+from postpulse.sources.scratch import Scratch, stored
 
 STEM_LENGTHS = range(4, 9)
 COUNTS = ("clean", "toxic", "toxic_texts")
@@ -31,7 +32,8 @@ MIN_LIFT = 10
 # An exception needs this many clean texts.
 MIN_CLEAN_TEXTS = 3
 
-# The G statistic that a term must reach; chance alone gets there once in 10,000 tries.
+# The G statistic that a term must reach; chance alone gets there once in 10,000 tries. The best
+# of n tries reaches about 2 ln n, so that is asked where it is more.
 MIN_EVIDENCE = 15
 
 # An example is known by the smallest hashes of its runs of words.
@@ -120,15 +122,37 @@ def _evidence(toxic: Column, clean: Column, toxic_share: float) -> Column:
     return 2 * (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share))
 
 
+def _too_short(uses: Mapping[str, tuple[int, int]], toxic_odds: float) -> set[str]:
+    """The stems that owe their (toxic, clean) uses to one longer entry and harmless other words.
+
+    So ``lose*`` gives way to ``loser`` once a clean text has ``loses``.
+    """
+    longer: dict[str, tuple[int, int]] = {}
+    for entry, (toxic, clean) in uses.items():
+        spelled = entry.removesuffix(ANY_ENDING)
+        for stem in (spelled[:n] + ANY_ENDING for n in STEM_LENGTHS if n < len(spelled)):
+            longer[stem] = max(longer.get(stem, (0, 0)), (toxic, -clean))
+
+    def adds_harmless_words(stem: str) -> bool:
+        toxic, clean = uses[stem][0] - longer[stem][0], uses[stem][1] + longer[stem][1]
+        return toxic < MIN_LIFT * toxic_odds * clean
+
+    return set(filter(adds_harmless_words, longer.keys() & uses.keys()))
+
+
 def _learn_terms(examples: DataFrame, toxic_share: float, max_entries: int) -> dict[str, float]:
     """A term weighs the share of its toxic uses that its use in clean texts doesn't explain."""
-    toxic, clean = F.col("toxic"), F.col("clean")
-    by_chance = (clean + 1) * toxic_share / (1 - toxic_share)
+    toxic, clean, toxic_odds = F.col("toxic"), F.col("clean"), toxic_share / (1 - toxic_share)
+    by_chance = (clean + 1) * toxic_odds
     evidence = _evidence(toxic, clean, toxic_share)
-    recurring = _uses(examples, _words_and_stems).where(F.col("toxic_texts") >= MIN_TOXIC_TEXTS)
-    telling = recurring.where((toxic >= MIN_LIFT * by_chance) & (evidence >= MIN_EVIDENCE))
-    strongest = telling.orderBy(evidence.desc(), "entry").limit(max_entries)
-    return dict(strongest.select("entry", 1 - by_chance / toxic).collect())
+    recurs = F.col("toxic_texts") >= MIN_TOXIC_TEXTS
+    with stored(_uses(examples, _words_and_stems).where(recurs)) as tried:
+        enough = max(MIN_EVIDENCE, 2 * log(tried.count() + 1))
+        telling = tried.where((toxic >= MIN_LIFT * by_chance) & (evidence >= enough))
+        strongest = telling.orderBy(evidence.desc(), "entry").limit(max_entries)
+        rows = strongest.withColumn("weight", 1 - by_chance / toxic).collect()
+    dropped = _too_short({row.entry: (row.toxic, row.clean) for row in rows}, toxic_odds)
+    return {row.entry: row.weight for row in rows if row.entry not in dropped}
 
 
 def _learn_exceptions(

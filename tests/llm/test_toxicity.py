@@ -134,6 +134,12 @@ def test_the_terms_are_those_of_a_plain_count(spark):
     assert fit_toxicity_model(*labelled(spark, texts)).lexicon.terms == pytest.approx(expected)
 
 
+def test_a_stem_that_adds_only_harmless_words_gives_way_to_the_longer_one(spark):
+    texts = [*insulting_and_clean_texts(), ("a crash test dummy", 0)]
+    lexicon = fit_toxicity_model(*labelled(spark, texts)).lexicon
+    assert weights(lexicon, "Dummkopfs") and not weights(lexicon, "dummies")
+
+
 def test_copies_of_a_toxic_text_do_not_condemn_its_other_words(spark, no_broadcasts):
     harmless = [f"{a}{b}garden" for a in "bcdfghjk" for b in "mnpqrvwxyz"]
     near_copies = [[*harmless[: n % 80], f"edit{n}", *harmless[n % 80 + 1 :]] for n in range(150)]
