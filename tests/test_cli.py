@@ -112,6 +112,7 @@ def test_a_stored_history_is_replayed_routed_and_kept_in_existing_marts(
     search = ["--search", 'sukuk NOT "rt @"']
     topic = ["--topic", tmp_path / "topic", "--batches", 2]
     assert run("replay", *source, *search, *topic, "--checkpoint", tmp_path / "a") == 0
+    assert run("replay", *source, *search, *topic, "--checkpoint", tmp_path / "a", "--growing") == 0
     assert run("ingest-history", *source, *search, "--checkpoint", tmp_path / "b") == 0
     routes = ["--route", f"bonds={search[1]}", "--output", tmp_path / "routed"]
     assert run("route", *source, *routes, "--checkpoint", tmp_path / "c") == 0
