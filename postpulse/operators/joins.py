@@ -13,6 +13,13 @@ from postpulse.sources.scratch import cached
 # A key with at least this share of the rows is hot, which makes at most 1,000 of them.
 HOT_SHARE = 0.001
 
+# Rows that are joined again and again get a partition for about this many stored bytes.
+BYTES_PER_PARTITION = 512 * 1024
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -20,7 +27,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     The estimate is close for stored tables and errs on the large side for computed ones.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= limit
 
 
 def has_hot_key(rows: DataFrame, key: str) -> Column:
@@ -79,17 +86,19 @@ def repeated_lookup(
 
     The rows are shuffled and sorted once and cached that way, so each join moves only its lookup.
     Blocks that go with an executor are made again from the stored rows.
+
+    Only a lookup's ``hot`` keys are broadcast, however small it is: a broadcast passes through the
+    driver, which would receive a whole table for every join.
     """
-    if fits_broadcast(rows):
-        yield lambda lookup: lookup_join(rows, lookup, key, "inner")
-        return
     is_hot = F.col(key).isin(*hot)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark would shuffle a single partition again for each join.
+    partitions = min(most, 2 + _estimated_bytes(rows) // BYTES_PER_PARTITION)
     by_key = rows.where(~is_hot).repartition(partitions, key).sortWithinPartitions(key)
 
     def join(lookup: DataFrame) -> DataFrame:
         in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key)
-        return in_place.unionByName(by_key.join(lookup, key))
+        return in_place.unionByName(by_key.join(lookup.hint("merge"), key))
 
     with cached(by_key):
         # Spark relies on a cached table's partitioning only after it has been computed.

@@ -145,4 +145,4 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
             worst = F.max(F.abs("amount") / F.greatest("score", F.lit(base)))
             unsettled, total = state.agg(worst, F.sum("score")).first()
         scores = state.select("key", (F.col("score") / total).alias("score"))
-        return store(keyed.join(scores, "key").drop("key"))
+        return store(keyed.join(scores.hint("merge"), "key").drop("key"))

@@ -7,7 +7,7 @@ from postpulse.operators import pagerank
 from postpulse.operators.graphs import connected_components, trace_roots
 from postpulse.operators.joins import repeated_lookup
 from postpulse.queries.reports import mention_influence
-from postpulse.sources.scratch import store
+from postpulse.sources.scratch import Scratch, store
 from tests.build import frame
 from tests.compare import assert_rows, open_dataset, rows_of
 
@@ -64,6 +64,27 @@ def test_repeated_lookups_shuffle_only_the_lookup(spark, no_broadcasts, hot):
         assert_rows(joined.select("id", "amount"), [(n, min(30 - n, 0)) for n in range(80)])
 
 
+@pytest.mark.parametrize("threshold", ["4k", "10m"])
+def test_page_rank_broadcasts_no_table_of_nodes(spark, configured, monkeypatch, threshold):
+    """At the lower threshold the nodes' amounts would fit a broadcast, but the links would not."""
+    random = Random(8)
+    links = {(str(a), str(b)) for a in range(90) for b in random.sample(range(90, 180), 60)}
+    edges = stored_edges(spark, links)
+    plans, write = [], Scratch.store
+
+    def watched(scratch, rows):
+        if {"amount", "score"} & set(rows.columns):
+            rows.collect()
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", watched)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_exact_page_rank(pagerank.page_rank(edges), links)
+    assert len(plans) > pagerank.STEPS_PER_MIX
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_page_rank_with_a_hub_circles_a_chain_and_dead_ends(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr(pagerank, "LINKS_PER_PART", 20)
     random = Random(5)
