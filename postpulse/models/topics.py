@@ -7,7 +7,7 @@ count no more than short ones, and words that are everywhere count for nothing.
 The fit starts from seeds. Each post's words are shuffled into a ring, the links of all rings form
 a graph, and every word follows its closest link to a better connected word (quick shift; Vedaldi
 and Soatto, 2008). Both parts are joins and aggregations that are linear in a post's words,
-whatever the size of the vocabulary.
+whatever the size of the vocabulary. They count by numeric ids, and spell out only the result.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +34,9 @@ FULL_WEIGHT_WORDS = 64
 # In a post's ring, a word is linked to this many others on either side.
 RING_LINKS = 8
 
+# A task counts the links of about this many words, so that its counters fit in memory.
+WORDS_PER_TASK = 2_000_000
+
 # A word follows only a link of at least this share of its strongest link.
 FOLLOWED_SHARE = 0.5
 
@@ -53,7 +56,8 @@ def _texts(facts: DataFrame, settings: Settings) -> DataFrame:
     """``keyword``, ``text`` as a hash, and its distinct ``words`` in a seeded order of its own.
 
     Only distinct texts that name one keyword count, so that neither a copied promotion nor
-    another keyword's vocabulary passes for a theme.
+    another keyword's vocabulary passes for a theme. The words also come as ``ids``, and ``use`` is
+    what each counts for. Decimals add up alike in any order.
     """
     distinct = with_mask(facts.select("tweet").distinct(), settings.keywords)
     texts = distinct.where(F.bit_count("mask") == 1).withColumn("text", F.xxhash64("tweet"))
@@ -62,44 +66,64 @@ def _texts(facts: DataFrame, settings: Settings) -> DataFrame:
         lambda word: F.struct(F.xxhash64("text", word), word.alias("word")),
     )
     keyword = sole_keyword(F.col("mask"), settings.keywords).alias("keyword")
-    return texts.select(keyword, "text", F.sort_array(drawn)["word"].alias("words"))
+    texts = texts.select(keyword, "text", F.sort_array(drawn)["word"].alias("words"))
+    ids = F.transform("words", lambda word: F.xxhash64("keyword", word))
+    use = FULL_WEIGHT_WORDS / F.greatest(F.size("words"), F.lit(FULL_WEIGHT_WORDS))
+    return texts.withColumns({"ids": ids, "use": use.cast(_SHARE)})
+
+
+def _steps(words: str) -> Column:
+    """To how many words on either side a text's ring links each of its words."""
+    return F.least(F.lit(RING_LINKS), F.shiftright(F.size(words), 1))
+
 
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """Each ``keyword``, ``word`` and ``id`` with its weighted ``count`` and its ``uses`` in links.
 
-def _use_weight() -> Column:
-    """What each of a text's ``words`` counts for. Decimals add up alike in any order."""
-    return (FULL_WEIGHT_WORDS / F.greatest(F.size("words"), F.lit(FULL_WEIGHT_WORDS))).cast(_SHARE)
+    A text's length tells how many links each of its words has, so no pair is needed for that.
+    """
+    return (
+        texts.select("keyword", "use", "words", _steps("words").alias("steps"))
+        .where(F.col("steps") > 0)
+        .withColumn("word", F.explode("words"))
+        .groupBy("keyword", "word", "steps")
+        .agg(F.sum("use").alias("count"))
+        .groupBy("keyword", "word")
+        .agg(F.sum("count").alias("count"), F.expr("sum(2 * steps * count) AS uses"))
+        .withColumn("id", F.xxhash64("keyword", "word"))
+    )
 
 
 def ring_links(texts: DataFrame) -> DataFrame:
-    """Per keyword and ordered pair of words, how often they are linked ``together`` in a ring."""
-    size, step = F.size("words"), F.col("step")
+    """Per ``id`` and ``other_id`` of stored texts, how often the two are ``together`` in a ring."""
+    size, step = F.size("ids"), F.col("step")
+    (word_count,) = texts.agg(F.sum(size)).first()
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (1 + (word_count or 0) // (cores * WORDS_PER_TASK))
     pairs = (
-        texts.withColumn("use", _use_weight())
-        .select("*", F.posexplode("words").alias("place", "a"))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(RING_LINKS))))
-        .where(2 * step <= size)
-        .select("keyword", "use", "a", F.get("words", (F.col("place") + step) % size).alias("b"))
-    )
-    ordered = pairs.groupBy(
-        "keyword", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    )
-    ends = (F.struct(F.col(x).alias("word"), F.col(y).alias("other")) for x, y in ("ab", "ba"))
-    return ordered.agg(F.sum("use").alias("together")).select(
-        "keyword", "together", F.inline(F.array(*ends))
+        texts.select("text", "ids", "use")
+        .repartition(tasks, "text")
+        .withColumn("step", F.explode(F.lit(list(range(1, RING_LINKS + 1)))))
+        .where(step <= _steps("ids"))
+        .select("*", F.posexplode("ids").alias("place", "a"))
+        .select("use", "a", F.get("ids", (F.col("place") + step) % size).alias("b"))
     )
+    ordered = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ends = (F.struct(F.col(x).alias("id"), F.col(y).alias("other_id")) for x, y in ("ab", "ba"))
+    return ordered.agg(F.sum("use").alias("together")).select("together", F.inline(F.array(*ends)))
 
 
-def _links(pairs: DataFrame, min_posts: int, scratch: Scratch) -> DataFrame:
+def _links(pairs: DataFrame, vocabulary: DataFrame, min_posts: int, scratch: Scratch) -> DataFrame:
     """The pairs beyond chance, by ``id`` and ``other_id``, with the ``weight`` of the excess."""
-    pairs = pairs.withColumns(
-        {"id": F.xxhash64("keyword", "word"), "other_id": F.xxhash64("keyword", "other")}
+    totals = vocabulary.groupBy("keyword").agg(F.sum("uses").cast("double").alias("total"))
+    uses = vocabulary.select("keyword", "id", F.col("uses").cast("double"))
+    both = (
+        pairs.where(F.col("together") >= min_posts)
+        .join(uses, "id")
+        .join(uses.selectExpr("id AS other_id", "uses AS other_uses"), "other_id")
+        .join(F.broadcast(totals), "keyword")
     )
-    pairs = scratch.store(pairs.drop("word", "other"))
-    uses = scratch.store(pairs.groupBy("id").agg(F.sum("together").alias("uses")))
-    totals = pairs.groupBy("keyword").agg(F.sum("together").alias("total"))
-    frequent = pairs.where(F.col("together") >= min_posts).join(F.broadcast(totals), "keyword")
-    both = frequent.join(uses, "id").join(uses.toDF("other_id", "other_uses"), "other_id")
-    product = F.col("uses").cast("double") * F.col("other_uses")
+    product = F.col("uses") * F.col("other_uses")
     excess = F.col("together").cast("double") - product / F.col("total")
     weight = F.round(excess / F.sqrt(product), 9).cast("decimal(18, 9)").alias("weight")
     linked = both.where(excess >= NOISE_LEVEL * F.sqrt(product / F.col("total")))
@@ -135,29 +159,43 @@ def _seeds(links: DataFrame, count: int, scratch: Scratch) -> DataFrame:
     )
 
 
-def _fit_words(texts: DataFrame, seeds: DataFrame, min_posts: int, scratch: Scratch) -> DataFrame:
-    """Every word's best ``topic`` beyond chance, and the ``excess`` in standard errors.
+def _shares(texts: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per word ``id`` and ``topic``, the seeds' shares of its ``posts``: ``total`` and ``squares``.
 
-    A use of a word is judged by its post's other words, so that no word vouches for itself.
+    A use of a word is judged by its post's other words, so that no word vouches for itself. A post
+    thus has two shares of a topic, one for the seeds and one for the rest. They are worked out once
+    per post, and each word picks its kind after both have been added up.
     """
-    word_id = F.xxhash64("keyword", "word").alias("id")
-    posts = texts.where(F.size("words") > 1).withColumn("use", _use_weight())
-    uses = posts.withColumn("word", F.explode("words")).select("text", "word", "use", word_id)
-    spoken = lookup_join(uses, seeds, "id", "inner").groupBy("text", "topic")
-    company = posts.join(spoken.agg(F.collect_list("word").alias("seeded")), "text")
-    others = F.size("seeded") - F.array_contains("seeded", F.col("word")).cast("int")
-    share, use = others / (F.size("words") - 1), F.col("use")
-    shares = scratch.store(
-        company.withColumn("word", F.explode("words"))
-        .groupBy("keyword", "topic", "word", word_id)
-        .agg(
-            F.sum((use * share).cast(_SHARE)).alias("total"),
-            F.sum((use * share * share).cast(_SHARE)).alias("squares"),
-            F.count_if(share > 0).alias("posts"),
-        )
+    posts = texts.select("text", "ids", "use", F.size("ids").alias("size")).where("size > 1")
+    uses = posts.withColumn("id", F.explode("ids")).drop("ids")
+    spoken = lookup_join(uses, seeds, "id", "inner").groupBy("text", "use", "size", "topic").count()
+    parts = {}
+    for kind, others in (("seed", F.col("count") - 1), ("rest", F.col("count"))):
+        share, use = others / (F.col("size") - 1), F.col("use")
+        parts[f"{kind}_total"] = (use * share).cast(_SHARE)
+        parts[f"{kind}_squares"] = (use * share * share).cast(_SHARE)
+        parts[f"{kind}_posts"] = (others > 0).cast("int")
+    sums = (
+        posts.select("text", "ids")
+        .join(scratch.store(spoken.withColumns(parts).select("text", "topic", *parts)), "text")
+        .withColumn("id", F.explode("ids"))
+        .groupBy("id", "topic")
+        .agg(*(F.sum(name).alias(name) for name in parts))
     )
+    picked = (
+        F.when(F.col("is_seed"), F.col(f"seed_{name}")).otherwise(F.col(f"rest_{name}")).alias(name)
+        for name in ("total", "squares", "posts")
+    )
+    marked = sums.join(seeds.withColumn("is_seed", F.lit(True)), ["id", "topic"], "left")
+    return marked.select("id", "topic", *picked)
+
 
-    all_uses = posts.groupBy("keyword").agg(F.sum(use * F.size("words")).alias("all_uses"))
+def _fit_words(
+    shares: DataFrame, vocabulary: DataFrame, min_posts: int, scratch: Scratch
+) -> DataFrame:
+    """Every word's best ``topic`` beyond chance, and the ``excess`` in standard errors."""
+    shares = scratch.store(shares.join(vocabulary.drop("uses"), "id").drop("id"))
+    all_uses = vocabulary.groupBy("keyword").agg(F.sum("count").alias("all_uses"))
     mean, square = (F.sum(name).cast("double") / F.min("all_uses") for name in ("total", "squares"))
     chance = shares.join(F.broadcast(all_uses), "keyword").groupBy("keyword", "topic")
     chance = chance.agg(mean.alias("mean"), (square - mean * mean).alias("variance"))
@@ -167,7 +205,6 @@ def _fit_words(texts: DataFrame, seeds: DataFrame, min_posts: int, scratch: Scra
     return (
         shares.where(F.col("posts") >= min_posts)
         .join(F.broadcast(chance), ["keyword", "topic"])
-        .join(uses.groupBy("id").agg(F.sum(use).alias("count")), "id")
         .where(F.col("total") >= MIN_LIFT * expected)
         .groupBy("keyword", "word")
         .agg(F.max(F.struct(excess, "topic")).alias("best"))
@@ -186,8 +223,10 @@ def learn_themes(
     """
     with Scratch(facts.sparkSession) as scratch:
         texts = scratch.store(_texts(facts, settings))
-        seeds = _seeds(_links(ring_links(texts), min_posts, scratch), count, scratch)
-        members = scratch.store(_fit_words(texts, seeds, min_posts, scratch))
+        vocabulary = scratch.store(_vocabulary(texts))
+        seeds = _seeds(_links(ring_links(texts), vocabulary, min_posts, scratch), count, scratch)
+        shares = _shares(texts, seeds, scratch)
+        members = scratch.store(_fit_words(shares, vocabulary, min_posts, scratch))
         peaks = members.groupBy("keyword", "topic").agg(F.max("excess").alias("peak"))
         weight = (F.col("excess") / F.col("peak")).alias("weight")
         weighed = members.join(F.broadcast(peaks), ["keyword", "topic"])

@@ -13,7 +13,7 @@ from postpulse.queries import models as queries
 from postpulse.schemas import POST_LABEL, SEARCH_RESULT
 from postpulse.settings import DEFAULTS
 from postpulse.sources.datasets import read_table
-from postpulse.sources.scratch import store
+from postpulse.sources.scratch import Scratch, store
 from tests.build import NOON, fact, facts_frame, fetch, frame, post
 from tests.compare import assert_rows, rows_of
 
@@ -171,6 +171,33 @@ def test_filler_words_and_one_very_long_post_blur_no_theme(spark):
     assert links.first()[0] <= 2 * topics.RING_LINKS * sum(map(len, texts))
 
 
+def test_learning_themes_stores_no_table_of_all_word_pairs(spark, monkeypatch):
+    random = Random(8)
+    filler, planted = [word(n) for n in range(1500)], [word(3000 + n) for n in range(4)]
+    texts = [random.sample(filler, 20) for _ in range(400)]
+    texts += [planted + random.sample(filler, 4) for _ in range(40)]
+    facts = facts_frame(spark, [fact(0, " ".join(["saham", *text])) for text in texts])
+    sizes, write = [], Scratch.store
+
+    def watched(scratch, rows):
+        written = write(scratch, rows)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(Scratch, "store", watched)
+    assert {row.word for row in topics.learn_themes(facts, count=1).collect()} == set(planted)
+    assert max(sizes) <= sum(map(len, texts))
+
+
+def test_a_words_uses_are_its_ring_links_in_any_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(topics, "WORDS_PER_TASK", 30)
+    lengths = [*range(20), 64, 65, 150]
+    rows = [fact(0, " ".join(["saham", *map(word, range(n, 2 * n))])) for n in lengths]
+    texts = store(topics._texts(facts_frame(spark, rows), DEFAULTS))
+    linked = topics.ring_links(texts).groupBy("id").agg(F.sum("together"))
+    assert dict(linked.collect()) == dict(topics._vocabulary(texts).select("id", "uses").collect())
+
+
 def test_the_themes_of_the_dataset_part_its_intents(spark, data_dir):
     found = topics.discussion_topics(read_table(spark, str(data_dir / "sf0.1"), "post_facts"))
     themes = found.groupBy("keyword", "words").sum("posts").collect()
