erase_accounts: rewrite each store from one scan

Symptom: Erasing accounts with many posts scanned lake, facts and index seven to nine times each and shuffled their whole rows to join the ledger.
Evidence: On 0.05 GB the profiler counted 6,358,855 rows read, 324 MB shuffled, 36 exchanges and 7 sort-merge joins; the ledger was joined to find the folders and again to rewrite them.
Fix: Reuse what the search by author found: its folders are not searched again, a long ledger is narrowed to the posts that also occur under another name, and index deletions come from the same scan as the kept documents.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 629 -> 578 s, shuffle 1.88 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 8.00 -> 6.01 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 2723 -> 1993 s, shuffle 19.44 -> 11.79 GB, spill 0.00 -> 0.00 GB, read 90.41 -> 45.69 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 344 -> 302 MB; with hot keys, at 1 GB of input CPU 629 -> 557 s, shuffle 1.88 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 5.99 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -1,19 +1,20 @@
 """Honouring a request to erase accounts from the stores and from what is derived from them."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import lookup_join
+from postpulse.operators.joins import fits_broadcast, lookup_join
 from postpulse.operators.payloads import decode_json
 from postpulse.plans.marts import refresh_marts
 from postpulse.plans.summaries import summary_tables
+from postpulse.schemas import FACT_COLUMNS
 from postpulse.settings import DEFAULTS, Settings
 from postpulse.sources.locator import PostLocator
-from postpulse.sources.scratch import stored
+from postpulse.sources.scratch import Scratch, stored
 from postpulse.sources.stores import Stores
-from postpulse.sources.table import Table
+from postpulse.sources.table import WRITE_COLUMN, Table
 from postpulse.sources.warehouse import Marts
 
 WithAuthors = Callable[[DataFrame], DataFrame]
@@ -53,6 +54,28 @@ def with_counted_authors(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"author": F.col("user_name"), "post": F.lit(None).cast("string")})
 
 
+def _under_other_names(
+    erased: DataFrame, authored: Iterable[DataFrame], theirs: Column
+) -> DataFrame:
+    """Those of the ``erased`` posts that also have a row with another author, or with none.
+
+    Only ids are shuffled, and each task sends an id once however many rows have it.
+    """
+    posts = erased.withColumn("other", F.lit(False))
+    for rows in authored:
+        others = rows.where(~theirs).select("post", F.lit(True).alias("other"))
+        posts = posts.unionByName(others, allowMissingColumns=True)
+    flags = (F.bool_or(flag).alias(flag) for flag in ("erased", "other"))
+    return posts.groupBy("post").agg(*flags).where("erased AND other").drop("other")
+
+
+def _as_deletions(changes: DataFrame) -> DataFrame:
+    """A deletion takes the place of each ``erased`` document, lest an older version return."""
+    stays = ~F.col("erased")
+    content = {name: F.when(stays, F.col(name)) for name in FACT_COLUMNS}
+    return changes.withColumns({**content, "present": stays & F.col("present")})
+
+
 def erase_accounts(
     stores: Stores, names: Collection[str], ledger_path: str, settings: Settings = DEFAULTS
 ) -> list[str]:
@@ -73,30 +96,33 @@ def erase_accounts(
     if not isinstance(stores.index, Table):
         raise TypeError("erasure needs an index in a folder")
     ledger = Table(stores.lake.spark, ledger_path, "post STRING")
-    theirs = F.lower("author").isin(*(name.lower() for name in names))
+    theirs = F.coalesce(F.lower("author").isin(*(name.lower() for name in names)), F.lit(False))
     tables = {
         stores.lake: with_lake_authors,
         stores.facts: with_fact_authors,
         stores.index: with_fact_authors,
     }
-    posts = ledger.read()
-    for table, with_authors in tables.items():
-        posts = posts.union(with_authors(table.read()).where(theirs).select("post"))
-    ledger.replace(posts.dropna().distinct())
+    searched = {table: table.folders() for table in tables}
+    authored = {table: tables[table](table.read_apart(searched[table])) for table in tables}
+    posts, their_folders = ledger.read(), {}
+    with Scratch(ledger.spark) as scratch:
+        for table, rows in authored.items():
+            place = filter(None, [WRITE_COLUMN, table.day_column])
+            found = scratch.store(rows.where(theirs).select("post", *place))
+            their_folders[table] = table.folders_of(found, searched[table])
+            posts = posts.union(found.select("post"))
+        ledger.replace(posts.dropna().distinct())
     erased = ledger.read().withColumn("erased", F.lit(True))
 
-    def erase_from(table: Table, with_authors: WithAuthors, listed: DataFrame = erased) -> None:
+    def erase_from(table: Table, with_authors: WithAuthors, listed: DataFrame) -> None:
         def mark(rows: DataFrame) -> DataFrame:
             joined = lookup_join(with_authors(rows), listed, "post")
-            return joined.withColumn("erased", F.coalesce(F.col("erased") | theirs, F.lit(False)))
+            return joined.withColumn("erased", theirs | F.isnotnull("erased"))
 
-        if touched := table.folders_holding(lambda rows: mark(rows).where("erased")):
+        known = their_folders.get(table, ())
+        if touched := table.folders_holding(lambda rows: mark(rows).where("erased"), known):
             rows = mark(table.read(touched))
-            kept = rows.where(~F.col("erased"))
-            if table is stores.index:
-                # A deletion takes the place of an erased document, lest an older version return.
-                gone = rows.where("erased").selectExpr("doc_id", "revision", "false AS present")
-                kept = kept.unionByName(gone, allowMissingColumns=True)
+            kept = _as_deletions(rows) if table is stores.index else rows.where(~F.col("erased"))
             table.write(kept, touched)
         table.remove_own_leftovers()
 
@@ -108,8 +134,14 @@ def erase_accounts(
             erase_from(stores.quarantine, with_rejected_authors, listed)
 
     tables |= dict.fromkeys(summary_tables(stores.facts), with_counted_authors)
-    for table, with_authors in tables.items():
-        erase_from(table, with_authors)
+    with Scratch(ledger.spark) as scratch:
+        # Joining a long ledger shuffles whole rows, though those that name their author need none.
+        needed = erased
+        if not fits_broadcast(erased):
+            needed = scratch.store(_under_other_names(erased, authored.values(), theirs))
+        for table, with_authors in tables.items():
+            as_searched = table.folders() == searched.get(table)
+            erase_from(table, with_authors, needed if as_searched else erased)
     locator = PostLocator(stores.facts)
     if locator.lists_any(erased.select(F.col("post").try_cast("long").alias("id"))):
         locator.rebuild()

@@ -116,10 +116,17 @@ class Table:
         found = {tuple(place) for place in places.collect()}
         return [folder for folder in among if (folder.write_id, folder.day) in found]
 
-    def folders_holding(self, keep: Callable[[DataFrame], DataFrame]) -> list[Folder]:
-        """The folders with a row that the filter ``keep`` lets through."""
-        folders = self.folders()
-        return self.folders_of(keep(self._scan(folders)), folders) if folders else []
+    def folders_holding(
+        self, keep: Callable[[DataFrame], DataFrame], known: Iterable[Folder] = ()
+    ) -> list[Folder]:
+        """The folders with a row that the filter ``keep`` lets through.
+
+        Those ``known`` to have one are not opened.
+        """
+        folders, holding = self.folders(), set(known)
+        if others := [folder for folder in folders if folder not in holding]:
+            holding.update(self.folders_of(keep(self._scan(others)), others))
+        return [folder for folder in folders if folder in holding]
 
     def write(
         self, rows: DataFrame, replacing: Sequence[Folder] = (), stamps: Stamps | None = None

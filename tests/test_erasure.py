@@ -1,21 +1,28 @@
-"""Erasing accounts from what is derived from their posts. Some payloads are damaged on purpose."""
+"""Erasing accounts and what is derived from their posts. Some payloads are damaged on purpose."""
 
+from collections import Counter
+from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
+import pytest
 
 from postpulse.plans.erasure import erase_accounts
 from postpulse.plans.loading import load_days
 from postpulse.plans.marts import update_marts
-from postpulse.schemas import LAKE_RECORD
+from postpulse.schemas import LAKE_RECORD, SEARCH_DOCUMENT
 from postpulse.settings import Settings
 from postpulse.sources.locator import PostLocator
 from postpulse.sources.stores import Stores
-from tests.build import frame, lake_write, post
+from postpulse.sources.table import Table
+from tests.build import DAY, NOON, fact, facts_frame, frame, lake_write, post
 from tests.compare import assert_rows, rows_of
 from tests.damage import local
+from tests.test_plans import plan_of
 
 ERASED_ID = 1_608_000_000_000_000_777
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def has_a_trace(file: Path) -> bool:
@@ -57,3 +64,73 @@ def test_no_file_outside_the_listed_folders_keeps_the_name_or_an_id(spark, store
     marts = update_marts(stores.facts, stores.marts, other_settings)
     assert_rows(marts["most_active_user"], [("ana", 2, 1)])
     assert_rows(marts["total_tweet_per_keyword"], [("beli", 2)])
+
+
+@pytest.mark.parametrize("limit", ["10m", "2k"])
+def test_a_store_is_rewritten_from_one_scan_without_a_shuffled_join(
+    spark, stores, tmp_path, configured, limit
+):
+    authors = [*((number, "gone") for number in range(3_000)), (7, "renamed"), (5_000, "ana")]
+    writes = [lake_write(n, post(number, user=user)) for n, (number, user) in enumerate(authors)]
+    facts = facts_frame(spark, [fact(number, user=user) for number, user in authors])
+    stores.lake.land(frame(spark, writes, LAKE_RECORD))
+    stores.facts.write(facts)
+    stores.index.update(facts.selectExpr("concat(user_name, id) AS doc_id", "*"))
+    tables = stores.lake, stores.facts, stores.index
+    folders = [folder for table in tables for folder in table.folders()]
+    scan, write, opened, plans = Table._scan, Table.write, Counter(), {}
+
+    def count_and_scan(table, given):
+        opened.update(given)
+        return scan(table, given)
+
+    def explain_and_write(table, rows, *more):
+        plans[table] = plan_of(rows)
+        write(table, rows, *more)
+
+    with patch.multiple(Table, _scan=count_and_scan, write=explain_and_write):
+        with configured({BROADCAST_LIMIT: limit}):
+            assert erase_accounts(stores, ["gone"], f"{tmp_path}/ledger") == []
+    for table in tables:
+        # The other scan is of the erased ids.
+        assert plans[table].count("FileScan") == 2 and "SortMergeJoin" not in plans[table]
+    assert [opened[folder] for folder in folders] == [2, 2, 2]
+    assert rows_of(stores.lake.read(), "id_str") == [("5000",)]
+    assert rows_of(stores.facts.posts()) == [fact(5_000)]
+    assert rows_of(stores.index.documents()) == [("ana5000", *fact(5_000))]
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_null_repeated_and_renamed_rows(spark, stores, tmp_path, configured, limit):
+    day = timedelta(days=1)
+    writes = [
+        lake_write(1, post(1, user="Gone")),
+        lake_write(2, "{", DAY + day, name="1"),
+        lake_write(3, None, DAY + day, name="2"),
+        lake_write(4, post(4, user="gone", id_str=None), None),
+        lake_write(5, post(5, id_str=None), None),
+        lake_write(6, post(3, user=None)),
+    ]
+    staying = [fact(2, None, None), fact(None), fact(None), fact(6, at=NOON - day)]
+    going = [fact(1, user=None, at=NOON + day), fact(None, user="gone", at=None)] * 2
+    stores.lake.land(frame(spark, writes, LAKE_RECORD))
+    stores.facts.write(facts_frame(spark, staying + going))
+    stores.index.update(frame(spark, [("a", *fact(6)), ("b", *fact(None))], SEARCH_DOCUMENT))
+    stores.index.update(frame(spark, [("a", *fact(3, user="gone"))] * 2, SEARCH_DOCUMENT))
+    untouched = stores.facts.folders([str(DAY - day)])
+
+    with configured({BROADCAST_LIMIT: limit}):
+        assert erase_accounts(stores, ["gone"], f"{tmp_path}/ledger") == []
+    assert rows_of(stores.lake.read(), "arrival") == [(3,), (5,)]
+    assert_rows(stores.facts.posts(), staying)
+    assert stores.facts.folders([str(DAY - day)]) == untouched
+    assert_rows(stores.index.documents(), [("b", *fact(None))])
+    assert_rows(stores.index.read().where("revision = 2"), [("a", *[None] * 5, 2, False)] * 2)
+
+
+def test_rows_written_during_an_erasure_go_too(spark, stores, tmp_path, no_broadcasts):
+    stores.lake.land(frame(spark, [lake_write(1, post(1, user="gone"))], LAKE_RECORD))
+    late = facts_frame(spark, [fact(1, user="renamed"), fact(2), fact(3, user="gone")])
+    with patch.object(stores.lake, "remove_own_leftovers", lambda: stores.facts.write(late)):
+        erase_accounts(stores, ["gone"], f"{tmp_path}/ledger")
+    assert_rows(stores.facts.posts(), [fact(2)])
