replay_feed_history: reuse what planning and copying already found

Symptom: Every batch of a replay matched its texts four times, copied its ids to scratch and counted them, although the plan knew the sizes.
Evidence: For 440,000 input rows the profiler counted 5,141,876 rows read, 52 exchanges and 66 hash aggregates, and its event log shows 115 stages and 85 scans.
Fix: Match each text once while the history is copied and keep unwanted rows in a folder of their own, so a batch reads its ids straight from the copy and takes its size from the plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 550 -> 509 s, shuffle 1.63 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.04 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1646 -> 1433 s, shuffle 9.69 -> 9.66 GB, spill 0.00 -> 0.00 GB, read 15.43 -> 9.55 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 562 -> 502 s, shuffle 1.64 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.04 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -12,13 +12,16 @@ from postpulse.operators.ordering import SLICE_ROWS, order_slice, with_previous
 TICK_SECONDS = 6
 
 
-def consecutive_repeats(results: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def consecutive_repeats(
+    results: DataFrame, slice_rows: int = SLICE_ROWS, total: int | None = None
+) -> DataFrame:
     """``feed`` and ``arrival`` of each row whose ``id`` equals that of its feed's previous row.
 
-    Without these rows A A B A becomes A B A. Only three numbers per row are shuffled.
+    Without these rows A A B A becomes A B A. Only three numbers per row are shuffled. The rows are
+    counted first, unless their ``total`` or a bound on it is given.
     """
     ids = results.select("feed", "arrival", "id")
-    compared = with_previous(ids, "feed", ["arrival"], "id", slice_rows)
+    compared = with_previous(ids, "feed", ["arrival"], "id", slice_rows, total)
     return compared.where(F.col("id") == F.col("previous")).select("feed", "arrival")
 
 

@@ -34,15 +34,17 @@ def cuts_reached(value: Column, cuts: Column, count: int) -> Column:
 
 
 def order_slice(
-    rows: DataFrame, order: Sequence[str], slice_rows: int = SLICE_ROWS
+    rows: DataFrame, order: Sequence[str], slice_rows: int = SLICE_ROWS, total: int | None = None
 ) -> Column | None:
     """A column that numbers consecutive stretches of ``order``, or None if one stretch will do.
 
     The cut points are drawn from the rows, so slices are even however the values are spread. They
     enter the plan as a constant, so a task that is run again finds the same slices. They decide
     how the work is divided, never the result.
+
+    A caller that knows the ``total`` of rows, or a bound on it, saves the pass that counts them.
     """
-    total = rows.count()
+    total = rows.count() if total is None else total
     slices = min(total // slice_rows, MAX_SLICES)
     if slices < 2:
         return None
@@ -54,14 +56,20 @@ def order_slice(
     return cuts_reached(position, cuts, count)
 
 
-def with_slice(rows: DataFrame, order: Sequence[str], slice_rows: int = SLICE_ROWS) -> DataFrame:
+def with_slice(
+    rows: DataFrame, order: Sequence[str], slice_rows: int = SLICE_ROWS, total: int | None = None
+) -> DataFrame:
     """Add ``slice``, the number from ``order_slice``, which is 0 if one slice will do."""
-    number = order_slice(rows, order, slice_rows)
+    number = order_slice(rows, order, slice_rows, total)
     return rows.withColumn("slice", F.lit(0) if number is None else number)
 
 
 def values_at_ranks(
-    rows: DataFrame, column: str, ranks: Sequence[int], slice_rows: int = SLICE_ROWS
+    rows: DataFrame,
+    column: str,
+    ranks: Sequence[int],
+    slice_rows: int = SLICE_ROWS,
+    total: int | None = None,
 ) -> list:
     """The values that the column would have at these places, from 0, if the table were sorted.
 
@@ -69,7 +77,7 @@ def values_at_ranks(
     """
     if not ranks:
         return []
-    sliced = with_slice(rows.select(F.col(column).alias("value")), ["value"], slice_rows)
+    sliced = with_slice(rows.select(F.col(column).alias("value")), ["value"], slice_rows, total)
     numbers, sizes = zip(*sorted(sliced.groupBy("slice").count().collect()))
     starts = [0, *accumulate(sizes)]
     holders = [bisect_right(starts, rank) - 1 for rank in ranks]
@@ -88,13 +96,14 @@ def with_previous(
     order: Sequence[str],
     column: str,
     slice_rows: int = SLICE_ROWS,
+    total: int | None = None,
 ) -> DataFrame:
     """Add ``previous``: ``column`` of the row before, per ``key`` in ``order``.
 
     It is null for a key's first row. ``order`` must be unique within a key.
     """
     per_key = Window.partitionBy(key).orderBy(*order)
-    slice_number = order_slice(rows, [key, *order], slice_rows)
+    slice_number = order_slice(rows, [key, *order], slice_rows, total)
     if slice_number is None:
         return rows.withColumn("previous", F.lag(column).over(per_key))
 

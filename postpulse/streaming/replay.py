@@ -4,7 +4,8 @@ The repeat rule needs each feed in arrival order from batch to batch, which such
 So a replay has three parts, and its checkpoint holds the result of each:
 
 1. The arrivals at which the history is cut into batches of equal size.
-2. A copy of the history, streamed in any order and dealt into one folder per batch.
+2. A copy of the history, streamed in any order and dealt into two folders per batch, for its wanted
+   rows and for the others. So a text is matched once, and delivering opens only what it needs.
 3. Every feed's progress, stored after each batch has been delivered.
 
 A stop costs the batch under way, and no batch reads another's rows. A history that keeps growing
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators.feeds import consecutive_repeats
+from postpulse.operators.latest import latest_per_key
 from postpulse.operators.mentions import is_wanted
 from postpulse.operators.ordering import cuts_reached, values_at_ranks
 from postpulse.settings import DEFAULTS, Settings
@@ -29,7 +31,7 @@ from postpulse.sources.datasets import StoredFiles
 from postpulse.sources.files import Directory
 from postpulse.sources.lake import Lake
 from postpulse.sources.quarantine import Quarantine
-from postpulse.sources.scratch import Scratch
+from postpulse.sources.scratch import stored
 from postpulse.sources.table import Table
 from postpulse.sources.topic import Topic
 from postpulse.streaming.landing import land_results
@@ -51,7 +53,8 @@ class _Leg:
     """The ``rows`` with an arrival beyond ``after`` and up to ``last``, in ``batches`` batches.
 
     ``cuts`` are the first arrivals of the batches after the first. Their numbers follow the
-    ``earlier`` batches of other legs, and ``name`` is the stamp of them all.
+    ``earlier`` batches of other legs, and ``name`` is the stamp of them all. ``keywords`` and
+    ``search`` are the settings that the leg was planned with, by which its rows are dealt.
     """
 
     name: str
@@ -61,6 +64,8 @@ class _Leg:
     earlier: int = 0
     after: int | None = None
     last: int | None = 2**63 - 1
+    keywords: list[str] | None = None
+    search: str | None = None
 
     def filled_batches(self) -> list[int]:
         """The batches that have a row, which all do unless there are more batches than rows."""
@@ -72,6 +77,12 @@ class _Leg:
         """Whether a row belongs to this leg or an earlier one."""
         return F.isnull("arrival") | (F.col("arrival") <= self.last)
 
+    def wants(self) -> Column:
+        """Whether a row is dealt as a wanted one. All are if the plan names no keywords."""
+        if self.keywords is None:
+            return F.lit(True)
+        return is_wanted(Settings(keywords=tuple(self.keywords), search=self.search))
+
 
 def _leg_folder(earlier: int) -> str:
     """Where in the checkpoint the leg that follows so many batches is kept."""
@@ -91,24 +102,30 @@ def _stored_legs(checkpoint: Directory) -> list[_Leg]:
 
 
 def _store_next_leg(
-    history: DataFrame, checkpoint: Directory, before: _Leg, batches: int | None
+    history: DataFrame, checkpoint: Directory, before: _Leg, batches: int | None, settings: Settings
 ) -> None:
     """Plan the rows beyond a leg: row i of n is in the new leg's batch ``1 + batches * i // n``."""
     new, earlier = _beyond(history, before.last), before.earlier + before.batches
     rows, last = new.agg(F.count("*"), F.max("arrival")).first()
     count = batches or rows // BATCH_ROWS + 1
     firsts = (-(-number * rows // count) for number in range(1, count))
-    cuts = values_at_ranks(new, "arrival", [rank for rank in firsts if rank < rows])
-    leg = _Leg(before.name, rows, count, cuts, earlier, before.last, last)
+    cuts = values_at_ranks(new, "arrival", [rank for rank in firsts if rank < rows], total=rows)
+    keywords, search = list(settings.keywords), settings.search
+    leg = _Leg(before.name, rows, count, cuts, earlier, before.last, last, keywords, search)
     checkpoint.create_text(f"{_leg_folder(earlier)}plan.json", json.dumps(asdict(leg)))
 
 
 def _legs(
-    history: DataFrame, checkpoint: Directory, batches: int | None, growing: bool
+    history: DataFrame,
+    checkpoint: Directory,
+    batches: int | None,
+    settings: Settings,
+    growing: bool,
 ) -> list[_Leg]:
     """The legs that cover the history: those stored, and a new one for rows beyond them."""
     if not (legs := _stored_legs(checkpoint)):
-        _store_next_leg(history, checkpoint, _Leg(uuid4().hex, 0, 0, [], last=None), batches)
+        start = _Leg(uuid4().hex, 0, 0, [], last=None)
+        _store_next_leg(history, checkpoint, start, batches, settings)
         return _stored_legs(checkpoint)
 
     latest, planned = legs[-1], sum(leg.rows for leg in legs)
@@ -121,15 +138,16 @@ def _legs(
             f"the history has {reached} rows up to there and {rows - reached} beyond"
         )
     if rows > planned:
-        _store_next_leg(history, checkpoint, latest, batches)
+        _store_next_leg(history, checkpoint, latest, batches, settings)
     return _stored_legs(checkpoint)
 
 
 def _dealt(history: StoredFiles, leg: _Leg, checkpoint: str) -> DataFrame:
-    """The leg's rows with each one's ``batch``, by which they are partitioned."""
+    """The leg's rows, partitioned by ``batch``: its number, which is negated for unwanted rows."""
     passed = cuts_reached(F.col("arrival"), F.lit(leg.cuts).cast("array<long>"), len(leg.cuts))
     own = _beyond(history.stream(), leg.after).where(leg.reaches())
-    rows = own.withColumn("batch", leg.earlier + 1 + passed)
+    sign = F.when(leg.wants(), 1).otherwise(-1)
+    rows = own.withColumn("batch", sign * (leg.earlier + 1 + passed))
     # Otherwise every task would leave a small file in every batch's folder.
     gathered = rows.hint("rebalance", "batch") if leg.cuts else rows
     writer = gathered.writeStream.partitionBy("batch").trigger(availableNow=True)
@@ -162,7 +180,7 @@ def progress_table(spark: SparkSession, checkpoint: str) -> Table:
 
 
 def _replay_leg(
-    history: StoredFiles, leg: _Leg, deliver: Deliver, checkpoint: str, wanted: Column
+    history: StoredFiles, leg: _Leg, deliver: Deliver, checkpoint: str, settings: Settings
 ) -> None:
     progress = progress_table(history.spark, checkpoint)
     done = progress.last_commit()
@@ -171,15 +189,15 @@ def _replay_leg(
         return
 
     dealt = _dealt(history, leg, checkpoint)
+    # A replay that goes on with other keywords or another search has to match the texts again.
+    as_planned = (leg.keywords, leg.search) == (list(settings.keywords), settings.search)
+    wanted = F.col("batch") > 0 if as_planned else is_wanted(settings)
     for number in pending:
-        batch, stamps = dealt.where(F.col("batch") == number).drop("batch"), {leg.name: number}
-        matches = batch.where(wanted)
-        sent = progress.read().groupBy("feed").agg(
-            F.max("last_arrival").alias("arrival"), F.max_by("last_id", "batch").alias("id")
-        )
-        with Scratch(history.spark) as scratch:
-            ids = scratch.store(matches.select(*sent.columns).union(sent))
-            repeats = scratch.store(consecutive_repeats(ids))
+        batch, stamps = dealt.where(F.abs("batch") == number), {leg.name: number}
+        matches = batch.where(wanted).drop("batch")
+        sent = progress.read().selectExpr("feed", "last_arrival AS arrival", "last_id AS id")
+        ids = matches.select(*sent.columns).union(latest_per_key(sent, ["feed"]))
+        with stored(consecutive_repeats(ids, total=leg.rows // leg.batches + 1)) as repeats:
             deliver(matches.join(repeats, ["feed", "arrival"], "left_anti"), stamps)
             counts = _progress(batch, wanted, repeats, sent)
             progress.write(counts.withColumn("batch", F.lit(number)), stamps=stamps)
@@ -205,9 +223,9 @@ def replay(
     """
     if batches is not None and batches < 1:
         raise ValueError("a replay needs at least one batch")
-    wanted = is_wanted(settings)
-    for leg in _legs(history.read(), Directory(history.spark, checkpoint), batches, growing):
-        _replay_leg(history, leg, deliver, checkpoint, wanted)
+    folder = Directory(history.spark, checkpoint)
+    for leg in _legs(history.read(), folder, batches, settings, growing):
+        _replay_leg(history, leg, deliver, checkpoint, settings)
     return progress_table(history.spark, checkpoint).read()
 
 

@@ -52,6 +52,13 @@ def test_runs_do_not_depend_on_slicing(spark, fetches, slice_rows):
     assert_rows(consecutive_repeats(rows, slice_rows), repeats)
 
 
+@pytest.mark.parametrize("size", [0, 600])
+def test_repeats_do_not_depend_on_a_loose_bound_on_the_rows(spark, fetches, size):
+    runs, rows = runs_by_hand(fetches[:size]), shuffled(spark, fetches[:size], FETCHES)
+    repeats = [(feed, arrival) for run in runs for arrival, feed, *_ in run[1:]]
+    assert_rows(consecutive_repeats(rows, slice_rows=25, total=10_000), repeats)
+
+
 @pytest.mark.parametrize("slice_rows", [25, 10_000])
 def test_profile_versions_do_not_depend_on_slicing(spark, fetches, slice_rows):
     def seen(n: int, feed: int, place: int) -> dict:

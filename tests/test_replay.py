@@ -19,6 +19,7 @@ from tests.build import drop_batches, fetch, post, write_dataset
 from tests.compare import assert_rows, open_dataset, rows_of
 from tests.damage import unreadable
 from tests.stops import Stop, run_with_stops
+from tests.test_plans import plan_of
 
 # Feed 0 fetches A A | A | B A and feed 1 one post without a keyword | A and another such | A.
 HISTORY = [
@@ -147,3 +148,47 @@ def test_rows_that_arrive_during_a_run_wait_for_the_next(stored_history, topic,
         assert rows_of(replay.replay_to_topic(*arguments, growing=True), "fetched") == [(1,), (2,)]
     progress = replay.replay_to_topic(*arguments, growing=True)
     assert rows_of(progress.groupBy("batch").sum("fetched", "published")) == [(2, 3, 1), (3, 6, 3)]
+
+
+def test_a_batch_is_neither_counted_nor_matched_again(spark, stored_history, tmp_path):
+    history, plans = stored_history(HISTORY), []
+
+    def explain(results, stamps):
+        plans.append(plan_of(results))
+
+    with patch.object(type(spark.range(0)), "count", side_effect=AssertionError):
+        progress = replay.replay(history, explain, str(tmp_path / "checkpoint"), 3)
+    assert_rows(progress, PROGRESS)
+    assert len(plans) == 3 and not any("saham" in plan for plan in plans)
+    wanted = pq.read_table(tmp_path / "checkpoint/batches/batch=2")
+    assert sorted(wanted["arrival"].to_pylist()) == [6, 90]
+
+
+@pytest.mark.parametrize("left_out", [(), ("keywords", "search")])
+def test_a_replay_goes_on_with_other_keywords(stored_history, topic, tmp_path, left_out):
+    history, checkpoint = stored_history(HISTORY), tmp_path / "checkpoint"
+    with patch.object(replay, "_dealt", side_effect=Stop), pytest.raises(Stop):
+        replay.replay_to_topic(history, topic, str(tmp_path / "planned"))
+    plan = json.loads((tmp_path / "planned/plan.json").read_text())
+    checkpoint.mkdir()
+    (checkpoint / "plan.json").write_text(json.dumps({k: plan[k] for k in plan.keys() - left_out}))
+
+    replay.replay_to_topic(history, topic, str(checkpoint), settings=Settings(keywords=("emas",)))
+    assert_rows(topic.read().select("arrival"), [(5,)])
+
+
+def test_nulls_and_rows_that_are_stored_twice(stored_history, topic, tmp_path):
+    rows = [
+        fetch(None, post(7), feed=1),
+        fetch(1, post(7), feed=None),
+        *[fetch(2, post(8))] * 2,
+        fetch(3, post(7), feed=None),
+        fetch(4, post(None)),
+        fetch(5, post(None)),
+        fetch(6, post(7, None), feed=1),
+    ]
+    progress = replay.replay_to_topic(stored_history(rows), topic, str(tmp_path / "checkpoint"), 2)
+    first = [(1, None, 1, 1, 1, 0, 7), (1, 0, 2, 2, 1, 1, 8), (1, 1, 1, None, 1, 0, None)]
+    second = [(2, None, 1, 3, 0, 1, 7), (2, 0, 2, 5, 2, 0, None), (2, 1, 1, 6, 0, 0, None)]
+    assert_rows(progress, first + second)
+    assert_rows(topic.read().select("arrival"), [(None,), (1,), (3,), (4,), (5,)])
