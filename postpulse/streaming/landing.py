ingest_feed_to_lake: let lake and quarantine read only their own rows

Symptom: Ingesting a stored history read every matching post whole twice, once for the quarantine and once for the lake.
Evidence: In the profiler's run over 440,000 input rows, the quarantine's stage read 338,400 rows with all columns to write 2,823.
Fix: Work out each result's landing status while the history is copied and partition the copy by it, so that each of the two writes opens only its own files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 608 -> 543 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.31 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2104 -> 1844 s, shuffle 13.67 -> 13.67 GB, spill 0.00 -> 0.00 GB, read 28.57 -> 19.97 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 613 -> 537 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 3.32 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -14,7 +14,7 @@ from postpulse.sources.lake import Lake
 from postpulse.sources.quarantine import Quarantine
 from postpulse.sources.scratch import cached
 from postpulse.streaming.batches import for_each_batch
-from postpulse.streaming.producer import deliver_without_repeats
+from postpulse.streaming.producer import LANDING_STATUS, deliver_without_repeats
 
 _ROUTED = ("arrival", "feed", "local_date", "id_str", "status", "payload")
 
@@ -43,11 +43,22 @@ def land_topic(
     return for_each_batch(routed, checkpoint, handle, every)
 
 
+def with_landing_status(results: DataFrame) -> DataFrame:
+    """Add the status that landing gives each search result, which is the same in every zone."""
+    routed = route_posts(results.select(F.struct("*").alias("post")), F.col("post"), "UTC")
+    return routed.select("post.*", F.col("status").alias(LANDING_STATUS))
+
+
 def land_results(
     lake: Lake, quarantine: Quarantine, settings: Settings, results: DataFrame, stamps: Stamps
 ) -> None:
-    """File one batch of encoded search results; quarantine those without an id or a time."""
+    """File one batch of encoded search results; quarantine those without an id or a time.
+
+    If they are stored by their landing status, lake and quarantine each read only their own rows.
+    """
     routed = route_posts(results, F.struct("id_str", "created_at"), settings.lake_zone)
+    if LANDING_STATUS in results.columns:
+        routed = routed.withColumn("status", F.col(LANDING_STATUS))
     _land(routed.select(*_ROUTED), lake, quarantine, stamps)
 
 

@@ -17,12 +17,16 @@ from postpulse.sources.table import Table
 from postpulse.sources.topic import Topic
 from postpulse.streaming.batches import for_each_batch
 
+# A column that says beforehand whether a result can be landed. It is no part of the post.
+LANDING_STATUS = "landing_status"
+
 _LAST_SENT = "feed BIGINT, arrival BIGINT, id BIGINT"
 
 
 def encoded(results: DataFrame) -> DataFrame:
     """Add ``payload``: all columns of the post, but none of its fetch, as JSON."""
-    post_columns = [column for column in results.columns if column not in FETCH_COLUMNS]
+    left_out = (*FETCH_COLUMNS, LANDING_STATUS)
+    post_columns = [column for column in results.columns if column not in left_out]
     return results.withColumn("payload", encode_json(post_columns))
 
 

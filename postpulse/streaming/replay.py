@@ -34,8 +34,8 @@ from postpulse.sources.quarantine import Quarantine
 from postpulse.sources.scratch import stored
 from postpulse.sources.table import Table
 from postpulse.sources.topic import Topic
-from postpulse.streaming.landing import land_results
-from postpulse.streaming.producer import encoded
+from postpulse.streaming.landing import land_results, with_landing_status
+from postpulse.streaming.producer import LANDING_STATUS, encoded
 
 Deliver = Callable[[DataFrame, Stamps], None]
 
@@ -55,6 +55,7 @@ class _Leg:
     ``cuts`` are the first arrivals of the batches after the first. Their numbers follow the
     ``earlier`` batches of other legs, and ``name`` is the stamp of them all. ``keywords`` and
     ``search`` are the settings that the leg was planned with, by which its rows are dealt.
+    With ``by_status`` they are also dealt by their landing status.
     """
 
     name: str
@@ -66,6 +67,7 @@ class _Leg:
     last: int | None = 2**63 - 1
     keywords: list[str] | None = None
     search: str | None = None
+    by_status: bool = False
 
     def filled_batches(self) -> list[int]:
         """The batches that have a row, which all do unless there are more batches than rows."""
@@ -110,8 +112,8 @@ def _store_next_leg(
     count = batches or rows // BATCH_ROWS + 1
     firsts = (-(-number * rows // count) for number in range(1, count))
     cuts = values_at_ranks(new, "arrival", [rank for rank in firsts if rank < rows], total=rows)
-    keywords, search = list(settings.keywords), settings.search
-    leg = _Leg(before.name, rows, count, cuts, earlier, before.last, last, keywords, search)
+    dealt_by = list(settings.keywords), settings.search, before.by_status
+    leg = _Leg(before.name, rows, count, cuts, earlier, before.last, last, *dealt_by)
     checkpoint.create_text(f"{_leg_folder(earlier)}plan.json", json.dumps(asdict(leg)))
 
 
@@ -121,10 +123,11 @@ def _legs(
     batches: int | None,
     settings: Settings,
     growing: bool,
+    by_status: bool,
 ) -> list[_Leg]:
     """The legs that cover the history: those stored, and a new one for rows beyond them."""
     if not (legs := _stored_legs(checkpoint)):
-        start = _Leg(uuid4().hex, 0, 0, [], last=None)
+        start = _Leg(uuid4().hex, 0, 0, [], last=None, by_status=by_status)
         _store_next_leg(history, checkpoint, start, batches, settings)
         return _stored_legs(checkpoint)
 
@@ -148,9 +151,14 @@ def _dealt(history: StoredFiles, leg: _Leg, checkpoint: str) -> DataFrame:
     own = _beyond(history.stream(), leg.after).where(leg.reaches())
     sign = F.when(leg.wants(), 1).otherwise(-1)
     rows = own.withColumn("batch", sign * (leg.earlier + 1 + passed))
+    parts = ["batch"]
+    if leg.by_status:
+        if_wanted = F.when(F.col("batch") > 0, F.col(LANDING_STATUS)).otherwise("unwanted")
+        rows = with_landing_status(rows).withColumn(LANDING_STATUS, if_wanted)
+        parts.append(LANDING_STATUS)
     # Otherwise every task would leave a small file in every batch's folder.
-    gathered = rows.hint("rebalance", "batch") if leg.cuts else rows
-    writer = gathered.writeStream.partitionBy("batch").trigger(availableNow=True)
+    gathered = rows.hint("rebalance", *parts) if leg.cuts else rows
+    writer = gathered.writeStream.partitionBy(*parts).trigger(availableNow=True)
     folder = f"{checkpoint}/{_leg_folder(leg.earlier)}"
     copy, progress = f"{folder}batches", f"{folder}dealing"
     writer.start(copy, "parquet", checkpointLocation=progress).awaitTermination()
@@ -210,11 +218,13 @@ def replay(
     batches: int | None = None,
     settings: Settings = DEFAULTS,
     growing: bool = False,
+    by_status: bool = False,
 ) -> DataFrame:
     """Hand each batch's wanted results, without immediate repeats, to ``deliver``, in order.
 
     Returns the progress. Arrivals must be unique. A batch that is delivered again after a stop
-    comes with the same rows and stamps.
+    comes with the same rows and stamps. A replay that is begun ``by_status`` adds each result's
+    landing status, and a filter on that opens only the files that pass it.
 
     A history that has changed since the checkpoint was made is refused, unless it is ``growing``
     and has only gained later arrivals. Those follow in ``batches`` further batches, and what is
@@ -224,7 +234,7 @@ def replay(
     if batches is not None and batches < 1:
         raise ValueError("a replay needs at least one batch")
     folder = Directory(history.spark, checkpoint)
-    for leg in _legs(history.read(), folder, batches, settings, growing):
+    for leg in _legs(history.read(), folder, batches, settings, growing, by_status):
         _replay_leg(history, leg, deliver, checkpoint, settings)
     return progress_table(history.spark, checkpoint).read()
 
@@ -259,4 +269,4 @@ def replay_to_lake(
     def land(results: DataFrame, stamps: Stamps) -> None:
         land_results(lake, quarantine, settings, encoded(results), stamps)
 
-    return replay(history, land, checkpoint, batches, settings, growing)
+    return replay(history, land, checkpoint, batches, settings, growing, by_status=True)

@@ -9,13 +9,13 @@ import pytest
 
 from postpulse.operators.ordering import values_at_ranks
 from postpulse.queries.plain_sql import plain_sql
-from postpulse.schemas import SEARCH_RESULT
+from postpulse.schemas import POST, SEARCH_RESULT
 from postpulse.settings import Settings
 from postpulse.sources.datasets import TABLE_SCHEMAS, StoredFiles
 from postpulse.sources.topic import FolderTopic
 from postpulse.streaming import replay
 from tests.awkward import awkward_tables
-from tests.build import drop_batches, fetch, post, write_dataset
+from tests.build import arrow_table, drop_batches, fetch, post, write_dataset
 from tests.compare import assert_rows, open_dataset, rows_of
 from tests.damage import unreadable
 from tests.stops import Stop, run_with_stops
@@ -192,3 +192,35 @@ def test_nulls_and_rows_that_are_stored_twice(stored_history, topic, tmp_path):
     second = [(2, None, 1, 3, 0, 1, 7), (2, 0, 2, 5, 2, 0, None), (2, 1, 1, 6, 0, 0, None)]
     assert_rows(progress, first + second)
     assert_rows(topic.read().select("arrival"), [(None,), (1,), (3,), (4,), (5,)])
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_lake_and_quarantine_open_only_their_own_rows(stored_history, stores, tmp_path, batches):
+    # The damaged ids and times are made up for the test.
+    rows = [
+        fetch(1, post(1)),
+        fetch(2, post(2, id_str=None)),
+        fetch(3, post(2)),
+        fetch(4, post(4, created_at="kemarin")),
+        fetch(5, post(4, created_at="kemarin")),
+        fetch(6, post(6, created_at=None)),
+        fetch(7, post(7, None, id_str=None)),
+    ]
+    land, set_aside, checkpoint = stores.lake.land, stores.quarantine.set_aside, tmp_path / "c"
+
+    def without_file_of(arrival, write):
+        def write_blind(*given):
+            copy = (checkpoint / "batches").rglob("part-*")
+            with unreadable(f for f in copy if arrival in pq.read_table(f)["arrival"].to_pylist()):
+                write(*given)
+
+        return write_blind
+
+    with patch.object(stores.lake, "land", without_file_of(2, land)):
+        with patch.object(stores.quarantine, "set_aside", without_file_of(1, set_aside)):
+            history = stored_history(rows)
+            replay.replay_to_lake(history, stores.lake, stores.quarantine, str(checkpoint), batches)
+    rejected = rows_of(stores.quarantine.read(), "arrival", "reason")
+    assert rejected == [(2, "no_id"), (4, "bad_time"), (6, "bad_time")]
+    landed = [json.loads(payload) for (payload,) in rows_of(stores.lake.read(), "payload")]
+    assert landed == arrow_table([post(1)], POST).to_pylist()
